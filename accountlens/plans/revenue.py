@@ -79,11 +79,15 @@ def revenue_concentration(
 
 
 def monthly_category_revenue(orders: DataFrame, period: Period) -> DataFrame:
-    """Orders and revenue per category and ``month``, numbered from 0, quiet months included."""
+    """Rows, orders with an id, and revenue per category and ``month``, numbered from 0, quiet months included."""
     months = (
         orders.where(period.holds(F.col("order_date")) & F.col("product_category").isNotNull())
         .groupBy("product_category", period.month_number(F.col("order_date")).alias("month"))
-        .agg(F.count("order_id").alias("orders"), total("net_revenue").alias("net_revenue"))
+        .agg(
+            F.count("*").alias("order_rows"),
+            F.count("order_id").alias("orders"),
+            total("net_revenue").alias("net_revenue"),
+        )
     )
     return fill_gaps(months, ["product_category"], "month", 0, period.months - 1)
 

@@ -28,8 +28,9 @@ from accountlens.workspace import materialize
 
 _ATTRIBUTES = ("country", "signup_date", "industry", "employee_count", "segment", "account_owner", "contract_tier")
 _FIELDS = ("name_key", *_ATTRIBUTES)
-# Records that agree in all fields of one of these sets become candidates, as do those with nearly the same name.
-_BLOCKS = (("name_key",), ("signup_date", "industry", "employee_count"))
+# Records that are equal in all fields of one of these sets, gaps included, become candidates. So do those with
+# nearly the same name.
+_BLOCKS = (("name_key",), ("signup_date", "industry", "employee_count"), ("signup_date", "segment", "account_owner"))
 
 _DIFFERENT, _CLOSE, _SAME, _UNKNOWN = range(4)
 _MAX_TYPOS = 2
@@ -96,7 +97,7 @@ def _neighbours_in_blocks(records: DataFrame) -> DataFrame:
 
     Matching is transitive, so such a chain links a whole company with one pair per record.
     """
-    blocks = [F.when(F.concat(*fields).isNotNull(), F.xxhash64(F.lit(fields[0]), *fields)) for fields in _BLOCKS]
+    blocks = [F.when(F.coalesce(*fields).isNotNull(), F.xxhash64(F.lit(str(fields)), *fields)) for fields in _BLOCKS]
     entries = records.select(F.explode(F.array_compact(F.array(*blocks))).alias("block"), _record().alias("b"))
     return scan_in_order(entries, ["block"], ["b"], previous={"a": "b"}).dropna(subset="a").select("a", "b")
 

@@ -73,7 +73,8 @@ def heavy_customers(orders: DataFrame, share: float = 0.01, error: float = 0.004
     the long tail of small customers is never shuffled.
     """
     pairs = orders.select("product_category", "customer_id").dropna()
-    summaries = pairs.mapInArrow(partial(_summarize, error=error), f"{pairs.schema.toDDL()}, rows bigint")
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*pairs.dtypes, ("rows", "bigint")])
+    summaries = pairs.mapInArrow(partial(_summarize, error=error), schema)
     counts = materialize(summaries.groupBy(*pairs.columns).agg(F.sum("rows").alias("estimated_rows")))
     totals = counts.where(F.col("customer_id").isNull()).drop("customer_id").toDF("product_category", "category_rows")
     return lookup_join(counts.dropna(subset="customer_id"), totals, ["product_category"], "inner").where(

@@ -6,7 +6,7 @@ SELECT * REPLACE (
     ) END AS customer_name,
     CASE
         WHEN regexp_full_match(signup_date, '\s*\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?\s*')
-        THEN TRY_CAST(signup_date AS TIMESTAMP)
+        THEN TRY_CAST(trim(signup_date, E' \t\r\n') AS TIMESTAMP)
     END AS signup_date
 )
 FROM customers_source

@@ -5,7 +5,7 @@ WITH typed AS (
             regexp_replace(customer_id, '^[\s\v\x85\p{Z}]+|[\s\v\x85\p{Z}]+$', '', 'g') AS customer_id,
             CASE
                 WHEN regexp_full_match(order_date, '\s*\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d(\.\d+)?)?)?\s*')
-                THEN TRY_CAST(order_date AS TIMESTAMP)
+                THEN TRY_CAST(trim(order_date, E' \t\r\n') AS TIMESTAMP)
             END AS order_date,
             CASE
                 WHEN regexp_full_match(order_amount, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')

@@ -1,8 +1,8 @@
 """Reading a large CSV export, one file or a folder of parts, with its record order.
 
 Quoted fields may hold line breaks, and Spark reads such a file in a single task. That is fine for parts of
-ordinary size. A larger file is read as lines, which can be split anywhere, and its records are put together
-again afterwards.
+ordinary size. Larger files are read through :mod:`accountlens.sources.csv_lines` instead, and so are those that
+Spark would get wrong: it turns a quoted CRLF into LF, and overlooks a quote that is never closed.
 """
 
 from __future__ import annotations
@@ -10,27 +10,26 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from accountlens.errors import UnreadableSourceError
 from accountlens.functions.text import column_named
-from accountlens.operators.joins import lookup_join
 from accountlens.operators.sequences import scan_in_order
 from accountlens.sources import filesystem
+from accountlens.sources.csv_lines import leaves_quote_open, position_in_scan, records_from_lines
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.markers import MISSING_VALUE_MARKERS, null_if_marker
-from accountlens.workspace import materialize
 
-SPLIT_ABOVE_BYTES = 512 * 1024 * 1024
+SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
 _IRREGULAR = "_irregular_record"
-# Quotes are doubled and backslashes are ordinary. No text is taken for null here: the markers decide that.
-_DIALECT = {"escape": '"', "nullValue": "￾", "columnNameOfCorruptRecord": _IRREGULAR}
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+# Quotes are doubled and backslashes are ordinary. The null value is a non-character: the markers decide on nulls.
+_DIALECT = {"escape": '"', "nullValue": "\ufffe", "columnNameOfCorruptRecord": _IRREGULAR}
 
 
 def scan_csv(
@@ -38,47 +37,40 @@ def scan_csv(
     path: str,
     markers: Sequence[str] = MISSING_VALUE_MARKERS,
     split_above_bytes: int = SPLIT_ABOVE_BYTES,
+    trusted: bool = False,
 ) -> DataFrame:
     """The header's columns as text, after a ``source_row`` that sorts records by file name and place in the file.
 
-    Markers and the fields that a short record lacks are null. A record with too many fields, or a part with
-    another header, fails the job that reads it.
+    Markers and the fields that a short record lacks are null. A missing header, invalid UTF-8 or an unclosed
+    quote is an error at once, found in a pass over the lines that ``trusted`` files are spared. A record with too
+    many fields, or a part with another header, fails the job that reads it.
     """
     files = [file for file in filesystem.entries(spark, path) if file.size]
     header = _read_header(spark, path, files)
     names = _unique_names(header)
     schema = StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)])
 
-    small = [file.path for file in files if file.size <= split_above_bytes]
-    large = [file.path for file in files if file.size > split_above_bytes]
+    doubtful = set() if trusted else _doubtful_files(spark, path)
+    by_lines = {file.path for file in files if file.size > split_above_bytes or file.name in doubtful}
     scans = []
-    if small:
+    if whole := [file.path for file in files if file.path not in by_lines]:
         reader = spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=names != header)
-        scans.append(reader.csv(small, schema).select(_position().alias("_position"), "*"))
-    if large:
-        scans.append(_parse_records(_records_from_lines(spark, large), header, schema))
+        scans.append(reader.csv(whole if by_lines else path, schema).select(position_in_scan().alias("_position"), "*"))
+    if by_lines:
+        scans.append(_parse_records(records_from_lines(spark, sorted(by_lines)), header, schema))
     rows = reduce(DataFrame.unionByName, scans)
 
     unquoted_commas = F.regexp_count(F.regexp_replace(_IRREGULAR, '"[^"]*+"', ""), F.lit(","))
     complaint = F.concat_ws(" ", F.lit(f"{path}: more fields than the header in record"), column_named(names[0]))
     values = [null_if_marker(column_named(name), markers).alias(name) for name in names if name != SOURCE_ROW]
-    return _fail_where(rows, unquoted_commas >= len(names), complaint).select(
-        F.col("_position").alias(SOURCE_ROW), *values
-    )
+    checked = rows.where(F.when(unquoted_commas >= len(names), F.raise_error(complaint)).otherwise(True))
+    return checked.select(F.col("_position").alias(SOURCE_ROW), *values)
 
 
 def number_records(scanned: DataFrame, name: str = "position") -> DataFrame:
-    """Replace the ``source_row`` of a CSV scan with a number that counts its records from 1.
-
-    Lines are numbered consecutively within a split, so only the sizes of the splits have to be added up.
-    """
-    records = materialize(scanned.withColumn("_split", F.col(SOURCE_ROW).dropFields("line")))
-    line = F.col(SOURCE_ROW)["line"]
-    splits = records.groupBy("_split").agg(F.count("*").alias("_records"), F.max(line).alias("_last_line"))
-    counted = scan_in_order(splits, [], ["_split"], sums={"_last_number": "_records"})
-    shifts = counted.select("_split", (F.col("_last_number") - F.col("_last_line")).alias("_shift"))
-    numbered = lookup_join(records, shifts, ["_split"], "inner").select((line + F.col("_shift")).alias(name), "*")
-    return numbered.drop(SOURCE_ROW, "_split", "_shift")
+    """Replace the ``source_row`` of a scan with a first column that counts its records from 1."""
+    counted = scan_in_order(scanned.withColumn("_one", F.lit(1)), [], [SOURCE_ROW], sums={name: "_one"})
+    return counted.select(name, *map(column_named, scanned.drop(SOURCE_ROW).columns))
 
 
 def _read_header(spark: SparkSession, path: str, files: Sequence[filesystem.Entry]) -> list[str]:
@@ -101,67 +93,31 @@ def _unique_names(header: Sequence[str]) -> list[str]:
     return names
 
 
-def _position() -> Column:
-    return F.struct(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
+def _doubtful_files(spark: SparkSession, path: str) -> set[str]:
+    """The names of the files that may hold a quoted CRLF or an unclosed quote. Invalid UTF-8 is an error."""
+    line = F.col("value")
+    left_open = leaves_quote_open(line)
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    suspect = F.bool_or(line.endswith("\r")) | (F.sum(quotes) % 2 == 1)
+    findings = (
+        spark.read.text(path, lineSep="\n")
+        .groupBy("_metadata.file_name")
+        .agg(F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"), (F.bool_or(left_open) & suspect).alias("doubtful"))
+        .where(F.col("doubtful") | ~F.col("is_utf8"))
+        .collect()
     )
-
-
-def _records_from_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``text`` and ``_position`` of every non-blank record, and whether it ``is_header``.
-
-    A line with an odd number of quotes opens or closes a quoted line break. Counting such lines from the start
-    of the file, first within each split and then across splits, tells which lines belong together.
-    """
-    text, toggles = F.col("text"), F.col("toggles")
-    lines = (
-        spark.read.text(list(paths), lineSep="\n")
-        .select(_position().alias("_position"), F.col("value").alias("text"))
-        .select("*", "_position.*", (F.regexp_count(text, F.lit('"')) % 2).alias("toggles"))
-    )
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    lines = materialize(lines.withColumn("earlier_in_split", F.sum(toggles).over(in_split) - toggles))
-
-    blank = text.isin("", "\r")
-    whole_file = Window.partitionBy("file")
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(F.sum(toggles).alias("toggles"), F.min(F.when(~blank, F.col("_position"))).alias("first_text"))
-        .select(
-            "file",
-            "split",
-            (F.sum(toggles).over(whole_file.orderBy("split")) - toggles).alias("earlier_in_file"),
-            F.min("first_text").over(whole_file).alias("header_position"),
-            (F.sum(toggles).over(whole_file) % 2 == 1).alias("unclosed"),
-        )
-    )
-    splits = _fail_where(splits, F.col("unclosed"), F.concat("file", F.lit(": a quote is never closed")))
-    lines = lookup_join(lines, materialize(splits), ["file", "split"], "inner")
-
-    earlier = F.col("earlier_in_file") + F.col("earlier_in_split")
-    starts_record = earlier % 2 == 0
-    stray_quote = starts_record & (toggles == 1) & ~text.rlike(_ENDS_INSIDE_QUOTES)
-    lines = lines.withColumn("is_header", F.col("_position") == F.col("header_position"))
-    complete = starts_record & (toggles == 0)
-    pieces = _fail_where(lines.where(~complete), stray_quote, F.concat("file", F.lit(": unquoted quote in "), text))
-    joined = pieces.groupBy("file", F.floor(earlier / 2)).agg(
-        F.min("_position").alias("_position"),
-        F.max("is_header").alias("is_header"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("_position", "text")))["text"], "\n").alias("text"),
-    )
-    record = ["_position", "is_header", F.regexp_replace(text, r"\r\z", "").alias("text")]
-    return lines.where(complete & ~blank).select(*record).unionByName(joined.select(*record))
+    if garbled := [row.file_name for row in findings if not row.is_utf8]:
+        raise UnreadableSourceError(f"{min(garbled)} at {path} is not valid UTF-8")
+    return {unquote(row.file_name) for row in findings}
 
 
 def _parse_records(records: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
-    fields = F.from_csv("text", schema.toDDL(), _DIALECT)
-    found = F.transform(F.array(fields), lambda row: F.array(*[row[name] for name in schema.names[:-1]]))[0]
-    other_header = F.col("is_header") & (found != F.lit([name or None for name in header]))
-    checked = _fail_where(records, other_header, F.concat("_position.file", F.lit(" has another header")))
-    return checked.where(~F.col("is_header")).select("_position", F.inline(F.array(fields)))
-
-
-def _fail_where(rows: DataFrame, is_broken: Column, message: Column) -> DataFrame:
-    return rows.where(F.when(is_broken, F.raise_error(message)).otherwise(True))
+    rows = records.select(
+        F.col("position").alias("_position"),
+        F.col("is_header").alias("_is_header"),
+        F.inline(F.array(F.from_csv("text", schema.toDDL(), _DIALECT))),
+    )
+    found = F.array(*[F.coalesce(column_named(name), F.lit("")) for name in schema.names[:-1]])
+    other_header = F.col("_is_header") & (found != F.lit(list(header)))
+    fail = F.raise_error(F.concat("_position.file", F.lit(" has another header")))
+    return rows.where(F.when(other_header, fail).otherwise(~F.col("_is_header"))).drop("_is_header")

@@ -15,11 +15,12 @@ from itertools import chain
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from accountlens.sources import filesystem
 from accountlens.sources.markers import MISSING_VALUE_MARKERS, null_if_marker
 from accountlens.sources.workbook import sheet_rows
 
@@ -46,6 +47,26 @@ _SIGNS_OF_DAMAGE = (
 )
 
 
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every file at or below ``path``: its URI as ``file_id``, ``folder_id``, ``file_name`` and ``content``.
+
+    ``folder_id`` is the path from ``path`` to the file's folder.
+    """
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
+    filled = scan.select(F.col("_metadata.file_path").alias("file_id"), "content")
+    # Spark lists empty files but gives no row for them, and an empty delivery must not pass for a missing one.
+    uris = [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
+    listed = spark.createDataFrame(pa.table({"file_id": pa.array(uris, pa.string())}))
+    empty = listed.join(filled, "file_id", "left_anti").withColumn("content", F.lit(b""))
+
+    steps = F.split(F.url_decode(F.replace("file_id", F.lit("+"), F.lit("%2B"))), "/+")
+    depth = filesystem.depth(spark, path)
+    folder = F.slice(steps, depth + 1, F.greatest(F.array_size(steps) - depth - 1, F.lit(0)))
+    return filled.unionByName(empty).select(
+        "file_id", F.array_join(folder, "/").alias("folder_id"), F.element_at(steps, -1).alias("file_name"), "content"
+    )
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace the ``content`` of CSV and XLSX files, told apart by ``file_name``, with blocks of their records.
 

@@ -1,14 +1,14 @@
 """Delivered data folders, each a business of its own, given as one table of files.
 
-The table has ``folder_id``, ``file_name`` and ``content``. All folders are handled by the same Spark jobs, and
-a broken or missing file shows up as a status instead of stopping the others.
+The table has the columns of :func:`accountlens.sources.decoding.scan_files`. All folders are handled by the same
+Spark jobs, and a broken or missing file shows up as a status instead of stopping the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.session import parallelism
@@ -25,18 +25,6 @@ def file_names(dataset: Dataset) -> list[str]:
     return [dataset.stem + extension for extension in EXTENSIONS]
 
 
-def scan_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The table of files for the folders under ``root``. A folder's name is its ``folder_id``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(root))
-    steps = F.split("path", "/")
-    return files.select(
-        F.col("path").alias("file_id"),
-        F.element_at(steps, -2).alias("folder_id"),
-        F.element_at(steps, -1).alias("file_name"),
-        "content",
-    )
-
-
 def decode_all(files: DataFrame) -> DataFrame:
     """The blocks of all ``files``, decoded once. Decoding is slow per byte, so the files are spread first."""
     return materialize(decode_files(files.repartition(parallelism(files.sparkSession), "file_id")))

@@ -12,7 +12,7 @@ from accountlens.errors import MissingSourceError, UnreadableSourceError
 from accountlens.sources import filesystem
 from accountlens.sources.csv_export import scan_csv
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Dataset, Sources
-from accountlens.sources.decoding import as_table, decode_files, file_outcomes
+from accountlens.sources.decoding import as_table, decode_files, file_outcomes, scan_files
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
 from accountlens.workspace import materialize
 
@@ -22,8 +22,7 @@ def scan_xlsx(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_V
 
     Workbooks are decoded in parallel and their columns matched by name. An unreadable one is an error.
     """
-    files = spark.read.format("binaryFile").load(str(path)).select("_metadata.file_name", "content")
-    blocks = materialize(decode_files(files))
+    blocks = materialize(decode_files(scan_files(spark, path)))
     outcomes = file_outcomes(blocks)
     if broken := outcomes.dropna(subset="problem").head():
         raise UnreadableSourceError(f"Cannot read {broken.file_name} at {path}: {broken.problem}")
@@ -31,7 +30,7 @@ def scan_xlsx(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_V
     names = [row.name for row in headings.groupBy("name").min("place").orderBy("min(place)", "name").collect()]
     if not names:
         raise UnreadableSourceError(f"{path} has no header")
-    rows = as_table(blocks.withColumnRenamed("file_name", "_file"), ["_file"], names, markers)
+    rows = as_table(blocks.withColumn("_file", F.struct("folder_id", "file_name")), ["_file"], names, markers)
     return rows.select(F.struct("_file", "row_no").alias(SOURCE_ROW), "*").drop("_file", "row_no")
 
 

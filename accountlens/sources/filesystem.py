@@ -29,6 +29,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names between slashes the full URI of ``path`` has, its scheme and host included."""
+    store, location = resolve(spark, path)
+    return sum(1 for name in store.makeQualified(location).toString().split("/") if name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     store, location = resolve(spark, path)

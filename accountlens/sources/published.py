@@ -83,7 +83,7 @@ def read_output(
     path = filesystem.join(folder, name)
     if not filesystem.is_complete(spark, path):
         return None
-    text = scan_csv(spark, path, markers)
+    text = scan_csv(spark, path, markers, trusted=True)
     typed = [column for column in text.columns if column in RESULT_TYPES]
     return text.withColumns({column: F.col(column).cast(RESULT_TYPES[column]) for column in typed})
 

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from accountlens.session import build_session
+from tests.helpers import settings
+from tests.samples import odd_exports, write_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -39,3 +41,21 @@ def small_tables(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def tables(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_warehouse(tmp_path_factory.mktemp("odd"), *odd_exports())
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_warehouse(tmp_path_factory.mktemp("empty"), [], [], [])
+
+
+@pytest.fixture
+def many_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep small data spread over many tasks and joined by shuffles, as large data would be."""
+    spread = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with settings(spark, spread):
+        yield

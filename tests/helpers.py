@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from accountlens.queries.sql import load_sql
 from accountlens.sources.datasets import SOURCE_ROW, Dataset
+from accountlens.sources.stored import StoredTable
 
 
 def frame(spark: SparkSession, schema: str, records: Iterable[Sequence]) -> DataFrame:
@@ -57,6 +61,13 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def sql_frame(name: str, folder: str) -> pd.DataFrame:
+    """The result of the SQL statement with this name, with decimals as floats."""
+    table = run_sql(load_sql(name), folder)
+    fields = [field.with_type(pa.float64()) if pa.types.is_decimal(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields)).to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """The result has the columns, types and rows of the SQL statement with this name."""
     actual, expected = result.toArrow(), run_sql(load_sql(name), folder)
@@ -65,6 +76,19 @@ def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan after it has run and adaptive execution has had its say."""
+    result.collect()
+    return plan_of(result).split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -81,6 +105,24 @@ def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_before_writing(name: str, batch_id: int) -> Iterator[None]:
+    """Stop a job just as it is about to store this batch of this table."""
+    append = StoredTable.append
+
+    def append_or_stop(table: StoredTable, number: int, batch: DataFrame) -> bool:
+        if (table.name, number) == (name, batch_id):
+            raise Stopped
+        return append(table, number, batch)
+
+    with mock.patch.object(StoredTable, "append", append_or_stop):
+        yield
+
+
 def _in_order(records: Iterable[Sequence]) -> list[tuple]:
     def sort_key(record: tuple) -> tuple:
         exact = [repr(value) for value in record if not isinstance(value, int | float)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_customers, clean_orders
 from accountlens.plans.profile import current_customers
+from accountlens.session import side_by_side
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
 
@@ -39,8 +40,12 @@ def merge_orders(batch: DataFrame, folder: str) -> None:
 def upsert_customers(batch: DataFrame, folder: str) -> None:
     """Clean a batch of CRM rows and upsert it. The newest row of an id wins whole, its nulls included."""
     spark = batch.sparkSession
-    _set_aside(unidentified_customers(spark, folder), batch.where(F.col("customer_id").isNull()))
-    _merge(customer_master(spark, folder), clean_customers(current_customers(batch)), batch, later_row_wins=True)
+    newest = clean_customers(current_customers(batch))
+    side_by_side(
+        spark,
+        lambda: _merge(customer_master(spark, folder), newest, batch, later_row_wins=True),
+        lambda: _set_aside(unidentified_customers(spark, folder), batch.where(F.col("customer_id").isNull())),
+    )
 
 
 def _merge(table: StoredTable, candidates: DataFrame, batch: DataFrame, later_row_wins: bool) -> None:

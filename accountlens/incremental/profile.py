@@ -1,6 +1,6 @@
 """Keeping a stored customer profile current from increments of orders, customers and tickets.
 
-Beside the profile, two tables carry what later increments need: the order ids counted so far, and each
+Beside the profile, two tables carry what later increments need: the orders counted so far, and each
 customer id's sums and counts, from which its means follow. Earlier raw rows are never read again, and only
 the profile rows of customers that an increment touches are written.
 """
@@ -17,7 +17,6 @@ from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.profile import flag_risks, join_summary
 from accountlens.sources.datasets import SOURCE_ROW, Sources
 from accountlens.sources.stored import StoredTable
-from accountlens.workspace import materialize
 
 
 def stored_profile(spark: SparkSession, folder: str) -> StoredTable:
@@ -38,20 +37,19 @@ def refresh_profile(increment: Sources, number: int, folder: str, rules: Rules =
         return
     if number > expected:
         raise ValueError(f"Increment {expected} has to be applied before increment {number}")
-    counted_ids = StoredTable(spark, folder, "counted_order_ids")
+    counted = StoredTable(spark, folder, "counted_orders")
     totals = StoredTable(spark, folder, "customer_totals", ["customer_id"])
 
     orders, customers, tickets = clean_sources(increment)
     offered_ids = increment.orders.select("order_id").distinct()
-    repeats = counted_ids.lookup(number, offered_ids, matching=offered_ids)
+    repeats = counted.lookup(number, offered_ids, matching=offered_ids)
     orders = orders.select("order_id", "customer_id", "order_date", "net_revenue")
-    new_orders = materialize(lookup_join(orders, repeats, ["order_id"], "left_anti", match_nulls=True))
-    counted_ids.append(number, new_orders.select("order_id"))
+    unseen = lookup_join(orders, repeats, ["order_id"], "left_anti", match_nulls=True)
+    new_orders = counted.append_and_read(number, unseen)
 
-    added = _add_up(_contributions(new_orders, customers, tickets))
-    earlier = totals.lookup(number, added, matching=added.select("customer_id"))
-    touched = materialize(_add_up(added.unionByName(earlier)))
-    totals.append(number, touched)
+    added = _contributions(new_orders, customers, tickets)
+    earlier = totals.lookup(number, _add_up(added), matching=added.select("customer_id").distinct())
+    touched = totals.append_and_read(number, _add_up(added.unionByName(earlier)))
 
     affected = profile.lookup(number, customers, matching=touched.select("customer_id")).unionByName(customers)
     profile.append(number, flag_risks(join_summary(affected, _summary(touched), rules), rules))

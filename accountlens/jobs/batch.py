@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.errors import NotPublishedError
 from accountlens.functions.aggregates import total
 from accountlens.functions.parsing import ISO
 from accountlens.functions.rules import DEFAULT_RULES, Rules
+from accountlens.jobs.audit import audit_sources
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.profile import customer_profile
-from accountlens.plans.quality import quality_report, report_order
-from accountlens.plans.summaries import KPIS, as_metric_rows, category_revenue, kpi_summary, region_revenue
+from accountlens.plans.summaries import Summaries, as_metric_rows, metric_order, summary_outputs
+from accountlens.session import side_by_side
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Sources
 from accountlens.sources.discovery import load_sources
 from accountlens.sources.published import read_output, write_csv
@@ -54,12 +53,15 @@ def run_batch(
     raw = load_sources(spark, data_folder)
     for dataset, source in zip(DATASETS, raw):
         dataset.check_columns(source)
-    report = materialize(quality_report(raw))
-    _log_sources(raw, report)
-    orders, profile = build_profile(clean_sources(raw, date_formats=date_formats), rules)
-    results = Results(report, profile, kpi_summary(profile), region_revenue(profile), category_revenue(orders))
-    save_outputs(results, output_folder)
-    return results
+    report, (orders, profile) = side_by_side(
+        spark,
+        lambda: audit_sources(raw, output_folder),
+        lambda: build_profile(clean_sources(raw, date_formats=date_formats), rules),
+    )
+    summaries = summary_outputs(profile, orders)
+    save_outputs(profile, summaries, output_folder)
+    logger.info("Published %s to %s", ", ".join(Results._fields), output_folder)
+    return Results(report, profile, *summaries)
 
 
 def build_profile(cleaned: Sources, rules: Rules, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -69,23 +71,15 @@ def build_profile(cleaned: Sources, rules: Rules, scope: Sequence[str] = ()) ->
     return orders, materialize(customer_profile(orders, cleaned.customers, cleaned.tickets, rules, scope))
 
 
-def save_outputs(results: Results, output_folder: str, scope: Sequence[str] = ()) -> None:
-    """Write the five results side by side, each in its natural order and split by ``scope``."""
-    orderings: dict[str, Column | str] = {
-        "quality_report": report_order(),
-        "customer_profile": SOURCE_ROW,
-        "kpi_summary": F.array_position(F.lit(list(KPIS)), F.col("metric")),
-        "region_revenue": "region",
-        "category_revenue": "product_category",
-    }
-
-    @inheritable_thread_target(results.customer_profile.sparkSession)
-    def save(name: str, result: DataFrame) -> None:
-        write_csv(result, output_folder, name, [orderings[name]], scope)
-
-    with ThreadPoolExecutor(len(results)) as pool:
-        list(pool.map(save, Results._fields, results))
-    logger.info("Published %s to %s", ", ".join(Results._fields), output_folder)
+def save_outputs(profile: DataFrame, summaries: Summaries, folder: str, scope: Sequence[str] = ()) -> None:
+    """Write the profile and its three roll-ups, each in its natural order and split by ``scope``."""
+    side_by_side(
+        profile.sparkSession,
+        lambda: write_csv(profile, folder, "customer_profile", [SOURCE_ROW], scope),
+        lambda: write_csv(summaries.kpi_summary, folder, "kpi_summary", [metric_order()], scope, one_file=True),
+        lambda: write_csv(summaries.region_revenue, folder, "region_revenue", ["region"], scope),
+        lambda: write_csv(summaries.category_revenue, folder, "category_revenue", ["product_category"], scope),
+    )
 
 
 def read_results(spark: SparkSession, output_folder: str) -> Results:
@@ -118,10 +112,3 @@ def control_figures(results: Results) -> DataFrame:
         for name, rows in figures._asdict().items()
     ]
     return reduce(DataFrame.unionByName, labelled)
-
-
-def _log_sources(raw: Sources, report: DataFrame) -> None:
-    row_counts = dict(report.where(F.col("check") == "total_rows").select("dataset", "count").collect())
-    for dataset, source in zip(DATASETS, raw):
-        columns = ", ".join(source.drop(SOURCE_ROW).columns)
-        logger.info("Source %s has %d rows and the columns %s", dataset.name, row_counts[dataset.name], columns)

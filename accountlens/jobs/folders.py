@@ -7,6 +7,7 @@ businesses share the same few Spark stages and a single large one is still sprea
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import or_zero
 from accountlens.functions.rules import DEFAULT_RULES, Rules
-from accountlens.jobs.batch import Results, build_profile, save_outputs
+from accountlens.jobs.batch import build_profile, save_outputs
 from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.delivered import check_files, folder_verdicts
-from accountlens.plans.quality import CHECKS, as_report_rows
-from accountlens.plans.summaries import KPIS, as_metric_rows, category_revenue, kpis, region_revenue
-from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Sources
+from accountlens.plans.quality import CHECKS, as_report_rows, report_order
+from accountlens.plans.summaries import KPIS, Summaries, as_metric_rows, category_revenue, kpis, region_revenue
+from accountlens.session import side_by_side
+from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Dataset, Sources
 from accountlens.sources.decoding import as_cells, as_table, file_outcomes
 from accountlens.sources.deliveries import decode_all, decode_sources, source_status
 from accountlens.sources.published import write_csv
@@ -39,34 +41,56 @@ def run_folders(files: DataFrame, output_folder: str, rules: Rules = DEFAULT_RUL
     """
     blocks = materialize(decode_sources(files))
     verdicts = materialize(folder_verdicts(source_status(files, blocks)))
-    report_problems(verdicts, output_folder, "failed_folders")
     usable = verdicts.where(F.col("status") == "ok").select(*_FOLDER)
-    blocks = lookup_join(blocks, usable, _FOLDER, "left_semi")
+    usable_blocks = lookup_join(blocks, usable, _FOLDER, "left_semi")
+    by_dataset = {dataset: usable_blocks.where(F.col("dataset") == dataset.name) for dataset in DATASETS}
+
+    report, (orders, profile), _ = side_by_side(
+        files.sparkSession,
+        lambda: _audit(by_dataset, output_folder),
+        lambda: build_profile(clean_sources(_as_sources(by_dataset), _FOLDER), rules, _FOLDER),
+        lambda: report_problems(verdicts, output_folder, "failed_folders"),
+    )
+    figures = materialize(_key_figures(usable, profile))
+    kpi_rows = as_metric_rows(figures.drop("risk_rows"), _FOLDER)
+    summaries = Summaries(kpi_rows, region_revenue(profile, _FOLDER), category_revenue(orders, _FOLDER))
+    save_outputs(profile, summaries, output_folder, _FOLDER)
+
+    outcomes = verdicts.join(_order_counts(report), _FOLDER, "left").join(figures, _FOLDER, "left")
+    return outcomes.select(*_FOLDER, "status", "raw_orders", "duplicate_orders", *KPIS, "risk_rows")
+
+
+def _as_sources(blocks: Mapping[Dataset, DataFrame]) -> Sources:
+    tables = (as_table(own, _FOLDER, dataset.columns) for dataset, own in blocks.items())
+    return Sources(*(table.withColumnRenamed("row_no", SOURCE_ROW) for table in tables))
 
-    tables, reports = [], []
-    for dataset in DATASETS:
-        own_blocks = blocks.where(F.col("dataset") == dataset.name)
-        tables.append(as_table(own_blocks, _FOLDER, dataset.columns).withColumnRenamed("row_no", SOURCE_ROW))
-        reports.append(as_report_rows(check_files(own_blocks, _FOLDER, CHECKS[dataset.name]), dataset.name, _FOLDER))
-    report = materialize(reduce(DataFrame.unionByName, reports))
-    orders, profile = build_profile(clean_sources(Sources(*tables), _FOLDER), rules, _FOLDER)
 
+def _audit(blocks: Mapping[Dataset, DataFrame], output_folder: str) -> DataFrame:
+    """Publish and return the quality report of every folder."""
+    parts = [
+        as_report_rows(check_files(own, _FOLDER, CHECKS[dataset.name]), dataset.name, _FOLDER)
+        for dataset, own in blocks.items()
+    ]
+    report = materialize(reduce(DataFrame.unionByName, parts))
+    write_csv(report, output_folder, "quality_report", [report_order()], _FOLDER)
+    return report
+
+
+def _key_figures(folders: DataFrame, profile: DataFrame) -> DataFrame:
+    """The KPIs and the risk count of each folder, also of one without any customer."""
     risks = profile.groupBy(*_FOLDER).agg(F.count_if("risk_flag").alias("risk_rows"))
-    figures = usable.join(kpis(profile, _FOLDER), _FOLDER, "left").join(risks, _FOLDER, "left")
-    figures = figures.withColumns({name: or_zero(name) for name in ("customers", "total_net_revenue", "risk_rows")})
-    kpi_rows = as_metric_rows(figures.drop("risk_rows"), _FOLDER)
-    results = Results(report, profile, kpi_rows, region_revenue(profile, _FOLDER), category_revenue(orders, _FOLDER))
-    save_outputs(results, output_folder, _FOLDER)
+    figures = folders.join(kpis(profile, _FOLDER), _FOLDER, "left").join(risks, _FOLDER, "left")
+    return figures.withColumns({name: or_zero(name) for name in ("customers", "total_net_revenue", "risk_rows")})
 
-    order_counts = (
+
+def _order_counts(report: DataFrame) -> DataFrame:
+    return (
         report.where(F.col("dataset") == "orders")
         .groupBy(*_FOLDER)
         .pivot("check", ["total_rows", "duplicate_order_id"])
         .sum("count")
         .withColumnsRenamed({"total_rows": "raw_orders", "duplicate_order_id": "duplicate_orders"})
     )
-    outcomes = verdicts.join(order_counts, _FOLDER, "left").join(figures, _FOLDER, "left")
-    return outcomes.select(*_FOLDER, "status", "raw_orders", "duplicate_orders", *KPIS, "risk_rows")
 
 
 def inspect_folders(files: DataFrame, output_folder: str) -> DataFrame:
@@ -81,7 +105,7 @@ def inspect_folders(files: DataFrame, output_folder: str) -> DataFrame:
 
 def extract_cells(files: DataFrame, extension: str, output_folder: str) -> DataFrame:
     """The cells of all files whose name ends in ``extension``. Broken ones are written to ``unreadable_files``."""
-    blocks = decode_all(files.where(F.col("file_name").endswith(extension)))
+    blocks = materialize(decode_all(files.where(F.col("file_name").endswith(extension))))
     report_problems(file_outcomes(blocks).drop("row_count", "header"), output_folder, "unreadable_files")
     return as_cells(blocks, ["file_id"])
 

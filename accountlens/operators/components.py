@@ -3,7 +3,7 @@
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's length, and each step
 is a minimum per node followed by a join, so no node's neighbours are ever gathered. Between passes every task
-also merges the links that it happens to hold, which settles a small graph at once.
+also merges the links that it happens to hold, which settles a graph that is known to be small at once.
 """
 
 from __future__ import annotations
@@ -18,16 +18,22 @@ from pyspark.sql import functions as F
 from accountlens.operators.joins import lookup_join
 from accountlens.workspace import materialize
 
+_LINKS_PER_TASK = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """For links between two integer columns: each ``node`` with the lowest node of its ``component``.
 
-    That lowest node itself, like a node without links, gets no row.
+    That lowest node itself, like a node without links, gets no row. ``links_per_task`` bounds the memory that a
+    task needs and does not affect the result.
     """
     left, right = links.columns
-    edges = _merged(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
-    while not _are_stars(edges):
-        edges = _merged(_small_star(materialize(_large_star(edges))))
+    edges = materialize(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
+    # No step adds edges, so this many tasks are enough throughout.
+    tasks = 1 + edges.count() // links_per_task
+    edges = _merged(edges, tasks)
+    while tasks > 1 and not _are_stars(edges):
+        edges = _merged(_small_star(materialize(_large_star(edges))), tasks)
     return edges.withColumnRenamed("parent", "component")
 
 
@@ -54,9 +60,9 @@ def _are_stars(edges: DataFrame) -> bool:
     return counted.where((F.col("is_child") == 1) & (F.col("roles") > 1)).isEmpty()
 
 
-def _merged(edges: DataFrame) -> DataFrame:
-    distinct = edges.where(F.col("node") != F.col("parent")).distinct()
-    return materialize(distinct.mapInArrow(_merge_in_task, edges.schema))
+def _merged(edges: DataFrame, tasks: int) -> DataFrame:
+    spread = edges.where(F.col("node") != F.col("parent")).distinct().repartition(tasks, "node", "parent")
+    return materialize(spread.mapInArrow(_merge_in_task, edges.schema))
 
 
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

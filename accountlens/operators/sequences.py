@@ -19,6 +19,8 @@ from accountlens.operators.joins import lookup_join
 from accountlens.workspace import materialize
 
 _SLICE = "_slice"
+_OPENS = "_opens_slice"
+_CLOSES = "_closes_slice"
 _WHOLE_TABLE = "_whole_table"
 
 
@@ -42,16 +44,18 @@ def scan_in_order(
 
     sliced = frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    scanned = materialize(sliced.withColumns(_scan_columns(in_slice, sums, previous)))
+    whole_slice = Window.partitionBy(_SLICE).orderBy(*keys, *order)
+    edges = {_OPENS: F.lag(_SLICE).over(whole_slice).isNull(), _CLOSES: F.lead(_SLICE).over(whole_slice).isNull()}
+    scanned = materialize(sliced.withColumns(edges).withColumns(_scan_columns(in_slice, sums, previous)))
 
     # One row per slice, so its size is bounded by the number of shuffle partitions.
-    carried = F.broadcast(_carried_into_slices(scanned, keys, order, sums, previous))
+    carried = F.broadcast(_carried_into_slices(scanned, keys, sums, previous))
     completed = {
         **{name: _add(name, _carried(name), scanned.schema[name].dataType) for name in sums},
         **{name: F.coalesce(name, _carried(name)) for name in previous},
     }
     joined = lookup_join(scanned, carried, [_SLICE, *keys], match_nulls=True)
-    return joined.withColumns(completed).drop(_SLICE, *map(_carried, completed))
+    return joined.withColumns(completed).drop(_SLICE, *edges, *map(_carried, completed))
 
 
 def count_below(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -93,24 +97,22 @@ def _scan_columns(window: WindowSpec, sums: Mapping[str, str], previous: Mapping
 
 
 def _carried_into_slices(
-    scanned: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str], previous: Mapping[str, str]
+    scanned: DataFrame, keys: Sequence[str], sums: Mapping[str, str], previous: Mapping[str, str]
 ) -> DataFrame:
     """What the first group of each slice inherits. Only a slice's last group can reach into later slices."""
-    state_after_row = F.struct(*sums, *[F.coalesce(source, name).alias(name) for name, source in previous.items()])
-    ends = scanned.groupBy(_SLICE).agg(
-        F.min(F.struct(*keys)).alias("_first"),
-        F.max(F.struct(*keys)).alias("_last"),
-        F.max_by(state_after_row, F.struct(*keys, *order)).alias("_state"),
-    )
-    boundaries = ends.select(_SLICE, "_state", F.posexplode(F.array("_first", "_last")).alias("_end", "_group"))
+    after_row = {name: F.col(name) for name in sums} | {name: F.coalesce(of, name) for name, of in previous.items()}
     at_end = F.col("_end") == 1
-    states = [F.when(at_end, F.col("_state")[name]).alias(name) for name in (*sums, *previous)]
+    boundaries = (
+        scanned.where(F.col(_OPENS) | F.col(_CLOSES))
+        .select("*", F.posexplode(F.array(_OPENS, _CLOSES)).alias("_end", "_applies"))
+        .where("_applies")
+        .select(_SLICE, "_end", *keys, *[F.when(at_end, state).alias(name) for name, state in after_row.items()])
+    )
     across_slices = Window.partitionBy(*keys).orderBy(_SLICE, "_end")
     inherited = _scan_columns(
         across_slices, {_carried(name): name for name in sums}, {_carried(name): name for name in previous}
     )
-    carried = boundaries.select(_SLICE, "_end", "_group.*", *states).withColumns(inherited)
-    return carried.where(~at_end).select(_SLICE, *keys, *inherited)
+    return boundaries.withColumns(inherited).where(~at_end).select(_SLICE, *keys, *inherited)
 
 
 def _carried(name: str) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import ratio, total
 from accountlens.functions.rules import DEFAULT_RULES, Rules
+from accountlens.operators.joins import lookup_join
 from accountlens.operators.nearest import nearest_by_cosine
 from accountlens.session import parallelism
 from accountlens.workspace import materialize
@@ -26,10 +27,17 @@ def purchases(orders: DataFrame) -> DataFrame:
     return orders.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("orders"))
 
 
-def baskets(orders: DataFrame) -> DataFrame:
-    """The sorted ``categories`` that each customer has bought."""
-    categories = F.sort_array(F.collect_list("product_category"))
-    return purchases(orders).groupBy("customer_id").agg(categories.alias("categories"))
+def baskets(orders: DataFrame, min_buyers: int) -> DataFrame:
+    """For each buyer, its sorted ``categories`` among those that have at least ``min_buyers``; possibly none.
+
+    A rarer category cannot be part of any set with that many buyers. Leaving it out keeps mistyped names, of which
+    a very large customer collects any number, from multiplying the work.
+    """
+    bought = materialize(purchases(orders).drop("orders"))
+    common = bought.groupBy("product_category").count().where(F.col("count") >= min_buyers)
+    categories = F.sort_array(F.collect_list(F.when(F.col("count").isNotNull(), F.col("product_category"))))
+    per_buyer = lookup_join(bought, common, ["product_category"]).groupBy("customer_id")
+    return materialize(per_buyer.agg(categories.alias("categories")).drop("customer_id"))
 
 
 def count_together(filled: DataFrame, items: str) -> DataFrame:
@@ -47,7 +55,7 @@ def count_together(filled: DataFrame, items: str) -> DataFrame:
 
 def category_affinity(orders: DataFrame, min_customers: int = 5) -> DataFrame:
     """Confidence and lift, in both directions, of the category pairs that at least ``min_customers`` bought."""
-    every_basket = materialize(baskets(orders).drop("customer_id"))
+    every_basket = baskets(orders, min_customers)
     together = materialize(count_together(every_basket, "categories").where(F.col("count") >= min_customers))
     buyers = together.where(F.col("first") == F.col("second")).drop("second")
     confidence = ratio("count", "buyers_of_first")
@@ -67,7 +75,7 @@ def category_affinity(orders: DataFrame, min_customers: int = 5) -> DataFrame:
 
 def category_bundles(orders: DataFrame, min_customers: int = 10, min_share: Fraction = Fraction(1, 100)) -> DataFrame:
     """Every set of two or more categories that lies in at least ``min_customers`` and ``min_share`` of the baskets."""
-    every_basket = materialize(baskets(orders).drop("customer_id"))
+    every_basket = baskets(orders, min_customers)
     basket_count = every_basket.count()
     needed = max(min_customers, math.ceil(min_share * basket_count))
     # Half a basket less than needed, so that turning the count into a share and back cannot raise it.

@@ -53,8 +53,11 @@ def drop_repeated_orders(orders: DataFrame, scope: Sequence[str] = (), order_by:
 def clean_orders(
     orders: DataFrame, scope: Sequence[str] = (), order_by: str = SOURCE_ROW, date_formats: Sequence[str] = (ISO,)
 ) -> DataFrame:
-    """One typed row per order id, with its net revenue."""
-    return type_orders(drop_repeated_orders(orders, scope, order_by), date_formats)
+    """One typed row per order id, with its net revenue.
+
+    Typing comes first: the shuffle then carries compact values, and no later filter reads the text a second time.
+    """
+    return drop_repeated_orders(type_orders(orders, date_formats), scope, order_by)
 
 
 def clean_customers(customers: DataFrame, date_formats: Sequence[str] = (ISO,)) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import or_zero
@@ -34,18 +34,17 @@ def active_customers(orders: DataFrame, period: Period, days: int = 30) -> DataF
         # Ids are hashed first because a sketch would skip the empty id.
         .agg(F.count("*").alias("rows"), F.theta_sketch_agg(F.xxhash64("customer_id"), _SKETCH_SIZE_LOG2).alias("ids"))
     )
-    windows = (
-        daily.withColumn("day", F.explode(F.sequence(day, day + (days - 1))))
-        .groupBy(day)
-        .agg(F.sum("rows").alias("rows"), F.theta_union_agg("ids", _SKETCH_SIZE_LOG2).alias("ids"))
-        .select(day, "rows", F.theta_sketch_estimate("ids").alias("customers"))
-    )
-    calendar = orders.sparkSession.range(period.days).select(F.col("id").cast("int").alias("day"))
-    return calendar.join(windows, "day", "left").select(
-        period.day(day).alias("activity_day"),
-        or_zero("rows").alias("order_rows"),
-        or_zero("customers").alias("active_customers"),
-    )
+    # Days are answered in blocks as long as the window, so a sketch is needed in its own block and the next only.
+    block = F.floor(day / days)
+    sketches = daily.withColumn("block", F.explode(F.array(block, block + 1)))
+    calendar = orders.sparkSession.range(period.days).toDF("day").withColumns({"block": block, "asks": F.lit(True)})
+    trailing = Window.partitionBy("block").orderBy(day).rangeBetween(1 - days, 0)
+    figures = {
+        "order_rows": or_zero(F.sum("rows").over(trailing)),
+        "active_customers": F.theta_sketch_estimate(F.theta_union_agg("ids", _SKETCH_SIZE_LOG2).over(trailing)),
+    }
+    answered = calendar.unionByName(sketches, allowMissingColumns=True).withColumns(figures).where("asks")
+    return answered.select(period.day(day).alias("activity_day"), *figures)
 
 
 def order_value_quantiles(

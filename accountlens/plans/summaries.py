@@ -7,6 +7,7 @@ in the CRM, and regions only those of customers with a region.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,19 @@ KPIS: dict[str, tuple[str, Callable[[str], Column]]] = {
 }
 
 
+class Summaries(NamedTuple):
+    """The three roll-ups, under the names by which they are published."""
+
+    kpi_summary: DataFrame
+    region_revenue: DataFrame
+    category_revenue: DataFrame
+
+
+def summary_outputs(profile: DataFrame, orders: DataFrame) -> Summaries:
+    """All roll-ups of a profile and of the cleaned orders behind it."""
+    return Summaries(kpi_summary(profile), region_revenue(profile), category_revenue(orders))
+
+
 def kpis(profile: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The headline figures side by side, one row per ``scope``. A figure whose column is absent is 0."""
     figures = [
@@ -43,6 +57,11 @@ def kpi_summary(profile: DataFrame) -> DataFrame:
     return as_metric_rows(kpis(profile))
 
 
+def metric_order() -> Column:
+    """A sort key that puts the rows of :func:`kpi_summary` in the order of ``KPIS``."""
+    return F.array_position(F.lit(list(KPIS)), F.col("metric"))
+
+
 def region_revenue(profile: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Revenue, and the number of profile rows with an id, per non-null region."""
     return (

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens.plans import profile, quality, summaries
+from accountlens.jobs.audit import audit_sources
+from accountlens.plans import profile, summaries
 from accountlens.queries.warehouse import Warehouse, as_report
 from accountlens.sources import discovery
+from accountlens.workspace import new_folder
 
 
 def source_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,8 +17,8 @@ def source_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten counts of defects in the raw exports."""
-    return quality.quality_report(Warehouse(spark, folder).raw)
+    """Publish and return ten counts of defects in the raw exports."""
+    return audit_sources(Warehouse(spark, folder).raw, new_folder(spark, "quality_report"))
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -16,6 +20,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs share most of their generated code, and every batch of a stream repeats it. These two settings let it be
+    # compiled once, rather than again for each job and for the session of each stream.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -31,5 +39,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to use for work whose cost is CPU time rather than bytes."""
-    return max(spark.sparkContext.defaultParallelism, 1)
+    """How many tasks to use for work whose cost is CPU time rather than bytes: at least one per core.
+
+    The shuffle partitions count too, because they follow the size of the data, and because a cluster that grows on
+    demand has few cores when a job starts.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
+
+    Returns their results in order. If one fails, the others run to their end before its error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

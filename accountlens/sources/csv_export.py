@@ -7,19 +7,20 @@ Spark would get wrong: it turns a quoted CRLF into LF, and overlooks a quote tha
 
 from __future__ import annotations
 
+import csv
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from accountlens.errors import UnreadableSourceError
 from accountlens.functions.text import column_named
-from accountlens.operators.sequences import scan_in_order
 from accountlens.sources import filesystem
 from accountlens.sources.csv_lines import leaves_quote_open, position_in_scan, records_from_lines
 from accountlens.sources.datasets import SOURCE_ROW
@@ -69,18 +70,28 @@ def scan_csv(
 
 def number_records(scanned: DataFrame, name: str = "position") -> DataFrame:
     """Replace the ``source_row`` of a scan with a first column that counts its records from 1."""
-    counted = scan_in_order(scanned.withColumn("_one", F.lit(1)), [], [SOURCE_ROW], sums={name: "_one"})
-    return counted.select(name, *map(column_named, scanned.drop(SOURCE_ROW).columns))
+    split = {"_file": F.col(SOURCE_ROW)["file"], "_split": F.col(SOURCE_ROW)["split"]}
+    records = scanned.withColumns(split)
+    # One row for each split that Spark has planned for the scan.
+    sizes = records.groupBy(*split).count().toArrow().sort_by([(key, "ascending") for key in split])
+    before = pa.array(accumulate(sizes["count"].to_pylist(), initial=0), pa.int64())[:-1]
+    offsets = scanned.sparkSession.createDataFrame(sizes.select(list(split)).append_column("_before", before))
+    in_split = F.row_number().over(Window.partitionBy(*split).orderBy(F.col(SOURCE_ROW)["line"]))
+    numbered = records.join(offsets, list(split)).withColumn(name, F.col("_before") + in_split)
+    return numbered.select(name, *map(column_named, scanned.drop(SOURCE_ROW).columns))
 
 
 def _read_header(spark: SparkSession, path: str, files: Sequence[filesystem.Entry]) -> list[str]:
-    try:
-        first_record = files and spark.read.options(**_DIALECT, multiLine=True).csv(files[0].path).head()
-    except AnalysisException as error:
-        raise UnreadableSourceError(f"{path} has no header") from error
-    if not first_record:
+    header = None
+    if files:
+        with filesystem.open_lines(spark, files[0].path) as lines:
+            try:
+                header = next(filter(None, csv.reader(line.removeprefix("\ufeff") + "\n" for line in lines)), None)
+            except csv.Error as error:
+                raise UnreadableSourceError(f"Cannot read the header of {path}: {error}") from error
+    if not header:
         raise UnreadableSourceError(f"{path} has no header")
-    return [name or "" for name in first_record]
+    return header
 
 
 def _unique_names(header: Sequence[str]) -> list[str]:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from accountlens.session import parallelism
 from accountlens.sources.datasets import DATASETS, Dataset
 from accountlens.sources.decoding import decode_files, file_outcomes
-from accountlens.workspace import materialize
 
 # In order of preference.
 EXTENSIONS = (".csv", ".xlsx")
@@ -26,8 +25,8 @@ def file_names(dataset: Dataset) -> list[str]:
 
 
 def decode_all(files: DataFrame) -> DataFrame:
-    """The blocks of all ``files``, decoded once. Decoding is slow per byte, so the files are spread first."""
-    return materialize(decode_files(files.repartition(parallelism(files.sparkSession), "file_id")))
+    """The blocks of all ``files``. Decoding is slow per byte, so the files are spread first."""
+    return decode_files(files.repartition(parallelism(files.sparkSession), "file_id"))
 
 
 def decode_sources(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accountlens.errors import MissingSourceError, UnreadableSourceError
+from accountlens.session import side_by_side
 from accountlens.sources import filesystem
 from accountlens.sources.csv_export import scan_csv
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Dataset, Sources
@@ -63,7 +64,7 @@ def resolve_source(spark: SparkSession, folder: str, dataset: Dataset, required:
 
 def load_sources(spark: SparkSession, folder: str) -> Sources:
     """The raw orders, customers and tickets of a data folder."""
-    return Sources(*(resolve_source(spark, folder, dataset) for dataset in DATASETS))
+    return Sources(*side_by_side(spark, *[partial(resolve_source, spark, folder, dataset) for dataset in DATASETS]))
 
 
 def source_summary(raw: Sources) -> DataFrame:

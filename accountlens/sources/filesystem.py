@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -54,3 +56,16 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     listed = [(status.getPath().toString(), status.getLen()) for status in store.listStatus(location)]
     found = (Entry(full_path.rsplit("/", 1)[-1], full_path, size) for full_path, size in listed)
     return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+
+
+@contextmanager
+def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
+    """The lines of a UTF-8 file, compressed or not, fetched one at a time. For a look at the start of a file."""
+    store, location = resolve(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(store.getConf()).getCodec(location)
+    stream, java_io = store.open(location), spark._jvm.java.io
+    try:
+        text = java_io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        yield iter(java_io.BufferedReader(text).readLine, None)
+    finally:
+        stream.close()

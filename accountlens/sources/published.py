@@ -1,11 +1,13 @@
 """Publishing results into an output folder, and reading them back.
 
 Each result is a subfolder of part files under its own name. Publishing it again replaces that subfolder and
-nothing else. A result whose write was interrupted counts as not published.
+nothing else, and is refused if the subfolder holds anything but a result. A result whose write was interrupted
+counts as not published.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -43,26 +45,42 @@ RESULT_TYPES = {
 # Standard CSV in UTF-8 that keeps every character: quotes are doubled and padding is not trimmed.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# What Spark itself puts into the folder of a result: part files, and subfolders named after a column's value.
+_OWN_ENTRY = re.compile(r"part-\d+|\w+=")
+
 
 def write_csv(
-    frame: DataFrame, folder: str, name: str, order_by: Sequence[Column | str] = (), split_by: Sequence[str] = ()
+    frame: DataFrame,
+    folder: str,
+    name: str,
+    order_by: Sequence[Column | str] = (),
+    split_by: Sequence[str] = (),
+    one_file: bool = False,
 ) -> None:
     """Publish a result as CSV with a header and without ``source_row``. No rows give a header alone.
 
     The part files, taken in name order, follow ``order_by``. With ``split_by``, each value of these columns gets
-    a subfolder of its own, and the order holds within it.
+    a subfolder of its own, and the order holds within it. Otherwise a result whose number of rows is fixed can be
+    kept in ``one_file``.
     """
-    if order_by or split_by:
+    keys = [*split_by, *order_by]
+    if split_by:
         # Many small subfolders take long to write however few bytes they hold, so their tasks are not merged.
-        task_count = [parallelism(frame.sparkSession)] if split_by else []
-        frame = frame.repartitionByRange(*task_count, *split_by, *order_by).sortWithinPartitions(*split_by, *order_by)
+        frame = frame.repartitionByRange(parallelism(frame.sparkSession), *keys)
+    elif one_file:
+        frame = frame.repartition(1)
+    elif order_by:
+        frame = frame.repartitionByRange(*keys)
+    if keys:
+        frame = frame.sortWithinPartitions(*keys)
     spelled = [
         column_named(column) if column in split_by else column_named(column).cast("string")
         for column in frame.columns
         if column != SOURCE_ROW
     ]
-    with _publishing(folder, name) as path:
-        frame.select(*spelled).write.options(**_CSV_OPTIONS).partitionBy(*split_by).csv(path, mode="overwrite")
+    writer = frame.select(*spelled).write.options(**_CSV_OPTIONS, partitionOverwriteMode="static")
+    with _publishing(frame.sparkSession, folder, name) as path:
+        writer.partitionBy(*split_by).csv(path, mode="overwrite")
 
 
 def write_table(frame: DataFrame, folder: str, name: str, replace_by: Sequence[str] = ()) -> DataFrame:
@@ -71,7 +89,7 @@ def write_table(frame: DataFrame, folder: str, name: str, replace_by: Sequence[s
     With ``replace_by``, the table is partitioned by these columns and only the partitions in ``frame`` are replaced.
     """
     writer = frame.write.partitionBy(*replace_by).option("partitionOverwriteMode", "dynamic")
-    with _publishing(folder, name) as path:
+    with _publishing(frame.sparkSession, folder, name) as path:
         writer.parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(column_named, frame.columns))
 
@@ -89,11 +107,13 @@ def read_output(
 
 
 @contextmanager
-def _publishing(folder: str, name: str) -> Iterator[str]:
+def _publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     if not name.strip("./"):
         raise ValueError("A result needs a name of its own inside the output folder")
     path = filesystem.join(folder, name)
     try:
+        if foreign := [entry.name for entry in filesystem.entries(spark, path) if not _OWN_ENTRY.match(entry.name)]:
+            raise PublishError(f"Could not publish {name}: {path} holds {foreign[0]}, which is no earlier result")
         yield path
     except (Py4JJavaError, PySparkException) as error:
         cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)

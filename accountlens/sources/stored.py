@@ -59,6 +59,12 @@ class StoredTable:
             self._write(batch_id, "snapshot", self.read())
         return True
 
+    def append_and_read(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch unless it is stored already, and return a scan of its rows for the job to go on with."""
+        self.append(batch_id, rows)
+        stored = self._scan(self._parts(batch_id + 1)[-1:], rows)
+        return stored.where(F.col(_BATCH) == batch_id).drop(_BATCH)
+
     def read(self) -> DataFrame:
         """The current rows."""
         parts = self._parts()
@@ -79,14 +85,18 @@ class StoredTable:
         With ``matching``, only those that agree with one of its rows in all its columns, nulls included. These
         columns must be ones that never change for a key.
         """
-        paths = [part.path for part in self._parts(before_batch)]
-        if not paths:
+        parts = self._parts(before_batch)
+        if not parts:
             return like.limit(0)
-        rows = self.spark.read.schema(StructType([*like.schema, StructField(_BATCH, LongType())])).parquet(*paths)
+        rows = self._scan(parts, like)
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi", match_nulls=True)
         return self._latest(rows)
 
+    def _scan(self, parts: Sequence[_Part], like: DataFrame) -> DataFrame:
+        schema = StructType([*like.schema, StructField(_BATCH, LongType())])
+        return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
+
     def _latest(self, rows: DataFrame) -> DataFrame:
         return (keep_last(rows, self.keys, _BATCH) if self.keys else rows).drop(_BATCH)
 

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over exports as they land.
 
 Every job takes streaming DataFrames and a folder for its checkpoint and its tables, and returns the running
-query. Started again on the same folder, it goes on where it stopped. None of them uses a watermark: a repeated
-or late order counts the same however late it comes.
+query. With ``every``, such as ``"1 minute"``, it runs until stopped; without, until it has caught up. Started
+again on the same folder, it goes on where it stopped. None of them uses a watermark: a repeated or late order
+counts the same however late it comes.
 """

@@ -14,11 +14,13 @@ from accountlens.functions.rules import DEFAULT_RULES, Rules
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_first
 from accountlens.operators.sequences import scan_in_order
+from accountlens.plans.cleaning import type_orders
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
-from accountlens.streaming.orders import clean_order_stream
-from accountlens.streaming.runtime import checkpointed
-from accountlens.workspace import materialize
+from accountlens.streaming.repeats import admitted, with_passes
+from accountlens.streaming.runtime import process_batches
+
+_ALERT = ["customer_id", "value_tier"]
 
 
 def tier_alerts(spark: SparkSession, folder: str) -> StoredTable:
@@ -30,56 +32,46 @@ def start_tier_alerts(
     orders: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Append to :func:`tier_alerts` in the batch that causes an alert. A tier alerts once, even if it is lost again."""
-    needed = orders.select(SOURCE_ROW, "order_id", "customer_id", "order_amount", "discount_pct")
-    earning = clean_order_stream(needed).select(SOURCE_ROW, "order_id", "customer_id", "net_revenue")
-    raise_alerts = partial(_raise_alerts, folder=folder, rules=rules)
-    return checkpointed(earning, folder, "tier_alerts", every).foreachBatch(raise_alerts).start()
+    alerts = tier_alerts(orders.sparkSession, folder)
+    needed = type_orders(orders).select(SOURCE_ROW, "order_id", "customer_id", "net_revenue")
+    return process_batches(with_passes(needed), _earning_orders, partial(_raise_alerts, alerts, rules), alerts, every)
+
 
+def _earning_orders(batch: DataFrame) -> DataFrame:
+    return admitted(batch).dropna(subset=["customer_id", "net_revenue"])
 
-def _raise_alerts(batch: DataFrame, batch_id: int, folder: str, rules: Rules) -> None:
+
+def _raise_alerts(alerts: StoredTable, rules: Rules, orders: DataFrame, batch_id: int) -> None:
     """Only the orders of customers who could reach a new tier in this batch are put in order and added up."""
-    orders = materialize(batch.dropna(subset=["customer_id", "net_revenue"]))
-    standings = StoredTable(orders.sparkSession, folder, "customer_standings", ["customer_id"])
-    no_tiers = F.array().cast("array<string>")
 
-    moves = orders.groupBy("customer_id").agg(
-        F.sum("net_revenue").cast(NARROW_TOTAL).alias("change"),
-        total("net_revenue", where=F.col("net_revenue") > 0).cast(NARROW_TOTAL).alias("gain"),
-    )
-    standing = moves.select("customer_id", F.col("change").alias("revenue"), no_tiers.alias("alerted"))
-    earlier = standings.lookup(batch_id, standing, matching=moves.select("customer_id"))
-    accounts = materialize(
-        moves.join(earlier, "customer_id", "left").withColumns(
-            {"revenue": or_zero("revenue"), "alerted": F.coalesce("alerted", no_tiers)}
-        )
+    def reaches_tier(revenue: Column) -> Column:
+        return revenue >= F.when(F.col("value_tier") == "High", rules.high_revenue).otherwise(rules.medium_revenue)
+
+    within_reach = (
+        _update_standings(orders, batch_id, alerts.folder)
+        .withColumn("value_tier", F.explode(F.lit(["Medium", "High"])))
+        .where(reaches_tier(F.col("revenue_before") + F.col("gain")))
+        .select(*_ALERT, "revenue_before")
     )
+    contenders = within_reach.join(alerts.lookup(batch_id, within_reach.select(*_ALERT)), _ALERT, "left_anti")
+    running = scan_in_order(
+        lookup_join(orders, contenders, ["customer_id"], "inner"), _ALERT, [SOURCE_ROW], sums={"added": "net_revenue"}
+    ).withColumn("running_revenue", F.col("revenue_before") + F.col("added").cast(NARROW_TOTAL))
+    at_tier = running.where(reaches_tier(F.col("running_revenue")))
+    first = keep_first(at_tier.select(*_ALERT, SOURCE_ROW, "order_id", "running_revenue"), _ALERT, SOURCE_ROW)
+    alerts.append(batch_id, first)
 
-    def new_tiers(revenue: Column) -> Column:
-        thresholds = {"Medium": rules.medium_revenue, "High": rules.high_revenue}
-        reached = F.array(*[F.when(revenue >= threshold, tier) for tier, threshold in thresholds.items()])
-        return F.array_except(F.array_compact(reached), "alerted")
 
-    contenders = accounts.where(F.array_size(new_tiers(F.col("revenue") + F.col("gain"))) > 0)
-    running = scan_in_order(
-        lookup_join(orders, contenders.select(*standing.columns), ["customer_id"], "inner"),
-        ["customer_id"],
-        [SOURCE_ROW],
-        sums={"added": "net_revenue"},
-    ).withColumn("running_revenue", F.col("revenue") + F.col("added").cast(NARROW_TOTAL))
-    at_new_tier = running.select(
-        "customer_id",
-        F.explode(new_tiers(F.col("running_revenue"))).alias("value_tier"),
-        SOURCE_ROW,
-        "order_id",
-        "running_revenue",
+def _update_standings(orders: DataFrame, batch_id: int, folder: str) -> DataFrame:
+    """Each buyer in the batch with its revenue before and after it, and the most that it can ``gain`` on the way."""
+    standings = StoredTable(orders.sparkSession, folder, "customer_standings", ["customer_id"])
+    moves = orders.groupBy("customer_id").agg(
+        F.sum("net_revenue").cast(NARROW_TOTAL).alias("revenue"),
+        total("net_revenue", where=F.col("net_revenue") > 0).cast(NARROW_TOTAL).alias("gain"),
     )
-    alerts = materialize(keep_first(at_new_tier, ["customer_id", "value_tier"], SOURCE_ROW))
-    tier_alerts(orders.sparkSession, folder).append(batch_id, alerts)
-
-    raised = alerts.groupBy("customer_id").agg(F.collect_set("value_tier").alias("raised"))
-    updated = accounts.join(raised, "customer_id", "left").select(
-        "customer_id",
-        (F.col("revenue") + F.col("change")).cast(NARROW_TOTAL).alias("revenue"),
-        F.array_union("alerted", F.coalesce("raised", no_tiers)).alias("alerted"),
+    earlier = standings.lookup(batch_id, moves.drop("gain"), matching=moves.select("customer_id"))
+    before = or_zero("revenue_before")
+    updated = moves.join(earlier.withColumnRenamed("revenue", "revenue_before"), "customer_id", "left").withColumns(
+        {"revenue_before": before, "revenue": (before + F.col("revenue")).cast(NARROW_TOTAL)}
     )
-    standings.append(batch_id, updated)
+    return standings.append_and_read(batch_id, updated)

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from accountlens.plans.delivered import DELIVERED_ORDER_COLUMNS, check_files
 from accountlens.plans.quality import CHECKS
+from accountlens.session import side_by_side
 from accountlens.sources.datasets import ORDERS
 from accountlens.sources.decoding import as_table, file_outcomes
 from accountlens.sources.deliveries import decode_all, file_names
 from accountlens.sources.stored import StoredTable
-from accountlens.streaming.runtime import checkpointed
+from accountlens.streaming.runtime import process_batches
 
 _FILE = ["file_id", "folder_id"]
 
@@ -37,17 +38,19 @@ def file_audits(spark: SparkSession, folder: str) -> StoredTable:
 def start_order_files(files: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Load every order file in a stream of delivered files. A broken one does not stop the stream."""
     order_files = files.where(F.col("file_name").isin(*file_names(ORDERS)))
-    return checkpointed(order_files, folder, "order_files", every).foreachBatch(partial(_load, folder=folder)).start()
+    audits = file_audits(files.sparkSession, folder)
+    return process_batches(order_files, decode_all, partial(_load, folder), audits, every)
 
 
-def _load(files: DataFrame, batch_id: int, folder: str) -> None:
-    spark = files.sparkSession
-    blocks = decode_all(files)
-    landed_orders(spark, folder).append(batch_id, as_table(blocks, _FILE, DELIVERED_ORDER_COLUMNS))
-    broken = file_outcomes(blocks).dropna(subset="problem")
-    unreadable_files(spark, folder).append(batch_id, broken.select(*_FILE, "file_name", "problem"))
-    checks = CHECKS[ORDERS.name]
+def _load(folder: str, blocks: DataFrame, batch_id: int) -> None:
+    spark, checks = blocks.sparkSession, CHECKS[ORDERS.name]
+    broken = file_outcomes(blocks).dropna(subset="problem").select(*_FILE, "file_name", "problem")
     audits = check_files(blocks, _FILE, checks).select(
         *_FILE, F.col("total_rows").isNotNull().alias("readable"), *[check.name for check in checks]
     )
-    file_audits(spark, folder).append(batch_id, audits)
+    side_by_side(
+        spark,
+        lambda: landed_orders(spark, folder).append(batch_id, as_table(blocks, _FILE, DELIVERED_ORDER_COLUMNS)),
+        lambda: unreadable_files(spark, folder).append(batch_id, broken),
+        lambda: file_audits(spark, folder).append(batch_id, audits),
+    )

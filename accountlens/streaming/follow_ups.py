@@ -18,14 +18,17 @@ from accountlens.functions.aggregates import total
 from accountlens.functions.dates import hours, time_block
 from accountlens.functions.rules import is_true
 from accountlens.operators.joins import lookup_join
-from accountlens.plans.cleaning import clean_tickets
+from accountlens.plans.cleaning import clean_tickets, type_orders
+from accountlens.session import side_by_side
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
-from accountlens.streaming.orders import clean_order_stream
-from accountlens.streaming.runtime import checkpointed
+from accountlens.streaming.repeats import admitted, with_passes
+from accountlens.streaming.runtime import process_batches
 from accountlens.workspace import materialize
 
 _BLOCK = ["customer_id", "block"]
+_COVERED = ("covered_from", "covered_until")
+_COVERED_BEFORE = ("was_from", "was_until")
 
 
 def tickets_after_orders(spark: SparkSession, folder: str) -> StoredTable:
@@ -40,55 +43,43 @@ def start_tickets_after_orders(
 
     A ticket follows an order dated up to ``window_hours`` before it, even if the order arrives much later.
     """
-    purchases = clean_order_stream(orders.select(SOURCE_ROW, "order_id", "customer_id", "order_date"))
+    daily = tickets_after_orders(orders.sparkSession, folder)
+    purchases = with_passes(type_orders(orders).select(SOURCE_ROW, "order_id", "customer_id", "order_date"))
     contacts = clean_tickets(tickets.select("customer_id", "created_date"))
-    events = purchases.select("customer_id", "order_date").unionByName(contacts, allowMissingColumns=True)
-    match = partial(_match_batch, folder=folder, window_hours=window_hours)
-    return checkpointed(events, folder, "tickets_after_orders", every).foreachBatch(match).start()
+    events = purchases.unionByName(contacts, allowMissingColumns=True)
+    match = partial(_match_batch, daily, window_hours)
+    return process_batches(events, lambda batch: batch.drop("order_id"), match, daily, every)
 
 
-def _match_batch(batch: DataFrame, batch_id: int, folder: str, window_hours: int) -> None:
-    events = materialize(batch)
-    spark = events.sparkSession
-    coverage = StoredTable(spark, folder, "order_coverage", _BLOCK)
-    waiting = StoredTable(spark, folder, "unmatched_tickets")
-    daily = tickets_after_orders(spark, folder)
+def _match_batch(daily: StoredTable, window_hours: int, events: DataFrame, batch_id: int) -> None:
+    """Match the new tickets with all orders so far, and the new orders with the tickets that are still waiting."""
+    coverage = StoredTable(daily.spark, daily.folder, "order_coverage", _BLOCK)
+    waiting = StoredTable(daily.spark, daily.folder, "unmatched_tickets")
 
     new_tickets = (
         events.dropna(subset="created_date")
         .groupBy("customer_id", time_block(F.col("created_date"), window_hours).alias("block"), "created_date")
         .agg(F.count("*").alias("tickets"))
     )
-    new_spans = _covered_spans(events, window_hours)
+    new_spans = _covered_spans(materialize(admitted(events.dropna(subset=SOURCE_ROW))), window_hours)
     touched = new_spans.unionByName(new_tickets.select(*_BLOCK).dropna(), allowMissingColumns=True)
-    old_spans = coverage.lookup(batch_id, new_spans, matching=touched.select(*_BLOCK).distinct())
-    spans = materialize(
-        old_spans.withColumns({"was_from": F.col("covered_from"), "was_until": F.col("covered_until")})
-        .unionByName(touched, allowMissingColumns=True)
-        .groupBy(*_BLOCK)
-        .agg(
-            *[F.min(name).alias(name) for name in ("covered_from", "was_from")],
-            *[F.max(name).alias(name) for name in ("covered_until", "was_until")],
-        )
-    )
-    coverage.append(batch_id, spans.select(*new_spans.columns).dropna("all", subset=["covered_from", "covered_until"]))
-
-    is_covered, was_covered = _covers("covered_from", "covered_until"), _covers("was_from", "was_until")
-    arrived = lookup_join(new_tickets, spans, _BLOCK)
-    caught_up = lookup_join(waiting.lookup(batch_id, new_tickets), spans, _BLOCK, "inner").where(~was_covered)
-    waiting.append(batch_id, arrived.where(~is_covered).select(*new_tickets.columns).dropna())
+    spans = materialize(_widen(coverage.lookup(batch_id, new_spans, touched.select(*_BLOCK).distinct()), touched))
+    grown = spans.where(F.struct(*_COVERED) != F.struct(*_COVERED_BEFORE)).select(*new_spans.columns)
 
-    day = F.col("created_date").cast("date").alias("ticket_day")
-    matched = F.when(is_covered, F.col("tickets")).alias("tickets_after_order")
-    changes = arrived.select(day, "tickets", matched).unionByName(
-        caught_up.where(is_covered).select(day, matched), allowMissingColumns=True
+    arrived = lookup_join(new_tickets, spans, _BLOCK).withColumn("matched", _covers(*_COVERED))
+    unmatched = arrived.where(~F.col("matched")).select(*new_tickets.columns).dropna()
+    caught_up = lookup_join(waiting.lookup(batch_id, new_tickets), spans, _BLOCK, "inner").where(
+        _covers(*_COVERED) & ~_covers(*_COVERED_BEFORE)
+    )
+    side_by_side(
+        daily.spark,
+        lambda: coverage.append(batch_id, grown),
+        lambda: waiting.append(batch_id, unmatched),
+        lambda: _count(daily, batch_id, arrived, caught_up),
     )
-    # The table has one row per day, so it is cheap to write it whole.
-    every_day = changes.unionByName(daily.lookup(batch_id, changes)).groupBy("ticket_day")
-    daily.append(batch_id, every_day.agg(*[total(name).alias(name) for name in ("tickets", "tickets_after_order")]))
 
 
-def _covered_spans(events: DataFrame, window_hours: int) -> DataFrame:
+def _covered_spans(orders: DataFrame, window_hours: int) -> DataFrame:
     """Each order covers the rest of its own block and the start of the next."""
     ordered, never = F.col("order_date"), F.lit(None).cast("timestamp_ntz")
     block = time_block(ordered, window_hours)
@@ -97,8 +88,31 @@ def _covered_spans(events: DataFrame, window_hours: int) -> DataFrame:
         return F.struct(number.alias("block"), start.alias("covered_from"), end.alias("covered_until"))
 
     spans = F.array(span(block, ordered, never), span(block + 1, never, ordered + hours(window_hours)))
-    return events.dropna(subset=["customer_id", "order_date"]).select("customer_id", F.inline(spans))
+    return orders.dropna(subset=["customer_id", "order_date"]).select("customer_id", F.inline(spans))
+
+
+def _widen(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """What is covered of each block now, beside what was covered before this batch."""
+    return (
+        stored.withColumns({before: F.col(now) for before, now in zip(_COVERED_BEFORE, _COVERED)})
+        .unionByName(added, allowMissingColumns=True)
+        .groupBy(*_BLOCK)
+        .agg(
+            *[F.min(start).alias(start) for start, _ in (_COVERED, _COVERED_BEFORE)],
+            *[F.max(end).alias(end) for _, end in (_COVERED, _COVERED_BEFORE)],
+        )
+    )
 
 
 def _covers(start: str, end: str) -> Column:
     return is_true((F.col("created_date") >= F.col(start)) | (F.col("created_date") <= F.col(end)))
+
+
+def _count(daily: StoredTable, batch_id: int, arrived: DataFrame, caught_up: DataFrame) -> None:
+    """The table has one row per day, so it is cheap to write it whole."""
+    day, tickets = F.col("created_date").cast("date").alias("ticket_day"), F.col("tickets")
+    changes = arrived.select(day, tickets, F.when(F.col("matched"), tickets).alias("tickets_after_order")).unionByName(
+        caught_up.select(day, tickets.alias("tickets_after_order")), allowMissingColumns=True
+    )
+    every_day = changes.unionByName(daily.lookup(batch_id, changes)).groupBy("ticket_day")
+    daily.append(batch_id, every_day.agg(*[total(name).alias(name) for name in ("tickets", "tickets_after_order")]))

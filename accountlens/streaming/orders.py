@@ -1,14 +1,7 @@
-"""The stream of cleaned orders, and the daily revenue that follows from it.
-
-Batches must arrive in ascending ``source_row``. Within a batch the order of the rows does not matter.
-"""
+"""The stream of cleaned orders, and the daily revenue that follows from it."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,39 +9,21 @@ from pyspark.sql.streaming import StreamingQuery
 from accountlens.functions.aggregates import total
 from accountlens.plans.cleaning import type_orders
 from accountlens.plans.profile import current_customers
-from accountlens.session import parallelism
-from accountlens.sources import filesystem
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
-from accountlens.streaming.runtime import checkpointed
+from accountlens.streaming.repeats import admitted, with_passes
+from accountlens.streaming.runtime import process_batches, store_batches
 from accountlens.workspace import materialize
 
-_BUCKETS_PER_TASK = 8
-
 
-def clean_order_stream(orders: DataFrame) -> DataFrame:
-    """Emit the first row of each order id, cleaned, and drop its repeats for good. The state holds only ids.
-
-    ``dropDuplicates`` remembers ids across batches, but within one it keeps an arbitrary row. So each batch is
-    reduced to its first rows beforehand: inside every task, which thins out a much repeated id, and then across
-    tasks by hash bucket. Select the columns you need before calling this; all that are given get shuffled.
-    """
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(_BUCKETS_PER_TASK * parallelism(orders.sparkSession)))
-    first_in_batch = (
-        orders.mapInArrow(_first_rows_in_task, orders.schema).groupBy(bucket).applyInArrow(_first_rows, orders.schema)
-    )
-    return type_orders(first_in_batch.dropDuplicates(["order_id"]))
+def emitted_orders(spark: SparkSession, folder: str) -> StoredTable:
+    """The cleaned orders emitted so far. A row never changes once it is here."""
+    return StoredTable(spark, folder, "clean_orders")
 
 
 def start_clean_orders(orders: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append every order, once and cleaned, to the table that :func:`read_clean_orders` reads."""
-    writer = checkpointed(clean_order_stream(orders), folder, "clean_orders", every)
-    return writer.start(filesystem.join(folder, "clean_orders"), format="parquet")
-
-
-def read_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The orders emitted so far."""
-    return spark.read.parquet(filesystem.join(folder, "clean_orders"))
+    """Append the first row of every order id, cleaned, to :func:`emitted_orders`."""
+    return store_batches(with_passes(type_orders(orders)), admitted, emitted_orders(orders.sparkSession, folder), every)
 
 
 def daily_region_revenue(spark: SparkSession, folder: str) -> StoredTable:
@@ -68,29 +43,20 @@ def start_daily_region_revenue(
     table = daily_region_revenue(orders.sparkSession, folder)
     regions = materialize(current_customers(customers).select("customer_id", "region").dropna())
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*table.keys).agg(*[F.sum(name).alias(name) for name in ("orders", "net_revenue")])
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        per_customer = materialize(
-            batch.dropna(subset=["customer_id", "order_date"])
-            .groupBy("customer_id", F.col("order_date").cast("date").alias("order_day"))
-            .agg(F.count("order_id").alias("orders"), total("net_revenue").alias("net_revenue"))
-        )
-        added = add_up(per_customer.join(regions, "customer_id"))
+    def add_batch(per_customer: DataFrame, batch_id: int) -> None:
+        added = per_customer.join(regions, "customer_id").drop("customer_id")
         earlier = table.lookup(batch_id, added, matching=per_customer.select("order_day").distinct())
-        table.append(batch_id, add_up(added.unionByName(earlier)))
+        sums = [F.sum(name).alias(name) for name in ("orders", "net_revenue")]
+        table.append(batch_id, added.unionByName(earlier).groupBy(*table.keys).agg(*sums))
 
-    needed = orders.select(SOURCE_ROW, "order_id", "customer_id", "order_date", "order_amount", "discount_pct")
-    return checkpointed(clean_order_stream(needed), folder, table.name, every).foreachBatch(add_batch).start()
+    needed = type_orders(orders).select(SOURCE_ROW, "order_id", "customer_id", "order_date", "net_revenue")
+    return process_batches(with_passes(needed), _per_customer_and_day, add_batch, table, every)
 
 
-def _first_rows(orders: pa.Table) -> pa.Table:
-    orders = orders.sort_by(SOURCE_ROW)
-    places = pa.table({"order_id": orders["order_id"], "place": np.arange(orders.num_rows)})
-    return orders.take(places.group_by("order_id", use_threads=False).aggregate([("place", "min")])["place_min"])
-
-
-def _first_rows_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from _first_rows(pa.Table.from_batches([batch])).to_batches()
+def _per_customer_and_day(batch: DataFrame) -> DataFrame:
+    return (
+        admitted(batch)
+        .dropna(subset=["customer_id", "order_date"])
+        .groupBy("customer_id", F.col("order_date").cast("date").alias("order_day"))
+        .agg(F.count("order_id").alias("orders"), total("net_revenue").alias("net_revenue"))
+    )

@@ -1,15 +1,19 @@
-"""Reading landing folders as streams, and running streams into stored tables exactly once."""
+"""Reading landing folders as streams, and handing their batches to the jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from accountlens.sources import filesystem
 from accountlens.sources.stored import StoredTable
+from accountlens.workspace import materialize, passing_step
+
+BatchHandler = Callable[[DataFrame, int], None]
+Preparation = Callable[[DataFrame], DataFrame]
 
 
 def read_landing(
@@ -22,21 +26,35 @@ def read_landing(
     return reader.parquet(str(folder))
 
 
-def checkpointed(stream: DataFrame, folder: str, name: str, every: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress in ``folder``.
+def store_batches(stream: DataFrame, prepare: Preparation, table: StoredTable, every: str | None) -> StreamingQuery:
+    """Store what ``prepare`` makes of the new and changed rows of each batch, exactly once."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if not table.append(batch_id, prepare(batch)):
+            # The batch was stored just before a stop. It still has to run for Spark's own state to catch up.
+            batch.write.format("noop").mode("append").save()
+
+    return _start(stream, store, table, every)
 
-    With ``every``, such as ``"1 minute"``, it runs until stopped; without, until it has caught up.
+
+def process_batches(
+    stream: DataFrame, prepare: Preparation, handle: BatchHandler, result: StoredTable, every: str | None
+) -> StreamingQuery:
+    """Call ``handle`` with what ``prepare`` makes of each batch, and with the batch's number, to update ``result``.
+
+    The prepared rows are computed once and may be read any number of times. They come in the caller's session,
+    because in the stream's own Spark turns adaptive execution off, and with it the splitting of hot keys.
     """
-    writer = stream.writeStream.option("checkpointLocation", filesystem.join(folder, f"{name}_checkpoint"))
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    spark = stream.sparkSession
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with passing_step(spark):
+            handle(materialize(prepare(batch), reader=spark), batch_id)
 
-def store_updates(aggregated: DataFrame, table: StoredTable, every: str | None) -> StreamingQuery:
-    """After each batch, store the rows of a streaming aggregation that the batch changed."""
+    return _start(stream, process, result, every)
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        if not table.append(batch_id, changed):
-            # The batch was stored just before a stop. It still has to run for Spark's own state to catch up.
-            changed.write.format("noop").mode("append").save()
 
-    return checkpointed(aggregated, table.folder, table.name, every).outputMode("update").foreachBatch(store).start()
+def _start(stream: DataFrame, handle: BatchHandler, result: StoredTable, every: str | None) -> StreamingQuery:
+    progress = filesystem.join(result.folder, f"{result.name}_checkpoint")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress).foreachBatch(handle)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,15 +13,15 @@ from accountlens.plans.cleaning import clean_tickets
 from accountlens.plans.profile import ticket_summary
 from accountlens.plans.risk import with_support_reasons
 from accountlens.sources.stored import StoredTable
-from accountlens.streaming.runtime import store_updates
+from accountlens.streaming.runtime import store_batches
 
 
 def start_watch_list(
     tickets: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Keep each customer's ticket figures and risks up to date. Tickets may arrive in any order."""
-    standings = with_support_reasons(ticket_summary(clean_tickets(tickets)), rules)
-    return store_updates(standings, _support_standings(tickets.sparkSession, folder), every)
+    standings, judge = _support_standings(tickets.sparkSession, folder), partial(with_support_reasons, rules=rules)
+    return store_batches(ticket_summary(clean_tickets(tickets)), judge, standings, every)
 
 
 def read_watch_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from accountlens.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_of_step: ContextVar[list[str] | None] = ContextVar("tables_of_step", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -30,15 +35,33 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a working table and return a scan of that table.
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into a working table and return a scan of it, in the session ``reader`` if given.
 
     This cuts lineage, lets each consumer read only its own columns, and tells the planner the true size of
-    the result, so that it is broadcast only if it really is small. The table goes when the application ends.
+    the result, so that it is broadcast only if it really is small. The table goes when the application ends, or
+    the :func:`passing_step` in which it was made.
     """
-    spark = frame.sparkSession
+    spark = reader or frame.sparkSession
     working_table = new_folder(spark, "stage")
     frame.write.parquet(working_table)
-    store, location = filesystem.resolve(spark, working_table)
-    store.deleteOnExit(location)
+    if (made := _tables_of_step.get()) is not None:
+        made.append(working_table)
+    else:
+        store, location = filesystem.resolve(spark, working_table)
+        store.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(working_table)
+
+
+@contextmanager
+def passing_step(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made inside the block when it ends, so that a job can repeat the block forever."""
+    made: list[str] = []
+    outer = _tables_of_step.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_step.reset(outer)
+        for working_table in made:
+            store, location = filesystem.resolve(spark, working_table)
+            store.delete(location, True)

@@ -21,14 +21,18 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _FILES = pa.schema({"file_id": pa.int64(), "folder_id": pa.int64(), "file_name": pa.string(), "content": pa.binary()})
 _TICKED = pa.list_(pa.string())
-_SELECTIONS = pa.schema({"selection_id": pa.int64(), "regions": _TICKED, "value_tiers": _TICKED, "risk_only": pa.bool_()})
+_SELECTIONS = pa.schema(
+    {"selection_id": pa.int64(), "regions": _TICKED, "value_tiers": _TICKED, "risk_only": pa.bool_()}
+)
 
 
 def workbook(sheet_data: str, shared: Sequence[str] = (), date1904: bool = False) -> bytes:
     """A workbook whose first tab, stored second, holds ``sheet_data``. Styles 1 and 2 are dates; 3 is not."""
 
     def links(**targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items())
+        items = (
+            f'<Relationship Id="{key}" Type="{_LINKS}/{kind}" Target="{to}"/>' for key, (kind, to) in targets.items()
+        )
         return f'<Relationships xmlns="urn:links">{"".join(items)}</Relationships>'
 
     parts = {

@@ -37,7 +37,8 @@ def test_many_active_customers_are_close_and_unmoved_by_repeats(spark):
     january = Period(date(2025, 1, 1), date(2025, 2, 1))
     once = rows(active_customers(orders, january), "activity_day", "active_customers")
     assert dict(once)[date(2025, 1, 20)] == pytest.approx(200_000, rel=0.03)
-    assert rows(active_customers(orders.union(orders).repartition(5), january), "activity_day", "active_customers") == once
+    repeated = orders.union(orders).repartition(5)
+    assert rows(active_customers(repeated, january), "activity_day", "active_customers") == once
 
 
 def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, folder):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -19,7 +20,8 @@ from accountlens.sources.published import read_output, write_csv
 from tests.helpers import frame, rows, settings
 from tests.samples import as_csv, as_workbook, workbook
 
-AWKWARD_TEXTS = [" pad ", "a,b", 'say "hi"', '"', "two\nlines\n\nmore", "cr\r\nlf", "lone\rcr", "C:\\", '\\"', "#x", "工房"]
+LINE_BREAKS = ["two\nlines\n\nmore", "cr\r\nlf", "lone\rcr"]
+AWKWARD_TEXTS = [" pad ", "a,b", 'say "hi"', '"', *LINE_BREAKS, "C:\\", '\\"', "#x", "工房"]
 
 
 def decoded(spark, file_name: str, *contents: bytes):
@@ -136,6 +138,12 @@ def test_damaged_export_fails_instead_of_giving_wrong_rows(read_csv, tmp_path, p
         read_csv(tmp_path).select("a").collect()
 
 
+def test_compressed_parts_are_read_too(read_csv, tmp_path):
+    (tmp_path / "part-0.csv.gz").write_bytes(gzip.compress(b'\n"a\nb",c\n1,2\n'))
+    scanned = read_csv(tmp_path)
+    assert (scanned.columns, in_file_order(scanned)) == ([SOURCE_ROW, "a\nb", "c"], [("1", "2")])
+
+
 def test_folder_of_workbooks_is_matched_by_column_name(spark, tmp_path):
     (tmp_path / "2.xlsx").write_bytes(as_workbook([["b", "a", "c"], ["3", "4", "5"]]))
     (tmp_path / "1.xlsx").write_bytes(as_workbook([["a", "b"], ["1", "n/a"]]))
@@ -171,9 +179,9 @@ def test_published_result_comes_back_with_its_order_text_and_types(spark, tmp_pa
         "average_order_value double, risk_flag boolean"
     )
     moment = datetime(2024, 9, 8, 0, 30, 1, 5)
-    records = [
-        (n, text, moment, Decimal(n).scaleb(-10), n / 3e9, n % 2 == 0) for n, text in enumerate([*AWKWARD_TEXTS, "", "NA"])
-    ] + [(99, None, None, None, None, None)]
+    texts = [*AWKWARD_TEXTS, "", "NA"]
+    records = [(n, text, moment, Decimal(n).scaleb(-10), n / 3e9, n % 2 == 0) for n, text in enumerate(texts)]
+    records.append((99, None, None, None, None, None))
     write_csv(frame(spark, schema, records[::-1]), str(tmp_path / "new"), "result", [SOURCE_ROW])
 
     exact = read_output(spark, str(tmp_path / "new"), "result", markers=())
@@ -192,6 +200,21 @@ def test_publishing_replaces_only_its_own_result(spark, tmp_path):
         write_csv(frame(spark, "a string", []), str(tmp_path), ".")
 
 
+def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    (tmp_path / "result" / "notes.txt").write_text("not ours")
+    with pytest.raises(PublishError, match="notes.txt"):
+        write_csv(frame(spark, "a string", [("x",)]), str(tmp_path), "result")
+    assert (tmp_path / "result" / "notes.txt").exists()
+
+
+def test_subfolders_of_an_earlier_run_go_whatever_the_session_prefers(spark, tmp_path):
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        for key in ("old", "new"):
+            write_csv(frame(spark, "key string, a int", [(key, 1)]), str(tmp_path), "result", split_by=["key"])
+    assert [path.name for path in (tmp_path / "result").glob("key=*")] == ["key=new"]
+
+
 def test_absent_or_unfinished_result_reads_as_none(spark, tmp_path):
     assert read_output(spark, str(tmp_path), "result") is None
     (tmp_path / "result").mkdir()

@@ -75,7 +75,8 @@ def test_newest_crm_row_wins_and_rows_without_id_are_set_aside_once(spark, odd_t
 
 def test_stored_profile_is_right_after_every_increment(spark, odd_tables, tmp_path):
     raw, folder = Warehouse(spark, odd_tables).raw, str(tmp_path)
-    number = F.floor(F.col("source_row") / 301), F.floor(F.col("source_row") / 34), F.pmod(F.hash("ticket_id"), F.lit(3))
+    place = F.col("source_row")
+    number = F.floor(place / 301), F.floor(place / 34), F.pmod(F.hash("ticket_id"), F.lit(3))
 
     def increments(first: int, last: int) -> Sources:
         return Sources(*(table.where(own.between(first, last)) for table, own in zip(raw, number)))

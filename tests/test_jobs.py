@@ -127,12 +127,14 @@ def test_every_order_is_accepted_or_quarantined_also_on_a_rerun(spark, odd_table
     for _ in range(2):
         accepted, quarantined = quarantine_orders(tables.raw_orders, tables.raw_customers, str(tmp_path))
     assert not accepted.isEmpty()
-    assert sorted(rows(accepted, "source_row") + rows(quarantined, "source_row")) == rows(tables.raw_orders, "source_row")
+    in_either = rows(accepted, "source_row") + rows(quarantined, "source_row")
+    assert sorted(in_either) == rows(tables.raw_orders, "source_row")
 
 
 def test_rebuilding_one_snapshot_leaves_the_others(spark, odd_tables, tmp_path):
     cleaned, spring, summer = Warehouse(spark, odd_tables).cleaned, date(2024, 4, 1), date(2024, 7, 1)
-    before = dict(backfill_profile(cleaned, [spring, summer], str(tmp_path)).groupBy("as_of").sum("order_count").collect())
+    both = backfill_profile(cleaned, [spring, summer], str(tmp_path))
+    before = dict(both.groupBy("as_of").sum("order_count").collect())
     rebuilt = backfill_profile(cleaned._replace(orders=cleaned.orders.limit(0)), [summer], str(tmp_path))
     assert before[spring] > 0
     assert dict(rebuilt.groupBy("as_of").sum("order_count").collect()) == {spring: before[spring], summer: 0}

@@ -101,7 +101,8 @@ def test_category_forecast_is_no_worse_than_repeating_the_last_quarter(spark, ta
     last_quarter = history.query("order_date >= '2025-07-01'").groupby("product_category").net_revenue.sum()
     repeated = result.product_category.map(last_quarter).fillna(0) / 3
     assert len(result) == 3 * history.product_category.nunique()
-    assert (result.forecast_revenue - result.actual_revenue).abs().sum() <= (repeated - result.actual_revenue).abs().sum()
+    actual = result.actual_revenue
+    assert (result.forecast_revenue - actual).abs().sum() <= (repeated - actual).abs().sum()
 
 
 @pytest.mark.parametrize(

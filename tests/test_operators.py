@@ -40,7 +40,8 @@ def test_lookup_join_matches_nulls_only_on_request(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_join_lets_spark_split_a_hot_key(spark, how):
-    facts = spark.range(0, 60_000, 1, 8).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("key"), "id")
+    mostly_zero = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0)
+    facts = spark.range(0, 60_000, 1, 8).select(mostly_zero.alias("key"), "id")
     totals = facts.groupBy("key").count()
     eager_to_split = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
@@ -110,7 +111,8 @@ def test_fill_gaps_adds_zeros_before_between_and_after(spark):
     assert [row.n for row in fill_gaps(series, ["key"], "step", 0, 4).orderBy("step").collect()] == [0, 5, 0, 7, 0]
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("links_per_task", [450, 10_000])
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, links_per_task):
     rng = random.Random(6)
     chain = rng.sample(range(-500, 500), 1000)
     links = [
@@ -120,7 +122,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         (9000, 9000),
     ]
     expected = [(node, lowest) for node, lowest in lowest_connected(links).items() if node != lowest]
-    assert_same_rows(connected_components(frame(spark, "a bigint, b bigint", links * 2)).collect(), expected)
+    found = connected_components(frame(spark, "a bigint, b bigint", links * 2), links_per_task)
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize(("max_distance", "bucket_size"), [(2, 1), (2, 32), (1, 2)])
@@ -135,7 +138,8 @@ def test_similar_pairs_are_complete_even_in_crowded_buckets(spark, max_distance,
     expected = [
         (key, a, b, distance)
         for (key, a), (other_key, b) in combinations(sorted(texts), 2)
-        if key == other_key and abs(len(a) - len(b)) <= max_distance and (distance := edit_distance(a, b)) <= max_distance
+        if key == other_key and abs(len(a) - len(b)) <= max_distance
+        if (distance := edit_distance(a, b)) <= max_distance
     ]
     found = similar_pairs(frame(spark, "key string, name string", texts), ["key"], "name", max_distance, bucket_size)
     assert_same_rows(found.collect(), expected)

@@ -55,7 +55,8 @@ def test_the_first_row_of_an_order_survives_even_if_it_is_invalid(spark):
 
 def test_cleaning_adapts_to_absent_extra_and_numeric_columns(spark):
     schema = "line int, order_id bigint, customer_name string, order_amount double, `note.1` string"
-    result = clean_orders(frame(spark, schema, [(2, 7, "x", 1.0, "b"), (1, 7, "ada o'day", 40.0, "a")]), order_by="line")
+    orders = frame(spark, schema, [(2, 7, "x", 1.0, "b"), (1, 7, "ada o'day", 40.0, "a")])
+    result = clean_orders(orders, order_by="line")
     assert [row.asDict() for row in result.collect()] == [
         {
             "line": 1,
@@ -78,7 +79,8 @@ def test_orders_without_a_stated_order_are_refused(spark):
 
 
 def test_customers_keep_their_ids_and_rows(spark):
-    customers = [{"customer_id": " k1", "customer_name": "mill house", "signup_date": day} for day in ("2022-03-04", "?")]
+    days = "2022-03-04", "?"
+    customers = [{"customer_id": " k1", "customer_name": "mill house", "signup_date": day} for day in days]
     result = rows(clean_customers(export(spark, CUSTOMERS, customers)), "customer_id", "customer_name", "signup_date")
     assert_same_rows(result, [(" k1", "Mill House", datetime(2022, 3, 4)), (" k1", "Mill House", None)])
 
@@ -117,7 +119,8 @@ def test_profile_of_typed_tables_with_only_the_needed_columns(spark):
 
 def test_averages_are_means_of_customer_means(spark):
     orders = [order("a", "K1", "100"), order("b", "K1", "300"), order("c", "K2", "400")]
-    tickets = [{"customer_id": key, "satisfaction_score": score} for key, score in [("K1", "1"), ("K1", "3"), ("K2", "5")]]
+    scores = [("K1", "1"), ("K1", "3"), ("K2", "5")]
+    tickets = [{"customer_id": key, "satisfaction_score": score} for key, score in scores]
     profile = customer_profile(*cleaned(spark, orders, [{"customer_id": key} for key in ("K1", "K2", "K3")], tickets))
     expected = {"customers": 3, "total_net_revenue": 800, "average_order_value": 200, "average_satisfaction_score": 3.5}
     assert dict(kpi_summary(profile).collect()) == expected

@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from accountlens.queries.warehouse import FILES_SCHEMA, Warehouse, as_report
+from accountlens.sources import filesystem
 from accountlens.sources.datasets import ORDERS, TICKETS, Dataset
+from accountlens.sources.stored import StoredTable
 from accountlens.streaming import alerts, files, follow_ups, orders, support
-from accountlens.streaming.runtime import read_landing
-from tests.helpers import assert_matches_sql, assert_same_rows, export_table, frame, rows, settings, stop_before_writing
+from accountlens.streaming.runtime import process_batches, read_landing
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    export_table,
+    frame,
+    plan_of,
+    rows,
+    settings,
+    stop_before_writing,
+)
 from tests.samples import as_workbook, odd_exports
 
 ODD_ORDERS, _, ODD_TICKETS = odd_exports()
@@ -68,7 +81,30 @@ def test_clean_orders_are_emitted_once(spark, land, folder, odd_tables):
     orders.start_clean_orders(land(ORDERS, ODD_ORDERS, [0, 1]), folder).awaitTermination()
     forget_last_commit(folder)
     orders.start_clean_orders(land(ORDERS, ODD_ORDERS, [2]), folder).awaitTermination()
-    assert_matches_sql(as_report(orders.read_clean_orders(spark, folder)), "clean_orders", odd_tables)
+    assert_matches_sql(as_report(orders.emitted_orders(spark, folder).read()), "clean_orders", odd_tables)
+
+
+def test_a_file_that_lands_again_emits_nothing_new(spark, land, folder, odd_tables, tmp_path):
+    stream = land(ORDERS, ODD_ORDERS)
+    orders.start_clean_orders(stream, folder).awaitTermination()
+    shutil.copyfile(tmp_path / "orders" / "0-0.parquet", tmp_path / "orders" / "again.parquet")
+    orders.start_clean_orders(stream, folder).awaitTermination()
+    emitted = orders.emitted_orders(spark, folder)
+    assert emitted.last_batch() == 3
+    assert_matches_sql(as_report(emitted.read()), "clean_orders", odd_tables)
+
+
+def test_batches_are_handled_with_adaptive_execution_and_leave_no_working_tables(spark, land, folder):
+    plans, working_files = [], []
+
+    def handle(batch: DataFrame, _: int) -> None:
+        plans.append(plan_of(batch.distinct()))
+        working_files.extend(batch.inputFiles())
+
+    result = StoredTable(spark, folder, "result")
+    process_batches(land(TICKETS, ODD_TICKETS), DataFrame.dropna, handle, result, every=None).awaitTermination()
+    assert len(plans) == 3 and all("AdaptiveSparkPlan" in plan for plan in plans)
+    assert working_files and not any(filesystem.exists(spark, path) for path in working_files)
 
 
 def test_daily_region_revenue(spark, land, folder, odd_tables):
@@ -77,9 +113,10 @@ def test_daily_region_revenue(spark, land, folder, odd_tables):
     assert_matches_sql(as_report(orders.daily_region_revenue(spark, folder).read()), "daily_region_revenue", odd_tables)
 
 
-def test_tier_alerts(spark, land, folder, odd_tables):
+@pytest.mark.parametrize("stopped_at", ["customer_standings", "tier_alerts"])
+def test_tier_alerts(spark, land, folder, odd_tables, stopped_at):
     stream = land(ORDERS, ODD_ORDERS)
-    run_with_a_stop(lambda: alerts.start_tier_alerts(stream, folder), "customer_standings")
+    run_with_a_stop(lambda: alerts.start_tier_alerts(stream, folder), stopped_at)
     assert_matches_sql(as_report(alerts.tier_alerts(spark, folder).read()), "tier_alerts", odd_tables)
 
 

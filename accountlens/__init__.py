@@ -10,6 +10,7 @@ from accountlens.jobs.batch import run_batch
 from accountlens.plans.cleaning import clean_customers, clean_orders, clean_sources, clean_tickets
 from accountlens.plans.profile import customer_profile
 from accountlens.plans.quality import quality_report
+from accountlens.plans.repair import repair_sources
 from accountlens.plans.selection import Selection, select_customers
 from accountlens.plans.summaries import category_revenue, kpi_summary, region_revenue
 from accountlens.session import build_session
@@ -32,6 +33,7 @@ __all__ = [
     "load_sources",
     "quality_report",
     "region_revenue",
+    "repair_sources",
     "run_batch",
     "select_customers",
 ]

@@ -3,80 +3,124 @@
 from __future__ import annotations
 
 import argparse
-import importlib
-import inspect
 import logging
-import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens import queries
 from accountlens.errors import AccountLensError
-from accountlens.functions.parsing import ISO
+from accountlens.functions.parsing import COMMON_DATE_FORMATS, ISO
+from accountlens.functions.rules import DEFAULT_RULES, Rules
+from accountlens.incremental.merge import merge_orders, upsert_customers
 from accountlens.incremental.profile import refresh_profile
+from accountlens.jobs.audit import audit_sources
 from accountlens.jobs.backfill import backfill_profile
 from accountlens.jobs.batch import run_batch
+from accountlens.jobs.compare import compare_runs
 from accountlens.jobs.dashboard import open_dashboard
 from accountlens.jobs.folders import run_folders
 from accountlens.jobs.quarantine import quarantine_orders
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.quality import report_order
+from accountlens.plans.repair import repair_sources
 from accountlens.plans.selection import Selection
+from accountlens.queries.catalog import standard_reports
 from accountlens.session import build_session
-from accountlens.sources.datasets import CUSTOMERS, ORDERS
-from accountlens.sources.decoding import scan_files
+from accountlens.sources import filesystem
+from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Dataset
+from accountlens.sources.decoding import scan_files, watch_files
 from accountlens.sources.discovery import load_sources, resolve_source
+from accountlens.sources.positions import in_delivery
 from accountlens.sources.published import write_table
+from accountlens.streaming import alerts, files, follow_ups, orders, support
+from accountlens.streaming.runtime import read_landing
 
 _ROWS_SHOWN = 50
-
-
-def standard_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of ``(spark, folder)`` in :mod:`accountlens.queries`, by name."""
-    modules = (importlib.import_module(m.name) for m in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."))
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and [*inspect.signature(function).parameters] == ["spark", "folder"]
-    }
+_STREAMS = ("files", "orders", "revenue", "alerts", "watch-list", "follow-ups")
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Audit, clean and profile one data folder, and publish the five CSV results."""
-    results = run_batch(spark, args.data, args.output, date_formats=[ISO, *args.date_format])
-    results.quality_report.orderBy(report_order()).show(truncate=False)
+    if args.repair:
+        clean = partial(repair_sources, date_formats=[*args.date_format, *COMMON_DATE_FORMATS])
+    else:
+        clean = partial(clean_sources, date_formats=[ISO, *args.date_format])
+    results = run_batch(spark, args.data, args.output, _rules(args), clean)
+    _show(results.quality_report.orderBy(report_order()))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the defects of the raw exports and publish only that report."""
+    _show(audit_sources(load_sources(spark, args.data), args.output).orderBy(report_order()))
 
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the batch job for every folder under the data folder."""
-    run_folders(scan_files(spark, args.data), args.output).groupBy("status").count().show(truncate=False)
+    _show(run_folders(scan_files(spark, args.data), args.output, _rules(args)).groupBy("status").count())
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the dashboard's figures for a selection of the published profile, and export its rows."""
     filters = args.region, args.tier, args.risk_only, args.segment, args.industry
     figures = open_dashboard(spark, args.data, args.output, Selection(*filters) if any(filters) else None)
-    figures.orderBy(figures.panel == "category", "panel", figures.value.desc()).show(_ROWS_SHOWN, truncate=False)
+    _show(figures.orderBy(figures.panel == "category", "panel", figures.value.desc()))
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List how the profile in the output folder differs from that of an earlier run, given as the data folder."""
+    _show(compare_runs(spark, args.data, args.output).groupBy("change").count())
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Split the orders into accepted and quarantined ones."""
-    orders, customers = (resolve_source(spark, args.data, dataset) for dataset in (ORDERS, CUSTOMERS))
-    quarantine_orders(orders, customers, args.output)
+    quarantine_orders(*(resolve_source(spark, args.data, dataset) for dataset in (ORDERS, CUSTOMERS)), args.output)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild the profile as it stood before each of the given dates."""
-    backfill_profile(clean_sources(load_sources(spark, args.data)), args.as_of, args.output)
+    backfill_profile(clean_sources(load_sources(spark, args.data)), args.as_of, args.output, _rules(args))
+
+
+def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the data folder's orders into the cleaned orders stored in the output folder."""
+    merge_orders(in_delivery(resolve_source(spark, args.data, ORDERS), args.number), args.output)
+
+
+def _upsert_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert the data folder's CRM rows into the customer master stored in the output folder."""
+    upsert_customers(in_delivery(resolve_source(spark, args.data, CUSTOMERS), args.number), args.output)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the data folder as the next increment of the profile stored in the output folder."""
-    refresh_profile(load_sources(spark, args.data), args.number, args.output)
+    refresh_profile(load_sources(spark, args.data), args.number, args.output, _rules(args))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Follow what lands in the data folder: delivered files, or Parquet files in a subfolder per source."""
+
+    def landing(dataset: Dataset) -> DataFrame:
+        return read_landing(spark, filesystem.join(args.data, dataset.stem), dataset.schema, args.files_per_batch)
+
+    match args.job:
+        case "files":
+            start = partial(files.start_order_files, watch_files(spark, args.data, args.files_per_batch))
+        case "orders":
+            start = partial(orders.start_clean_orders, landing(ORDERS))
+        case "revenue":
+            customers = resolve_source(spark, args.data, CUSTOMERS)
+            start = partial(orders.start_daily_region_revenue, landing(ORDERS), customers)
+        case "alerts":
+            start = partial(alerts.start_tier_alerts, landing(ORDERS), rules=_rules(args))
+        case "watch-list":
+            start = partial(support.start_watch_list, landing(TICKETS), rules=_rules(args))
+        case _:
+            start = partial(follow_ups.start_tickets_after_orders, landing(ORDERS), landing(TICKETS))
+    start(folder=args.output, every=args.every).awaitTermination()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -84,28 +128,59 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     write_table(standard_reports()[args.name](spark, args.data), args.output, args.name).show()
 
 
+def _show(result: DataFrame) -> None:
+    result.show(_ROWS_SHOWN, truncate=False)
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    return Rules(args.high_revenue, args.medium_revenue, args.score_below, args.days_above)
+
+
+def _rule_options() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False)
+    add = parser.add_argument_group("rules").add_argument
+    add("--high-revenue", type=Decimal, default=DEFAULT_RULES.high_revenue, help="the High tier starts here")
+    add("--medium-revenue", type=Decimal, default=DEFAULT_RULES.medium_revenue, help="the Medium tier starts here")
+    add("--score-below", type=float, default=DEFAULT_RULES.score_below, help="a lower mean score is a risk")
+    add("--days-above", type=float, default=DEFAULT_RULES.days_above, help="a longer mean resolution is a risk")
+    return parser
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="accountlens", description="Customer analytics on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable[..., None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         options.add_argument("data", help="folder to read from")
         options.add_argument("output", help="folder that holds the results")
         options.set_defaults(run=run)
         return options
 
-    repeatable = {"action": "append", "default": []}
-    command("batch", _batch).add_argument("--date-format", **repeatable, help="tried after ISO, such as dd/MM/yyyy")
-    command("folders", _folders)
+    rules, repeatable = _rule_options(), {"action": "append", "default": []}
+    batch = command("batch", _batch, rules)
+    batch.add_argument("--date-format", **repeatable, help="a format beside ISO, such as dd/MM/yyyy; may be repeated")
+    batch.add_argument("--repair", action="store_true", help="also mend ids, spellings, repeats and impossible values")
+    command("audit", _audit)
+    command("folders", _folders, rules)
     dashboard = command("dashboard", _dashboard)
     for name in ("region", "tier", "segment", "industry"):
         dashboard.add_argument(f"--{name}", **repeatable, help=f"keep this {name}; may be repeated")
     dashboard.add_argument("--risk-only", action="store_true", help="keep only the customers at risk")
+    command("compare", _compare)
     command("quarantine", _quarantine)
-    command("backfill", _backfill).add_argument("as_of", nargs="+", type=date.fromisoformat, help="yyyy-MM-dd")
-    command("refresh", _refresh).add_argument("number", type=int, help="number of the increment, from 0")
-    reports = sorted(standard_reports())
+    command("backfill", _backfill, rules).add_argument("as_of", nargs="+", type=date.fromisoformat, help="yyyy-MM-dd")
+    for incremental in (
+        command("merge-orders", _merge_orders),
+        command("upsert-customers", _upsert_customers),
+        command("refresh", _refresh, rules),
+    ):
+        incremental.add_argument("number", type=int, help="the delivery's place among all deliveries, from 0")
+    stream = command("stream", _stream, rules)
+    stream.add_argument("job", choices=_STREAMS)
+    stream.add_argument("--every", help='keep running, with a batch this often, such as "1 minute"')
+    stream.add_argument("--files-per-batch", type=int, help="take at most this many files into one batch")
+    reports = list(standard_reports())
     command("report", _report).add_argument("name", choices=reports, metavar="name", help=", ".join(reports))
     return parser
 

@@ -23,3 +23,7 @@ class NotPublishedError(AccountLensError, FileNotFoundError):
 
 class PublishError(AccountLensError):
     """A result could not be written."""
+
+
+class SkippedIncrementError(AccountLensError, ValueError):
+    """An increment was offered before the one that precedes it."""

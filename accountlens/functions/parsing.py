@@ -14,6 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO = "iso"
+# ISO, and the two ways in which the source systems write a day with slashes.
+COMMON_DATE_FORMATS = (ISO, "yyyy/MM/dd", "dd/MM/yyyy")
 
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _ISO_DATE = r"\A\s*+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?)?\s*+\z"

@@ -13,7 +13,7 @@ from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_customers, clean_orders
 from accountlens.plans.profile import current_customers
 from accountlens.session import side_by_side
-from accountlens.sources.datasets import SOURCE_ROW
+from accountlens.sources.datasets import CUSTOMERS, ORDERS, SOURCE_ROW
 from accountlens.sources.stored import StoredTable
 
 
@@ -34,12 +34,15 @@ def unidentified_customers(spark: SparkSession, folder: str) -> StoredTable:
 
 def merge_orders(batch: DataFrame, folder: str) -> None:
     """Clean a batch of raw orders and merge it. A stored order gives way only to an earlier row of its id."""
+    ORDERS.check_columns(batch)
+    batch = ORDERS.conform(batch)
     _merge(stored_orders(batch.sparkSession, folder), clean_orders(batch), batch, later_row_wins=False)
 
 
 def upsert_customers(batch: DataFrame, folder: str) -> None:
     """Clean a batch of CRM rows and upsert it. The newest row of an id wins whole, its nulls included."""
-    spark = batch.sparkSession
+    CUSTOMERS.check_columns(batch)
+    spark, batch = batch.sparkSession, CUSTOMERS.conform(batch)
     newest = clean_customers(current_customers(batch))
     side_by_side(
         spark,

@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accountlens.errors import SkippedIncrementError
 from accountlens.functions.aggregates import ratio
 from accountlens.functions.rules import DEFAULT_RULES, Rules
 from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.profile import flag_risks, join_summary
-from accountlens.sources.datasets import SOURCE_ROW, Sources
+from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Sources
+from accountlens.sources.positions import in_delivery
 from accountlens.sources.stored import StoredTable
 
 
@@ -36,10 +38,12 @@ def refresh_profile(increment: Sources, number: int, folder: str, rules: Rules =
     if number < expected:
         return
     if number > expected:
-        raise ValueError(f"Increment {expected} has to be applied before increment {number}")
+        raise SkippedIncrementError(f"Increment {expected} has to be applied before increment {number}")
     counted = StoredTable(spark, folder, "counted_orders")
     totals = StoredTable(spark, folder, "customer_totals", ["customer_id"])
 
+    increment.check_columns()
+    increment = Sources(*(in_delivery(dataset.conform(rows), number) for dataset, rows in zip(DATASETS, increment)))
     orders, customers, tickets = clean_sources(increment)
     offered_ids = increment.orders.select("order_id").distinct()
     repeats = counted.lookup(number, offered_ids, matching=offered_ids)

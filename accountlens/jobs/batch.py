@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from accountlens.errors import NotPublishedError
 from accountlens.functions.aggregates import total
-from accountlens.functions.parsing import ISO
 from accountlens.functions.rules import DEFAULT_RULES, Rules
 from accountlens.jobs.audit import audit_sources
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.profile import customer_profile
 from accountlens.plans.summaries import Summaries, as_metric_rows, metric_order, summary_outputs
 from accountlens.session import side_by_side
-from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Sources
+from accountlens.sources.datasets import SOURCE_ROW, Sources
 from accountlens.sources.discovery import load_sources
 from accountlens.sources.published import read_output, write_csv
 from accountlens.workspace import materialize
@@ -44,19 +43,19 @@ def run_batch(
     data_folder: str,
     output_folder: str,
     rules: Rules = DEFAULT_RULES,
-    date_formats: Sequence[str] = (ISO,),
+    clean: Callable[[Sources], Sources] = clean_sources,
 ) -> Results:
     """Run the whole job and return its results. Those of an earlier or interrupted run are replaced.
 
     A missing source or column stops the job before anything is written, and a failed write is an error.
+    ``clean`` may be replaced by one that knows more date formats, or by ``repair_sources``.
     """
     raw = load_sources(spark, data_folder)
-    for dataset, source in zip(DATASETS, raw):
-        dataset.check_columns(source)
+    raw.check_columns()
     report, (orders, profile) = side_by_side(
         spark,
         lambda: audit_sources(raw, output_folder),
-        lambda: build_profile(clean_sources(raw, date_formats=date_formats), rules),
+        lambda: build_profile(clean(raw), rules),
     )
     summaries = summary_outputs(profile, orders)
     save_outputs(profile, summaries, output_folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from accountlens.plans.cleaning import type_orders
 from accountlens.plans.screening import validate_orders
-from accountlens.sources.datasets import SOURCE_ROW
+from accountlens.session import side_by_side
 from accountlens.sources.published import write_table
 
 
@@ -21,11 +21,11 @@ class ScreenedOrders(NamedTuple):
 
 
 def quarantine_orders(orders: DataFrame, customers: DataFrame, output_folder: str) -> ScreenedOrders:
-    """Split the raw orders into the tables ``accepted_orders`` and ``quarantined_orders``, replacing both.
-
-    Accepted is whatever the quarantine does not hold, so every row ends up in exactly one of them.
-    """
-    rejected = validate_orders(orders, customers).where(F.col("reasons") != "")
-    quarantined = write_table(rejected, output_folder, "quarantined_orders")
-    passed = orders.join(quarantined.select(SOURCE_ROW), SOURCE_ROW, "left_anti")
-    return ScreenedOrders(write_table(type_orders(passed), output_folder, "accepted_orders"), quarantined)
+    """Split the raw orders into the tables ``accepted_orders`` and ``quarantined_orders``, replacing both."""
+    judged, passes = validate_orders(orders, customers), F.col("reasons") == ""
+    tables = side_by_side(
+        orders.sparkSession,
+        lambda: write_table(type_orders(judged.where(passes).drop("reasons")), output_folder, "accepted_orders"),
+        lambda: write_table(judged.where(~passes), output_folder, "quarantined_orders"),
+    )
+    return ScreenedOrders(*tables)

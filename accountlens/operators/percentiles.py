@@ -8,7 +8,6 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.operators.joins import lookup_join
 from accountlens.operators.sequences import count_below
 
 
@@ -18,13 +17,8 @@ def exact_percentiles(frame: DataFrame, keys: Sequence[str], value: str, fractio
     The percentile is the value at ``fraction * (n - 1)`` among the sorted values, interpolated linearly between
     neighbours. Decimal values give exact decimal results.
     """
-    ranked = count_below(frame.where(F.col(value).isNotNull()), keys, value)
-    sizes = ranked.groupBy(*keys).agg(F.sum("rows").alias("group_rows"))
-    return (
-        lookup_join(ranked, sizes, keys, "inner", match_nulls=True)
-        .groupBy(*keys, "group_rows")
-        .agg(*[_interpolate(F.col(value), fraction).alias(name) for name, fraction in fractions.items()])
-    )
+    percentiles = [_interpolate(F.col(value), fraction).alias(name) for name, fraction in fractions.items()]
+    return count_below(frame, keys, value).groupBy(*keys, "group_rows").agg(*percentiles)
 
 
 def _interpolate(value: Column, fraction: Decimal) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, DecimalType
 
 from accountlens.functions.aggregates import or_zero
 from accountlens.operators.joins import lookup_join
+from accountlens.session import parallelism
 from accountlens.workspace import materialize
 
 _SLICE = "_slice"
@@ -42,7 +43,12 @@ def scan_in_order(
         return scan_in_order(whole, [_WHOLE_TABLE], order, sums, previous).drop(_WHOLE_TABLE)
     sums, previous = sums or {}, previous or {}
 
-    sliced = frame.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+    # A window needs a shuffle on its own key. Hashing would put several slices into one task; this keeps them apart.
+    sliced = (
+        frame.repartitionByRange(*keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionById(parallelism(frame.sparkSession), _SLICE)
+    )
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
     whole_slice = Window.partitionBy(_SLICE).orderBy(*keys, *order)
     edges = {_OPENS: F.lag(_SLICE).over(whole_slice).isNull(), _CLOSES: F.lead(_SLICE).over(whole_slice).isNull()}
@@ -59,10 +65,17 @@ def scan_in_order(
 
 
 def count_below(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """For each distinct ``value`` of a group: its ``rows``, and the ``rows_below`` with a smaller one."""
-    counts = frame.groupBy(*keys, value).agg(F.count("*").alias("rows"))
-    running = scan_in_order(counts, keys, [value], sums={"rows_below": "rows"})
-    return running.withColumn("rows_below", F.col("rows_below") - F.col("rows"))
+    """For each distinct non-null ``value`` of a group: its ``rows``, the ``rows_below`` it, and all ``group_rows``."""
+    # Every row also counts under null, which sorts first and so hands the size of the group to all its values.
+    is_total = F.col(value).isNull()
+    counts = (
+        frame.dropna(subset=value)
+        .select(*keys, F.explode(F.array(value, F.lit(None))).alias(value))
+        .groupBy(*keys, value)
+        .agg(F.count(value).alias("rows"), F.when(is_total, F.count("*")).alias("_total"))
+    )
+    running = scan_in_order(counts, keys, [value], sums={"rows_below": "rows"}, previous={"group_rows": "_total"})
+    return running.where(~is_total).withColumn("rows_below", F.col("rows_below") - F.col("rows")).drop("_total")
 
 
 def as_of_join(

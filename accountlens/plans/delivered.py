@@ -5,7 +5,8 @@ The functions take the blocks that :mod:`accountlens.sources.decoding` makes of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from accountlens.functions.aggregates import or_zero
 from accountlens.plans.cleaning import clean_orders
 from accountlens.plans.quality import Check, run_checks
-from accountlens.sources.datasets import DATASETS, ORDERS
+from accountlens.sources.datasets import DATASETS, ORDERS, Dataset
 from accountlens.sources.decoding import as_table, file_outcomes
 
 # Some billing systems add the buyer's name to their export.
@@ -50,8 +51,7 @@ def folder_verdicts(sources: DataFrame) -> DataFrame:
     Its ``status`` is the first that applies of ``missing_source``, ``unreadable_source``, ``missing_column``
     and ``ok``.
     """
-    required = F.coalesce(*[F.when(F.col("dataset") == d.name, F.lit(list(d.required))) for d in DATASETS])
-    absent = F.array_except(required, "header")
+    absent = F.array_except(_of_dataset(attrgetter("required")), "header")
     lacks_columns = F.array_size(absent) > 0
     problem = F.coalesce("problem", F.when(lacks_columns, F.concat(F.lit("lacks "), F.array_join(absent, ", "))))
     problems = F.sort_array(F.collect_list(F.concat("dataset", F.lit(": "), problem)))
@@ -64,3 +64,38 @@ def folder_verdicts(sources: DataFrame) -> DataFrame:
     return sources.groupBy("folder_id").agg(
         status.alias("status"), F.nullif(F.array_join(problems, "; "), F.lit("")).alias("problem")
     )
+
+
+def schema_drift(blocks: DataFrame) -> DataFrame:
+    """Per dataset and column: in how many readable files it is ``absent``, ``unknown``, ``repeated`` or ``moved``.
+
+    A column has moved if it is not in its usual place among the known columns that the file does have. Only the
+    absence of a required column ``stops_run``. Files with the same header are looked at together.
+    """
+    layouts = (
+        file_outcomes(blocks)
+        .dropna(subset="header")
+        .groupBy("dataset", "header")
+        .agg(F.count("*").alias("files"), F.sum("row_count").alias("row_count"), F.min("folder_id").alias("folder_id"))
+    )
+    header, usual = F.array_compact("header"), _of_dataset(attrgetter("columns"))
+    usual_order = F.array_intersect(usual, header)
+    findings = {
+        "absent": F.array_except(usual, header),
+        "unknown": F.array_except(header, usual),
+        "repeated": F.array_distinct(F.filter(header, lambda name, place: F.array_position(header, name) <= place)),
+        "moved": F.filter(F.array_intersect(header, usual), lambda name, place: name != usual_order[place]),
+    }
+    by_kind = F.map_from_arrays(F.lit(list(findings)), F.array(*findings.values()))
+    is_required = F.array_contains(_of_dataset(attrgetter("required")), F.col("column_name"))
+    return (
+        layouts.select("*", F.explode(by_kind).alias("drift", "names"))
+        .withColumn("column_name", F.explode("names"))
+        .groupBy("dataset", "column_name", "drift", ((F.col("drift") == "absent") & is_required).alias("stops_run"))
+        .agg(*[F.sum(name).alias(name) for name in ("files", "row_count")], F.min("folder_id").alias("first_folder"))
+    )
+
+
+def _of_dataset(names: Callable[[Dataset], Sequence[str]]) -> Column:
+    """The column names that ``names`` gives for the row's ``dataset``."""
+    return F.coalesce(*[F.when(F.col("dataset") == dataset.name, F.lit(list(names(dataset)))) for dataset in DATASETS])

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import ratio, total
 from accountlens.functions.rules import DEFAULT_RULES, Rules, value_tier
-from accountlens.functions.text import name_key, title_case, trim_key
+from accountlens.functions.text import column_named, name_key, title_case, trim_key
 from accountlens.operators.components import connected_components
 from accountlens.operators.edit_distance import similar_pairs
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.sequences import scan_in_order
+from accountlens.plans.cleaning import clean_customers
 from accountlens.plans.profile import order_summary
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.workspace import materialize
@@ -118,6 +119,31 @@ def company_profile(
     )
 
 
+def golden_customers(customers: DataFrame) -> DataFrame:
+    """One cleaned record per company, each column taken from the newest of its raw CRM rows that has a value.
+
+    ``filled_columns`` names the columns that came from an older row, and ``disputed_columns`` those in which the
+    rows disagree, both joined by commas. Padding is ignored and a blank is no value.
+    """
+    columns = customers.drop(SOURCE_ROW).columns
+    trimmed = customers.withColumns({name: F.nullif(trim_key(column_named(name)), F.lit("")) for name in columns})
+    members = with_company_row(clean_customers(trimmed), _shared_key_links(_keyed_rows(customers)))
+
+    survivors, filled, disputed = [], [], []
+    for name in columns:
+        value = column_named(name)
+        row_with_value = F.when(value.isNotNull(), F.col(SOURCE_ROW))
+        survivors.append(F.max_by(value, row_with_value).alias(name))
+        filled.append(F.when(F.max(row_with_value) < F.max(SOURCE_ROW), name))
+        disputed.append(F.when(F.min(value) != F.max(value), name))
+    return members.groupBy("company_row").agg(
+        F.count("*").alias("company_size"),
+        *survivors,
+        F.concat_ws(",", *filled).alias("filled_columns"),
+        F.concat_ws(",", *disputed).alias("disputed_columns"),
+    )
+
+
 def with_company_row(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``company_row``: the lowest ``source_row`` that a row is connected to by ``links``, or else its own."""
     companies = connected_components(links).toDF(SOURCE_ROW, "company_row")
@@ -132,9 +158,16 @@ def with_company_size(members: DataFrame) -> DataFrame:
 
 
 def _company_members(customers: DataFrame) -> DataFrame:
-    rows = materialize(with_identity_keys(customers).select(SOURCE_ROW, "customer_id", "id_key", "country", "name_key"))
-    links = _links_by(rows, ["id_key"]).unionByName(_links_by(rows, ["country", "name_key"]))
-    return with_company_row(rows, links)
+    rows = _keyed_rows(customers)
+    return with_company_row(rows, _shared_key_links(rows))
+
+
+def _keyed_rows(customers: DataFrame) -> DataFrame:
+    return materialize(with_identity_keys(customers).select(SOURCE_ROW, "customer_id", "id_key", "country", "name_key"))
+
+
+def _shared_key_links(rows: DataFrame) -> DataFrame:
+    return _links_by(rows, ["id_key"]).unionByName(_links_by(rows, ["country", "name_key"]))
 
 
 def _links_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

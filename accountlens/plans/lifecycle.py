@@ -42,10 +42,9 @@ def rfm_scores(orders: DataFrame, period: Period, grades: int = 5) -> DataFrame:
     A score follows from the share of buyers who are strictly worse, so equal values get equal scores.
     """
     buyers = materialize(buyer_activity(orders, period))
-    buyer_count = F.lit(buyers.count())
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
     measured = buyers.unpivot([], [merit.cast(TOTAL).alias(name) for name, merit in merits.items()], "score", "merit")
-    grade = 1 + F.floor(ratio(F.col("rows_below") * grades, buyer_count)).cast("int")
+    grade = 1 + F.floor(ratio(F.col("rows_below") * grades, "group_rows")).cast("int")
     # A grade is fully described by the lowest merit that earns it: a handful of numbers per score.
     floors = count_below(measured, ["score"], "merit").groupBy("score", grade.alias("grade")).agg(F.min("merit"))
     highest_first = sorted(floors.collect(), key=lambda row: row["grade"], reverse=True)

@@ -7,17 +7,20 @@ from dataclasses import replace
 from decimal import Decimal
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from accountlens.functions.aggregates import total
+from accountlens.functions.aggregates import ratio, total
+from accountlens.functions.dates import Period, day_literal
+from accountlens.functions.money import NARROW_TOTAL
 from accountlens.functions.rules import DEFAULT_RULES, Rules, is_inactive, low_satisfaction, slow_resolution
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import top_per_group
 from accountlens.operators.reshape import column_or_null, constant_table
 from accountlens.operators.sequences import count_below
+from accountlens.plans.lifecycle import profile_snapshots
 from accountlens.plans.profile import current_customers
-from accountlens.sources.datasets import SOURCE_ROW
+from accountlens.sources.datasets import SOURCE_ROW, Sources
 from accountlens.workspace import materialize
 
 
@@ -100,6 +103,29 @@ def risk_threshold_sweep(
     )
 
 
+def risk_flag_backtest(cleaned: Sources, horizon: Period, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Whether the support risk means anything: how the buyers of each tier fared with it and without it.
+
+    Tier and risk are those known at the start of ``horizon``. A buyer has lapsed if it placed no order within it.
+    """
+    snapshots = profile_snapshots(cleaned, [horizon.start, horizon.end], rules)
+    in_time = Window.partitionBy("customer_id").orderBy("as_of")
+    orders, revenue = F.col("order_count"), F.col("total_net_revenue").cast(NARROW_TOTAL)
+    outcomes = {"lapsed": F.lead(orders).over(in_time) == orders, "earned": F.lead(revenue).over(in_time) - revenue}
+    return (
+        snapshots.withColumns(outcomes)
+        .where((F.col("as_of") == day_literal(horizon.start)) & (orders > 0))
+        .groupBy("value_tier", "support_risk")
+        .agg(
+            F.count("*").alias("buyers"),
+            F.count_if("lapsed").alias("lapsed_buyers"),
+            ratio(F.count_if("lapsed"), F.count("*")).alias("lapse_rate"),
+            total(revenue).alias("revenue_before"),
+            total("earned").alias("revenue_after"),
+        )
+    )
+
+
 def review_sample(profile: DataFrame, rows_per_stratum: int = 25, seed: int = 0) -> DataFrame:
     """A random sample of equal size from every pair of tier and risk flag, for checking figures by hand.
 

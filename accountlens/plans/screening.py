@@ -26,19 +26,11 @@ _MEDIAN = Decimal("0.5")
 
 def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Every raw order with ``reasons``: the rules it breaks, joined by commas, and empty if it breaks none."""
-    buyer = F.col("_buyer")
-    rows = orders.withColumn("_buyer", trim_key(F.col("customer_id")))
-    known = known_customer_ids(customers).toDF("_buyer")
-    # The unknown ids are far fewer than the known ones, so they are the cheaper side to look up.
-    strangers = materialize(rows.select(buyer).distinct().join(known, "_buyer", "left_anti"))
-    rows = lookup_join(rows, strangers.withColumn("_unknown", F.lit(True)), ["_buyer"])
-    rows = lookup_join(rows, repeated_order_ids(orders), ["order_id"])
-
-    has_buyer = is_true(buyer != "")
+    has_buyer = is_true(trim_key(F.col("customer_id")) != "")
     discount = F.col("discount_pct")
     broken = {
         "missing_order_id": F.col("order_id").isNull(),
-        "duplicate_order_id": F.col(SOURCE_ROW) > F.col("first_row"),
+        "duplicate_order_id": F.col("_repeated"),
         "missing_customer_id": ~has_buyer,
         "unknown_customer": has_buyer & F.col("_unknown"),
         "invalid_date": to_datetime(F.col("order_date")).isNull(),
@@ -47,7 +39,21 @@ def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "invalid_discount": discount.isNotNull() & ~is_true(to_percent(discount).between(0, 100)),
     }
     reasons = F.concat_ws(",", *[F.when(condition, reason) for reason, condition in broken.items()])
-    return rows.withColumn("reasons", reasons).drop("_buyer", "_unknown", "first_row")
+    rows = orders.join(_broken_references(orders, customers), SOURCE_ROW, "left")
+    return rows.withColumn("reasons", reasons).drop("_repeated", "_unknown")
+
+
+def _broken_references(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The positions of the orders that are ``_repeated`` or whose buyer is ``_unknown``.
+
+    Both are found from the keys alone, so the wide rows take part in one join only, and that on a unique column.
+    """
+    copies = lookup_join(orders.select(SOURCE_ROW, "order_id"), repeated_order_ids(orders), ["order_id"], "inner")
+    repeats = copies.where(F.col(SOURCE_ROW) > F.col("first_row")).select(SOURCE_ROW, F.lit(True).alias("_repeated"))
+    buyers = orders.select(SOURCE_ROW, trim_key(F.col("customer_id")).alias("customer_id")).dropna()
+    strangers = lookup_join(buyers, known_customer_ids(customers), ["customer_id"], "left_anti")
+    found = repeats.unionByName(strangers.select(SOURCE_ROW, F.lit(True).alias("_unknown")), allowMissingColumns=True)
+    return materialize(found.groupBy(SOURCE_ROW).agg(*[F.max(name).alias(name) for name in ("_repeated", "_unknown")]))
 
 
 def suspected_double_orders(orders: DataFrame, within_hours: int = 24) -> DataFrame:

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import ratio
-from accountlens.functions.dates import SECONDS_PER_HOUR, Period, elapsed_seconds, hours, midnight, time_block
+from accountlens.functions.dates import (
+    SECONDS_PER_HOUR,
+    Period,
+    elapsed_seconds,
+    hours,
+    midnight,
+    resolution_days,
+    time_block,
+)
 from accountlens.functions.parsing import to_number
 from accountlens.functions.rules import is_true
 from accountlens.operators.percentiles import exact_percentiles
@@ -88,6 +96,30 @@ def resolution_percentiles(tickets: DataFrame, percents: Sequence[int] = (50, 90
     )
 
 
+def resolution_survival(tickets: DataFrame, as_of: date, keys: Sequence[str] = ("severity",)) -> DataFrame:
+    """The share of tickets that is still unresolved after each whole day of age, by the Kaplan-Meier estimate.
+
+    Means and percentiles see resolved tickets only, so they flatter a desk that leaves the hard ones open. Here an
+    open ticket counts among the ``tickets`` of every age up to the one it has on ``as_of``.
+    """
+    age = resolution_days(F.col("created_date"), F.coalesce("resolved_date", midnight(as_of)))
+    ages = (
+        tickets.groupBy(*keys, age.alias("age_days"))
+        .agg(F.count("resolved_date").alias("resolved"), F.count("*").alias("ending"))
+        .where(F.col("age_days") >= 0)
+    )
+    group = Window.partitionBy(*keys)
+    steps = ages.withColumn("tickets", F.sum("ending").over(group.orderBy(F.desc("age_days"))))
+    return steps.select(
+        *keys,
+        "age_days",
+        "tickets",
+        "resolved",
+        (F.col("ending") - F.col("resolved")).alias("still_open"),
+        F.product(1 - ratio("resolved", "tickets")).over(group.orderBy("age_days")).alias("unresolved_share"),
+    )
+
+
 def support_episodes(tickets: DataFrame, gap_hours: int = 72) -> DataFrame:
     """Group each customer's tickets into episodes, a new one starting after more than ``gap_hours`` of quiet.
 

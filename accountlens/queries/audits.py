@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens.functions.parsing import ISO
+from accountlens.functions.parsing import COMMON_DATE_FORMATS
 from accountlens.plans import audits, screening
+from accountlens.plans.changes import profile_changes
 from accountlens.queries.warehouse import Warehouse, as_report
 
-ORDER_DATE_FORMATS = (ISO, "yyyy/MM/dd", "dd/MM/yyyy")
-
 
 def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many records cleaning excludes, corrects or leaves invalid."""
@@ -18,7 +17,7 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_mixed_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every order date read under the first format that fits, which recovers those written with slashes."""
-    return audits.parse_order_dates(Warehouse(spark, folder).raw_orders, ORDER_DATE_FORMATS)
+    return audits.parse_order_dates(Warehouse(spark, folder).raw_orders, COMMON_DATE_FORMATS)
 
 
 def duplicate_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +61,14 @@ def suspected_double_orders(spark: SparkSession, folder: str) -> DataFrame:
 def order_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose amount is far outside what is usual for their category."""
     return as_report(screening.order_amount_outliers(Warehouse(spark, folder).orders))
+
+
+def repaired_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile once ids, spellings, dates, repeats and impossible values have been put right."""
+    return as_report(Warehouse(spark, folder).repaired_profile)
+
+
+def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers whose revenue, tier or risk flag the repairs would change."""
+    tables = Warehouse(spark, folder)
+    return as_report(profile_changes(tables.profile, tables.repaired_profile))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.jobs import folders
-from accountlens.plans.delivered import clean_delivered_orders
+from accountlens.plans import delivered
 from accountlens.queries.warehouse import Warehouse, as_report
 from accountlens.sources.datasets import ORDERS
 from accountlens.sources.deliveries import decode_sources
@@ -27,9 +27,14 @@ def read_xlsx_sources(spark: SparkSession, folder: str) -> DataFrame:
     return folders.extract_cells(Warehouse(spark, folder).files, ".xlsx", new_folder(spark, "read_xlsx_sources"))
 
 
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns the delivered sources lack, add, repeat or move, and in how many files."""
+    return delivered.schema_drift(decode_sources(Warehouse(spark, folder).files))
+
+
 def clean_drifting_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivered folder's cleaned orders, whichever columns its file has."""
-    return as_report(clean_delivered_orders(decode_sources(Warehouse(spark, folder).files, [ORDERS])))
+    return as_report(delivered.clean_delivered_orders(decode_sources(Warehouse(spark, folder).files, [ORDERS])))
 
 
 def batch_run_per_folder(spark: SparkSession, folder: str) -> DataFrame:

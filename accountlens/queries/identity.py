@@ -30,6 +30,11 @@ def company_profile(spark: SparkSession, folder: str) -> DataFrame:
     return as_report(identity.company_profile(tables.orders, tables.raw_customers, tables.tickets))
 
 
+def golden_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One master record per company, put together from the newest values on any of its CRM rows."""
+    return identity.golden_customers(Warehouse(spark, folder).raw_customers)
+
+
 def learned_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Each CRM row's company and likeliest duplicate, learned from names and attributes without using ids."""
     return matching.link_customers(Warehouse(spark, folder).raw_customers)

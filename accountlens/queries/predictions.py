@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accountlens.functions.dates import shift_months
+from accountlens.functions.dates import Period, shift_months
 from accountlens.models import buyers, forecast, recommendations, segments, support
+from accountlens.plans import risk
 from accountlens.queries.warehouse import REPORTING_PERIOD, Warehouse, as_report
 
 LAST_HALF_YEAR = shift_months(REPORTING_PERIOD.end, -6)
@@ -17,6 +18,12 @@ def behaviour_segments(spark: SparkSession, folder: str) -> DataFrame:
     return as_report(segments.behaviour_segments(Warehouse(spark, folder).orders, REPORTING_PERIOD))
 
 
+def risk_flag_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many buyers lapsed in the last half year, by the tier and support risk that they had at its start."""
+    horizon = Period(LAST_HALF_YEAR, REPORTING_PERIOD.end)
+    return as_report(risk.risk_flag_backtest(Warehouse(spark, folder).cleaned, horizon))
+
+
 def lapse_model(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each buyer was to place no order in the last half year, and whether it did so."""
     tables = Warehouse(spark, folder)

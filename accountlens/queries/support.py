@@ -23,6 +23,11 @@ def resolution_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return support.resolution_percentiles(Warehouse(spark, folder).tickets)
 
 
+def resolution_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each severity's tickets that is unresolved after any number of days, open tickets included."""
+    return support.resolution_survival(Warehouse(spark, folder).tickets, REPORTING_PERIOD.end)
+
+
 def support_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's tickets grouped into episodes of repeated contact."""
     return support.support_episodes(Warehouse(spark, folder).tickets)

@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType, StructType
 from accountlens.functions.dates import Period
 from accountlens.plans.cleaning import clean_customers, clean_orders, clean_sources, clean_tickets
 from accountlens.plans.profile import customer_profile, revenue_profile
+from accountlens.plans.repair import repair_sources
 from accountlens.sources import filesystem
 from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Sources
 
@@ -77,6 +78,10 @@ class Warehouse:
     def revenue_profile(self) -> DataFrame:
         return revenue_profile(self.orders, self.customers)
 
+    @property
+    def repaired_profile(self) -> DataFrame:
+        return customer_profile(*repair_sources(self.raw))
+
     def _table(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(filesystem.join(self.folder, f"{name}.parquet"))
 

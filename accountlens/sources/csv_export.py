@@ -22,9 +22,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from accountlens.errors import UnreadableSourceError
 from accountlens.functions.text import column_named
 from accountlens.sources import filesystem
-from accountlens.sources.csv_lines import leaves_quote_open, position_in_scan, records_from_lines
+from accountlens.sources.csv_lines import leaves_quote_open, records_from_lines
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.markers import MISSING_VALUE_MARKERS, null_if_marker
+from accountlens.sources.positions import position_in_scan
 
 SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 

@@ -16,21 +16,13 @@ from pyspark.sql import functions as F
 from accountlens.errors import UnreadableSourceError
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.sequences import scan_in_order
+from accountlens.sources.positions import position_in_scan
 from accountlens.workspace import materialize
 
 # A quote opens a field only at its start; elsewhere in an unquoted field it is an ordinary character.
 _ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
 
 
-def position_in_scan() -> Column:
-    """A value that sorts the rows of a file scan by file name and place in the file."""
-    return F.struct(
-        F.col("_metadata.file_name").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-    )
-
-
 def leaves_quote_open(line: Column) -> Column:
     """Whether a line that starts a record ends inside a quoted field."""
     return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from accountlens.errors import MissingColumnError
+from accountlens.operators.reshape import column_or_null
 
 # A row's place in its export. It decides which repeat of an order is first and which CRM row is newest.
 SOURCE_ROW = "source_row"
@@ -30,6 +31,11 @@ class Dataset:
         position = [StructField(SOURCE_ROW, LongType())] if self.ordered else []
         return StructType(position + [StructField(name, StringType()) for name in self.columns])
 
+    def conform(self, frame: DataFrame) -> DataFrame:
+        """Exactly the export's columns, absent ones as null, so that deliveries can share a stored table."""
+        position = [SOURCE_ROW] if self.ordered else []
+        return frame.select(*position, *[column_or_null(frame, name).alias(name) for name in self.columns])
+
     def check_columns(self, frame: DataFrame) -> None:
         """Fail, naming them, if required columns are absent."""
         absent = [name for name in self.required if name not in frame.columns]
@@ -109,3 +115,8 @@ class Sources(NamedTuple):
     orders: DataFrame
     customers: DataFrame
     tickets: DataFrame
+
+    def check_columns(self) -> None:
+        """Fail if one of them lacks a required column."""
+        for dataset, rows in zip(DATASETS, self):
+            dataset.check_columns(rows)

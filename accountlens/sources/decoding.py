@@ -11,7 +11,7 @@ import io
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice, pairwise
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
@@ -24,15 +24,17 @@ from accountlens.sources import filesystem
 from accountlens.sources.markers import MISSING_VALUE_MARKERS, null_if_marker
 from accountlens.sources.workbook import sheet_rows
 
-RECORDS_PER_BLOCK = 2_000
+# Spark reads thousands of blocks at a time, so each has to stay small.
+RECORDS_PER_BLOCK = 128
 
+_RECORDS = pa.list_(pa.list_(pa.string()))
 _BLOCK = pa.struct(
     [
         ("header", pa.list_(pa.string())),
         ("row_count", pa.int64()),
         ("problem", pa.string()),
         ("rows_before", pa.int64()),
-        ("records", pa.list_(pa.list_(pa.string()))),
+        ("records", _RECORDS),
     ]
 )
 _SIGNS_OF_DAMAGE = (
@@ -58,11 +60,25 @@ def scan_files(spark: SparkSession, path: str) -> DataFrame:
     uris = [uri.replace(":///", ":/", 1) for uri in scan.inputFiles()]
     listed = spark.createDataFrame(pa.table({"file_id": pa.array(uris, pa.string())}))
     empty = listed.join(filled, "file_id", "left_anti").withColumn("content", F.lit(b""))
+    return _with_folder_and_name(filled.unionByName(empty), path)
 
+
+def watch_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that land at or below ``path`` as a stream with the columns of :func:`scan_files`.
+
+    Spark does not report empty files in a stream.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    landed = spark.readStream.load(str(path), "binaryFile", schema, recursiveFileLookup=True, **limit)
+    return _with_folder_and_name(landed.select(F.col("_metadata.file_path").alias("file_id"), "content"), path)
+
+
+def _with_folder_and_name(files: DataFrame, root: str) -> DataFrame:
     steps = F.split(F.url_decode(F.replace("file_id", F.lit("+"), F.lit("%2B"))), "/+")
-    depth = filesystem.depth(spark, path)
+    depth = filesystem.depth(files.sparkSession, root)
     folder = F.slice(steps, depth + 1, F.greatest(F.array_size(steps) - depth - 1, F.lit(0)))
-    return filled.unionByName(empty).select(
+    return files.select(
         "file_id", F.array_join(folder, "/").alias("folder_id"), F.element_at(steps, -1).alias("file_name"), "content"
     )
 
@@ -117,28 +133,34 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _blocks(file_name: str, content: bytes) -> Iterator[dict]:
+    """Damage anywhere in a file voids all of it, so its records are held back, packed as Arrow, until its end."""
     try:
-        rows = list(sheet_rows(content)) if file_name.endswith(".xlsx") else _csv_rows(content)
-        if not rows or not rows[0]:
+        rows = sheet_rows(content) if file_name.endswith(".xlsx") else _csv_rows(content)
+        header = next(rows, None)
+        if not header:
             raise ValueError("the file has no header")
+        blocks = []
+        while records := list(islice(rows, RECORDS_PER_BLOCK)):
+            blocks.append(pa.scalar(records, _RECORDS))
     except _SIGNS_OF_DAMAGE as damage:
         yield {"problem": f"{type(damage).__name__}: {damage}", "rows_before": 0}
         return
-    header, *records = rows
-    for start in range(0, max(len(records), 1), RECORDS_PER_BLOCK):
-        block = records[start : start + RECORDS_PER_BLOCK]
-        yield {"header": header, "row_count": len(records), "rows_before": start, "records": block}
+    row_count = sum(map(len, blocks))
+    for number, block in enumerate(blocks or [[]]):
+        yield {"header": header, "row_count": row_count, "rows_before": number * RECORDS_PER_BLOCK, "records": block}
 
 
-def _csv_rows(content: bytes) -> list[list[str]]:
+def _csv_rows(content: bytes) -> Iterator[list[str]]:
     csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
-    lines = io.StringIO(content.decode("utf-8-sig"), newline="")
+    lines = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     # A blank line put after the end comes back as an empty record, unless an open quote swallows it.
-    *rows, after_end = csv.reader(chain(lines, ["\n"]))
-    if after_end:
+    reader = csv.reader(chain(lines, ["\n"]))
+    width, following = 0, []
+    for row, following in pairwise(reader):
+        width = width or len(row)
+        if len(row) > width:
+            raise ValueError(f"a record before line {reader.line_num} has more fields than the header")
+        if row:
+            yield row
+    if following:
         raise ValueError("a quoted field is never closed")
-    rows = [row for row in rows if row]
-    for number, row in enumerate(rows):
-        if len(row) > len(rows[0]):
-            raise ValueError(f"record {number} has more fields than the header")
-    return rows

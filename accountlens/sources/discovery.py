@@ -15,6 +15,7 @@ from accountlens.sources.csv_export import scan_csv
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Dataset, Sources
 from accountlens.sources.decoding import as_table, decode_files, file_outcomes, scan_files
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
+from accountlens.sources.positions import position
 from accountlens.workspace import materialize
 
 
@@ -31,8 +32,8 @@ def scan_xlsx(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_V
     names = [row.name for row in headings.groupBy("name").min("place").orderBy("min(place)", "name").collect()]
     if not names:
         raise UnreadableSourceError(f"{path} has no header")
-    rows = as_table(blocks.withColumn("_file", F.struct("folder_id", "file_name")), ["_file"], names, markers)
-    return rows.select(F.struct("_file", "row_no").alias(SOURCE_ROW), "*").drop("_file", "row_no")
+    rows = as_table(blocks.withColumn("_file", F.concat_ws("/", "folder_id", "file_name")), ["_file"], names, markers)
+    return rows.select(position(F.col("_file"), F.col("row_no")).alias(SOURCE_ROW), "*").drop("_file", "row_no")
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +41,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     table = spark.read.parquet(str(path))
     if SOURCE_ROW in table.columns:
         return table
-    return table.select(F.struct("_metadata.file_path", "_metadata.row_index").alias(SOURCE_ROW), "*")
+    return table.select(position(F.col("_metadata.file_path"), F.col("_metadata.row_index")).alias(SOURCE_ROW), "*")
 
 
 # In order of preference.

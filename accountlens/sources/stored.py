@@ -1,11 +1,12 @@
 """A Parquet table that grows batch by batch, for jobs that must survive being stopped and replayed.
 
 Each batch writes only the rows it adds or changes, into a new folder that counts once Spark has marked it
-complete. Nothing is ever rewritten or removed, so a stop at any moment leaves the last complete state.
+complete. Nothing is ever overwritten or removed, so a stop at any moment leaves the last complete state.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -22,11 +23,12 @@ from accountlens.operators.ranking import keep_last
 from accountlens.sources import filesystem
 
 _BATCH = "_batch"
-_PART_NAME = re.compile(r"(\d{12})-(changes|snapshot)-[0-9a-f]+")
+_PART_NAME = re.compile(r"(\d{12})-(\d{12})-[0-9a-f]+")
 
 
 class _Part(NamedTuple):
-    batch_id: int
+    first_batch: int
+    last_batch: int
     path: str
 
 
@@ -34,29 +36,37 @@ class _Part(NamedTuple):
 class StoredTable:
     """The table ``name`` in ``folder``. A row replaces an earlier one with the same ``keys``, if there are any.
 
-    Every ``snapshot_every`` batches the whole table is written once more, so that reading it stays cheap;
-    folders older than the last snapshot but one are never read again. One job writes a table at a time.
+    So that reading stays cheap, every ``merge_every`` batches are written once more as one part, and so in turn are
+    as many of those parts. After a million batches a row has been copied only a few times. One job writes a table
+    at a time.
     """
 
     spark: SparkSession
     folder: str
     name: str
     keys: Sequence[str] = ()
-    snapshot_every: int = 32
+    merge_every: int = 32
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("A merge takes at least two batches")
 
     def last_batch(self) -> int:
         """The number of the last stored batch, or -1."""
         parts = self._parts()
-        return parts[-1].batch_id if parts else -1
+        return parts[-1].last_batch if parts else -1
 
     def append(self, batch_id: int, rows: DataFrame) -> bool:
-        """Store a batch unless it is stored already, and say whether it was. Batch numbers must ascend."""
-        parts = self._parts()
-        if parts and parts[-1].batch_id >= batch_id:
+        """Store a batch unless it is stored already, and say whether it was. Batches are numbered from 0."""
+        if batch_id <= self.last_batch():
             return False
-        self._write(batch_id, "changes", rows)
-        if len(parts) >= self.snapshot_every:
-            self._write(batch_id, "snapshot", self.read())
+        self._write(batch_id, batch_id, rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        span = 1
+        while (batch_id + 1) % (span * self.merge_every) == 0:
+            span *= self.merge_every
+        if span > 1:
+            due = [part for part in self._parts() if part.last_batch > batch_id - span]
+            self._write(due[0].first_batch, batch_id, self._combined(due))
         return True
 
     def append_and_read(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -70,14 +80,7 @@ class StoredTable:
         parts = self._parts()
         if not parts:
             raise NotPublishedError(f"Nothing is stored in {filesystem.join(self.folder, self.name)} yet")
-        oldest = self.spark.read.parquet(parts[0].path)
-        if len(parts) == 1:
-            return oldest.drop(_BATCH)
-        newer = self.spark.read.schema(oldest.schema).parquet(*[part.path for part in parts[1:]])
-        if self.keys:
-            # The oldest part is usually by far the largest, and need not be shuffled if the changes are few.
-            oldest = lookup_join(oldest, newer.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-        return oldest.drop(_BATCH).unionByName(self._latest(newer))
+        return self._combined(parts).drop(_BATCH)
 
     def lookup(self, before_batch: int, like: DataFrame, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stood before a batch, with the columns of ``like``; none if nothing was stored.
@@ -91,27 +94,45 @@ class StoredTable:
         rows = self._scan(parts, like)
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi", match_nulls=True)
-        return self._latest(rows)
+        return self._latest(rows).drop(_BATCH)
+
+    def superseded(self) -> list[str]:
+        """The folders that no read and no replay will need again, for a retention job to clear away."""
+        last = self.last_batch()
+        needed = {*self._parts(), *self._parts(last)}
+        return sorted(part.path for part in self._listed() if part.last_batch < last and part not in needed)
+
+    def _combined(self, parts: Sequence[_Part]) -> DataFrame:
+        oldest = self.spark.read.parquet(parts[0].path)
+        if len(parts) == 1:
+            return oldest
+        newer = self._scan(parts[1:], oldest.drop(_BATCH))
+        if self.keys:
+            # The oldest part is usually by far the largest, and need not be shuffled if the changes are few.
+            oldest = lookup_join(oldest, newer.select(*self.keys), self.keys, "left_anti", match_nulls=True)
+        return oldest.unionByName(self._latest(newer))
 
     def _scan(self, parts: Sequence[_Part], like: DataFrame) -> DataFrame:
         schema = StructType([*like.schema, StructField(_BATCH, LongType())])
         return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return (keep_last(rows, self.keys, _BATCH) if self.keys else rows).drop(_BATCH)
+        return keep_last(rows, self.keys, _BATCH) if self.keys else rows
+
+    def _write(self, first_batch: int, last_batch: int, rows: DataFrame) -> None:
+        part_name = f"{first_batch:012d}-{last_batch:012d}-{uuid.uuid4().hex}"
+        rows.write.parquet(filesystem.join(self.folder, self.name, part_name))
 
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
-        path = filesystem.join(self.folder, self.name, f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).write.parquet(path)
+    def _listed(self) -> list[_Part]:
+        entries = filesystem.entries(self.spark, filesystem.join(self.folder, self.name))
+        named = ((_PART_NAME.fullmatch(entry.name), entry.path) for entry in entries)
+        return [_Part(int(numbers[1]), int(numbers[2]), path) for numbers, path in named if numbers]
 
-    def _parts(self, before_batch: int | None = None) -> list[_Part]:
-        """The complete parts from the last snapshot on, oldest first."""
+    def _parts(self, before_batch: float = math.inf) -> list[_Part]:
+        """The fewest complete parts that hold each earlier batch once, oldest first."""
         parts = []
-        for entry in reversed(filesystem.entries(self.spark, filesystem.join(self.folder, self.name))):
-            named = _PART_NAME.fullmatch(entry.name)
-            in_time = named and (before_batch is None or int(named[1]) < before_batch)
-            if in_time and filesystem.is_complete(self.spark, entry.path):
-                parts.append(_Part(int(named[1]), entry.path))
-                if named[2] == "snapshot":
-                    break
+        for part in sorted(self._listed(), key=lambda part: (-part.last_batch, part.first_batch)):
+            if part.last_batch < before_batch and filesystem.is_complete(self.spark, part.path):
+                parts.append(part)
+                before_batch = part.first_batch
         return parts[::-1]

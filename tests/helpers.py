@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import io
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -45,6 +46,15 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row) for row in selected.collect())
 
 
+def published(folder: Path) -> list[dict]:
+    """A CSV result as any other program would read it."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, floats to nine digits."""
     actual, expected = _in_order(actual), _in_order(expected)

@@ -1,13 +1,15 @@
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
 
 from accountlens.queries import identity
+from accountlens.queries.sql import load_sql
+from accountlens.sources.datasets import CUSTOMERS
 from tests.brute_force import lowest_connected
-from tests.helpers import assert_same_rows, rows, sql_frame
+from tests.helpers import assert_same_rows, rows, run_sql, sql_frame
 
 
 @pytest.fixture(params=["tables", "odd_tables"])
@@ -56,6 +58,24 @@ def test_company_profile_counts_each_id_once(spark, folder):
     assert_same_rows(identity.company_profile(spark, folder).collect(), expected)
 
 
+def test_golden_record_takes_each_value_from_the_newest_row_that_has_one(spark, folder):
+    company_of = with_companies(folder).set_index("source_row").company_row.to_dict()
+    companies = defaultdict(list)
+    for row in sorted(run_sql(load_sql("clean_customers"), folder).to_pylist(), key=lambda row: row["source_row"]):
+        values = {name: value.strip() if isinstance(value, str) else value for name, value in row.items()}
+        companies[company_of[row["source_row"]]].append(values)
+
+    expected = []
+    for company, members in companies.items():
+        known = {name: [row[name] for row in members if row[name]] for name in CUSTOMERS.columns}
+        newest = [values[-1] if values else None for values in known.values()]
+        filled = [name for name, values in known.items() if values and not members[-1][name]]
+        disputed = [name for name, values in known.items() if len(set(values)) > 1]
+        expected.append((company, len(members), *newest, ",".join(filled), ",".join(disputed)))
+    assert any(row[-2] for row in expected) and any(row[-1] for row in expected)
+    assert_same_rows(identity.golden_customers(spark, folder).collect(), expected)
+
+
 def test_learned_matching_recovers_the_ids_it_never_saw(spark, tables):
     linked = identity.learned_customer_matching(spark, tables).toPandas().set_index("source_row")
     crm = with_companies(tables).set_index("source_row").assign(learned=linked.company_row)

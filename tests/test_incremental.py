@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +30,8 @@ def overlapping_batches(table: DataFrame) -> list[DataFrame]:
     return [table.where(part.isin(*parts)) for parts in ((2, 3), (0, 3), (2, 3), (1,))]
 
 
-def test_stored_table_upserts_ignores_replays_and_takes_snapshots(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), "t", ["key"], snapshot_every=2)
+def test_stored_table_upserts_ignores_replays_and_merges_its_parts(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "t", ["key"], merge_every=2)
     with pytest.raises(NotPublishedError):
         table.read()
     batches = [frame(spark, "key string, batch int", [(None, n), (f"k{n % 3}", n)]) for n in range(6)]
@@ -37,15 +39,29 @@ def test_stored_table_upserts_ignores_replays_and_takes_snapshots(spark, tmp_pat
         assert table.append(number, batch)
     assert not table.append(4, batches[0])
     assert dict(table.read().collect()) == {None: 5, "k0": 3, "k1": 4, "k2": 5}
-    assert list((tmp_path / "t").glob("000000000004-snapshot-*"))
+    assert list((tmp_path / "t").glob("000000000000-000000000003-*"))
     wanted = frame(spark, "key string", [(None,), ("k1",)])
     assert dict(table.lookup(4, batches[0], matching=wanted).collect()) == {None: 3, "k1": 1}
 
 
+def test_superseded_parts_are_not_needed_for_a_read_or_a_replay(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "t", merge_every=2)
+    batches = [frame(spark, "n int", [(n,)]) for n in range(6)]
+    for number, batch in enumerate(batches):
+        assert rows(table.append_and_read(number, batch)) == [(number,)]
+    names = [path.rsplit("/", 1)[-1] for path in table.superseded()]
+    assert [tuple(map(int, name.split("-")[:2])) for name in names] == [(0, 0), (0, 1), (1, 1), (2, 2), (3, 3)]
+    for name in names:
+        shutil.rmtree(tmp_path / "t" / name)
+    assert rows(table.read()) == [(n,) for n in range(6)]
+    assert rows(table.lookup(5, batches[0])) == [(n,) for n in range(5)]
+    assert rows(table.append_and_read(5, batches[0])) == [(5,)]
+
+
 def test_half_written_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "t")
     table.append(0, frame(spark, "n int", [(1,)]))
-    unfinished = tmp_path / "t" / "000000000001-changes-abc"
+    unfinished = tmp_path / "t" / "000000000001-000000000001-abc"
     unfinished.mkdir()
     # Stands for a file whose writer was stopped.
     (unfinished / "part-0.parquet").write_bytes(b"PAR1")

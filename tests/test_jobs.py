@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import csv
 from datetime import date
 from pathlib import Path
 
@@ -16,30 +15,21 @@ from accountlens.jobs.batch import Results, control_figures, read_results, run_b
 from accountlens.jobs.dashboard import open_dashboard
 from accountlens.jobs.folders import extract_cells, inspect_folders, run_folders
 from accountlens.jobs.quarantine import quarantine_orders
-from accountlens.plans.delivered import clean_delivered_orders
+from accountlens.plans.delivered import clean_delivered_orders, schema_drift
 from accountlens.plans.quality import CHECKS
 from accountlens.plans.selection import Selection
 from accountlens.plans.summaries import KPIS
 from accountlens.queries import deliveries
-from accountlens.queries.warehouse import Warehouse
+from accountlens.queries.warehouse import FILES_SCHEMA, Warehouse
 from accountlens.sources.datasets import DATASETS, ORDERS, TICKETS
 from accountlens.sources.decoding import scan_files
 from accountlens.sources.deliveries import decode_sources
 from accountlens.sources.discovery import load_sources, source_summary
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
-from tests.helpers import assert_matches_sql, assert_same_rows, rows, sql_frame
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, published, rows, sql_frame
 from tests.samples import as_csv, as_workbook, odd_exports, with_header
 
 
-def published(folder: Path) -> list[dict]:
-    """A result as any other program would read it."""
-    records = []
-    for part in sorted(folder.glob("*.csv")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            records += csv.DictReader(lines)
-    return records
-
-
 @pytest.fixture(scope="module")
 def exports(tmp_path_factory) -> Path:
     """The odd exports with orders and tickets as CSV and customers as a workbook."""
@@ -177,6 +167,27 @@ def test_order_files_are_cleaned_with_the_columns_they_have(delivered):
     assert_same_rows(rows(cleaned, "folder_id", "row_no", "customer_id", "net_revenue", "customer_name"), expected)
 
 
+def test_drift_names_the_absent_unknown_repeated_and_moved_columns(spark):
+    first, second, *others = ORDERS.columns
+    headers = [
+        ORDERS.columns,
+        [second, first, *others[:-1], "note", "note"],
+        ["note", second, *others[:-1]],
+        ["note", second, *others[:-1]],
+    ]
+    files = [(n, n, "orders_source.csv", as_csv([header, *[["x"]] * n])) for n, header in enumerate(headers)]
+    blocks = decode_sources(frame(spark, FILES_SCHEMA, [*files, (9, 9, "orders_source.csv", b"")]))
+    expected = [
+        (first, "absent", True, 2, 5, 2),
+        (others[-1], "absent", False, 3, 6, 1),
+        ("note", "unknown", False, 3, 6, 1),
+        ("note", "repeated", False, 1, 1, 1),
+        (first, "moved", False, 1, 1, 1),
+        (second, "moved", False, 1, 1, 1),
+    ]
+    assert_same_rows(schema_drift(blocks).collect(), [("orders", *row) for row in expected])
+
+
 def test_delivered_files_give_the_same_results_as_the_tables(spark, odd_tables):
     cleaned = deliveries.clean_drifting_orders(spark, odd_tables).withColumnRenamed("row_no", "source_row")
     for folder_id in (1, 2):

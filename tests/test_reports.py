@@ -7,8 +7,8 @@ from importlib import resources
 
 import pytest
 
-from accountlens.cli import standard_reports
 from accountlens.queries import sql
+from accountlens.queries.catalog import standard_reports
 from tests.helpers import assert_matches_sql, plan_of
 
 REPORTS = standard_reports()

@@ -1,5 +1,13 @@
 """Failures that whoever runs a job can act on."""
 
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 
 class AccountLensError(Exception):
     """Base of all errors that the library raises about its inputs and outputs."""
@@ -27,3 +35,17 @@ class PublishError(AccountLensError):
 
 class SkippedIncrementError(AccountLensError, ValueError):
     """An increment was offered before the one that precedes it."""
+
+
+@contextmanager
+def reported_as(kind: type[AccountLensError], doing: str) -> Iterator[None]:
+    """Turn a failure of Spark inside the block into an error of this ``kind`` that states the root cause."""
+    try:
+        yield
+    except PySparkException as error:
+        raise kind(f"{doing}: {error}") from error
+    except Py4JJavaError as error:
+        cause = error.java_exception
+        while cause.getCause() is not None:
+            cause = cause.getCause()
+        raise kind(f"{doing}: {cause.getMessage()}") from error

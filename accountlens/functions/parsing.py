@@ -1,18 +1,22 @@
 """Lenient readers for exported text: whatever is not a number or a date becomes null, and the row stays.
 
 Spark's casts accept more than an export means (``12d``, ``0x1p3``, ``NaN``, a bare year), so a pattern checks
-the shape first and the cast only supplies the value.
+the shape first and the cast only supplies the value. A pattern costs more than the cast, so it is skipped for the
+usual text, whose few landmark characters already rule out all that the cast is too generous about.
 """
 
 from __future__ import annotations
 
 import re
+import string
 import sys
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from accountlens.functions.text import has_at
+
 ISO = "iso"
 # ISO, and the two ways in which the source systems write a day with slashes.
 COMMON_DATE_FORMATS = (ISO, "yyyy/MM/dd", "dd/MM/yyyy")
@@ -26,8 +30,8 @@ _NEGLIGIBLE = 1e-39
 def to_number(value: Column) -> Column:
     """A finite double, or null."""
     text = value.cast("string")
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) <= sys.float_info.max), number)
+    number = F.when(_safe_as_number(text), text.try_cast("double"))
+    return F.when(F.abs(number) <= sys.float_info.max, number)
 
 
 def to_decimal(value: Column, decimal_type: str) -> Column:
@@ -35,7 +39,7 @@ def to_decimal(value: Column, decimal_type: str) -> Column:
     text = value.cast("string")
     # Rescaling a number like 1e-999999999 fails even in try_cast, so such values are read as zero directly.
     negligible = (text.contains("e") | text.contains("E")) & (F.abs(text.try_cast("double")) < _NEGLIGIBLE)
-    return F.when(text.rlike(_NUMBER), F.when(negligible, "0").otherwise(text).try_cast(decimal_type))
+    return F.when(_safe_as_number(text), F.when(negligible, "0").otherwise(text).try_cast(decimal_type))
 
 
 def to_datetime(value: Column, formats: Sequence[str] = (ISO,)) -> Column:
@@ -55,7 +59,23 @@ def fitting_format(value: Column, formats: Sequence[str]) -> Column:
 def _read_date(text: Column, date_format: str) -> Column:
     if date_format != ISO:
         text = _respell_as_iso(text, date_format)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("timestamp_ntz"))
+    return F.when(_safe_as_date(text), text.try_cast("timestamp_ntz"))
+
+
+def _safe_as_number(text: Column) -> Column:
+    """ASCII that starts like a number and ends in a digit is a number or fails the cast, unless it is hexadecimal."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    usual = (text >= "+") & has_at(text, -1, string.digits) & is_ascii & ~text.contains("x") & ~text.contains("X")
+    return usual | text.rlike(_NUMBER)
+
+
+def _safe_as_date(text: Column) -> Column:
+    """With every separator in its place there is no room for a short field or a time zone."""
+    size = F.octet_length(text)
+    whole_day = (text >= "1") & has_at(text, 5, "-") & has_at(text, 8, "-")
+    whole_time = (size == 19) & has_at(text, 11, " T") & has_at(text, 14, ":") & has_at(text, 17, ":")
+    usual = whole_day & ((size == 10) | whole_time) & has_at(text, -1, string.digits)
+    return usual | text.rlike(_ISO_DATE)
 
 
 def _respell_as_iso(text: Column, date_format: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,17 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def has_at(text: Column, place: int, characters: str) -> Column:
+    """Whether a text that is long enough has one of ``characters`` at ``place``, counted from 1 or back from -1."""
+    return F.lit(characters).contains(F.substring(text, place, 1))
+
+
 def trim_key(value: Column) -> Column:
     """The value as text without outer white space. Null stays null and a blank becomes empty."""
-    return F.btrim(value.cast("string"), F.lit(WHITE_SPACE))
+    text = value.cast("string")
+    # Trimming a set of characters is slow, and most keys begin and end with a visible ASCII one.
+    unpadded = text.between("!", "~") & has_at(text, -1, string.digits + string.ascii_letters)
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_padded(text: Column) -> Column:

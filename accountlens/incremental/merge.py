@@ -14,7 +14,7 @@ from accountlens.plans.cleaning import clean_customers, clean_orders
 from accountlens.plans.profile import current_customers
 from accountlens.session import side_by_side
 from accountlens.sources.datasets import CUSTOMERS, ORDERS, SOURCE_ROW
-from accountlens.sources.stored import StoredTable
+from accountlens.sources.stored import REPLACES, StoredTable
 
 
 def stored_orders(spark: SparkSession, folder: str) -> StoredTable:
@@ -58,7 +58,7 @@ def _merge(table: StoredTable, candidates: DataFrame, batch: DataFrame, later_ro
     contest = lookup_join(candidates, held.withColumnRenamed(SOURCE_ROW, "_held_row"), table.keys, match_nulls=True)
     offered, stored = F.col(SOURCE_ROW), F.col("_held_row")
     wins = stored.isNull() | (offered > stored if later_row_wins else offered < stored)
-    table.append(batch_id, contest.where(wins).drop("_held_row"))
+    table.append(batch_id, contest.where(wins).withColumn(REPLACES, stored.isNotNull()).drop("_held_row"))
 
 
 def _set_aside(table: StoredTable, rows: DataFrame) -> None:

@@ -76,6 +76,7 @@ def match_probabilities(customers: DataFrame) -> DataFrame:
     record_count = records.count()
     fitted = _fit(patterns, counts, _chance_of_agreeing(records), record_count * (record_count - 1) / 2)
     table = pa.table({"pattern": pa.array(patterns.tolist(), pa.list_(pa.int32())), "match_probability": fitted})
+    # At most one row for each combination of agreement levels.
     by_pattern = F.broadcast(customers.sparkSession.createDataFrame(table))
     return pairs.join(by_pattern, "pattern").drop("pattern")
 

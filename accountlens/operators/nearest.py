@@ -83,7 +83,9 @@ def nearest_by_cosine(
 
 
 def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    return vectors.orderBy(F.hash("id"), "id").limit(size).toArrow()
+    """Thinned out beforehand, or every partition would send ``size`` rows to the one task that applies the limit."""
+    fraction = 2 * size / max(vectors.count(), 2 * size)
+    return vectors.sample(fraction, seed=0).orderBy(F.hash("id"), "id").limit(size).toArrow()
 
 
 def _dimensions_in(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:

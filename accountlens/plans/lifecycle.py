@@ -163,7 +163,7 @@ def profile_snapshots(cleaned: Sources, dates: Sequence[date], rules: Rules = DE
 
     def counts_from(moment: str) -> Column:
         later_dates = [F.when(F.col(moment) < midnight(day), day_literal(day)) for day in dates]
-        return F.coalesce(*later_dates).alias("counts_from")
+        return F.coalesce(*later_dates).alias("as_of")
 
     orders = cleaned.orders.groupBy("customer_id", counts_from("order_date")).agg(
         F.count("order_id").alias("orders"), F.sum("net_revenue").alias("revenue")
@@ -174,23 +174,22 @@ def profile_snapshots(cleaned: Sources, dates: Sequence[date], rules: Rules = DE
         F.sum("satisfaction_score").alias("score_sum"),
         F.count("satisfaction_score").alias("scored"),
     )
-    facts = orders.unionByName(tickets, allowMissingColumns=True)
-
-    def so_far(name: str) -> Column:
-        return total(name, where=F.col("counts_from") <= F.col("as_of"))
-
-    mean_days, mean_score = ratio(so_far("days_sum"), so_far("timed")), ratio(so_far("score_sum"), so_far("scored"))
-    return (
-        known_customer_ids(cleaned.customers)
-        .join(facts, "customer_id", "left")
-        .withColumn("as_of", F.explode(F.array(*map(day_literal, dates))))
-        .groupBy("customer_id", "as_of")
-        .agg(
-            so_far("orders").alias("order_count"),
-            so_far("revenue").alias("total_net_revenue"),
-            value_tier(so_far("revenue"), rules).alias("value_tier"),
-            mean_days.alias("avg_resolution_days"),
-            mean_score.alias("avg_satisfaction_score"),
-            (low_satisfaction(mean_score, rules) | slow_resolution(mean_days, rules)).alias("support_risk"),
-        )
+    facts = orders.unionByName(tickets, allowMissingColumns=True).dropna(subset=["customer_id", "as_of"])
+    wanted = known_customer_ids(cleaned.customers).select(
+        "customer_id", F.explode(F.array(*map(day_literal, dates))).alias("as_of"), F.lit(True).alias("is_snapshot")
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("as_of")
+    totals = {name: or_zero(F.sum(name).over(so_far)) for name in facts.drop("customer_id", "as_of").columns}
+    snapshots = facts.unionByName(wanted, allowMissingColumns=True).withColumns(totals).where("is_snapshot")
+
+    mean_days, mean_score = ratio("days_sum", "timed"), ratio("score_sum", "scored")
+    return snapshots.select(
+        "customer_id",
+        "as_of",
+        F.col("orders").alias("order_count"),
+        F.col("revenue").alias("total_net_revenue"),
+        value_tier(F.col("revenue"), rules).alias("value_tier"),
+        mean_days.alias("avg_resolution_days"),
+        mean_score.alias("avg_satisfaction_score"),
+        (low_satisfaction(mean_score, rules) | slow_resolution(mean_days, rules)).alias("support_risk"),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from functools import reduce
 from itertools import accumulate
 from urllib.parse import unquote
@@ -19,45 +19,61 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from accountlens.errors import UnreadableSourceError
+from accountlens.errors import UnreadableSourceError, reported_as
 from accountlens.functions.text import column_named
 from accountlens.sources import filesystem
 from accountlens.sources.csv_lines import leaves_quote_open, records_from_lines
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.markers import MISSING_VALUE_MARKERS, null_if_marker
-from accountlens.sources.positions import position_in_scan
+from accountlens.sources.positions import position
+from accountlens.workspace import materialize
 
 SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
 
+_LINES_PER_STRETCH = 1_000_000
 _IRREGULAR = "_irregular_record"
 # Quotes are doubled and backslashes are ordinary. The null value is a non-character: the markers decide on nulls.
 _DIALECT = {"escape": '"', "nullValue": "\ufffe", "columnNameOfCorruptRecord": _IRREGULAR}
 
 
+def load_csv(
+    spark: SparkSession,
+    path: str,
+    markers: Sequence[str] = MISSING_VALUE_MARKERS,
+    split_above_bytes: int = SPLIT_ABOVE_BYTES,
+) -> DataFrame:
+    """Check and parse an export once, and return its columns as text after a ``source_row`` that sorts its records.
+
+    Markers and the fields that a short record lacks are null. It is an error if the header is missing or differs
+    between parts, if the text is not UTF-8, if a quote is never closed, or if a record has too many fields.
+    """
+    with reported_as(UnreadableSourceError, f"Cannot read {path}"):
+        return materialize(scan_csv(spark, path, markers, split_above_bytes, _doubtful_files(spark, path)))
+
+
 def scan_csv(
     spark: SparkSession,
     path: str,
     markers: Sequence[str] = MISSING_VALUE_MARKERS,
     split_above_bytes: int = SPLIT_ABOVE_BYTES,
-    trusted: bool = False,
+    doubtful: Container[str] = (),
 ) -> DataFrame:
-    """The header's columns as text, after a ``source_row`` that sorts records by file name and place in the file.
+    """Like :func:`load_csv` but lazy, for files known to be sound.
 
-    Markers and the fields that a short record lacks are null. A missing header, invalid UTF-8 or an unclosed
-    quote is an error at once, found in a pass over the lines that ``trusted`` files are spared. A record with too
-    many fields, or a part with another header, fails the job that reads it.
+    Its ``source_row`` serves for sorting but not for joining, because each pass may number the records differently.
+    The files whose names are ``doubtful`` are read as lines however small they are.
     """
     files = [file for file in filesystem.entries(spark, path) if file.size]
     header = _read_header(spark, path, files)
     names = _unique_names(header)
     schema = StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)])
 
-    doubtful = set() if trusted else _doubtful_files(spark, path)
     by_lines = {file.path for file in files if file.size > split_above_bytes or file.name in doubtful}
     scans = []
     if whole := [file.path for file in files if file.path not in by_lines]:
         reader = spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=names != header)
-        scans.append(reader.csv(whole if by_lines else path, schema).select(position_in_scan().alias("_position"), "*"))
+        in_scan = position(F.col("_metadata.file_name"), F.monotonically_increasing_id())
+        scans.append(reader.csv(whole if by_lines else path, schema).select(in_scan.alias("_position"), "*"))
     if by_lines:
         scans.append(_parse_records(records_from_lines(spark, sorted(by_lines)), header, schema))
     rows = reduce(DataFrame.unionByName, scans)
@@ -71,14 +87,15 @@ def scan_csv(
 
 def number_records(scanned: DataFrame, name: str = "position") -> DataFrame:
     """Replace the ``source_row`` of a scan with a first column that counts its records from 1."""
-    split = {"_file": F.col(SOURCE_ROW)["file"], "_split": F.col(SOURCE_ROW)["split"]}
-    records = scanned.withColumns(split)
-    # One row for each split that Spark has planned for the scan.
-    sizes = records.groupBy(*split).count().toArrow().sort_by([(key, "ascending") for key in split])
+    line = F.col(SOURCE_ROW)["line"]
+    stretch = {"_file": F.col(SOURCE_ROW)["file"], "_stretch": F.floor(line / _LINES_PER_STRETCH)}
+    records = materialize(scanned.withColumns(stretch))
+    # A stretch is about as much as one task reads, so this list is no longer than Spark's own list of the splits.
+    sizes = records.groupBy(*stretch).count().toArrow().sort_by([(key, "ascending") for key in stretch])
     before = pa.array(accumulate(sizes["count"].to_pylist(), initial=0), pa.int64())[:-1]
-    offsets = scanned.sparkSession.createDataFrame(sizes.select(list(split)).append_column("_before", before))
-    in_split = F.row_number().over(Window.partitionBy(*split).orderBy(F.col(SOURCE_ROW)["line"]))
-    numbered = records.join(offsets, list(split)).withColumn(name, F.col("_before") + in_split)
+    offsets = scanned.sparkSession.createDataFrame(sizes.select(list(stretch)).append_column("_before", before))
+    in_stretch = F.row_number().over(Window.partitionBy(*stretch).orderBy(line))
+    numbered = records.join(offsets, list(stretch)).withColumn(name, F.col("_before") + in_stretch)
     return numbered.select(name, *map(column_named, scanned.drop(SOURCE_ROW).columns))
 
 

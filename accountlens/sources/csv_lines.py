@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from accountlens.errors import UnreadableSourceError
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.sequences import scan_in_order
-from accountlens.sources.positions import position_in_scan
+from accountlens.sources.positions import position
 from accountlens.workspace import materialize
 
 # A quote opens a field only at its start; elsewhere in an unquoted field it is an ordinary character.
@@ -31,33 +31,18 @@ def leaves_quote_open(line: Column) -> Column:
 def records_from_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``position`` and ``text`` of every non-blank record of the files, and whether it ``is_header``."""
     text = F.col("text")
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    lines = (
-        spark.read.text(list(paths), lineSep="\n")
-        .select(position_in_scan().alias("position"), F.col("value").alias("text"))
-        .select(
-            "*",
-            "position.*",
-            leaves_quote_open(text).alias("open_from_outside"),
-            (~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text))).alias("open_from_inside"),
-        )
-        .withColumns(
-            {
-                "flips": (from_outside & ~from_inside).cast("int"),
-                "settles": F.when(from_outside == from_inside, from_outside.cast("int")),
-            }
-        )
-    )
-    lines = materialize(_with_history(lines, Window.partitionBy("file", "split").orderBy("line")))
     blank = text.isin("", "\r")
+    lines = _scan_lines(spark, paths)
+    line_in_file = F.col("lines_before") + F.col("line")
     lines = lookup_join(lines, _split_starts(lines, blank), ["file", "split"], "inner").withColumns(
         {
+            "position": position(F.col("file"), line_in_file),
             "starts_record": _state_before(F.col("split_start")) == 0,
-            "is_header": F.col("position") == F.col("header_position"),
+            "is_header": line_in_file == F.col("header_line"),
         }
     )
 
-    is_whole = F.col("starts_record") & ~from_outside
+    is_whole = F.col("starts_record") & ~F.col("open_from_outside")
     pieces = lines.where(~is_whole).select("file", "position", "is_header", text, F.col("starts_record").cast("int"))
     joined = (
         scan_in_order(pieces, ["file"], ["position"], sums={"record_no": "starts_record"})
@@ -73,22 +58,51 @@ def records_from_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.where(is_whole & ~blank).select(*record).unionByName(joined.select(*record))
 
 
+def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Every line, numbered within its split, with what it and the lines before it there do to the state."""
+    text = F.col("text")
+    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
+    in_split = Window.partitionBy("file", "split").orderBy("arrival")
+    lines = (
+        spark.read.text(list(paths), lineSep="\n")
+        .select(
+            F.col("_metadata.file_name").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("arrival"),
+            F.col("value").alias("text"),
+        )
+        .withColumn("open_from_outside", leaves_quote_open(text))
+        .withColumn("open_from_inside", ~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text)))
+        .withColumns(
+            {
+                "line": F.row_number().over(in_split),
+                "flips": (from_outside & ~from_inside).cast("int"),
+                "settles": F.when(from_outside == from_inside, from_outside.cast("int")),
+            }
+        )
+    )
+    return materialize(_with_history(lines, in_split).drop("arrival", "open_from_inside"))
+
+
 def _split_starts(lines: DataFrame, blank: Column) -> DataFrame:
-    """The state in which each split starts, and where the header of its file is."""
+    """The state in which each split starts, the lines before it, and where the header of its file is."""
     splits = lines.groupBy("file", "split").agg(
+        F.count("*").alias("lines"),
         F.sum("flips").alias("flips"),
         F.max_by(_state_after(F.lit(None)), "line").alias("settles"),
         F.min(F.when(~blank, F.col("line"))).alias("first_text"),
     )
     whole_file = Window.partitionBy("file")
-    first_text = F.when(F.col("first_text").isNotNull(), F.struct("file", "split", F.col("first_text").alias("line")))
-    outside = F.lit(0)
+    in_file, outside = whole_file.orderBy("split"), F.lit(0)
     splits = materialize(
-        _with_history(splits, whole_file.orderBy("split")).select(
+        _with_history(splits, in_file)
+        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+        .select(
             "file",
             "split",
+            "lines_before",
             _state_before(outside).alias("split_start"),
-            F.min(first_text).over(whole_file).alias("header_position"),
+            F.min(F.col("lines_before") + F.col("first_text")).over(whole_file).alias("header_line"),
             F.max_by(_state_after(outside), "split").over(whole_file).alias("file_end"),
         )
     )

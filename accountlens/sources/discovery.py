@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from accountlens.errors import MissingSourceError, UnreadableSourceError
 from accountlens.session import side_by_side
 from accountlens.sources import filesystem
-from accountlens.sources.csv_export import scan_csv
+from accountlens.sources.csv_export import load_csv
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Dataset, Sources
 from accountlens.sources.decoding import as_table, decode_files, file_outcomes, scan_files
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
@@ -45,7 +45,7 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 # In order of preference.
-READERS = {".csv": scan_csv, ".xlsx": scan_xlsx, ".parquet": scan_parquet}
+READERS = {".csv": load_csv, ".xlsx": scan_xlsx, ".parquet": scan_parquet}
 
 
 def resolve_source(spark: SparkSession, folder: str, dataset: Dataset, required: bool = True) -> DataFrame | None:

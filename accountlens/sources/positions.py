@@ -9,25 +9,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from accountlens.operators.joins import lookup_join
 from accountlens.sources.datasets import SOURCE_ROW
+from accountlens.workspace import materialize
 
 
-def position(file: Column, line: Column, split: Column | None = None) -> Column:
-    """The position of a ``line`` that is counted within its ``file``, or only within a ``split`` of it."""
-    split = F.lit(0) if split is None else split
-    return F.struct(file.alias("file"), split.cast("bigint").alias("split"), line.cast("bigint").alias("line"))
-
-
-def position_in_scan() -> Column:
-    """The position of a row in a scan of text files, which do not number their rows."""
-    return position(F.col("_metadata.file_name"), F.monotonically_increasing_id(), F.col("_metadata.file_block_start"))
+def position(file: Column, line: Column) -> Column:
+    """The position of a ``line``, or of a row, within its ``file``."""
+    return F.struct(file.alias("file"), line.cast("bigint").alias("line"))
 
 
 def in_delivery(rows: DataFrame, number: int) -> DataFrame:
     """Place rows after those of all deliveries with a lower ``number``, whose files may have had the same names.
 
+    Lines are counted from the first record of their file, so a delivery that is read again gets the same places.
     A ``source_row`` that the export brought along is taken to run through all deliveries, and stays as it is.
     """
     if SOURCE_ROW not in rows.columns or not isinstance(rows.schema[SOURCE_ROW].dataType, StructType):
         return rows
-    return rows.withColumn(SOURCE_ROW, F.struct(F.lit(number).cast("bigint").alias("delivery"), f"{SOURCE_ROW}.*"))
+    file, line = F.col(SOURCE_ROW)["file"], F.col(SOURCE_ROW)["line"]
+    starts = materialize(rows.groupBy(file.alias("_file")).agg(F.min(line).alias("_first_line")))
+    place = F.struct(F.lit(number).alias("delivery"), file.alias("file"), (line - F.col("_first_line")).alias("line"))
+    placed = lookup_join(rows.withColumn("_file", file), starts, ["_file"]).withColumn(SOURCE_ROW, place)
+    return placed.drop("_file", "_first_line")

@@ -11,12 +11,10 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.errors import PublishError
+from accountlens.errors import PublishError, reported_as
 from accountlens.functions.money import TOTAL
 from accountlens.functions.text import column_named
 from accountlens.session import parallelism
@@ -101,7 +99,7 @@ def read_output(
     path = filesystem.join(folder, name)
     if not filesystem.is_complete(spark, path):
         return None
-    text = scan_csv(spark, path, markers, trusted=True)
+    text = scan_csv(spark, path, markers)
     typed = [column for column in text.columns if column in RESULT_TYPES]
     return text.withColumns({column: F.col(column).cast(RESULT_TYPES[column]) for column in typed})
 
@@ -111,10 +109,7 @@ def _publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     if not name.strip("./"):
         raise ValueError("A result needs a name of its own inside the output folder")
     path = filesystem.join(folder, name)
-    try:
+    with reported_as(PublishError, f"Could not publish {name} to {path}"):
         if foreign := [entry.name for entry in filesystem.entries(spark, path) if not _OWN_ENTRY.match(entry.name)]:
             raise PublishError(f"Could not publish {name}: {path} holds {foreign[0]}, which is no earlier result")
         yield path
-    except (Py4JJavaError, PySparkException) as error:
-        cause = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-        raise PublishError(f"Could not publish {name} to {path}: {cause}") from error

@@ -21,6 +21,10 @@ from accountlens.errors import NotPublishedError
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_last
 from accountlens.sources import filesystem
+from accountlens.workspace import materialize, passing_step
+
+# A job that knows which of its rows have a new key can say so in this column, and spare every read from looking.
+REPLACES = "_replaces"
 
 _BATCH = "_batch"
 _PART_NAME = re.compile(r"(\d{12})-(\d{12})-[0-9a-f]+")
@@ -66,7 +70,8 @@ class StoredTable:
             span *= self.merge_every
         if span > 1:
             due = [part for part in self._parts() if part.last_batch > batch_id - span]
-            self._write(due[0].first_batch, batch_id, self._combined(due))
+            with passing_step(self.spark):
+                self._write(due[0].first_batch, batch_id, self._combined(due))
         return True
 
     def append_and_read(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ class StoredTable:
         parts = self._parts()
         if not parts:
             raise NotPublishedError(f"Nothing is stored in {filesystem.join(self.folder, self.name)} yet")
-        return self._combined(parts).drop(_BATCH)
+        return self._combined(parts).drop(_BATCH, REPLACES)
 
     def lookup(self, before_batch: int, like: DataFrame, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stood before a batch, with the columns of ``like``; none if nothing was stored.
@@ -94,7 +99,7 @@ class StoredTable:
         rows = self._scan(parts, like)
         if matching is not None:
             rows = lookup_join(rows, matching, matching.columns, "left_semi", match_nulls=True)
-        return self._latest(rows).drop(_BATCH)
+        return (keep_last(rows, self.keys, _BATCH) if self.keys else rows).drop(_BATCH)
 
     def superseded(self) -> list[str]:
         """The folders that no read and no replay will need again, for a retention job to clear away."""
@@ -103,22 +108,21 @@ class StoredTable:
         return sorted(part.path for part in self._listed() if part.last_batch < last and part not in needed)
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
-        oldest = self.spark.read.parquet(parts[0].path)
-        if len(parts) == 1:
-            return oldest
-        newer = self._scan(parts[1:], oldest.drop(_BATCH))
-        if self.keys:
-            # The oldest part is usually by far the largest, and need not be shuffled if the changes are few.
-            oldest = lookup_join(oldest, newer.select(*self.keys), self.keys, "left_anti", match_nulls=True)
-        return oldest.unionByName(self._latest(newer))
+        """The replaced keys are found first, so that the rows need not be shuffled if these are few."""
+        like = self.spark.read.parquet(parts[0].path).drop(_BATCH)
+        rows = self._scan(parts, like)
+        if not self.keys or len(parts) == 1:
+            return rows
+        newer = self._scan(parts[1:], like)
+        replacing = newer.where(REPLACES) if REPLACES in like.columns else newer
+        newest = materialize(replacing.groupBy(*self.keys).agg(F.max(_BATCH).alias("_newest")))
+        contested = lookup_join(rows, newest, self.keys, match_nulls=True)
+        return contested.where(F.coalesce("_newest", _BATCH) == F.col(_BATCH)).drop("_newest")
 
     def _scan(self, parts: Sequence[_Part], like: DataFrame) -> DataFrame:
         schema = StructType([*like.schema, StructField(_BATCH, LongType())])
         return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        return keep_last(rows, self.keys, _BATCH) if self.keys else rows
-
     def _write(self, first_batch: int, last_batch: int, rows: DataFrame) -> None:
         part_name = f"{first_batch:012d}-{last_batch:012d}-{uuid.uuid4().hex}"
         rows.write.parquet(filesystem.join(self.folder, self.name, part_name))

@@ -12,10 +12,11 @@ import pytest
 from accountlens.errors import MissingSourceError, PublishError, UnreadableSourceError
 from accountlens.queries.warehouse import FILES_SCHEMA
 from accountlens.sources import decoding
-from accountlens.sources.csv_export import number_records, scan_csv
+from accountlens.sources.csv_export import load_csv, number_records
 from accountlens.sources.datasets import ORDERS, SOURCE_ROW
 from accountlens.sources.decoding import as_cells, as_table, decode_files, file_outcomes
 from accountlens.sources.discovery import resolve_source, scan_parquet, scan_xlsx
+from accountlens.sources.positions import in_delivery
 from accountlens.sources.published import read_output, write_csv
 from tests.helpers import frame, rows, settings
 from tests.samples import as_csv, as_workbook, workbook
@@ -36,7 +37,7 @@ def in_file_order(scanned) -> list[tuple]:
 def read_csv(request, spark):
     """Both ways of reading an export. In the second, files are cut every few lines."""
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 256, "spark.sql.files.openCostInBytes": 1}):
-        yield lambda path: scan_csv(spark, str(path), split_above_bytes=0 if request.param == "split files" else 10**9)
+        yield lambda path: load_csv(spark, str(path), split_above_bytes=0 if request.param == "split files" else 10**9)
 
 
 def test_delivered_csv_with_bom_blank_lines_markers_and_short_records(spark):
@@ -134,8 +135,16 @@ def test_export_with_bom_blank_lines_markers_short_records_and_repeated_names(re
 def test_damaged_export_fails_instead_of_giving_wrong_rows(read_csv, tmp_path, parts, complaint):
     for number, content in enumerate(parts):
         (tmp_path / f"part-{number}.csv").write_bytes(content)
-    with pytest.raises(Exception, match=complaint):
-        read_csv(tmp_path).select("a").collect()
+    with pytest.raises(UnreadableSourceError, match=complaint):
+        read_csv(tmp_path)
+
+
+def test_a_delivery_gets_the_same_positions_however_many_tasks_read_it(spark, read_csv, tmp_path):
+    for name in ("1.csv", "2.csv"):
+        (tmp_path / name).write_bytes(as_csv([["text"], *([f"{name} {text}"] for text in AWKWARD_TEXTS * 9)]))
+    by_many_tasks = rows(in_delivery(read_csv(tmp_path), 4))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": 1}):
+        assert rows(in_delivery(read_csv(tmp_path), 4)) == by_many_tasks
 
 
 def test_compressed_parts_are_read_too(read_csv, tmp_path):

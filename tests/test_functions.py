@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import math
+import random
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -104,6 +107,40 @@ def test_only_real_iso_dates_are_read_by_default(spark):
     check(spark, to_datetime, dates | dict.fromkeys(junk))
 
 
+def mistyped(texts: list[str], characters: str) -> list[str]:
+    """The texts with one to three of their characters replaced, added or left out, in many different ways."""
+    rng = random.Random(9)
+    variants = set()
+    for text in texts * 4000:
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(text) + 1)
+            text = text[:place] + rng.choice([*characters, ""]) + text[place + rng.choice([0, 1, 1]) :]
+        variants.add(text)
+    return sorted(variants)
+
+
+def test_mistyped_numbers_are_read_only_if_they_are_still_plain_numbers(spark):
+    texts = mistyped(["12", "-1.5", "2e1", "0x1p3"], "01.+-eExXpdf,_ \t\x00\x1f\x7f\u0663\uff11\u00a0")
+    plain = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
+    numbers = [float(text) if plain.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
+    assert evaluate(spark, to_number, texts) == numbers
+    is_amount = [number is not None and abs(number) < 1e16 for number in numbers]
+    assert evaluate(spark, lambda text: to_amount(text).isNotNull(), texts) == is_amount
+
+
+def test_mistyped_dates_are_read_only_if_they_are_still_iso_dates(spark):
+    def read(text: str) -> datetime | None:
+        shaped = re.fullmatch(r"\s*(\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?)?)\s*", text, re.ASCII)
+        try:
+            return shaped and datetime.fromisoformat(shaped[1])
+        except ValueError:
+            return None
+
+    dates = ["2025-11-12", "1000-01-01", *["2025-11-12 10:11:12", "2025-11-12T10:11:12"] * 3]
+    texts = mistyped(dates, "01-:.+TZ /\t\x00\x7f\u0663\uff11")
+    assert evaluate(spark, to_datetime, texts) == [read(text) for text in texts]
+
+
 def test_further_date_formats_are_tried_in_order(spark):
     formats = [ISO, "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy HH:mm"]
     readings = {

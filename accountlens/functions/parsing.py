@@ -58,7 +58,7 @@ def fitting_format(value: Column, formats: Sequence[str]) -> Column:
 
 def _read_date(text: Column, date_format: str) -> Column:
     if date_format != ISO:
-        text = _respell_as_iso(text, date_format)
+        return _respell_as_iso(text, date_format).try_cast("timestamp_ntz")
     return F.when(_safe_as_date(text), text.try_cast("timestamp_ntz"))
 
 
@@ -84,6 +84,6 @@ def _respell_as_iso(text: Column, date_format: str) -> Column:
     if not {"yyyy", "MM", "dd"} <= set(fields) or len(fields) != len(set(fields)):
         raise ValueError(f"A date format needs yyyy, MM and dd, and no field twice: {date_format!r}")
     shape = _DATE_FIELD.sub(lambda field: rf"(?<{field[0]}>\d{{{len(field[0])}}})", re.escape(date_format))
-    pattern = rf"\A\s*{shape}\s*\z"
+    pattern = rf"\A\s*{shape}\s*\z".replace("(?<yyyy>", "(?!0000)(?<yyyy>")
     iso = _DATE_FIELD.sub(lambda field: f"${{{field[0]}}}" if field[0] in fields else "00", "yyyy-MM-dd HH:mm:ss")
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))

@@ -5,25 +5,26 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from accountlens.plans.quality import quality_report, report_order
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Sources
-from accountlens.sources.published import write_csv
+from accountlens.sources.published import read_output, write_csv
 
 logger = logging.getLogger(__name__)
 
+REPORT = "quality_report"
+
 
 def audit_sources(raw: Sources, output_folder: str) -> DataFrame:
     """Count the defects of the raw exports, publish the counts as ``quality_report`` and return them.
 
     Each source's number of rows and its columns are logged as well.
     """
-    # One row per check, whatever the size of the exports.
-    counts = quality_report(raw).toArrow()
-    row_counts = {row["dataset"]: row["count"] for row in counts.to_pylist() if row["check"] == "total_rows"}
+    write_csv(quality_report(raw), output_folder, REPORT, [report_order()], one_file=True)
+    report = read_output(raw.orders.sparkSession, output_folder, REPORT).drop(SOURCE_ROW)
+    row_counts = dict(report.where(F.col("check") == "total_rows").select("dataset", "count").collect())
     for dataset, source in zip(DATASETS, raw):
         columns = ", ".join(source.drop(SOURCE_ROW).columns)
         logger.info("Source %s has %d rows and the columns %s", dataset.name, row_counts[dataset.name], columns)
-    report = raw.orders.sparkSession.createDataFrame(counts)
-    write_csv(report, output_folder, "quality_report", [report_order()], one_file=True)
     return report

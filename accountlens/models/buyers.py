@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from accountlens.functions.aggregates import or_zero, total
 from accountlens.functions.dates import Period, midnight, shift_months
 from accountlens.models.linear import fit_linear_score
+from accountlens.operators.reshape import computed_once
 from accountlens.plans.revenue import orders_in
 from accountlens.workspace import materialize
 
@@ -31,7 +32,7 @@ _MAX_VALUE_FACTOR = 20
 def lapse_model(orders: DataFrame, tickets: DataFrame, period: Period, cutoff: date) -> DataFrame:
     """Each buyer's ``lapse_probability`` of not ordering from the cutoff on, and whether it ``lapsed``."""
     horizon = Period(cutoff, period.end)
-    rated = _at_both_cutoffs(tickets, horizon).where(
+    rated = _at_both_cutoffs(computed_once(tickets, "resolved_date", "satisfaction_score"), horizon).where(
         (F.col("resolved_date") < F.col("cutoff")) & F.col("satisfaction_score").between(1, 5)
     )
     moods = rated.groupBy("customer_id", "cutoff").agg(

@@ -15,7 +15,7 @@ from accountlens.functions.aggregates import total
 from accountlens.functions.dates import midnight
 from accountlens.functions.rules import is_true
 from accountlens.functions.text import normalize_token
-from accountlens.operators.reshape import constant_table
+from accountlens.operators.reshape import computed_once, constant_table
 from accountlens.plans.support import with_sla_outcome
 from accountlens.workspace import materialize
 
@@ -51,7 +51,7 @@ def satisfaction_drivers(tickets: DataFrame, as_of: date) -> DataFrame:
     summed and solved exactly, so row order cannot matter, and all coefficients are null just when the fit has
     no unique solution.
     """
-    rated = with_sla_outcome(tickets, as_of).where(
+    rated = with_sla_outcome(computed_once(tickets, "satisfaction_score"), as_of).where(
         F.col("resolved_date").isNotNull() & F.col("satisfaction_score").between(1, 5)
     )
     terms = {

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from accountlens.functions.text import column_named
+
 
 def apply_where_present(frame: DataFrame, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Replace each named column by its rule's result, skipping the columns that the frame lacks."""
@@ -19,6 +21,16 @@ def column_or_null(frame: DataFrame, name: str) -> Column:
     return F.col(name) if name in frame.columns else F.lit(None).cast("string")
 
 
+def computed_once(frame: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the costly ``columns`` computed once each, however many filters mention them afterwards.
+
+    Spark moves a filter towards the scan by copying into it the expression behind every column that it mentions.
+    It cannot move one past the generator that yields the column.
+    """
+    others = map(column_named, frame.drop(*columns).columns)
+    return frame.select(*others, F.inline(F.array(F.struct(*columns)))).select(*map(column_named, frame.columns))
+
+
 def constant_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """A few rows of constants as part of the plan, so that no Python worker is needed to produce them."""
     records = F.array(*[F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from accountlens.functions.aggregates import or_zero
 from accountlens.functions.dates import Period
 from accountlens.operators.joins import lookup_join
+from accountlens.operators.reshape import computed_once
 from accountlens.workspace import materialize
 
 # A sketch keeps the 2**14 smallest hashes: exact up to that many customers, and 0.8% standard error beyond.
@@ -28,7 +29,7 @@ def active_customers(orders: DataFrame, period: Period, days: int = 30) -> DataF
     """
     day = F.col("day")
     daily = (
-        orders.select(period.day_number(F.col("order_date")).alias("day"), "customer_id")
+        computed_once(orders.select(period.day_number(F.col("order_date")).alias("day"), "customer_id"), "day")
         .where(day.between(1 - days, period.days - 1) & F.col("customer_id").isNotNull())
         .groupBy(day)
         # Ids are hashed first because a sketch would skip the empty id.

@@ -16,6 +16,7 @@ from accountlens.functions.aggregates import or_zero, ratio, total
 from accountlens.functions.dates import Period, day_literal, midnight
 from accountlens.functions.money import TOTAL
 from accountlens.functions.rules import DEFAULT_RULES, Rules, low_satisfaction, slow_resolution, value_tier
+from accountlens.operators.reshape import computed_once
 from accountlens.operators.sequences import count_below
 from accountlens.plans.profile import known_customer_ids
 from accountlens.plans.revenue import orders_in
@@ -168,7 +169,8 @@ def profile_snapshots(cleaned: Sources, dates: Sequence[date], rules: Rules = DE
     orders = cleaned.orders.groupBy("customer_id", counts_from("order_date")).agg(
         F.count("order_id").alias("orders"), F.sum("net_revenue").alias("revenue")
     )
-    tickets = cleaned.tickets.groupBy("customer_id", counts_from("resolved_date")).agg(
+    resolved = computed_once(cleaned.tickets, "resolved_date", "resolution_days")
+    tickets = resolved.groupBy("customer_id", counts_from("resolved_date")).agg(
         F.sum("resolution_days").alias("days_sum"),
         F.count("resolution_days").alias("timed"),
         F.sum("satisfaction_score").alias("score_sum"),

@@ -16,7 +16,7 @@ from accountlens.functions.parsing import COMMON_DATE_FORMATS
 from accountlens.functions.text import column_named, trim_key
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_first
-from accountlens.operators.reshape import apply_where_present
+from accountlens.operators.reshape import apply_where_present, computed_once
 from accountlens.plans.audits import canonical_spellings
 from accountlens.plans.cleaning import clean_customers, clean_tickets, type_orders
 from accountlens.sources.datasets import SOURCE_ROW, Sources
@@ -65,7 +65,8 @@ def repair_tickets(tickets: DataFrame, date_formats: Sequence[str] = COMMON_DATE
     """
     ids = dict.fromkeys(["ticket_id", "customer_id"], canonical_id)
     score, backwards = F.col("satisfaction_score"), F.col("resolution_days") < 0
-    plausible = clean_tickets(apply_where_present(tickets, ids), date_formats).withColumns(
+    cleaned = clean_tickets(apply_where_present(tickets, ids), date_formats)
+    plausible = computed_once(cleaned, "created_date", "resolved_date", "resolution_days").withColumns(
         {
             "satisfaction_score": F.when(score.between(1, 5), score),
             **{name: F.when(backwards, None).otherwise(F.col(name)) for name in ("resolved_date", "resolution_days")},

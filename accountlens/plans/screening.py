@@ -14,6 +14,7 @@ from accountlens.functions.rules import is_true
 from accountlens.functions.text import trim_key
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.percentiles import exact_percentiles
+from accountlens.operators.reshape import computed_once
 from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.audits import is_invalid_quantity, repeated_order_ids
 from accountlens.plans.profile import known_customer_ids
@@ -40,7 +41,7 @@ def validate_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     }
     reasons = F.concat_ws(",", *[F.when(condition, reason) for reason, condition in broken.items()])
     rows = orders.join(_broken_references(orders, customers), SOURCE_ROW, "left")
-    return rows.withColumn("reasons", reasons).drop("_repeated", "_unknown")
+    return computed_once(rows.withColumn("reasons", reasons).drop("_repeated", "_unknown"), "reasons")
 
 
 def _broken_references(orders: DataFrame, customers: DataFrame) -> DataFrame:

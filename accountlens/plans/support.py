@@ -22,12 +22,13 @@ from accountlens.functions.dates import (
 from accountlens.functions.parsing import to_number
 from accountlens.functions.rules import is_true
 from accountlens.operators.percentiles import exact_percentiles
-from accountlens.operators.reshape import fill_gaps
+from accountlens.operators.reshape import computed_once, fill_gaps
 
 
 def plausibly_dated(tickets: DataFrame) -> DataFrame:
     """The tickets that have a creation date and were not resolved before it."""
-    return tickets.where(F.coalesce("resolved_date", "created_date") >= F.col("created_date"))
+    dated = computed_once(tickets, "created_date", "resolved_date")
+    return dated.where(F.coalesce("resolved_date", "created_date") >= F.col("created_date"))
 
 
 def with_sla_outcome(tickets: DataFrame, as_of: date) -> DataFrame:
@@ -40,6 +41,7 @@ def with_sla_outcome(tickets: DataFrame, as_of: date) -> DataFrame:
     return (
         plausibly_dated(tickets)
         .withColumn("sla_hours", to_number(F.col("sla_hours")))
+        .transform(computed_once, "sla_hours")
         .where(F.col("sla_hours") > 0)
         .withColumn("breached", hours_taken > F.col("sla_hours"))
     )
@@ -87,7 +89,7 @@ def resolution_percentiles(tickets: DataFrame, percents: Sequence[int] = (50, 90
     """Exact percentiles of the hours to resolution, by product area and severity."""
     keys = ["product_area", "severity"]
     seconds = elapsed_seconds(F.col("created_date"), F.col("resolved_date"))
-    durations = tickets.dropna(subset=keys).select(*keys, seconds.alias("seconds")).where(F.col("seconds") >= 0)
+    durations = plausibly_dated(tickets.dropna(subset=keys)).select(*keys, seconds.alias("seconds"))
     fractions = {f"p{percent}_hours": Decimal(percent) / 100 for percent in percents}
     return exact_percentiles(durations, keys, "seconds", fractions).select(
         *keys,
@@ -104,7 +106,8 @@ def resolution_survival(tickets: DataFrame, as_of: date, keys: Sequence[str] = (
     """
     age = resolution_days(F.col("created_date"), F.coalesce("resolved_date", midnight(as_of)))
     ages = (
-        tickets.groupBy(*keys, age.alias("age_days"))
+        plausibly_dated(tickets)
+        .groupBy(*keys, age.alias("age_days"))
         .agg(F.count("resolved_date").alias("resolved"), F.count("*").alias("ending"))
         .where(F.col("age_days") >= 0)
     )
@@ -127,7 +130,8 @@ def support_episodes(tickets: DataFrame, gap_hours: int = 72) -> DataFrame:
     one row per block however many tickets a customer has.
     """
     blocks = (
-        tickets.dropna(subset=["customer_id", "created_date"])
+        computed_once(tickets, "created_date")
+        .dropna(subset=["customer_id", "created_date"])
         .groupBy("customer_id", time_block(F.col("created_date"), gap_hours).alias("block"))
         .agg(
             F.min("created_date").alias("first_contact"),

@@ -15,7 +15,7 @@ from itertools import chain, islice, pairwise
 from xml.etree.ElementTree import ParseError
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -27,15 +27,10 @@ from accountlens.sources.workbook import sheet_rows
 # Spark reads thousands of blocks at a time, so each has to stay small.
 RECORDS_PER_BLOCK = 128
 
+_BLOCKS_PER_BATCH = 64
 _RECORDS = pa.list_(pa.list_(pa.string()))
-_BLOCK = pa.struct(
-    [
-        ("header", pa.list_(pa.string())),
-        ("row_count", pa.int64()),
-        ("problem", pa.string()),
-        ("rows_before", pa.int64()),
-        ("records", _RECORDS),
-    ]
+_HEADING = pa.struct(
+    {"header": pa.list_(pa.string()), "row_count": pa.int64(), "problem": pa.string(), "rows_before": pa.int64()}
 )
 _SIGNS_OF_DAMAGE = (
     ValueError,
@@ -88,8 +83,9 @@ def decode_files(files: DataFrame) -> DataFrame:
 
     Every file gives at least one block. That of an unreadable file has no records and states the ``problem``.
     """
-    schema = StructType([*files.drop("content").schema, StructField("block", from_arrow_type(_BLOCK))])
-    return files.mapInArrow(_decode_batches, schema).select("*", "block.*").drop("block")
+    block = [StructField("heading", from_arrow_type(_HEADING)), StructField("records", from_arrow_type(_RECORDS))]
+    schema = StructType([*files.drop("content").schema, *block])
+    return files.mapInArrow(_decode_batches, schema).select("*", "heading.*").drop("heading")
 
 
 def file_outcomes(blocks: DataFrame) -> DataFrame:
@@ -105,18 +101,31 @@ def as_cells(blocks: DataFrame, keys: Sequence[str], markers: Sequence[str] = MI
 
 
 def as_table(
-    blocks: DataFrame, keys: Sequence[str], columns: Sequence[str], markers: Sequence[str] = MISSING_VALUE_MARKERS
+    blocks: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    markers: Sequence[str] = MISSING_VALUE_MARKERS,
+    rest: str | None = None,
 ) -> DataFrame:
     """One row per record, with ``row_no`` and ``columns`` looked up by name in the header of its own file.
 
-    The first of a repeated name counts, and a column that a file lacks is null.
+    The first of a repeated name counts, and a column that a file lacks is null. If ``rest`` is given, a column of
+    that name lists the record's other fields, each with its ``name`` and ``value``.
     """
+
+    def field(place: Column) -> Column:
+        return null_if_marker(F.get("fields", place), markers)
+
+    def named_field(place: Column) -> Column:
+        return F.struct(F.get("header", place).alias("name"), field(place).alias("value"))
+
     places = F.transform(F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1)
-    values = [
-        null_if_marker(F.get("fields", F.col("places")[index]), markers).alias(name)
-        for index, name in enumerate(columns)
-    ]
-    return _records(blocks.withColumn("places", places)).select(*keys, "row_no", *values)
+    other_places = F.array_except(F.transform("header", lambda _, place: place), "places")
+    values = [field(F.col("places")[index]).alias(name) for index, name in enumerate(columns)]
+    if rest:
+        values.append(F.transform("other_places", named_field).alias(rest))
+    located = blocks.withColumn("places", places).withColumn("other_places", other_places)
+    return _records(located).select(*keys, "row_no", *values)
 
 
 def _records(blocks: DataFrame) -> DataFrame:
@@ -127,27 +136,30 @@ def _records(blocks: DataFrame) -> DataFrame:
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         described = batch.drop_columns("content")
-        for index, (name, content) in enumerate(zip(batch["file_name"], batch["content"])):
-            for block in _blocks(name.as_py(), content.as_py()):
-                yield described.take([index]).append_column("block", pa.array([block], _BLOCK))
+        files = enumerate(zip(batch["file_name"], batch["content"]))
+        decoded = ((index, *block) for index, (name, data) in files for block in _blocks(name.as_py(), data.as_py()))
+        while some := list(islice(decoded, _BLOCKS_PER_BATCH)):
+            indices, headings, records = zip(*some)
+            headed = described.take(list(indices)).append_column("heading", pa.array(headings, _HEADING))
+            yield headed.append_column("records", pa.concat_arrays(records))
 
 
-def _blocks(file_name: str, content: bytes) -> Iterator[dict]:
+def _blocks(file_name: str, content: bytes) -> Iterator[tuple[dict, pa.Array]]:
     """Damage anywhere in a file voids all of it, so its records are held back, packed as Arrow, until its end."""
+    blocks, row_count = [], 0
     try:
         rows = sheet_rows(content) if file_name.endswith(".xlsx") else _csv_rows(content)
         header = next(rows, None)
         if not header:
             raise ValueError("the file has no header")
-        blocks = []
         while records := list(islice(rows, RECORDS_PER_BLOCK)):
-            blocks.append(pa.scalar(records, _RECORDS))
+            blocks.append(pa.array([records], _RECORDS))
+            row_count += len(records)
+        heading = {"header": header, "row_count": row_count}
     except _SIGNS_OF_DAMAGE as damage:
-        yield {"problem": f"{type(damage).__name__}: {damage}", "rows_before": 0}
-        return
-    row_count = sum(map(len, blocks))
-    for number, block in enumerate(blocks or [[]]):
-        yield {"header": header, "row_count": row_count, "rows_before": number * RECORDS_PER_BLOCK, "records": block}
+        blocks, heading = [], {"problem": f"{type(damage).__name__}: {damage}"}
+    for number, block in enumerate(blocks or [pa.array([[]], _RECORDS)]):
+        yield {**heading, "rows_before": number * RECORDS_PER_BLOCK}, block
 
 
 def _csv_rows(content: bytes) -> Iterator[list[str]]:

@@ -17,9 +17,13 @@ _BUILT_IN_DATE_FORMATS = frozenset([*range(14, 23), *range(27, 37), *range(45, 4
 _LITERALS_IN_FORMAT = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _ERROR_CELL = "#N/A"
+# The size of a sheet. A damaged address beyond it would otherwise be filled up to with empty rows or cells.
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
 
 
 class _Workbook(NamedTuple):
+    # The prefix of all tags. Looking up a full tag is many times faster than matching it with a wildcard.
+    namespace: str
     first_sheet: str
     shared_strings: list[str]
     date_styles: set[int]
@@ -30,11 +34,13 @@ def sheet_rows(content: bytes) -> Iterator[list[str | None]]:
     """The rows of the first sheet in tab order, from row 1 to the last one that holds a value."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         workbook = _describe(archive)
-        row_number = rows_given = 0
+        row_tag, row_number, rows_given = f"{workbook.namespace}row", 0, 0
         for _, element in ElementTree.iterparse(archive.open(workbook.first_sheet)):
-            if not element.tag.endswith("}row"):
+            if element.tag != row_tag:
                 continue
             row_number = int(element.get("r", row_number + 1))
+            if not rows_given < row_number <= _MAX_ROWS:
+                raise ValueError(f"row {row_number} is out of place")
             values = _row_values(element, workbook)
             element.clear()
             if values:
@@ -60,9 +66,11 @@ def _describe(archive: zipfile.ZipFile) -> _Workbook:
     main, parts = parse(main_part), linked_from(main_part)
     first_tab = main.findall("{*}sheets/{*}sheet")[0]
     [link_id] = [value for key, value in first_tab.attrib.items() if key.endswith("}id")]
+    namespace = main.tag.removesuffix("workbook")
     return _Workbook(
+        namespace=namespace,
         first_sheet=parts[link_id],
-        shared_strings=[_text(item) for item in parse(parts.get("sharedStrings")).iterfind("{*}si")],
+        shared_strings=[_text(item, namespace) for item in parse(parts.get("sharedStrings")).findall(f"{namespace}si")],
         date_styles=_date_styles(parse(parts.get("styles"))),
         counts_from_1904=any(item.get("date1904") in ("1", "true") for item in main.iterfind("{*}workbookPr")),
     )
@@ -80,22 +88,26 @@ def _date_styles(styles: Element) -> set[int]:
 def _row_values(row: Element, workbook: _Workbook) -> list[str | None]:
     values: dict[int, str] = {}
     column = 0
-    for cell in row.iterfind("{*}c"):
+    for cell in row.findall(f"{workbook.namespace}c"):
         column = _column_number(cell.get("r", "")) or column + 1
+        if column > _MAX_COLUMNS:
+            raise ValueError(f"cell {cell.get('r')} lies outside the sheet")
         if value := _cell_value(cell, workbook):
             values[column] = value
     return [values.get(number) for number in range(1, max(values, default=0) + 1)]
 
 
 def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = 26 * number + ord(letter) - ord("A") + 1
+    return number
 
 
 def _cell_value(cell: Element, workbook: _Workbook) -> str | None:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{workbook.namespace}v")
     if kind == "inlineStr":
-        return "".join(_text(item) for item in cell.iterfind("{*}is"))
+        return "".join([_text(item, workbook.namespace) for item in cell.findall(f"{workbook.namespace}is")])
     if not stored:
         return None
     if kind == "s":
@@ -109,10 +121,10 @@ def _cell_value(cell: Element, workbook: _Workbook) -> str | None:
     return stored
 
 
-def _text(item: Element) -> str:
+def _text(item: Element, namespace: str) -> str:
     """Plain or rich text, without the phonetic hints that may be stored beside it."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), "".join(piece.text or "" for piece in pieces))
+    text = "".join([run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r"))])
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
 def _date_text(stored: str, counts_from_1904: bool) -> str:

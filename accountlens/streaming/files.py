@@ -21,7 +21,7 @@ _FILE = ["file_id", "folder_id"]
 
 
 def landed_orders(spark: SparkSession, folder: str) -> StoredTable:
-    """The raw rows of every readable file, with its id and their ``row_no``."""
+    """The raw rows of every readable file, with its id, their ``row_no`` and any ``other_fields`` they have."""
     return StoredTable(spark, folder, "landed_orders")
 
 
@@ -44,13 +44,14 @@ def start_order_files(files: DataFrame, folder: str, every: str | None = None) -
 
 def _load(folder: str, blocks: DataFrame, batch_id: int) -> None:
     spark, checks = blocks.sparkSession, CHECKS[ORDERS.name]
+    rows = as_table(blocks, _FILE, DELIVERED_ORDER_COLUMNS, rest="other_fields")
     broken = file_outcomes(blocks).dropna(subset="problem").select(*_FILE, "file_name", "problem")
     audits = check_files(blocks, _FILE, checks).select(
         *_FILE, F.col("total_rows").isNotNull().alias("readable"), *[check.name for check in checks]
     )
     side_by_side(
         spark,
-        lambda: landed_orders(spark, folder).append(batch_id, as_table(blocks, _FILE, DELIVERED_ORDER_COLUMNS)),
+        lambda: landed_orders(spark, folder).append(batch_id, rows),
         lambda: unreadable_files(spark, folder).append(batch_id, broken),
         lambda: file_audits(spark, folder).append(batch_id, audits),
     )

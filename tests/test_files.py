@@ -50,6 +50,7 @@ def test_delivered_csv_with_bom_blank_lines_markers_and_short_records(spark):
 def test_damaged_files_state_their_problem_and_give_no_rows(spark):
     texts = {b"": "no header", b"a\n\xff": "utf-8", b'a\n1\n"open': "never closed", b"a\n1\n2,3": "more fields"}
     sheets = {b"a,b": "zip", as_workbook([["a"]])[:-40]: "zip", workbook(""): "no header", workbook("<row>"): "Parse"}
+    sheets |= {workbook('<row r="9999999999"/>'): "out of place", workbook('<row><c r="ZZZZZZZZ1"/></row>'): "outside"}
     for name, damaged in (("f.csv", texts), ("f.xlsx", sheets)):
         blocks = decoded(spark, name, *damaged)
         problems = [row.problem for row in file_outcomes(blocks).orderBy("file_id").collect()]
@@ -86,6 +87,11 @@ def test_workbook_rows_run_to_the_last_value_and_skipped_cells_are_null(spark):
     assert [tuple(row) for row in table.collect()] == [(1, None, None, None), (2, "7", None, None)]
 
 
+def test_fields_beyond_the_wanted_columns_can_be_kept(spark):
+    table = as_table(decoded(spark, "f.csv", b"note,id,id\nx,1,NA\n"), [], ["id", "absent"], rest="others")
+    assert table.collect() == [(1, "1", None, [("note", "x"), ("id", None)])]
+
+
 def test_rows_are_numbered_across_blocks(spark):
     count = 2 * decoding.RECORDS_PER_BLOCK + 1
     blocks = decoded(spark, "f.csv", as_csv([["n"], *([str(n)] for n in range(1, count + 1))]))

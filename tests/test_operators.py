@@ -17,10 +17,10 @@ from accountlens.operators.joins import lookup_join
 from accountlens.operators.nearest import nearest_by_cosine
 from accountlens.operators.percentiles import exact_percentiles
 from accountlens.operators.ranking import keep_first
-from accountlens.operators.reshape import fill_gaps
+from accountlens.operators.reshape import computed_once, fill_gaps
 from accountlens.operators.sequences import as_of_join, scan_in_order
 from tests.brute_force import edit_distance, lowest_connected
-from tests.helpers import assert_same_rows, final_plan, frame, rows, settings
+from tests.helpers import assert_same_rows, final_plan, frame, plan_of, rows, settings
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -79,6 +79,13 @@ def test_scan_carries_sums_and_values_across_slices(spark, keys):
     assert {row.place: (row.so_far, row.last_mark) for row in scanned.collect()} == expected
 
 
+def test_scan_spreads_one_huge_group_evenly_over_all_tasks(spark):
+    table = spark.range(0, 40_000, 1, 4).withColumn("key", F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0))
+    scanned = scan_in_order(table, ["key"], ["id"], sums={"so_far": "id"})
+    task_sizes = rows(spark.read.parquet(*scanned.inputFiles()).groupBy("_metadata.file_name").count(), "count")
+    assert len(task_sizes) >= 8 and max(task_sizes) < (8_000,)
+
+
 def test_as_of_join_finds_the_latest_row_at_or_before(spark):
     rng = random.Random(4)
 
@@ -106,6 +113,13 @@ def test_exact_percentiles_interpolate_like_numpy(spark):
     assert_same_rows(result.collect(), expected)
 
 
+def test_a_column_computed_once_is_not_copied_into_later_filters(spark):
+    table = spark.range(50).select(F.cbrt("id").alias("root"), "id")
+    plain, once = (source.where(F.col("root").between(2, 3)) for source in (table, computed_once(table, "root")))
+    assert rows(once) == rows(plain)
+    assert (plan_of(plain).count("CBRT"), plan_of(once).count("CBRT")) == (3, 1)
+
+
 def test_fill_gaps_adds_zeros_before_between_and_after(spark):
     series = frame(spark, "key string, step int, n int", [("a", 1, 5), ("a", 3, 7)])
     assert [row.n for row in fill_gaps(series, ["key"], "step", 0, 4).orderBy("step").collect()] == [0, 5, 0, 7, 0]

@@ -7,8 +7,10 @@ from importlib import resources
 
 import pytest
 
+from accountlens.plans.quality import quality_report
 from accountlens.queries import sql
 from accountlens.queries.catalog import standard_reports
+from accountlens.queries.warehouse import Warehouse
 from tests.helpers import assert_matches_sql, plan_of
 
 REPORTS = standard_reports()
@@ -42,4 +44,4 @@ def test_profile_reads_only_needed_columns_and_thins_repeats_before_the_shuffle(
 
 
 def test_quality_report_scans_each_table_once(spark, small_tables):
-    assert plan_of(REPORTS["quality_report"](spark, small_tables)).count("FileScan") == 3
+    assert plan_of(quality_report(Warehouse(spark, small_tables).raw)).count("FileScan") == 3

@@ -48,20 +48,21 @@ def repair_orders(orders: DataFrame, date_formats: Sequence[str] = COMMON_DATE_F
         "discount_pct": lambda discount: F.when(to_percent(discount).between(0, 100), discount),
     }
     typed = type_orders(apply_where_present(respell(orders, ["product_category"]), rules), date_formats)
-    return _one_per_id(typed, "order_id", F.col(SOURCE_ROW))
+    return _one_per_id(typed, "order_id", F.asc(SOURCE_ROW), F.col(SOURCE_ROW))
 
 
 def repair_customers(customers: DataFrame, date_formats: Sequence[str] = COMMON_DATE_FORMATS) -> DataFrame:
     """The newest row of each customer id and every row without one. Names lose their padding."""
     rules = {"customer_id": canonical_id, "customer_name": trim_key}
     tidied = apply_where_present(respell(customers, ["region", "segment"]), rules)
-    return _one_per_id(clean_customers(tidied, date_formats), "customer_id", F.desc(SOURCE_ROW))
+    return _one_per_id(clean_customers(tidied, date_formats), "customer_id", F.desc(SOURCE_ROW), F.col(SOURCE_ROW))
 
 
 def repair_tickets(tickets: DataFrame, date_formats: Sequence[str] = COMMON_DATE_FORMATS) -> DataFrame:
-    """One row of each ticket id and every ticket without one, with impossible scores and resolutions as unknown.
+    """One row of each ticket, with impossible scores and resolution dates as unknown.
 
-    The export has no order, so of the rows of one ticket that with the lowest score counts.
+    The export has no order, so of the rows of one id that with the lowest score counts. Rows without an id are the
+    same ticket only if they agree in everything.
     """
     ids = dict.fromkeys(["ticket_id", "customer_id"], canonical_id)
     score, backwards = F.col("satisfaction_score"), F.col("resolution_days") < 0
@@ -72,8 +73,8 @@ def repair_tickets(tickets: DataFrame, date_formats: Sequence[str] = COMMON_DATE
             **{name: F.when(backwards, None).otherwise(F.col(name)) for name in ("resolved_date", "resolution_days")},
         }
     )
-    lowest_score_first = F.struct(score.isNull(), score, F.struct(*map(column_named, plausible.columns)))
-    return _one_per_id(plausible, "ticket_id", lowest_score_first)
+    whole_row = F.struct(*map(column_named, plausible.columns))
+    return _one_per_id(plausible, "ticket_id", F.struct(score.isNull(), score, whole_row), whole_row)
 
 
 def repair_sources(raw: Sources, date_formats: Sequence[str] = COMMON_DATE_FORMATS) -> Sources:
@@ -85,5 +86,7 @@ def repair_sources(raw: Sources, date_formats: Sequence[str] = COMMON_DATE_FORMA
     )
 
 
-def _one_per_id(rows: DataFrame, key: str, order_by: Column) -> DataFrame:
-    return keep_first(rows.dropna(subset=key), [key], order_by).unionByName(rows.where(F.col(key).isNull()))
+def _one_per_id(rows: DataFrame, key: str, order_by: Column, identity: Column) -> DataFrame:
+    """Rows without a ``key`` are told apart by ``identity`` instead."""
+    keyed = rows.withColumn("_identity", F.when(F.col(key).isNull(), identity))
+    return keep_first(keyed, [key, "_identity"], order_by).drop("_identity")

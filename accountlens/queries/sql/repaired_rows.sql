@@ -48,8 +48,11 @@ kept_tickets AS (
     LEFT JOIN ids asker ON asker.written = t.customer_id
     LEFT JOIN dates created ON created.written = t.created_date
     LEFT JOIN dates resolved ON resolved.written = t.resolved_date
-    QUALIFY own.id IS NULL OR row_number() OVER (
-        PARTITION BY own.id
+    QUALIFY row_number() OVER (
+        PARTITION BY own.id, CASE WHEN own.id IS NULL THEN (
+            asker.id, created.moment, resolved_at, score,
+            severity, status, ticket_type, product_area, assigned_team, reopened_flag, sla_hours
+        ) END
         ORDER BY score NULLS LAST, asker.id NULLS FIRST, created.moment NULLS FIRST, resolved_at NULLS FIRST
     ) = 1
 ),

@@ -1,22 +1,21 @@
 """How many of each day's tickets follow a fresh purchase by the same customer.
 
 A stream-stream join would pair every ticket with every recent order of its customer, and would have to keep
-both sides forever. Instead, time is cut into blocks as long as the window. The orders of a customer then cover
-a block from its first order there to the block's end, and from the block's start until one window after its
-last order in the block before. Two timestamps per customer and block thus stand for any number of orders.
+both sides in its state forever. Instead, time is cut into blocks as long as the window, and only the first and
+last order of each customer and block are stored. These two stand for any number of orders between them, and a
+ticket has to look at just two blocks: its own and the one before.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accountlens.functions.aggregates import total
 from accountlens.functions.dates import hours, time_block
-from accountlens.functions.rules import is_true
 from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_tickets, type_orders
 from accountlens.session import side_by_side
@@ -24,11 +23,10 @@ from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
 from accountlens.streaming.repeats import admitted, with_passes
 from accountlens.streaming.runtime import process_batches
-from accountlens.workspace import materialize
 
 _BLOCK = ["customer_id", "block"]
-_COVERED = ("covered_from", "covered_until")
-_COVERED_BEFORE = ("was_from", "was_until")
+# Tickets that agree in these columns share their fate, so they are kept as one row with their number.
+_CONTACT = ["customer_id", "created_date", "arrived_in"]
 
 
 def tickets_after_orders(spark: SparkSession, folder: str) -> StoredTable:
@@ -52,67 +50,54 @@ def start_tickets_after_orders(
 
 
 def _match_batch(daily: StoredTable, window_hours: int, events: DataFrame, batch_id: int) -> None:
-    """Match the new tickets with all orders so far, and the new orders with the tickets that are still waiting."""
-    coverage = StoredTable(daily.spark, daily.folder, "order_coverage", _BLOCK)
-    waiting = StoredTable(daily.spark, daily.folder, "unmatched_tickets")
-
-    new_tickets = (
-        events.dropna(subset="created_date")
-        .groupBy("customer_id", time_block(F.col("created_date"), window_hours).alias("block"), "created_date")
-        .agg(F.count("*").alias("tickets"))
+    """Match the new tickets with all orders so far, and the earlier tickets with the new orders."""
+    blocks, contacts, matched = (
+        StoredTable(daily.spark, daily.folder, name) for name in ("order_blocks", "contacts", "matched_contacts")
     )
-    new_spans = _covered_spans(materialize(admitted(events.dropna(subset=SOURCE_ROW))), window_hours)
-    touched = new_spans.unionByName(new_tickets.select(*_BLOCK).dropna(), allowMissingColumns=True)
-    spans = materialize(_widen(coverage.lookup(batch_id, new_spans, touched.select(*_BLOCK).distinct()), touched))
-    grown = spans.where(F.struct(*_COVERED) != F.struct(*_COVERED_BEFORE)).select(*new_spans.columns)
-
-    arrived = lookup_join(new_tickets, spans, _BLOCK).withColumn("matched", _covers(*_COVERED))
-    unmatched = arrived.where(~F.col("matched")).select(*new_tickets.columns).dropna()
-    caught_up = lookup_join(waiting.lookup(batch_id, new_tickets), spans, _BLOCK, "inner").where(
-        _covers(*_COVERED) & ~_covers(*_COVERED_BEFORE)
-    )
-    side_by_side(
+    new_blocks, new_contacts = side_by_side(
         daily.spark,
-        lambda: coverage.append(batch_id, grown),
-        lambda: waiting.append(batch_id, unmatched),
-        lambda: _count(daily, batch_id, arrived, caught_up),
+        lambda: blocks.append_and_read(batch_id, _order_blocks(events, window_hours)),
+        lambda: contacts.append_and_read(batch_id, _contacts(events, batch_id)),
+    )
+
+    asking_now = _in_both_blocks(new_contacts, window_hours)
+    asked_earlier = _in_both_blocks(contacts.lookup(batch_id, new_contacts), window_hours)
+    all_blocks = _merged(blocks.lookup(batch_id + 1, new_blocks, matching=asking_now.select(*_BLOCK).distinct()))
+    met = lookup_join(asking_now, all_blocks, _BLOCK, "inner").unionByName(
+        lookup_join(asked_earlier, new_blocks, _BLOCK, "inner")
     )
+    follows = F.col("created_date").between(F.col("first_order"), F.col("last_order") + hours(window_hours))
+    found = met.where(follows).select(*new_contacts.columns).distinct()
+    new_matches = matched.append_and_read(batch_id, found.join(matched.lookup(batch_id, found), _CONTACT, "left_anti"))
+    _count(daily, batch_id, new_contacts, new_matches)
 
 
-def _covered_spans(orders: DataFrame, window_hours: int) -> DataFrame:
-    """Each order covers the rest of its own block and the start of the next."""
-    ordered, never = F.col("order_date"), F.lit(None).cast("timestamp_ntz")
+def _order_blocks(events: DataFrame, window_hours: int) -> DataFrame:
+    ordered = F.col("order_date")
+    orders = admitted(events.dropna(subset=SOURCE_ROW)).dropna(subset=["customer_id", "order_date"])
     block = time_block(ordered, window_hours)
+    return _merged(orders.withColumns({"block": block, "first_order": ordered, "last_order": ordered}))
 
-    def span(number: Column, start: Column, end: Column) -> Column:
-        return F.struct(number.alias("block"), start.alias("covered_from"), end.alias("covered_until"))
 
-    spans = F.array(span(block, ordered, never), span(block + 1, never, ordered + hours(window_hours)))
-    return orders.dropna(subset=["customer_id", "order_date"]).select("customer_id", F.inline(spans))
+def _merged(blocks: DataFrame) -> DataFrame:
+    ends = F.min("first_order").alias("first_order"), F.max("last_order").alias("last_order")
+    return blocks.groupBy(*_BLOCK).agg(*ends)
 
 
-def _widen(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """What is covered of each block now, beside what was covered before this batch."""
-    return (
-        stored.withColumns({before: F.col(now) for before, now in zip(_COVERED_BEFORE, _COVERED)})
-        .unionByName(added, allowMissingColumns=True)
-        .groupBy(*_BLOCK)
-        .agg(
-            *[F.min(start).alias(start) for start, _ in (_COVERED, _COVERED_BEFORE)],
-            *[F.max(end).alias(end) for _, end in (_COVERED, _COVERED_BEFORE)],
-        )
-    )
+def _contacts(events: DataFrame, batch_id: int) -> DataFrame:
+    tickets = events.dropna(subset="created_date").withColumn("arrived_in", F.lit(batch_id).cast("bigint"))
+    return tickets.groupBy(*_CONTACT).agg(F.count("*").alias("tickets"))
 
 
-def _covers(start: str, end: str) -> Column:
-    return is_true((F.col("created_date") >= F.col(start)) | (F.col("created_date") <= F.col(end)))
+def _in_both_blocks(contacts: DataFrame, window_hours: int) -> DataFrame:
+    own = time_block(F.col("created_date"), window_hours)
+    return contacts.withColumn("block", F.explode(F.array(own, own - 1)))
 
 
-def _count(daily: StoredTable, batch_id: int, arrived: DataFrame, caught_up: DataFrame) -> None:
+def _count(daily: StoredTable, batch_id: int, new_contacts: DataFrame, new_matches: DataFrame) -> None:
     """The table has one row per day, so it is cheap to write it whole."""
-    day, tickets = F.col("created_date").cast("date").alias("ticket_day"), F.col("tickets")
-    changes = arrived.select(day, tickets, F.when(F.col("matched"), tickets).alias("tickets_after_order")).unionByName(
-        caught_up.select(day, tickets.alias("tickets_after_order")), allowMissingColumns=True
-    )
-    every_day = changes.unionByName(daily.lookup(batch_id, changes)).groupBy("ticket_day")
-    daily.append(batch_id, every_day.agg(*[total(name).alias(name) for name in ("tickets", "tickets_after_order")]))
+    counts = ("tickets", "tickets_after_order")
+    both = new_contacts.unionByName(new_matches.withColumnRenamed(*counts), allowMissingColumns=True)
+    added = both.select(F.col("created_date").cast("date").alias("ticket_day"), *counts)
+    every_day = added.unionByName(daily.lookup(batch_id, added)).groupBy("ticket_day")
+    daily.append(batch_id, every_day.agg(*[total(name).alias(name) for name in counts]))

@@ -134,9 +134,10 @@ def test_watch_list_counts_a_replayed_batch_once(spark, land, folder, odd_tables
     assert_matches_sql(support.read_watch_list(spark, folder), "support_watch_list", odd_tables)
 
 
-def test_tickets_find_orders_that_arrive_before_with_or_after_them(spark, land, folder, odd_tables):
+@pytest.mark.parametrize("stopped_at", ["contacts", "tickets_after_orders"])
+def test_tickets_find_orders_that_arrive_before_with_or_after_them(spark, land, folder, odd_tables, stopped_at):
     early = land(ORDERS, ODD_ORDERS, [0]), land(TICKETS, ODD_TICKETS, [0, 1])
-    run_with_a_stop(lambda: follow_ups.start_tickets_after_orders(*early, folder), "tickets_after_orders")
+    run_with_a_stop(lambda: follow_ups.start_tickets_after_orders(*early, folder), stopped_at)
     late = land(ORDERS, ODD_ORDERS, [1, 2]), land(TICKETS, ODD_TICKETS, [2])
     follow_ups.start_tickets_after_orders(*late, folder).awaitTermination()
     assert_matches_sql(follow_ups.tickets_after_orders(spark, folder).read(), "tickets_after_orders", odd_tables)

@@ -2,39 +2,36 @@
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's length, and each step
-is a minimum per node followed by a join, so no node's neighbours are ever gathered. Between passes every task
-also merges the links that it happens to hold, which settles a graph that is known to be small at once.
+is a minimum per node followed by a join, so no node's neighbours are ever gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup_join
-from accountlens.workspace import materialize
-
-_LINKS_PER_TASK = 1_000_000
+from accountlens.workspace import materialize, materialize_step
 
 
-def connected_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links between two integer columns: each ``node`` with the lowest node of its ``component``.
 
-    That lowest node itself, like a node without links, gets no row. ``links_per_task`` bounds the memory that a
-    task needs and does not affect the result.
+    That lowest node itself, like a node without links, gets no row.
     """
     left, right = links.columns
-    edges = materialize(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
-    # No step adds edges, so this many tasks are enough throughout.
-    tasks = 1 + edges.count() // links_per_task
-    edges = _merged(edges, tasks)
-    while tasks > 1 and not _are_stars(edges):
-        edges = _merged(_small_star(materialize(_large_star(edges))), tasks)
-    return edges.withColumnRenamed("parent", "component")
+
+    def contract() -> DataFrame:
+        edges = _stored(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
+        while not _are_stars(edges):
+            edges = _stored(_small_star(_large_star(edges)))
+        return edges.withColumnRenamed("parent", "component")
+
+    return materialize_step(links.sparkSession, contract)
+
+
+def _stored(edges: DataFrame) -> DataFrame:
+    return materialize(edges.where(F.col("node") != F.col("parent")).distinct())
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -58,24 +55,3 @@ def _are_stars(edges: DataFrame) -> bool:
     roles = edges.select(F.posexplode(F.array("parent", "node")).alias("as_child", "member"))
     counted = roles.groupBy("member").agg(F.count("*").alias("roles"), F.max("as_child").alias("is_child"))
     return counted.where((F.col("is_child") == 1) & (F.col("roles") > 1)).isEmpty()
-
-
-def _merged(edges: DataFrame, tasks: int) -> DataFrame:
-    spread = edges.where(F.col("node") != F.col("parent")).distinct().repartition(tasks, "node", "parent")
-    return materialize(spread.mapInArrow(_merge_in_task, edges.schema))
-
-
-def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-        ends = root[ends]
-    is_child = root != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[is_child], "parent": nodes[root[is_child]]})

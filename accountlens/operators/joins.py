@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SALT = "_salt"
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -23,3 +25,16 @@ def lookup_join(
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column, how: str = "left", salts: int = 16
+) -> DataFrame:
+    """A :func:`lookup_join` that deals the rows of each key to ``salts`` tasks by the hash of ``spread_by``.
+
+    Adaptive execution measures skew in compressed bytes, so it is late to split a hot key whose rows are narrow.
+    The price here is ``salts`` copies of the lookup, which should therefore be much the smaller side.
+    """
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return lookup_join(dealt, copied, [*keys, _SALT], how).drop(_SALT)

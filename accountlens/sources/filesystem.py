@@ -31,6 +31,12 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``, with the scheme of the file system that holds it."""
+    store, location = resolve(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names between slashes the full URI of ``path`` has, its scheme and host included."""
     store, location = resolve(spark, path)

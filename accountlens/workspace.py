@@ -5,15 +5,21 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Set this to true where a ``file:`` folder is a network mount that every machine of the cluster has.
+MOUNTED_FOLDER_SETTING = "spark.accountlens.sharedFolderIsMounted"
+
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ONE_PROCESS = r"local(\[.*\])?"
+_ONE_MACHINE = r"local.*|spark://(localhost|127\.0\.0\.1):\d+"
 
 _tables_of_step: ContextVar[list[str] | None] = ContextVar("tables_of_step", default=None)
 
@@ -22,12 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="accountlens-"))
-    return context.getCheckpointDir()
+    if not folder and re.fullmatch(_ONE_PROCESS, context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="accountlens-"))
+        return context.getCheckpointDir()
+    if not folder or not _reaches_all_executors(spark, folder):
+        raise RuntimeError(
+            f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach. "
+            f"If it is a network mount, set {MOUNTED_FOLDER_SETTING} to true."
+        )
+    return folder
+
+
+def _reaches_all_executors(spark: SparkSession, folder: str) -> bool:
+    return (
+        re.fullmatch(_ONE_MACHINE, spark.sparkContext.master) is not None
+        or spark.conf.get(MOUNTED_FOLDER_SETTING, "false") == "true"
+        or not filesystem.uri(spark, folder).startswith("file:")
+    )
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -35,7 +52,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return filesystem.join(shared_folder(spark), f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a working table and return a scan of it, in the session ``reader`` if given.
 
     This cuts lineage, lets each consumer read only its own columns, and tells the planner the true size of
@@ -44,7 +61,7 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """
     spark = reader or frame.sparkSession
     working_table = new_folder(spark, "stage")
-    frame.write.parquet(working_table)
+    frame.write.parquet(working_table, compression=compression)
     if (made := _tables_of_step.get()) is not None:
         made.append(working_table)
     else:
@@ -65,3 +82,21 @@ def passing_step(spark: SparkSession) -> Iterator[None]:
         for working_table in made:
             store, location = filesystem.resolve(spark, working_table)
             store.delete(location, True)
+
+
+def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build`` and remove the working tables that it needed on the way."""
+    outside = copy_context()
+    with passing_step(spark):
+        return outside.run(materialize, build())
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block when it ends, not at a later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

@@ -125,8 +125,7 @@ def test_fill_gaps_adds_zeros_before_between_and_after(spark):
     assert [row.n for row in fill_gaps(series, ["key"], "step", 0, 4).orderBy("step").collect()] == [0, 5, 0, 7, 0]
 
 
-@pytest.mark.parametrize("links_per_task", [450, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, links_per_task):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, many_tasks):
     rng = random.Random(6)
     chain = rng.sample(range(-500, 500), 1000)
     links = [
@@ -136,7 +135,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, links_per_ta
         (9000, 9000),
     ]
     expected = [(node, lowest) for node, lowest in lowest_connected(links).items() if node != lowest]
-    found = connected_components(frame(spark, "a bigint, b bigint", links * 2), links_per_task)
+    found = connected_components(frame(spark, "a bigint, b bigint", links * 2))
     assert_same_rows(found.collect(), expected)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,11 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return held.withColumns({field: F.col(name)[field] for field in held.schema[name].dataType.names}).drop(name)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Spark would otherwise repeat it at each mention in a lambda."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on the keys alone, and so is the same when a task is repeated."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)

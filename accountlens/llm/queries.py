@@ -6,10 +6,21 @@ bulky, the report gives sizes and checksums, by which two runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.llm import boilerplate, exact_search, multi_index, packing, sharding, token_files
+from accountlens.llm import (
+    boilerplate,
+    byte_bpe,
+    exact_search,
+    jaccard_join,
+    language,
+    multi_index,
+    packing,
+    sharding,
+    token_files,
+    toxicity,
+)
 from accountlens.llm.tokenization import Vocabulary, tokenizer_file
 from accountlens.llm.vectors import usable_vectors
 from accountlens.sources import filesystem
@@ -28,12 +39,35 @@ def packing_vocabulary() -> Vocabulary:
     return Vocabulary.load(tokenizer_file("byte_bpe_50k.json"), end_id=1)
 
 
+def is_held_out() -> Column:
+    """True for the quarter of the ids that models do not learn from, so that their predictions can be scored."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that are boilerplate in its source."""
     cleaned = boilerplate.remove_boilerplate(read_table(spark, folder, "documents"), host="source")
     return cleaned.select("doc_id", "source", "text", "n_lines", "n_dropped")
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model of the documents that are not held out."""
+    documents = read_table(spark, folder, "documents")
+    predicted = language.identify_languages(documents, language.fit_languages(documents.where(~is_held_out())))
+    return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
+    ranks = byte_bpe.load_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.encode(read_table(spark, folder, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode("ids", ranks), 256).alias("decoded_sha256"),
+    )
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents to eight shards; report where each one lies, and where it would with a ninth."""
     documents = read_table(spark, folder, "documents")
@@ -66,6 +100,14 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is to be toxic and why, by the labels that are not held out."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(documents, read_table(spark, folder, "labels").where(~is_held_out()))
+    scored = toxicity.score_toxicity(documents, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "terms", "evidence")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in windows of 2,048 tokens, each of which mirrors the corpus's mix of sources."""
     return piece_report(packing.pack_mixture(read_table(spark, folder, "documents"), packing_vocabulary()))
@@ -77,6 +119,11 @@ def piece_report(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group under a Jaccard index of 0.75 or more on shingles of five words."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def approximate_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest embeddings that the multi-index finds for every twentieth one."""
     embeddings = read_table(spark, folder, "embeddings")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from accountlens.llm.frames import uniform
 from accountlens.llm.ragged import as_binary, bytes_of, in_portions, offsets_of, spans
-from accountlens.llm.tokenization import ID_FORMAT, Encoder, Vocabulary
+from accountlens.llm.tokenization import ID_FORMAT, Vocabulary
 from accountlens.session import parallelism
 from accountlens.workspace import materialize
 
@@ -140,12 +140,12 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
 
 def _queued(documents: DataFrame, sources: list[str], vocabulary: Vocabulary) -> DataFrame:
     """Each document's ids, and the tokens ``ahead`` of it in its partition's part of its queue."""
-    parts = parallelism(documents.sparkSession)
+    parts, encoder = parallelism(documents.sparkSession), vocabulary.encoder_per_worker(documents.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, waiting = Encoder(vocabulary), [0] * (len(sources) + 1)
+        waiting = [0] * (len(sources) + 1)
         for portion in in_portions(batches, "text"):
-            ids, offsets = encoder.encode(portion["text"])
+            ids, offsets = encoder().encode(portion["text"])
             lengths, ahead = np.diff(offsets), []
             for queue, length in zip(portion["queue"].to_pylist(), lengths.tolist()):
                 ahead.append(waiting[queue])

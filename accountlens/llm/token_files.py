@@ -48,12 +48,12 @@ def write_token_files(
     table gives a manifest without files. Other columns are ignored.
     """
     spark = documents.sparkSession
-    address = filesystem.uri(spark, folder)
+    address, encoder = filesystem.uri(spark, folder), vocabulary.encoder_per_worker(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(address)
         store.create_dir(root)
-        encoded = _encoded(batches, vocabulary)
+        encoded = _encoded(batches, encoder())
         waiting = next(encoded, None)
         while waiting:
             name = f"tokens-{uuid.uuid4().hex}.zst"
@@ -113,8 +113,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
     return requests.mapInArrow(read, _DOCUMENTS)
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[int, np.ndarray]]:
-    encoder = Encoder(vocabulary)
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple[int, np.ndarray]]:
     for portion in in_portions(batches, "text"):
         ids, offsets = encoder.encode(portion["text"])
         yield from zip(portion["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]))

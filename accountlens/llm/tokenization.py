@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import string
+from collections.abc import Callable
 from dataclasses import dataclass, field
-from itertools import count
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from accountlens.llm.ragged import as_binary, bytes_of, offsets_of, spans
@@ -16,9 +19,12 @@ from accountlens.llm.ragged import as_binary, bytes_of, offsets_of, spans
 # Operators hand out the ids of a text as one binary value in this format, which training code can map directly.
 ID_FORMAT = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 32 << 20
+_WORDS_PER_CALL = 4_096
 # First bytes of UTF-8 characters that are certainly not white space.
 _OPENS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -33,8 +39,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class Vocabulary:
     """A tokenizer and the id that ends each document. It travels with the tasks, so executors need no file.
 
-    ``wordwise`` says that the tokenizer never joins a word, with the space before it, to what precedes them. That
-    holds for byte-level and word-end BPE, and lets each distinct word be tokenized once per task.
+    ``wordwise`` says that the tokenizer never joins a word, with the space before it, to what precedes them or to
+    punctuation after them. That holds for byte-level and word-end BPE, and lets a word be tokenized only once.
     """
 
     definition: str = field(repr=False)
@@ -48,6 +54,18 @@ class Vocabulary:
         largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
         return cls(definition, end_id, np.dtype("<u2") if largest < 1 << 16 else ID_FORMAT, wordwise)
 
+    def encoder_per_worker(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """A function that gives a task the encoder, and so the known words, of the task before it in its worker."""
+        # A worker keeps its own copy of a broadcast value from one task to the next.
+        kept = spark.sparkContext.broadcast([])
+
+        def encoder() -> Encoder:
+            if not kept.value:
+                kept.value.append(Encoder(self))
+            return kept.value[0]
+
+        return encoder
+
 
 class Encoder:
     """Encodes whole texts, remembering the ids of a bounded number of words.
@@ -61,38 +79,51 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._forget()
+        self._words = pa.array([], pa.binary())
+        self._ids, self._offsets = np.empty(0, vocabulary.storage_format), np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the offsets of the texts. Null is empty."""
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._vocabulary.wordwise:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = _OPENS_WORD[data[spaces + 1]]
+            gaps = np.flatnonzero(data[:-1] < ord("0"))
+            is_cut[gaps] = _IS_LETTER[data[gaps - 1]] | ((data[gaps] == ord(" ")) & _OPENS_WORD[data[gaps + 1]])
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 
         words = as_binary(data, cuts).dictionary_encode()
-        slots = self._slots_of(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
+        slots = self._slots_of(words.dictionary)[words.indices.to_numpy()]
         starts = self._offsets[slots]
         lengths = self._offsets[slots + 1] - starts
         offsets = offsets_of(lengths)[np.searchsorted(cuts, bounds)]
         ids = np.insert(self._ids[spans(starts, lengths)], offsets[1:], self._vocabulary.end_id)
         return ids, offsets + np.arange(len(offsets))
 
-    def _forget(self) -> None:
-        self._slots: dict[bytes, int] = {}
-        self._ids, self._offsets = np.empty(0, self._vocabulary.storage_format), np.zeros(1, np.int64)
-
-    def _slots_of(self, distinct: np.ndarray) -> np.ndarray:
-        if len(self._slots) > _REMEMBERED_WORDS or not self._vocabulary.wordwise:
-            self._forget()
-        if new := [word for word in distinct if word not in self._slots]:
-            spellings = [word.decode(errors="replace") for word in new]
-            encoded = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(new))
-            self._slots.update(zip(new, count(len(self._slots))))
-            self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, np.array(encoded.ids, self._ids.dtype)])
-        return np.fromiter(map(self._slots.__getitem__, distinct), np.int64, len(distinct))
+    def _slots_of(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each of these words among the known ones, to which those that are new are added."""
+        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
+            # Frequent words are met early, so the older half is the one to keep.
+            self._words = self._words[: len(self._words) // 2]
+            self._offsets = self._offsets[: len(self._words) + 1]
+            self._ids = self._ids[: self._offsets[-1]]
+
+        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        slots, known = np.full(len(distinct), -1), np.flatnonzero(asked >= 0)
+        slots[asked[known]] = known
+        new = np.flatnonzero(slots < 0)
+        slots[new] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return slots
+
+    def _learn(self, words: pa.Array) -> None:
+        spellings = [word.decode("utf-8", "replace") for word in words.to_numpy(zero_copy_only=False)]
+        ids, offsets = [self._ids], [self._offsets]
+        for first in range(0, len(spellings), _WORDS_PER_CALL):
+            some = spellings[first : first + _WORDS_PER_CALL]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+            ids.append(np.array(encoded.ids, self._ids.dtype))
+            offsets.append(offsets[-1][-1] + np.cumsum(lengths))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)

@@ -1,9 +1,9 @@
 """Byte-level BPE encoding and decoding in Spark's higher-order functions.
 
 A word starts as one symbol per byte. ``aggregate`` then folds merges over it: each step looks up all neighbouring
-pairs in a literal rank map and merges those of the lowest rank, until no pair has one. A symbol is one character,
-the byte itself or a code point that rises with the rank, so ``replace`` does the merging, and a long run of one
-letter takes a few steps instead of thousands.
+pairs in a literal rank map and merges those of the lowest rank, until no pair has one. A symbol is a character of
+four bytes whose code point rises with the rank, so ``replace`` does the merging, and a long run of one letter takes
+a few steps instead of thousands.
 
 Sending every word of a corpus through a join would shuffle several times its size. Instead the distinct words are
 counted and folded once, and as many of the most frequent as fit a fixed number of bytes go to every task as a table.
@@ -32,9 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Ranks = Mapping[bytes, int]
 
-_FIRST_MERGED_SYMBOL = 0x10000
-_RULES_PER_BUCKET = 2
-_WORDS_PER_BUCKET = 3
+_FIRST_SYMBOL = 0x10000
+_SYMBOL_BYTES = 4
 
 
 def load_ranks(path: Path | str) -> Ranks:
@@ -69,7 +68,7 @@ def encode(
     )
 
     # A subquery may not be written inside a lambda. As a column with one use, the optimizer moves it there.
-    table, buckets = unused_name(documents, "_table"), frequent.count() // _WORDS_PER_BUCKET + 1
+    table, buckets = unused_name(documents, "_table"), _bucket_count(frequent.count())
     known = documents.withColumn(table, _as_hashed_map(frequent, buckets).scalar())
     by_word = F.transform(words, lambda word: F.coalesce(_look_up(F.col(table), buckets, word), merger.ids(word)))
     return known.withColumn("ids", F.flatten(by_word)).drop(table)
@@ -92,7 +91,7 @@ class _Merger:
 
     def __init__(self, ranks: Ranks) -> None:
         def symbol(token: bytes) -> str:
-            return chr(token[0] if len(token) == 1 else _FIRST_MERGED_SYMBOL + ranks[token])
+            return chr(_FIRST_SYMBOL + ranks[token])
 
         def precedes(part: bytes, token: bytes) -> bool:
             return len(part) == 1 or ranks.get(part, ranks[token]) < ranks[token]
@@ -103,33 +102,35 @@ class _Merger:
             for cut in range(1, len(token))
             if precedes(token[:cut], token) and precedes(token[cut:], token)
         }
-        rules: list[dict[str, str]] = [{} for _ in range(len(merges) // _RULES_PER_BUCKET + 1)]
+        self._buckets = _bucket_count(len(merges))
+        rules: list[dict[str, str]] = [{} for _ in range(self._buckets)]
         for pair, merged in merges.items():
-            rules[zlib.crc32(pair.encode()) % len(rules)][pair] = merged + pair
-        self._rules, self._buckets = _literal(rules, "array<map<string, string>>"), len(rules)
-        self._byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<int>")
+            rules[zlib.crc32(pair.encode()) % self._buckets][pair] = merged + pair
+        self._rules = _literal(rules, "array<map<string, string>>").cast("array<map<binary, string>>")
+        self._byte_symbols = "".join(symbol(bytes([byte])) for byte in range(256))
 
     def ids(self, word: Column) -> Column:
-        start = self._state(F.decode(word.cast("binary"), "ISO-8859-1"), F.lit(False))
+        characters = F.decode(word.cast("binary"), "ISO-8859-1")
+        start = self._state(F.translate(characters, "".join(map(chr, range(256))), self._byte_symbols), F.lit(False))
         merged = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word) - 1), start, self._step)
-        codes = F.transform(F.split(merged["symbols"], ""), lambda symbol: F.ascii(symbol))
-        return F.transform(codes, lambda code: F.coalesce(F.get(self._byte_ids, code), code - _FIRST_MERGED_SYMBOL))
+        return F.transform(F.split(merged["symbols"].cast("string"), ""), lambda one: F.ascii(one) - _FIRST_SYMBOL)
 
     def _step(self, state: Column, _: Column) -> Column:
         def apply(rule: Column) -> Column:
-            merged = F.replace(state["symbols"], F.substring(rule, 2, 2), F.substring(rule, 1, 1))
-            return self._state(F.coalesce(merged, state["symbols"]), rule.isNull())
+            symbols = state["symbols"].cast("string")
+            merged = F.replace(symbols, F.substring(rule, 2, 2), F.substring(rule, 1, 1))
+            return self._state(F.coalesce(merged, symbols), rule.isNull())
 
-        rule = let(F.split(state["symbols"], ""), self._lowest_rule)
-        return F.when(state["done"], state).otherwise(let(rule, apply))
+        return F.when(state["done"], state).otherwise(let(self._lowest_rule(state["symbols"]), apply))
 
     def _lowest_rule(self, symbols: Column) -> Column:
-        pairs = F.transform(symbols, lambda symbol, at: F.concat(symbol, F.get(symbols, at + 1)))
+        starts = F.sequence(F.lit(1), F.length(symbols), F.lit(_SYMBOL_BYTES))
+        pairs = F.transform(starts, lambda start: F.substring(symbols, start, 2 * _SYMBOL_BYTES))
         return F.array_min(F.transform(pairs, lambda pair: _look_up(self._rules, self._buckets, pair)))
 
     @staticmethod
     def _state(symbols: Column, done: Column) -> Column:
-        return F.struct(symbols.alias("symbols"), done.alias("done"))
+        return F.struct(symbols.cast("binary").alias("symbols"), done.alias("done"))
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -137,12 +138,17 @@ def _literal(value: list, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
 
 
+def _bucket_count(entries: int) -> int:
+    """The power of two that leaves two to four entries per bucket."""
+    return 1 << (entries // 4).bit_length()
+
+
 def _bucket(buckets: int, key: Column) -> Column:
-    return (F.crc32(key.cast("binary")) % buckets).cast("int")
+    return F.crc32(key.cast("binary")).bitwiseAND(buckets - 1)
 
 
 def _look_up(maps: Column, buckets: int, key: Column) -> Column:
-    return F.get(maps, _bucket(buckets, key))[key]
+    return maps[_bucket(buckets, key)][key]
 
 
 def _most_frequent(counts: DataFrame, table_bytes: int) -> DataFrame:

@@ -3,7 +3,8 @@
 Texts are TF-IDF vectors over words and their beginnings, which stand in for stems in any language. Over all terms,
 two texts would be near for sharing a topic, and a few insults in a long text would count for nothing. So a term
 keeps its own dimension only if it is significantly more frequent in toxic examples, by Dunning's log-likelihood
-ratio. All other words share one background dimension, which grows with the logarithm of their number.
+ratio. All other words share one background dimension. It grows with their number, since a long text has more
+chance matches, but so slowly that no length drowns an insult.
 
 The exact nearest examples by cosine vote with weights that fall with their distance. A logistic curve, fitted to
 votes on examples that neither the index nor the choice of terms had seen, turns the vote into a probability.
@@ -31,7 +32,7 @@ THRESHOLD = 0.3
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _STEM_LENGTHS = range(3, 9)
-_BACKGROUND_WEIGHT = 2.0
+_BACKGROUND_WEIGHT = 4.0
 # Added to every distance, so that an identical example does not outvote all others.
 _DISTANCE_FLOOR = 0.05
 _FOLDS = 4
@@ -61,7 +62,8 @@ class Voters:
     def vector(self, words: int, terms: Mapping[str, int]) -> SparseVector:
         """The unit vector of a text. Dimension 0 is the background."""
         known = sorted((*self._dimensions[term], count) for term, count in terms.items() if term in self._dimensions)
-        weights = np.array([_BACKGROUND_WEIGHT * (1 + math.log1p(words)), *(idf * count for _, idf, count in known)])
+        background = _BACKGROUND_WEIGHT * math.sqrt(1 + math.log1p(words))
+        weights = np.array([background, *(idf * count for _, idf, count in known)])
         return np.array([0, *(number for number, _, _ in known)]), weights / math.hypot(*weights)
 
     def poll(self, words: int, terms: Mapping[str, int]) -> tuple[float, list[tuple[int, float, bool]]]:

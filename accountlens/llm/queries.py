@@ -28,6 +28,42 @@ from accountlens.workspace import new_folder
 
 SHARDS = 8
 
+# Two of the results in DuckDB's SQL, as plain statements of what they are.
+LINE_DEDUP_SQL = """
+WITH pages AS (
+    SELECT doc_id, source, text, CASE WHEN text <> '' THEN string_split(text, chr(10)) ELSE [] END AS lines,
+        count(*) OVER (PARTITION BY source) AS site_pages
+    FROM documents
+), lines AS (
+    SELECT doc_id, source, site_pages, position, line, trim(line, ' ' || chr(9) || chr(13)) AS content
+    FROM (SELECT *, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM pages)
+), counted AS (
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, content) AS line_pages FROM lines
+), kept AS (
+    SELECT doc_id, string_agg(line, chr(10) ORDER BY position) AS rest, count(*) AS n_kept
+    FROM counted
+    WHERE content = '' OR line_pages < 3 OR line_pages / site_pages <= 0.01
+    GROUP BY doc_id
+)
+SELECT doc_id, source, CASE WHEN text IS NOT NULL THEN coalesce(rest, '') END AS text,
+    len(lines) AS n_lines, len(lines) - coalesce(n_kept, 0) AS n_dropped
+FROM pages LEFT JOIN kept USING (doc_id)
+"""
+
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 100 = 0 AND c.vec_id <> q.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table of this name."""

@@ -6,6 +6,7 @@ cutoff. Their features are rates rather than totals, so they carry over to the l
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -22,14 +23,27 @@ from accountlens.workspace import materialize
 _PRIOR_DAYS = 60
 _PRIOR_ORDERS = 4
 _NEUTRAL_SCORE = 3.5
-# Beyond this many missed orders a buyer is simply gone, and beyond this many expected ones it weighs no more.
-_MAX_MISSED_ORDERS = 10
-_MAX_WEIGHT = 50
-# An order counts towards its buyer's usual value with at most this multiple of the average order.
-_MAX_VALUE_FACTOR = 20
 
 
-def lapse_model(orders: DataFrame, tickets: DataFrame, period: Period, cutoff: date) -> DataFrame:
+@dataclass(frozen=True)
+class Limits:
+    """How much one extreme buyer or order may sway a fit. No row is left out, and ``math.inf`` lifts a limit.
+
+    After ``missed_orders`` a buyer is simply gone, and beyond ``expected_orders`` it weighs no more. An order counts
+    towards its buyer's usual value with at most ``value_factor`` times the average order.
+    """
+
+    missed_orders: float = 10
+    expected_orders: float = 50
+    value_factor: float = 20
+
+
+DEFAULT_LIMITS = Limits()
+
+
+def lapse_model(
+    orders: DataFrame, tickets: DataFrame, period: Period, cutoff: date, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each buyer's ``lapse_probability`` of not ordering from the cutoff on, and whether it ``lapsed``."""
     horizon = Period(cutoff, period.end)
     rated = _at_both_cutoffs(computed_once(tickets, "resolved_date", "satisfaction_score"), horizon).where(
@@ -41,13 +55,15 @@ def lapse_model(orders: DataFrame, tickets: DataFrame, period: Period, cutoff: d
     histories = _histories(orders_in(orders, period), horizon).join(moods, ["customer_id", "cutoff"], "left")
     examples, buyers = _split(materialize(histories), cutoff)
 
-    features = [*_rhythm_features(), F.log(_orders_per_day()), F.log1p("recent_orders"), or_zero("mood")]
+    features = [*_rhythm_features(limits), F.log(_orders_per_day()), F.log1p("recent_orders"), or_zero("mood")]
     lapsed = F.col("later_orders") == 0
     score = fit_linear_score(examples, features, lapsed, "binomial")
     return buyers.select("customer_id", lapsed.alias("lapsed"), (1 / (1 + F.exp(-score))).alias("lapse_probability"))
 
 
-def customer_value_forecast(orders: DataFrame, period: Period, cutoff: date) -> DataFrame:
+def customer_value_forecast(
+    orders: DataFrame, period: Period, cutoff: date, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
     """Each buyer's ``predicted_revenue`` from the cutoff on, its actual one, and that of as many months before.
 
     The prediction is the number of orders to expect times the buyer's usual order value.
@@ -62,7 +78,7 @@ def customer_value_forecast(orders: DataFrame, period: Period, cutoff: date) ->
     histories = _histories(
         orders,
         horizon,
-        total(F.least(value, F.lit(_MAX_VALUE_FACTOR * average_value)), where=ordered < at).alias("usual_spend"),
+        total(F.least(value, F.lit(limits.value_factor * average_value)), where=ordered < at).alias("usual_spend"),
         total("net_revenue", where=(ordered >= at - span) & (ordered < at)).alias("previous_revenue"),
         total("net_revenue", where=ordered >= at).alias("actual_revenue"),
     )
@@ -71,10 +87,10 @@ def customer_value_forecast(orders: DataFrame, period: Period, cutoff: date) ->
     at_old_pace = _orders_per_day() * horizon.days
     score = fit_linear_score(
         examples,
-        _rhythm_features(),
+        _rhythm_features(limits),
         label=F.col("later_orders") / at_old_pace,
         family="poisson",
-        weight=F.least(at_old_pace, F.lit(_MAX_WEIGHT)),
+        weight=F.least(at_old_pace, F.lit(limits.expected_orders)),
     )
     usual_value = (F.col("usual_spend") + _PRIOR_ORDERS * average_value) / (F.col("orders") + _PRIOR_ORDERS)
     predicted = at_old_pace * F.exp(score) * usual_value
@@ -115,8 +131,8 @@ def _orders_per_day() -> Column:
     return F.col("orders") / (F.col("known_days") + _PRIOR_DAYS)
 
 
-def _rhythm_features() -> list[Column]:
+def _rhythm_features(limits: Limits) -> list[Column]:
     """Chiefly the orders that the buyer would have placed during its silence, had it kept its former pace."""
     former_pace = F.col("orders") / (F.col("known_days") - F.col("silent_days") + _PRIOR_DAYS)
-    missed = F.least(former_pace * (F.col("silent_days") - 1), F.lit(_MAX_MISSED_ORDERS))
+    missed = F.least(former_pace * (F.col("silent_days") - 1), F.lit(limits.missed_orders))
     return [missed, F.log1p(missed), 1 / F.col("orders")]

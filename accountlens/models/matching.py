@@ -4,7 +4,8 @@ The model is that of Fellegi and Sunter, fitted by expectation maximisation. A p
 which fields agree. It is either two different companies, whose fields agree only by chance, or one of two
 kinds of match: a record that was *updated* and keeps most attributes, perhaps under a new name, or a company
 that was *entered again* and keeps little more than its name and country. Customer ids play no part, so they
-can be used to check the result.
+can be used to check the result. A shared name is weighed by how common it is: a placeholder that many records
+carry agrees by chance as often as its frequency says, and so proves little.
 
 Spark finds and compares the candidate pairs. The fit only needs how often each pattern of agreement occurs,
 and there are a fixed number of patterns.
@@ -12,11 +13,14 @@ and there are a fixed number of patterns.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountlens.functions.aggregates import total
 from accountlens.functions.parsing import to_datetime
 from accountlens.operators.edit_distance import similar_pairs
 from accountlens.operators.joins import lookup_join
@@ -32,21 +36,35 @@ _FIELDS = ("name_key", *_ATTRIBUTES)
 # nearly the same name.
 _BLOCKS = (("name_key",), ("signup_date", "industry", "employee_count"), ("signup_date", "segment", "account_owner"))
 
-_DIFFERENT, _CLOSE, _SAME, _UNKNOWN = range(4)
+_DIFFERENT, _CLOSE, _SAME, _SAME_BUT_COMMON, _UNKNOWN = range(5)
 _MAX_TYPOS = 2
-_MIN_NAME_LENGTH = 8
-# A name that is in use in more countries than this is a placeholder, and is treated as missing.
-_MAX_COUNTRIES_PER_NAME = 3
 _FIT_PASSES = 200
 
 
-def link_customers(customers: DataFrame, min_probability: float = 0.9) -> DataFrame:
+@dataclass(frozen=True)
+class Matching:
+    """How candidates are found and names are weighed.
+
+    A crowded block is refined by one field after the other, and all pairs are compared in any refinement of up to
+    ``block_size`` records. A name on more than ``rare_name_rows`` records is common. Names shorter than
+    ``min_typo_length`` are not searched for typing slips, since two slips turn such a name into many others.
+    """
+
+    block_size: int = 16
+    rare_name_rows: int = 24
+    min_typo_length: int = 8
+
+
+DEFAULT_MATCHING = Matching()
+
+
+def link_customers(customers: DataFrame, min_probability: float = 0.9, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
     """Each raw CRM row with its company, and with the row that it is most likely a duplicate of.
 
     Companies are formed by the pairs of at least ``min_probability``. ``best_match_row`` and
     ``match_probability`` are also given below that, for a person to decide; they are null without any candidate.
     """
-    pairs = match_probabilities(customers)
+    pairs = match_probabilities(customers, matching)
     links = pairs.where(F.col("match_probability") >= min_probability).select("row_a", "row_b")
     members = with_company_size(with_company_row(customers.select(SOURCE_ROW, "customer_id"), links))
 
@@ -56,10 +74,12 @@ def link_customers(customers: DataFrame, min_probability: float = 0.9) -> DataFr
     return members.join(best, SOURCE_ROW, "left")
 
 
-def match_probabilities(customers: DataFrame) -> DataFrame:
+def match_probabilities(customers: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
     """The candidate pairs of raw CRM rows, ``row_a`` and ``row_b``, each with its ``match_probability``."""
-    records = _records(customers)
-    candidates = _neighbours_in_blocks(records).unionByName(_misspelled_names(records))
+    records = _records(customers, matching.rare_name_rows)
+    candidates = _neighbours_in_blocks(records, matching.block_size).unionByName(
+        _misspelled_names(records, matching.min_typo_length)
+    )
     rows = F.col("a")[SOURCE_ROW], F.col("b")[SOURCE_ROW]
     pairs = materialize(
         candidates.select(
@@ -73,39 +93,45 @@ def match_probabilities(customers: DataFrame) -> DataFrame:
         return pairs.select("row_a", "row_b", F.lit(0.0).alias("match_probability"))
 
     patterns, counts = map(np.array, zip(*seen))
-    record_count = records.count()
-    fitted = _fit(patterns, counts, _chance_of_agreeing(records), record_count * (record_count - 1) / 2)
+    record_count, common_pairs = records.agg(F.count("*"), total(F.col("namesakes") - 1.0) / 2).first()
+    fitted = _fit(patterns, counts, _chance_of_agreeing(records), common_pairs, record_count * (record_count - 1) / 2)
     table = pa.table({"pattern": pa.array(patterns.tolist(), pa.list_(pa.int32())), "match_probability": fitted})
     # At most one row for each combination of agreement levels.
     by_pattern = F.broadcast(customers.sparkSession.createDataFrame(table))
     return pairs.join(by_pattern, "pattern").drop("pattern")
 
 
-def _records(customers: DataFrame) -> DataFrame:
+def _records(customers: DataFrame, rare_name_rows: int) -> DataFrame:
+    """The fields that are compared, and for a common name the number of its ``namesakes``."""
     keyed = with_identity_keys(customers).withColumn("signup_date", to_datetime(F.col("signup_date")).cast("string"))
     keyed = materialize(keyed.select(SOURCE_ROW, *_FIELDS))
-    spread = keyed.groupBy("name_key").agg(F.count_distinct("country").alias("countries"))
-    marked = lookup_join(keyed, spread.where(F.col("countries") > _MAX_COUNTRIES_PER_NAME), ["name_key"])
-    return materialize(marked.withColumn("name_key", F.when(F.col("countries").isNull(), F.col("name_key"))))
+    names = keyed.groupBy("name_key").agg(F.count("*").alias("namesakes"))
+    return materialize(lookup_join(keyed, names.where(F.col("namesakes") > rare_name_rows), ["name_key"]))
 
 
 def _record() -> Column:
-    return F.struct(*_FIELDS, SOURCE_ROW)
+    return F.struct(*_FIELDS, SOURCE_ROW, "namesakes")
 
 
-def _neighbours_in_blocks(records: DataFrame) -> DataFrame:
-    """Within a block, records are sorted by all fields and each is paired with the one before it.
+def _neighbours_in_blocks(records: DataFrame, block_size: int) -> DataFrame:
+    """Within a block, records are sorted by all fields, and paired if they are less than ``block_size`` apart.
 
-    Matching is transitive, so such a chain links a whole company with one pair per record.
+    Sorting puts the records of every refinement side by side. Even records that are equal in all fields, of which
+    there may be any number, are thus chained together, and matching is transitive.
     """
     blocks = [F.when(F.coalesce(*fields).isNotNull(), F.xxhash64(F.lit(str(fields)), *fields)) for fields in _BLOCKS]
-    entries = records.select(F.explode(F.array_compact(F.array(*blocks))).alias("block"), _record().alias("b"))
-    return scan_in_order(entries, ["block"], ["b"], previous={"a": "b"}).dropna(subset="a").select("a", "b")
+    entries = records.select(F.explode(F.array_compact(F.array(*blocks))).alias("block"), _record().alias("record"))
+    placed = scan_in_order(entries.withColumn("one", F.lit(1)), ["block"], ["record"], sums={"place": "one"})
+    stretch = F.floor(F.col("place") / block_size)
+    earlier = placed.select("block", stretch, "place", "record").toDF("block", "stretch", "place_a", "a")
+    later = placed.where(F.col("place") > 1).withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+    near = earlier.join(later, ["block", "stretch"]).where((F.col("place") - F.col("place_a")).between(1, block_size - 1))
+    return near.select("a", F.col("record").alias("b"))
 
 
-def _misspelled_names(records: DataFrame) -> DataFrame:
+def _misspelled_names(records: DataFrame, min_length: int) -> DataFrame:
     """One record stands for all with the same name and country, to which its block already links it."""
-    named = records.where(F.col("country").isNotNull() & (F.length("name_key") >= _MIN_NAME_LENGTH))
+    named = records.where(F.col("country").isNotNull() & (F.length("name_key") >= min_length))
     names = keep_first(named, ["country", "name_key"], SOURCE_ROW)
     names = materialize(names.select("country", "name_key", _record().alias("record")))
     pairs = similar_pairs(names, ["country"], "name_key", _MAX_TYPOS)
@@ -116,10 +142,11 @@ def _misspelled_names(records: DataFrame) -> DataFrame:
 
 def _agreement(field: str) -> Column:
     a, b = F.col("a")[field], F.col("b")[field]
-    level = F.when(a.isNull() | b.isNull(), _UNKNOWN).when(a == b, _SAME)
+    level = F.when(a.isNull() | b.isNull(), _UNKNOWN)
     if field == "name_key":
+        level = level.when((a == b) & F.col("a.namesakes").isNotNull(), _SAME_BUT_COMMON)
         level = level.when(F.levenshtein(a, b, _MAX_TYPOS) > 0, _CLOSE)
-    return level.otherwise(_DIFFERENT)
+    return level.when(a == b, _SAME).otherwise(_DIFFERENT)
 
 
 def _chance_of_agreeing(records: DataFrame) -> np.ndarray:
@@ -131,12 +158,14 @@ def _chance_of_agreeing(records: DataFrame) -> np.ndarray:
     return np.array([chances.get(field, 0.5) for field in _ATTRIBUTES])
 
 
-def _fit(patterns: np.ndarray, counts: np.ndarray, chance: np.ndarray, all_pairs: float) -> np.ndarray:
+def _fit(
+    patterns: np.ndarray, counts: np.ndarray, chance: np.ndarray, common_pairs: float, all_pairs: float
+) -> np.ndarray:
     """The probability of a match for each pattern. Pairs that are no candidates count as different companies."""
 
-    def levels(same_name: float, close_name: float, same_attributes: np.ndarray) -> np.ndarray:
-        name = [1 - same_name - close_name, close_name, same_name]
-        return np.vstack([name, np.column_stack([1 - same_attributes, 0 * same_attributes, same_attributes])])
+    def levels(same_name: float, close_name: float, common_name: float, same: np.ndarray) -> np.ndarray:
+        name = [max(1 - same_name - close_name - common_name, 0.01), close_name, same_name, common_name]
+        return np.vstack([name, np.column_stack([1 - same, 0 * same, same, 0 * same])])
 
     # Per kind of pair (different, updated, entered again): how many there are, and each field's chance of each
     # level. These are first guesses, but for the attributes of different companies, which are known.
@@ -144,9 +173,9 @@ def _fit(patterns: np.ndarray, counts: np.ndarray, chance: np.ndarray, all_pairs
     by_chance = 0.1 / all_pairs
     rates = np.array(
         [
-            levels(by_chance, by_chance, chance),
-            levels(0.7, 0.05, np.maximum(chance, 0.9)),
-            levels(0.7, 0.29, np.where(np.array(_ATTRIBUTES) == "country", 0.99, chance)),
+            levels(by_chance, by_chance, by_chance + common_pairs / all_pairs, chance),
+            levels(0.7, 0.05, 0.01, np.maximum(chance, 0.9)),
+            levels(0.7, 0.29, 0.0, np.where(np.array(_ATTRIBUTES) == "country", 0.99, chance)),
         ]
     )
     shows = patterns[:, :, None] == np.arange(_UNKNOWN)
@@ -156,5 +185,7 @@ def _fit(patterns: np.ndarray, counts: np.ndarray, chance: np.ndarray, all_pairs
         expected = np.einsum("p,pk,pfl->kfl", counts, belief, shows) + 0.1
         sizes[1:] = counts @ belief[:, 1:] + 0.1
         rates[1:] = expected[1:] / expected[1:].sum(axis=2, keepdims=True)
-        rates[0, 0, _CLOSE:] = expected[0, 0, _CLOSE:] / all_pairs
+        rates[0, 0, [_CLOSE, _SAME]] = expected[0, 0, [_CLOSE, _SAME]] / all_pairs
+        # A company that was entered again is known by its name alone, which a common name cannot do.
+        rates[2, 0, _SAME_BUT_COMMON] = 0
     return (1 - belief[:, 0]).round(6)

@@ -1,88 +1,83 @@
 """Product categories to offer each buyer next.
 
-The model is EASE (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019): how much having one
-category speaks for buying another. It has a closed form in the counts of categories bought together, which Spark
-adds up over all baskets. Those counts and the weights are a matrix over the most bought categories only, so
-their size is fixed. The other categories are offered, by popularity, to buyers who have all of those.
+The model is item-based collaborative filtering (Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms",
+2004). Two categories are as alike as the cosine of their buyers' interest in them, and a category scores by its
+likeness to all that a buyer has. The likenesses are a table over the whole catalogue, and scoring is a join with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
-from functools import partial
-from itertools import islice
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.functions.dates import Period
 from accountlens.operators.joins import lookup_join
+from accountlens.operators.ranking import top_per_group
 from accountlens.operators.sequences import scan_in_order
-from accountlens.plans.baskets import count_together, purchases
+from accountlens.plans.baskets import purchases
 from accountlens.plans.revenue import orders_in
+from accountlens.session import parallelism
 from accountlens.workspace import materialize
 
-_PENALTY = 200.0
+_PURCHASE = ["customer_id", "product_category"]
+# Scores are compared to this many places, so that the order of adding them up decides no tie.
+_SCORE_PLACES = 9
 
 
 def category_recommendations(
-    orders: DataFrame, period: Period, cutoff: date, count: int = 3, modelled_categories: int = 1_024
+    orders: DataFrame, period: Period, cutoff: date, count: int = 3, min_shared_buyers: int = 2
 ) -> DataFrame:
-    """For each buyer before the cutoff, the ``count`` most promising categories that it has not bought yet."""
+    """For each buyer before the cutoff, the ``count`` most promising categories that it has not bought yet.
+
+    Categories count as alike only if ``min_shared_buyers`` have both, so one buyer's own spellings suggest nothing.
+    Equal scores, such as those of categories that are like none of the buyer's, are ranked by popularity.
+    """
     history = materialize(purchases(orders_in(orders, Period(period.start, cutoff))))
     catalogue = materialize(_numbered_by_popularity(history))
-    catalogue_size = catalogue.count()
-    modelled = min(catalogue_size, modelled_categories)
-    baskets = materialize(
-        lookup_join(history, catalogue, ["product_category"], "inner")
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list(F.struct("item", "orders"))).alias("basket"))
-        .select("customer_id", F.col("basket.item").alias("items"), F.col("basket.orders").alias("orders"))
+    buyers = history.groupBy("customer_id").agg(F.count("*").alias("categories"), F.sum("orders").alias("all_orders"))
+    shared = lookup_join(history, catalogue.where(F.col("buyers") >= min_shared_buyers), ["product_category"], "semi")
+    interests = materialize(
+        lookup_join(shared, buyers, ["customer_id"])
+        .select(*_PURCHASE, F.sqrt(F.col("orders") / F.col("all_orders")).alias("interest"))
+        .repartition(parallelism(orders.sparkSession), *_PURCHASE)
     )
 
-    together = count_together(baskets.select(F.filter("items", lambda item: item < modelled).alias("items")), "items")
-    suggest = partial(_suggest, _item_weights(together.toArrow(), modelled), catalogue_size, count)
-    suggested = baskets.mapInArrow(suggest, f"{baskets.select('customer_id').schema.toDDL()}, items array<bigint>")
-    ranked = suggested.select("customer_id", F.posexplode("items").alias("place", "item"))
-    return lookup_join(ranked, catalogue, ["item"], "inner").select(
-        "customer_id", (F.col("place") + 1).alias("position"), "product_category"
+    alike = lookup_join(interests, materialize(_likenesses(interests, min_shared_buyers)), ["product_category"], "inner")
+    votes = alike.select("customer_id", "other", F.col("interest") * F.col("likeness")).toDF(*_PURCHASE, "score")
+    # So many of the most popular categories are sure to hold enough that the buyer lacks.
+    places = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("categories") + count)).alias("place"))
+    popular = lookup_join(places, catalogue, ["place"], "inner").select(*_PURCHASE, F.lit(0.0))
+    offers = (
+        votes.union(popular)
+        .groupBy(*_PURCHASE)
+        .agg(F.round(F.sum("score"), _SCORE_PLACES).alias("score"))
+        .join(history, _PURCHASE, "left_anti")
+        .transform(lookup_join, catalogue, ["product_category"])
     )
+    best = top_per_group(offers, ["customer_id"], [F.desc("score"), "place"], count)
+    return best.select("customer_id", "position", "product_category")
 
 
 def _numbered_by_popularity(history: DataFrame) -> DataFrame:
-    """Each category's ``item`` number, from 0 for the one with most buyers."""
+    """Each category's ``buyers`` and ``place``, from 1 for the one with most."""
     categories = history.groupBy("product_category").agg((-F.count("*")).alias("descending"), F.lit(1).alias("one"))
-    numbered = scan_in_order(categories, [], ["descending", "product_category"], sums={"item": "one"})
-    return numbered.select("product_category", (F.col("item") - 1).alias("item"))
-
-
-def _item_weights(together: pa.Table, size: int) -> np.ndarray:
-    gram = _PENALTY * np.eye(size)
-    gram[together["first"].to_numpy(), together["second"].to_numpy()] += together["count"].to_numpy()
-    inverse = np.linalg.inv(gram)
-    return -inverse / np.diag(inverse)
+    numbered = scan_in_order(categories, [], ["descending", "product_category"], sums={"place": "one"})
+    return numbered.select("product_category", (-F.col("descending")).alias("buyers"), "place")
 
 
-def _suggest(
-    weights: np.ndarray, catalogue_size: int, count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    modelled = len(weights)
-    for batch in batches:
-        buyer = pc.list_parent_indices(batch["items"]).to_numpy()
-        item, orders = (pc.list_flatten(batch[name]).to_numpy() for name in ("items", "orders"))
-        known = item < modelled
-        interest = np.zeros((batch.num_rows, modelled))
-        interest[buyer[known], item[known]] = np.sqrt(orders[known])
-        scores = np.where(interest > 0, -np.inf, interest @ weights)
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count].tolist()
-
-        still_open = (interest == 0).sum(axis=1)
-        for row in np.flatnonzero(still_open < count):
-            owned = set(batch["items"][row].as_py())
-            rarer = (other for other in range(modelled, catalogue_size) if other not in owned)
-            best[row][still_open[row] :] = islice(rarer, count - still_open[row])
-        yield pa.record_batch({"customer_id": batch["customer_id"], "items": pa.array(best, pa.list_(pa.int64()))})
+def _likenesses(interests: DataFrame, min_shared_buyers: int) -> DataFrame:
+    """The cosine of each ``product_category`` and each ``other`` one that shares enough buyers with it."""
+    lengths = interests.groupBy("product_category").agg(F.sqrt(F.sum(F.col("interest") ** 2)).alias("length"))
+    units = lookup_join(interests, materialize(lengths), ["product_category"]).select(
+        *_PURCHASE, (F.col("interest") / F.col("length")).alias("weight")
+    )
+    return (
+        lookup_join(units, units.toDF("customer_id", "other", "other_weight"), ["customer_id"], "inner")
+        .where(F.col("product_category") != F.col("other"))
+        .groupBy("product_category", "other")
+        .agg(F.count("*").alias("shared"), F.sum(F.col("weight") * F.col("other_weight")).alias("likeness"))
+        .where(F.col("shared") >= min_shared_buyers)
+        .drop("shared")
+    )

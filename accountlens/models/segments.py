@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.functions.dates import Period
@@ -16,8 +15,6 @@ from accountlens.session import side_by_side
 from accountlens.workspace import materialize
 
 _MEASURES = ("recency_days", "frequency", "monetary")
-# The side of a grid cell, in standard deviations.
-_CELL_WIDTH = 0.1
 # One start may spend a whole segment on a single huge customer, so the best of several is taken.
 _STARTS = 3
 
@@ -26,8 +23,7 @@ def behaviour_segments(orders: DataFrame, period: Period, segments: int = 5, see
     """Each buyer's recency, frequency and monetary value, and its ``segment_no`` by k-means over these three.
 
     The measures are compared on a logarithmic scale with unit variance. Segment 1 is the one that spends most.
-    K-means makes many passes, so it is not run over the buyers but over the cells of a fine grid, each weighted by
-    the buyers in it. The number of cells hardly grows with the number of buyers.
+    Buyers with equal measures are one point, weighted by their number.
     """
     buyers = materialize(buyer_activity(orders, period))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
@@ -38,10 +34,8 @@ def behaviour_segments(orders: DataFrame, period: Period, segments: int = 5, see
         return buyers.withColumn("segment_no", F.lit(1))
     point = [(log - mean) / spread if spread else F.lit(0.0) for log, mean, spread in zip(logs, means, spreads)]
 
-    cells = _weighted_means(buyers, point, [F.floor(axis / _CELL_WIDTH) for axis in point])
-    if cells.count() < segments:
-        cells = _weighted_means(buyers, point, point)
-    examples = cells.withColumn("features", array_to_vector(F.col("mean")))
+    points = materialize(buyers.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("buyers")))
+    examples = points.withColumn("features", array_to_vector(F.col("point")))
     settings = {"k": segments, "weightCol": "buyers", "initSteps": 3, "maxIter": 100, "tol": 0.005}
     fits = [partial(KMeans(seed=seed + start, **settings).fit, examples) for start in range(_STARTS)]
     model = min(side_by_side(orders.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
@@ -49,8 +43,3 @@ def behaviour_segments(orders: DataFrame, period: Period, segments: int = 5, see
     distances = [sum((axis - value) ** 2 for axis, value in zip(point, centre)) for centre in centres]
     nearest = F.array_position("distances", F.array_min("distances")).cast("int")
     return buyers.withColumn("distances", F.array(*distances)).withColumn("segment_no", nearest).drop("distances")
-
-
-def _weighted_means(buyers: DataFrame, point: Sequence[Column], cell: Sequence[Column]) -> DataFrame:
-    in_cell = buyers.groupBy(F.array(*cell).alias("cell"))
-    return materialize(in_cell.agg(F.array(*map(F.avg, point)).alias("mean"), F.count("*").alias("buyers")))

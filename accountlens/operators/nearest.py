@@ -1,158 +1,142 @@
 """For each sparse vector, a target vector of nearly the highest cosine, without comparing all pairs.
 
-Targets are sorted into cells around centroids, and each cell into shards of fixed size. A query is compared
-only with the first shards of its nearest cells. How far it has to go is measured, not guessed: a bounded sample
-of queries is compared with all targets, and the search gets the least effort that serves enough of the sample.
+MLlib's k-means sorts all targets into cells, whose number grows with the root of theirs. A query searches its
+nearest cell whole, then the next three, the next twelve, and so on, unless it already has a target that none can beat
+by much. The search ends when widening it has helped only a small share of all queries.
 
 A vector is a row of ``id``, ``dimensions`` (distinct integers) and ``weights`` (positive numbers).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_first
-from accountlens.workspace import materialize
-
-# These bound what is sent to every task, whatever the number of vectors.
-_MAX_CELLS = 2_048
-_SAMPLE_PER_CELL = 32
-_ROUTING_DIMENSIONS = 256
-_TRIAL_QUERIES = 1_000
+from accountlens.workspace import materialize, materialize_step
 
 _QUERIES_PER_GROUP = 8_192
-_CENTROID_PASSES = 10
-
-
-class _Cells(NamedTuple):
-    dimensions: np.ndarray
-    centroids: np.ndarray
-
-    def closeness(self, vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return _unit_rows(vectors, self.dimensions) @ self.centroids.T
+_ROWS_PER_PRODUCT = 1_024
+_CENTROID_PASSES = 8
 
 
 def nearest_by_cosine(
-    queries: DataFrame, targets: DataFrame, tolerance: float, coverage: float, shard_size: int = 512
+    queries: DataFrame,
+    targets: DataFrame,
+    tolerance: float,
+    coverage: float,
+    shard_size: int = 512,
+    routing_width: int = 256,
 ) -> DataFrame:
     """Each query's ``id`` with a ``target_id`` and their true cosine as ``similarity``; no rows without targets.
 
-    For about the share ``coverage`` of the queries, or more, no target is better by more than ``tolerance``.
-    Both inputs are read several times.
+    For about the share ``coverage`` of the queries, or more, no target is better by more than ``tolerance``. To
+    choose cells, all dimensions are folded into ``routing_width`` sums; cosines use the vectors themselves. A task
+    holds ``shard_size`` targets at a time. The queries are read several times.
     """
-    targets = materialize(targets.groupBy("dimensions", "weights").agg(F.min("id").alias("id")))
-    target_count, trial = targets.count(), _sample(queries, _TRIAL_QUERIES)
-    matches = queries.select("id", F.col("id").alias("target_id"), F.lit(None).cast("double").alias("similarity"))
-    if not target_count or not trial.num_rows:
-        return matches.limit(0)
-
-    cell_count = min(_MAX_CELLS, 1 + 2 * target_count // shard_size)
-    cells = _fit_cells(_sample(targets, cell_count * _SAMPLE_PER_CELL), cell_count)
-    placed = materialize(_visits(targets, cells, 1))
-    shard_counts = placed.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    shards = lookup_join(placed, shard_counts, ["cell"]).withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
-
-    effort = _effort_needed(shards, cells, trial, tolerance, coverage)
-    visits = materialize(_visits(queries, cells, effort))
-    # A popular cell's visitors are split into groups, each of which gets its own copy of the cell's targets.
-    group_counts = visits.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_GROUP).alias("groups"))
-    last_shard = F.least(F.col("shards"), F.floor(effort / (F.col("rank") + 1))) - 1
-    asking = (
-        lookup_join(visits, group_counts.join(shard_counts, "cell"), ["cell"], "inner")
-        .withColumn("group", F.pmod(F.xxhash64("id"), "groups"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard)))
-    )
-    answering = lookup_join(shards.where(F.col("shard") < effort), group_counts, ["cell"], "inner").withColumn(
-        "group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
-    )
-    meeting, vector = ["cell", "shard", "group"], ["id", "dimensions", "weights"]
-    both = asking.select(*meeting, *vector, F.lit(False).alias("is_target")).unionByName(
-        answering.select(*meeting, *vector, F.lit(True).alias("is_target"))
-    )
-    compared = both.groupBy(*meeting).applyInArrow(_best_in_shard, matches.schema)
-    return keep_first(compared, ["id"], F.struct(-F.col("similarity"), "target_id"))
-
-
-def _sample(vectors: DataFrame, size: int) -> pa.Table:
-    """Thinned out beforehand, or every partition would send ``size`` rows to the one task that applies the limit."""
-    fraction = 2 * size / max(vectors.count(), 2 * size)
-    return vectors.sample(fraction, seed=0).orderBy(F.hash("id"), "id").limit(size).toArrow()
+
+    def search() -> DataFrame:
+        distinct = materialize(targets.groupBy("dimensions", "weights").agg(F.min("id").alias("id")))
+        if not (target_count := distinct.count()):
+            return _as_matches(queries).limit(0)
+        centroids = _fit_cells(distinct, math.isqrt(target_count) + 1, routing_width)
+        placed = materialize(_visits(distinct, centroids, range(1)))
+        few, ranks = (1 - coverage) * queries.count(), range(1)
+        best = materialize(_best_of(_compared(_visits(queries, centroids, ranks), placed, shard_size)))
+        while ranks.stop < len(centroids):
+            ranks = range(ranks.stop, 4 * ranks.stop)
+            unsettled = queries.join(best.where(F.col("similarity") >= 1 - tolerance), "id", "left_anti")
+            before = best.select("id", F.col("similarity").alias("before"))
+            best = materialize(_best_of(best.union(_compared(_visits(unsettled, centroids, ranks), placed, shard_size))))
+            gain = F.col("similarity") - F.coalesce("before", F.lit(-1.0))
+            helped = best.join(before, "id", "left").where(gain > tolerance).count()
+            if helped <= few and unsettled.join(best, "id", "left_anti").isEmpty():
+                break
+        return best
+
+    return materialize_step(queries.sparkSession, search)
+
+
+def _as_matches(queries: DataFrame) -> DataFrame:
+    return queries.select("id", F.col("id").alias("target_id"), F.lit(None).cast("double").alias("similarity"))
+
+
+def _best_of(matches: DataFrame) -> DataFrame:
+    return keep_first(matches, ["id"], F.struct(-F.col("similarity"), "target_id"))
 
 
 def _dimensions_in(vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
     return pc.list_flatten(vectors["dimensions"]).to_numpy()
 
 
-def _unit_rows(vectors: pa.Table | pa.RecordBatch, kept: np.ndarray) -> np.ndarray:
-    """The vectors scaled to length 1, as a matrix over the sorted dimensions ``kept``."""
+def _unit_entries(vectors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, dimension and weight of every entry, once the vectors are scaled to length 1."""
     row = np.repeat(np.arange(vectors.num_rows), pc.list_value_length(vectors["dimensions"]).to_numpy())
-    dimension, weight = _dimensions_in(vectors), pc.list_flatten(vectors["weights"]).to_numpy().astype(float)
-    weight /= np.sqrt(np.bincount(row, weight**2))[row]
+    weight = pc.list_flatten(vectors["weights"]).to_numpy().astype(float)
+    return row, _dimensions_in(vectors), weight / np.sqrt(np.bincount(row, weight**2))[row]
+
+
+def _unit_rows(vectors: pa.Table, kept: np.ndarray) -> np.ndarray:
+    """The unit vectors as a matrix over the sorted dimensions ``kept``."""
+    row, dimension, weight = _unit_entries(vectors)
     is_kept = np.isin(dimension, kept)
     matrix = np.zeros((vectors.num_rows, len(kept)))
     matrix[row[is_kept], np.searchsorted(kept, dimension[is_kept])] = weight[is_kept]
     return matrix
 
 
-def _fit_cells(sample: pa.Table, count: int) -> _Cells:
-    """Spherical k-means over the commonest dimensions. Centroids that attract no target are left out."""
-    dimensions, uses = np.unique(_dimensions_in(sample), return_counts=True)
-    dimensions = np.sort(dimensions[np.argsort(-uses, kind="stable")[:_ROUTING_DIMENSIONS]])
-    points = _unit_rows(sample, dimensions)
-    centroids = points[:count]
-    for _ in range(_CENTROID_PASSES):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, (points @ centroids.T).argmax(axis=1), points)
-        sums = sums[sums.any(axis=1)]
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return _Cells(dimensions, centroids[np.unique((points @ centroids.T).argmax(axis=1))])
+def _folded(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Some rows at a time, with their unit vectors added up into ``width`` columns."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
+            some = batch.slice(first, _ROWS_PER_PRODUCT)
+            row, dimension, weight = _unit_entries(some)
+            yield some, np.bincount(row * width + dimension % width, weight, some.num_rows * width).reshape(-1, width)
+
+
+def _fit_cells(targets: DataFrame, count: int, width: int) -> np.ndarray:
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"point": list(points)}) for _, points in _folded(batches, width))
+
+    points = materialize(targets.mapInArrow(fold, "point array<double>"))
+    k_means = KMeans(k=count, initMode="random", maxIter=_CENTROID_PASSES, seed=0)
+    return np.array(k_means.fit(points.select(array_to_vector(F.col("point")).alias("features"))).clusterCenters())
 
 
-def _visits(vectors: DataFrame, cells: _Cells, count: int) -> DataFrame:
-    """Each vector once for each of its ``count`` nearest cells, with that cell's ``rank`` from 0."""
+def _visits(vectors: DataFrame, centroids: np.ndarray, ranks: range) -> DataFrame:
+    """Each vector once for every ``cell`` that has one of these ``ranks`` in its order of nearness."""
+    bias = np.square(centroids).sum(axis=1) / 2
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nearest = np.argsort(-cells.closeness(batch), axis=1, kind="stable")[:, :count]
-            yield batch.append_column("cells", pa.array(list(nearest), pa.list_(pa.int64())))
-
-    routed = vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, cells array<bigint>")
-    return routed.select(*vectors.columns, F.posexplode("cells").alias("rank", "cell"))
-
-
-def _effort_needed(shards: DataFrame, cells: _Cells, trial: pa.Table, tolerance: float, coverage: float) -> int:
-    """The effort of reaching a target is the rank of its cell times the number of its shard, both from 1."""
-    found = shards.mapInArrow(partial(_try_all, cells, trial, tolerance), "query long, effort long, similarity double")
-    best_by_effort = materialize(found.groupBy("query", "effort").agg(F.max("similarity").alias("similarity")))
-    best = best_by_effort.groupBy("query").agg(F.max("similarity").alias("best"))
-    good_enough = best_by_effort.join(best, "query").where(F.col("similarity") >= F.col("best") - tolerance)
-    efforts = [effort for _, effort in good_enough.groupBy("query").min("effort").collect()]
-    return int(np.quantile(efforts, coverage, method="higher"))
-
-
-def _try_all(
-    cells: _Cells, trial: pa.Table, tolerance: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each trial query and effort, the best target of a batch among those that could be good enough."""
-    dimensions = np.unique(_dimensions_in(trial))
-    points = _unit_rows(trial, dimensions)
-    cell_ranks = np.argsort(np.argsort(-cells.closeness(trial), axis=1, kind="stable"), axis=1)
-    for batch in batches:
-        similarity = points @ _unit_rows(batch, dimensions).T
-        query, target = np.nonzero(similarity >= similarity.max(axis=1, keepdims=True) - tolerance)
-        effort = (cell_ranks[query, batch["cell"].to_numpy()[target]] + 1) * (batch["shard"].to_numpy()[target] + 1)
-        found = pa.table({"query": query, "effort": effort, "similarity": similarity[query, target]})
-        best = found.group_by(["query", "effort"], use_threads=False).aggregate([("similarity", "max")])
-        yield from best.rename_columns({"similarity_max": "similarity"}).to_batches()
+        for some, points in _folded(batches, centroids.shape[1]):
+            nearest = np.argsort(bias - points @ centroids.T, axis=1, kind="stable")[:, ranks.start : ranks.stop]
+            yield some.append_column("cell", pa.array(list(nearest), pa.list_(pa.int64())))
+
+    routed = vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, cell array<bigint>")
+    return routed.withColumn("cell", F.explode("cell"))
+
+
+def _compared(visits: DataFrame, placed: DataFrame, shard_size: int) -> DataFrame:
+    """Each visitor's best target in every shard of the cell. Groups of visitors each get a copy of the shards."""
+
+    def split(vectors: DataFrame, own: str, copied: str) -> DataFrame:
+        places = {own: F.pmod(F.xxhash64("id"), own), copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1))}
+        return lookup_join(vectors, layout, ["cell"], "inner").withColumns({**places, "is_target": F.lit(own == "shard")})
+
+    visits = materialize(visits)
+    groups = visits.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_GROUP).alias("group"))
+    layout = groups.join(placed.groupBy("cell").agg(F.ceil(F.count("*") / shard_size).alias("shard")), "cell")
+    both = split(visits, "group", "shard").unionByName(split(placed, "shard", "group"))
+    return both.groupBy("cell", "shard", "group").applyInArrow(_best_in_shard, _as_matches(visits).schema)
 
 
 def _best_in_shard(meeting: pa.Table) -> pa.Table:

@@ -1,24 +1,20 @@
-"""Figures whose exact form would shuffle every order, estimated from small summaries that tasks can merge."""
+"""Figures over all orders from small summaries that tasks can merge: sketches, and partial counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import or_zero
 from accountlens.functions.dates import Period
-from accountlens.operators.joins import lookup_join
+from accountlens.operators.joins import salted_join
 from accountlens.operators.reshape import computed_once
 from accountlens.workspace import materialize
 
 # A sketch keeps the 2**14 smallest hashes: exact up to that many customers, and 0.8% standard error beyond.
 _SKETCH_SIZE_LOG2 = 14
-_ROWS_PER_SUMMARY = 1_000_000
 
 
 def active_customers(orders: DataFrame, period: Period, days: int = 30) -> DataFrame:
@@ -65,45 +61,13 @@ def order_value_quantiles(
     )
 
 
-def heavy_customers(orders: DataFrame, share: float = 0.01, error: float = 0.004) -> DataFrame:
-    """The customers with at least ``share`` of a category's order rows, and none below ``share - error``.
+def heavy_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
+    """The customers with at least ``share`` of a category's order rows.
 
-    Every task counts a stretch of rows and forgets the customers below ``error`` of a category in that stretch.
-    Over all stretches a customer thus loses less than ``error`` of the category's rows, in any row order, and
-    the long tail of small customers is never shuffled.
+    Tasks count their own rows before the shuffle, which makes the exact figure as cheap as an estimate.
     """
     pairs = orders.select("product_category", "customer_id").dropna()
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*pairs.dtypes, ("rows", "bigint")])
-    summaries = pairs.mapInArrow(partial(_summarize, error=error), schema)
-    counts = materialize(summaries.groupBy(*pairs.columns).agg(F.sum("rows").alias("estimated_rows")))
-    totals = counts.where(F.col("customer_id").isNull()).drop("customer_id").toDF("product_category", "category_rows")
-    return lookup_join(counts.dropna(subset="customer_id"), totals, ["product_category"], "inner").where(
-        F.col("estimated_rows") >= (share - error) * F.col("category_rows")
-    )
-
-
-def _summarize(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
-    """Per stretch: the counts worth keeping, and each category's total under a null customer."""
-    for stretch in _stretches(batches):
-        counts = stretch.group_by(["product_category", "customer_id"], use_threads=False).aggregate([([], "count_all")])
-        totals = counts.group_by("product_category", use_threads=False).aggregate([("count_all", "sum")])
-        kept = counts.join(totals, "product_category", use_threads=False).filter(
-            pc.field("count_all") >= pc.field("count_all_sum") * error
-        )
-        summary = [
-            kept.select(["product_category", "customer_id", "count_all"]).rename_columns({"count_all": "rows"}),
-            totals.rename_columns({"count_all_sum": "rows"}),
-        ]
-        yield from pa.concat_tables(summary, promote_options="default").to_batches()
-
-
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= _ROWS_PER_SUMMARY:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+    counts = materialize(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("estimated_rows")))
+    totals = counts.groupBy("product_category").agg(F.sum("estimated_rows").alias("category_rows"))
+    shares = salted_join(counts, totals, ["product_category"], F.col("customer_id"), "inner")
+    return shares.where(F.col("estimated_rows") / F.col("category_rows") >= share)

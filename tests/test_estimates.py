@@ -68,7 +68,7 @@ def test_heavy_customers(spark, folder):
     assert_heavy_hitters(estimates.approx_heavy_customers(spark, folder).toPandas(), sql_frame("priced_orders", folder))
 
 
-def test_a_heavy_customer_is_found_although_most_tasks_forget_it(spark):
+def test_a_heavy_customer_is_found_although_it_is_light_in_most_tasks(spark):
     # Exactly 1% of all rows: 0.39% of each of nine tasks, and the rest in the tenth.
     number = F.col("id")
     hidden = (number % 10_000 < 39) | (number >= 100_000 - 610)

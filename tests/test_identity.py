@@ -5,11 +5,13 @@ from collections import Counter, defaultdict
 import pandas as pd
 import pytest
 
+from accountlens.models.matching import link_customers
 from accountlens.queries import identity
 from accountlens.queries.sql import load_sql
+from accountlens.queries.warehouse import Warehouse
 from accountlens.sources.datasets import CUSTOMERS
 from tests.brute_force import lowest_connected
-from tests.helpers import assert_same_rows, rows, run_sql, sql_frame
+from tests.helpers import assert_same_rows, export, rows, run_sql, sql_frame
 
 
 @pytest.fixture(params=["tables", "odd_tables"])
@@ -100,6 +102,19 @@ def test_learned_matching_recovers_the_ids_it_never_saw(spark, tables):
     assert sum(crm.learned[a] == crm.learned[b] for a, b in slips) >= 0.9 * len(slips)
 
 
+def test_matching_links_across_countries_and_past_strangers_but_not_by_a_placeholder(spark, tables):
+    plain = {"industry": "Mining", "segment": "Retail", "account_owner": "Ann", "contract_tier": "Gold", "country": "Ur"}
+    other = {"industry": "Toys", "segment": "Public", "account_owner": "Bo", "contract_tier": "Tin", "country": "Ur"}
+    roaming = [plain | {"customer_name": "Roaming Ltd", "country": country} for country in "ABCD"]
+    # Sorted by signup date, one of the records that share the placeholder comes between the two that belong together.
+    hidden = [plain, other | {"signup_date": "2001-01-01"}, plain | {"signup_date": "2002-02-02"}]
+    added = [*roaming, *({"customer_name": "Test Account", "employee_count": "77777"} | record for record in hidden)]
+    added += [{"customer_name": "Test Account"} | dict.fromkeys(plain, str(n)) for n in range(30)]
+    crm = export(spark, CUSTOMERS, [record | {"source_row": -n} for n, record in enumerate(added, start=1)])
+    linked = link_customers(Warehouse(spark, tables).raw_customers.union(crm)).where("source_row < 0")
+    assert [row.company_size for row in linked.orderBy(-linked.source_row).collect()] == [4] * 4 + [2, 1, 2] + [1] * 30
+
+
 def test_learned_matching_keeps_every_odd_row(spark, odd_tables):
     linked = identity.learned_customer_matching(spark, odd_tables).toPandas()
     assert sorted(linked.source_row) == sorted(sql_frame("name_keys", odd_tables).source_row)

@@ -87,14 +87,22 @@ def test_recommendations_beat_the_bestsellers(spark, tables):
     assert len(offered & bought_later) >= 1.2 * len(plain & bought_later)
 
 
-def test_recommendations_reach_beyond_the_modelled_categories_until_none_is_left(spark):
+def test_recommendations_fall_back_on_popularity_until_none_is_left(spark):
     owned = {"all": "ABCDE", "most": "ABD", "two": "AB", "one": "A"}
     orders = purchases(spark, [(key, item, "1") for key, items in owned.items() for item in items])
-    result = category_recommendations(orders, REPORTING_PERIOD, LAST_HALF_YEAR, modelled_categories=2).toPandas()
+    result = category_recommendations(orders, REPORTING_PERIOD, LAST_HALF_YEAR).toPandas()
     offers = result.sort_values("position").groupby("customer_id").product_category.sum()
     assert offers.to_dict() == {"most": "CE", "two": "DCE", "one": "BDC"}
 
 
+def test_rare_categories_of_a_large_catalogue_are_recommended_as_well_as_common_ones(spark):
+    # 400 groups of four categories. Two buyers have all of a group, and a third lacks its last one.
+    bought = [(f"{group}-{who}", f"{group}-{item}", "1") for group in range(400) for who in "abc" for item in range(4)]
+    orders = purchases(spark, [record for record in bought if (record[0][-1], record[1][-1]) != ("c", "3")])
+    first = category_recommendations(orders, REPORTING_PERIOD, LAST_HALF_YEAR).where("position = 1 AND customer_id LIKE '%c'")
+    assert dict(rows(first, "customer_id", "product_category")) == {f"{group}-c": f"{group}-3" for group in range(400)}
+
+
 def test_category_forecast_is_no_worse_than_repeating_the_last_quarter(spark, tables):
     result = predictions.category_revenue_forecast(spark, tables).toPandas()
     history = sql_frame("period_orders", tables).query("order_date < '2025-10-01'")

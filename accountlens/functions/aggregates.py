@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MILLION = 1e6
+
 
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
@@ -22,3 +24,18 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null where the denominator is 0."""
     parts = (F.col(part) if isinstance(part, str) else part for part in (numerator, denominator))
     return F.try_divide(*(part.cast("double") for part in parts))
+
+
+def exact_parts(value: Column) -> tuple[Column, Column]:
+    """A double as its whole millionths and what is left, to be added up apart and given to :func:`mean_of_parts`.
+
+    Whole numbers add up exactly, in any order. A value below a million with up to six decimal places leaves nothing,
+    so a mean of such values that lies on a threshold is never tipped over it. No other value is lost either.
+    """
+    millionths = F.when(F.abs(value) >= _MILLION, 0.0).otherwise(F.rint(value * _MILLION))
+    return millionths, value - millionths / _MILLION
+
+
+def mean_of_parts(millionths: Column, rest: Column, count: Column) -> Column:
+    """The mean of ``count`` values from the sums of their :func:`exact_parts`."""
+    return ratio(millionths, count * _MILLION) + ratio(rest, count)

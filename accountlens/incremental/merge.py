@@ -19,17 +19,17 @@ from accountlens.sources.stored import REPLACES, StoredTable
 
 def stored_orders(spark: SparkSession, folder: str) -> StoredTable:
     """The cleaned orders, one per order id."""
-    return StoredTable(spark, folder, "orders", ["order_id"])
+    return StoredTable(spark, folder, "orders", ["order_id"], lookup_by="order_id")
 
 
 def customer_master(spark: SparkSession, folder: str) -> StoredTable:
     """The newest cleaned CRM row of each customer id."""
-    return StoredTable(spark, folder, "customer_master", ["customer_id"])
+    return StoredTable(spark, folder, "customer_master", ["customer_id"], lookup_by="customer_id")
 
 
 def unidentified_customers(spark: SparkSession, folder: str) -> StoredTable:
     """The raw CRM rows that were set aside for having no id."""
-    return StoredTable(spark, folder, "unidentified_customers")
+    return StoredTable(spark, folder, "unidentified_customers", lookup_by=SOURCE_ROW)
 
 
 def merge_orders(batch: DataFrame, folder: str) -> None:
@@ -63,5 +63,5 @@ def _merge(table: StoredTable, candidates: DataFrame, batch: DataFrame, later_ro
 
 def _set_aside(table: StoredTable, rows: DataFrame) -> None:
     batch_id = table.last_batch() + 1
-    held = table.lookup(batch_id, rows.select(SOURCE_ROW))
+    held = table.lookup(batch_id, rows.select(SOURCE_ROW), matching=rows.select(SOURCE_ROW))
     table.append(batch_id, rows.distinct().join(held, SOURCE_ROW, "left_anti"))

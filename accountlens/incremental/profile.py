@@ -15,7 +15,7 @@ from accountlens.functions.aggregates import ratio
 from accountlens.functions.rules import DEFAULT_RULES, Rules
 from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_sources
-from accountlens.plans.profile import flag_risks, join_summary
+from accountlens.plans.profile import flag_risks, join_summary, mean_score, score_parts
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Sources
 from accountlens.sources.positions import in_delivery
 from accountlens.sources.stored import StoredTable
@@ -23,7 +23,7 @@ from accountlens.sources.stored import StoredTable
 
 def stored_profile(spark: SparkSession, folder: str) -> StoredTable:
     """The profile over all increments so far, one row per CRM row."""
-    return StoredTable(spark, folder, "customer_profile", [SOURCE_ROW])
+    return StoredTable(spark, folder, "customer_profile", [SOURCE_ROW], lookup_by="customer_id")
 
 
 def refresh_profile(increment: Sources, number: int, folder: str, rules: Rules = DEFAULT_RULES) -> None:
@@ -39,8 +39,8 @@ def refresh_profile(increment: Sources, number: int, folder: str, rules: Rules =
         return
     if number > expected:
         raise SkippedIncrementError(f"Increment {expected} has to be applied before increment {number}")
-    counted = StoredTable(spark, folder, "counted_orders")
-    totals = StoredTable(spark, folder, "customer_totals", ["customer_id"])
+    counted = StoredTable(spark, folder, "counted_orders", lookup_by="order_id")
+    totals = StoredTable(spark, folder, "customer_totals", ["customer_id"], lookup_by="customer_id")
 
     increment.check_columns()
     increment = Sources(*(in_delivery(dataset.conform(rows), number) for dataset, rows in zip(DATASETS, increment)))
@@ -77,8 +77,7 @@ def _contributions(orders: DataFrame, customers: DataFrame, tickets: DataFrame)
         one_if_present("ticket_id", "ticket_count"),
         F.col("resolution_days").alias("days_sum"),
         one_if_present("resolution_days", "days_count"),
-        F.col("satisfaction_score").alias("score_sum"),
-        one_if_present("satisfaction_score", "score_count"),
+        *[part.alias(name) for name, part in score_parts().items()],
     )
     facts = from_orders.unionByName(from_tickets, allowMissingColumns=True)
     return facts.unionByName(customers.select("customer_id"), allowMissingColumns=True).dropna(subset="customer_id")
@@ -98,5 +97,5 @@ def _summary(totals: DataFrame) -> DataFrame:
         "last_order_date",
         "ticket_count",
         ratio("days_sum", "days_count").alias("avg_resolution_days"),
-        ratio("score_sum", "score_count").alias("avg_satisfaction_score"),
+        mean_score().alias("avg_satisfaction_score"),
     )

@@ -7,15 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.functions.aggregates import ratio, total
+from accountlens.functions.aggregates import total
 from accountlens.functions.rules import DEFAULT_RULES, Rules, value_tier
 from accountlens.functions.text import column_named, name_key, title_case, trim_key
 from accountlens.operators.components import connected_components
 from accountlens.operators.edit_distance import similar_pairs
-from accountlens.operators.joins import lookup_join
+from accountlens.operators.joins import lookup_join, salted_join
 from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.cleaning import clean_customers
-from accountlens.plans.profile import order_summary
+from accountlens.plans.profile import SCORE_SUMS, mean_score, order_summary, score_sums
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.workspace import materialize
 
@@ -93,9 +93,7 @@ def company_profile(
     Its name is that of its newest row. Unlike in the customer profile, repeated CRM rows multiply nothing.
     """
     support = tickets.groupBy(trim_key(F.col("customer_id")).alias("id_key")).agg(
-        F.count("ticket_id").alias("ticket_count"),
-        F.sum("satisfaction_score").alias("score_sum"),
-        F.count("satisfaction_score").alias("scored"),
+        F.count("ticket_id").alias("ticket_count"), *score_sums()
     )
     activity = order_summary(orders).withColumnRenamed("customer_id", "id_key").join(support, "id_key", "full")
     ids = _company_members(customers).groupBy("company_row", "id_key").agg(F.max(SOURCE_ROW).alias(SOURCE_ROW))
@@ -108,8 +106,9 @@ def company_profile(
             total("order_count").alias("order_count"),
             total("total_net_revenue").alias("total_net_revenue"),
             total("ticket_count").alias("ticket_count"),
-            ratio(F.sum("score_sum"), F.sum("scored")).alias("avg_satisfaction_score"),
+            *[F.sum(name).alias(name) for name in SCORE_SUMS],
         )
+        .withColumn("avg_satisfaction_score", mean_score())
     )
     return companies.join(customers.select(SOURCE_ROW, "customer_name"), SOURCE_ROW).select(
         "company_row",
@@ -174,4 +173,5 @@ def _links_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each row to the first one with the same keys: one link per row rather than one per pair."""
     keyed = rows.dropna(subset=list(keys))
     groups = keyed.groupBy(*keys).agg(F.min(SOURCE_ROW).alias("first_row"), F.count("*").alias("rows"))
-    return lookup_join(keyed, groups.where(F.col("rows") > 1), keys, "inner").select(SOURCE_ROW, "first_row")
+    links = salted_join(keyed, groups.where(F.col("rows") > 1), keys, F.col(SOURCE_ROW), "inner")
+    return links.select(SOURCE_ROW, "first_row")

@@ -18,7 +18,7 @@ from accountlens.functions.money import TOTAL
 from accountlens.functions.rules import DEFAULT_RULES, Rules, low_satisfaction, slow_resolution, value_tier
 from accountlens.operators.reshape import computed_once
 from accountlens.operators.sequences import count_below
-from accountlens.plans.profile import known_customer_ids
+from accountlens.plans.profile import known_customer_ids, mean_score, score_sums
 from accountlens.plans.revenue import orders_in
 from accountlens.sources.datasets import Sources
 from accountlens.workspace import materialize
@@ -173,8 +173,7 @@ def profile_snapshots(cleaned: Sources, dates: Sequence[date], rules: Rules = DE
     tickets = resolved.groupBy("customer_id", counts_from("resolved_date")).agg(
         F.sum("resolution_days").alias("days_sum"),
         F.count("resolution_days").alias("timed"),
-        F.sum("satisfaction_score").alias("score_sum"),
-        F.count("satisfaction_score").alias("scored"),
+        *score_sums(),
     )
     facts = orders.unionByName(tickets, allowMissingColumns=True).dropna(subset=["customer_id", "as_of"])
     wanted = known_customer_ids(cleaned.customers).select(
@@ -184,7 +183,7 @@ def profile_snapshots(cleaned: Sources, dates: Sequence[date], rules: Rules = DE
     totals = {name: or_zero(F.sum(name).over(so_far)) for name in facts.drop("customer_id", "as_of").columns}
     snapshots = facts.unionByName(wanted, allowMissingColumns=True).withColumns(totals).where("is_snapshot")
 
-    mean_days, mean_score = ratio("days_sum", "timed"), ratio("score_sum", "scored")
+    mean_days = ratio("days_sum", "timed")
     return snapshots.select(
         "customer_id",
         "as_of",
@@ -192,6 +191,6 @@ def profile_snapshots(cleaned: Sources, dates: Sequence[date], rules: Rules = DE
         F.col("revenue").alias("total_net_revenue"),
         value_tier(F.col("revenue"), rules).alias("value_tier"),
         mean_days.alias("avg_resolution_days"),
-        mean_score.alias("avg_satisfaction_score"),
-        (low_satisfaction(mean_score, rules) | slow_resolution(mean_days, rules)).alias("support_risk"),
+        mean_score().alias("avg_satisfaction_score"),
+        (low_satisfaction(mean_score(), rules) | slow_resolution(mean_days, rules)).alias("support_risk"),
     )

@@ -12,15 +12,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.functions.aggregates import or_zero, ratio, total
+from accountlens.functions.aggregates import exact_parts, mean_of_parts, or_zero, ratio, total
 from accountlens.functions.rules import DEFAULT_RULES, Rules, risk_flag, value_tier
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_last
 from accountlens.operators.reshape import apply_where_present, column_or_null
 from accountlens.sources.datasets import SOURCE_ROW
 
+# What the profile adds to the CRM's columns. They replace any of these that have the same name.
+COMPUTED_COLUMNS = (
+    "order_count",
+    "total_net_revenue",
+    "average_order_value",
+    "last_order_date",
+    "ticket_count",
+    "avg_resolution_days",
+    "avg_satisfaction_score",
+    "value_tier",
+    "risk_flag",
+)
 # A customer without orders or tickets has 0 of these. Its last order date and ticket means stay unknown.
 ZERO_WHEN_ABSENT = ("order_count", "total_net_revenue", "average_order_value", "ticket_count")
+SCORE_SUMS = ("score_millionths_sum", "score_rest_sum", "score_count")
 
 
 def known_customer_ids(customers: DataFrame) -> DataFrame:
@@ -45,14 +58,30 @@ def order_summary(orders: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return _per_customer(orders, scope, figures)
 
 
+def score_parts() -> dict[str, Column]:
+    """What a ticket adds to the three sums from which :func:`mean_score` follows."""
+    score = F.col("satisfaction_score")
+    return dict(zip(SCORE_SUMS, (*exact_parts(score), score.isNotNull().cast("bigint"))))
+
+
+def score_sums() -> list[Column]:
+    """Those three sums over tickets."""
+    return [F.sum(part).alias(name) for name, part in score_parts().items()]
+
+
+def mean_score() -> Column:
+    """The mean satisfaction score from those sums. It does not depend on the order in which they were added up."""
+    return mean_of_parts(*map(F.col, SCORE_SUMS))
+
+
 def ticket_summary(tickets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Ticket count, open ones included, mean days to resolution and mean score of every customer."""
     figures = [
         F.count("ticket_id").alias("ticket_count"),
         F.avg("resolution_days").alias("avg_resolution_days"),
-        F.avg("satisfaction_score").alias("avg_satisfaction_score"),
+        *score_sums(),
     ]
-    return _per_customer(tickets, scope, figures)
+    return _per_customer(tickets, scope, figures).withColumn("avg_satisfaction_score", mean_score()).drop(*SCORE_SUMS)
 
 
 def fill_zero_metrics(profile: DataFrame) -> DataFrame:
@@ -67,7 +96,7 @@ def join_summary(
 
     Each repeat of an id gets the full figures, and figures of ids that the CRM lacks appear nowhere.
     """
-    joined = fill_zero_metrics(lookup_join(customers, summary, [*scope, "customer_id"]))
+    joined = fill_zero_metrics(lookup_join(customers.drop(*COMPUTED_COLUMNS), summary, [*scope, "customer_id"]))
     return joined.withColumn("value_tier", value_tier(F.col("total_net_revenue"), rules))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import or_zero
 from accountlens.functions.rules import DEFAULT_RULES, Rules, low_satisfaction
+from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import top_per_group
 from accountlens.operators.sequences import as_of_join
 from accountlens.plans.profile import known_customer_ids
@@ -20,7 +21,7 @@ def ticket_preceding_order(orders: DataFrame, tickets: DataFrame) -> DataFrame:
     )
     return as_of_join(
         tickets.select("ticket_id", "customer_id", "created_date"),
-        purchases,
+        lookup_join(purchases, known_customer_ids(tickets), ["customer_id"], "left_semi"),
         ["customer_id"],
         moment="created_date",
         history_moment="order_date",

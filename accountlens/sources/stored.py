@@ -2,6 +2,10 @@
 
 Each batch writes only the rows it adds or changes, into a new folder that counts once Spark has marked it
 complete. Nothing is ever overwritten or removed, so a stop at any moment leaves the last complete state.
+
+A table that batches look rows up in is laid out for that. Each part is partitioned and sorted by a hash bucket of the
+lookup column and then by the column itself, in small Parquet pages. A lookup pushes its buckets and its range of values
+into the scan, which skips the files, row groups and pages that cannot hold them.
 """
 
 from __future__ import annotations
@@ -13,11 +17,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
 from accountlens.errors import NotPublishedError
+from accountlens.functions.rules import is_true
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_last
 from accountlens.sources import filesystem
@@ -25,8 +30,14 @@ from accountlens.workspace import materialize, passing_step
 
 # A job that knows which of its rows have a new key can say so in this column, and spare every read from looking.
 REPLACES = "_replaces"
+# A row for which this column is true takes its key out of the table.
+REMOVES = "_removes"
 
 _BATCH = "_batch"
+_BUCKET = "_bucket"
+_OWN_COLUMNS = {_BATCH: LongType(), _BUCKET: IntegerType(), REMOVES: BooleanType()}
+_BUCKETS = 4_096
+_ROWS_PER_PAGE = 1_000
 _PART_NAME = re.compile(r"(\d{12})-(\d{12})-[0-9a-f]+")
 
 
@@ -42,7 +53,7 @@ class StoredTable:
 
     So that reading stays cheap, every ``merge_every`` batches are written once more as one part, and so in turn are
     as many of those parts. After a million batches a row has been copied only a few times. One job writes a table
-    at a time.
+    at a time. ``lookup_by`` names the column by which rows are looked up, and must not change for a table.
     """
 
     spark: SparkSession
@@ -50,6 +61,7 @@ class StoredTable:
     name: str
     keys: Sequence[str] = ()
     merge_every: int = 32
+    lookup_by: str | None = None
 
     def __post_init__(self) -> None:
         if self.merge_every < 2:
@@ -71,35 +83,38 @@ class StoredTable:
         if span > 1:
             due = [part for part in self._parts() if part.last_batch > batch_id - span]
             with passing_step(self.spark):
-                self._write(due[0].first_batch, batch_id, self._combined(due))
+                merged = self._combined(due)
+                self._write(due[0].first_batch, batch_id, merged if due[0].first_batch else _present(merged))
         return True
 
     def append_and_read(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return a scan of its rows for the job to go on with."""
         self.append(batch_id, rows)
         stored = self._scan(self._parts(batch_id + 1)[-1:], rows)
-        return stored.where(F.col(_BATCH) == batch_id).drop(_BATCH)
+        return stored.where(F.col(_BATCH) == batch_id).drop(*_OWN_COLUMNS)
 
     def read(self) -> DataFrame:
         """The current rows."""
         parts = self._parts()
         if not parts:
             raise NotPublishedError(f"Nothing is stored in {filesystem.join(self.folder, self.name)} yet")
-        return self._combined(parts).drop(_BATCH, REPLACES)
+        return _present(self._combined(parts)).drop(*_OWN_COLUMNS, REPLACES)
 
     def lookup(self, before_batch: int, like: DataFrame, matching: DataFrame | None = None) -> DataFrame:
         """The rows as they stood before a batch, with the columns of ``like``; none if nothing was stored.
 
         With ``matching``, only those that agree with one of its rows in all its columns, nulls included. These
-        columns must be ones that never change for a key.
+        columns must be ones that never change for a key. If ``lookup_by`` is among them, the scan is pruned.
         """
         parts = self._parts(before_batch)
         if not parts:
             return like.limit(0)
         rows = self._scan(parts, like)
         if matching is not None:
+            if self.lookup_by in matching.columns:
+                rows = rows.where(self._may_match(matching))
             rows = lookup_join(rows, matching, matching.columns, "left_semi", match_nulls=True)
-        return (keep_last(rows, self.keys, _BATCH) if self.keys else rows).drop(_BATCH)
+        return _present(keep_last(rows, self.keys, _BATCH) if self.keys else rows).drop(*_OWN_COLUMNS)
 
     def superseded(self) -> list[str]:
         """The folders that no read and no replay will need again, for a retention job to clear away."""
@@ -107,9 +122,25 @@ class StoredTable:
         needed = {*self._parts(), *self._parts(last)}
         return sorted(part.path for part in self._listed() if part.last_batch < last and part not in needed)
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.lookup_by).cast("string")), F.lit(_BUCKETS))
+
+    def _may_match(self, matching: DataFrame) -> Column:
+        """A filter of bounded size, which Parquet can answer from its statistics, that keeps all matching rows."""
+        value = F.col(self.lookup_by)
+        buckets, lowest, highest, has_null = matching.agg(
+            F.collect_set(self._bucket()), F.min(value), F.max(value), F.bool_or(value.isNull())
+        ).first()
+        if not buckets:
+            return F.lit(False)
+        in_buckets = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
+        if isinstance(matching.schema[self.lookup_by].dataType, StructType):
+            return in_buckets
+        return in_buckets & (value.between(lowest, highest) | (value.isNull() & has_null))
+
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
         """The replaced keys are found first, so that the rows need not be shuffled if these are few."""
-        like = self.spark.read.parquet(parts[0].path).drop(_BATCH)
+        like = self.spark.read.parquet(parts[0].path).drop(*_OWN_COLUMNS)
         rows = self._scan(parts, like)
         if not self.keys or len(parts) == 1:
             return rows
@@ -120,12 +151,17 @@ class StoredTable:
         return contested.where(F.coalesce("_newest", _BATCH) == F.col(_BATCH)).drop("_newest")
 
     def _scan(self, parts: Sequence[_Part], like: DataFrame) -> DataFrame:
-        schema = StructType([*like.schema, StructField(_BATCH, LongType())])
+        schema = StructType([*like.schema, *(StructField(*column) for column in _OWN_COLUMNS.items())])
         return self.spark.read.schema(schema).parquet(*[part.path for part in parts])
 
     def _write(self, first_batch: int, last_batch: int, rows: DataFrame) -> None:
         part_name = f"{first_batch:012d}-{last_batch:012d}-{uuid.uuid4().hex}"
-        rows.write.parquet(filesystem.join(self.folder, self.name, part_name))
+        writer = rows.write
+        if self.lookup_by:
+            bucketed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            writer = bucketed.sortWithinPartitions(_BUCKET, self.lookup_by).write
+            writer = writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.parquet(filesystem.join(self.folder, self.name, part_name))
 
     def _listed(self) -> list[_Part]:
         entries = filesystem.entries(self.spark, filesystem.join(self.folder, self.name))
@@ -140,3 +176,7 @@ class StoredTable:
                 parts.append(part)
                 before_batch = part.first_batch
         return parts[::-1]
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~is_true(F.col(REMOVES)))

@@ -25,7 +25,7 @@ _ALERT = ["customer_id", "value_tier"]
 
 def tier_alerts(spark: SparkSession, folder: str) -> StoredTable:
     """One row per customer and tier reached, with the order that did it and the revenue including that order."""
-    return StoredTable(spark, folder, "tier_alerts")
+    return StoredTable(spark, folder, "tier_alerts", lookup_by="customer_id")
 
 
 def start_tier_alerts(
@@ -53,7 +53,8 @@ def _raise_alerts(alerts: StoredTable, rules: Rules, orders: DataFrame, batch_id
         .where(reaches_tier(F.col("revenue_before") + F.col("gain")))
         .select(*_ALERT, "revenue_before")
     )
-    contenders = within_reach.join(alerts.lookup(batch_id, within_reach.select(*_ALERT)), _ALERT, "left_anti")
+    raised = alerts.lookup(batch_id, within_reach.select(*_ALERT), matching=within_reach.select(*_ALERT))
+    contenders = within_reach.join(raised, _ALERT, "left_anti")
     running = scan_in_order(
         lookup_join(orders, contenders, ["customer_id"], "inner"), _ALERT, [SOURCE_ROW], sums={"added": "net_revenue"}
     ).withColumn("running_revenue", F.col("revenue_before") + F.col("added").cast(NARROW_TOTAL))
@@ -64,7 +65,7 @@ def _raise_alerts(alerts: StoredTable, rules: Rules, orders: DataFrame, batch_id
 
 def _update_standings(orders: DataFrame, batch_id: int, folder: str) -> DataFrame:
     """Each buyer in the batch with its revenue before and after it, and the most that it can ``gain`` on the way."""
-    standings = StoredTable(orders.sparkSession, folder, "customer_standings", ["customer_id"])
+    standings = StoredTable(orders.sparkSession, folder, "customer_standings", ["customer_id"], lookup_by="customer_id")
     moves = orders.groupBy("customer_id").agg(
         F.sum("net_revenue").cast(NARROW_TOTAL).alias("revenue"),
         total("net_revenue", where=F.col("net_revenue") > 0).cast(NARROW_TOTAL).alias("gain"),

@@ -3,7 +3,8 @@
 A stream-stream join would pair every ticket with every recent order of its customer, and would have to keep
 both sides in its state forever. Instead, time is cut into blocks as long as the window, and only the first and
 last order of each customer and block are stored. These two stand for any number of orders between them, and a
-ticket has to look at just two blocks: its own and the one before.
+ticket has to look at just two blocks: its own and the one before. Only tickets without a match wait for later orders,
+and a batch reads only the blocks of time that it touches.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_tickets, type_orders
 from accountlens.session import side_by_side
 from accountlens.sources.datasets import SOURCE_ROW
-from accountlens.sources.stored import StoredTable
+from accountlens.sources.stored import REMOVES, StoredTable
 from accountlens.streaming.repeats import admitted, with_passes
 from accountlens.streaming.runtime import process_batches
+from accountlens.workspace import materialize
 
 _BLOCK = ["customer_id", "block"]
 # Tickets that agree in these columns share their fate, so they are kept as one row with their number.
@@ -34,6 +36,11 @@ def tickets_after_orders(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, "tickets_after_orders", ["ticket_day"])
 
 
+def waiting_contacts(spark: SparkSession, folder: str) -> StoredTable:
+    """The tickets that follow no order so far."""
+    return StoredTable(spark, folder, "contacts", _CONTACT, lookup_by="block")
+
+
 def start_tickets_after_orders(
     orders: DataFrame, tickets: DataFrame, folder: str, window_hours: int = 72, every: str | None = None
 ) -> StreamingQuery:
@@ -50,26 +57,34 @@ def start_tickets_after_orders(
 
 
 def _match_batch(daily: StoredTable, window_hours: int, events: DataFrame, batch_id: int) -> None:
-    """Match the new tickets with all orders so far, and the earlier tickets with the new orders."""
-    blocks, contacts, matched = (
-        StoredTable(daily.spark, daily.folder, name) for name in ("order_blocks", "contacts", "matched_contacts")
-    )
+    """Match the new tickets with all orders so far, and the waiting tickets with the new orders."""
+    blocks = StoredTable(daily.spark, daily.folder, "order_blocks", lookup_by="block")
+    waiting = waiting_contacts(daily.spark, daily.folder)
     new_blocks, new_contacts = side_by_side(
         daily.spark,
         lambda: blocks.append_and_read(batch_id, _order_blocks(events, window_hours)),
-        lambda: contacts.append_and_read(batch_id, _contacts(events, batch_id)),
+        lambda: materialize(_contacts(events, batch_id, window_hours)),
     )
 
-    asking_now = _in_both_blocks(new_contacts, window_hours)
-    asked_earlier = _in_both_blocks(contacts.lookup(batch_id, new_contacts), window_hours)
-    all_blocks = _merged(blocks.lookup(batch_id + 1, new_blocks, matching=asking_now.select(*_BLOCK).distinct()))
-    met = lookup_join(asking_now, all_blocks, _BLOCK, "inner").unionByName(
-        lookup_join(asked_earlier, new_blocks, _BLOCK, "inner")
+    def match(contacts: DataFrame, orders: DataFrame) -> DataFrame:
+        asking = contacts.withColumn("_own", F.col("block")).withColumn("block", _block_and(-1))
+        follows = F.col("created_date").between(F.col("first_order"), F.col("last_order") + hours(window_hours))
+        met = lookup_join(asking, orders, _BLOCK, "inner").where(follows)
+        return met.withColumn("block", F.col("_own")).select(*contacts.columns)
+
+    def reach(rows: DataFrame, step: int) -> DataFrame:
+        return rows.select("customer_id", _block_and(step).alias("block")).distinct()
+
+    earlier_orders, earlier_contacts = side_by_side(
+        daily.spark,
+        lambda: _merged(blocks.lookup(batch_id + 1, new_blocks, matching=reach(new_contacts, -1))),
+        lambda: waiting.lookup(batch_id, new_contacts, matching=reach(new_blocks, 1)),
     )
-    follows = F.col("created_date").between(F.col("first_order"), F.col("last_order") + hours(window_hours))
-    found = met.where(follows).select(*new_contacts.columns).distinct()
-    new_matches = matched.append_and_read(batch_id, found.join(matched.lookup(batch_id, found), _CONTACT, "left_anti"))
-    _count(daily, batch_id, new_contacts, new_matches)
+    matches = materialize(match(new_contacts, earlier_orders).union(match(earlier_contacts, new_blocks)).distinct())
+    unmatched = new_contacts.dropna(subset="customer_id").join(matches, _CONTACT, "left_anti")
+    served = matches.where(F.col("arrived_in") < batch_id).withColumn(REMOVES, F.lit(True))
+    waiting.append(batch_id, unmatched.unionByName(served, allowMissingColumns=True))
+    _count(daily, batch_id, new_contacts, matches)
 
 
 def _order_blocks(events: DataFrame, window_hours: int) -> DataFrame:
@@ -84,14 +99,15 @@ def _merged(blocks: DataFrame) -> DataFrame:
     return blocks.groupBy(*_BLOCK).agg(*ends)
 
 
-def _contacts(events: DataFrame, batch_id: int) -> DataFrame:
+def _contacts(events: DataFrame, batch_id: int, window_hours: int) -> DataFrame:
     tickets = events.dropna(subset="created_date").withColumn("arrived_in", F.lit(batch_id).cast("bigint"))
-    return tickets.groupBy(*_CONTACT).agg(F.count("*").alias("tickets"))
+    block = time_block(F.col("created_date"), window_hours)
+    return tickets.groupBy(*_CONTACT).agg(F.count("*").alias("tickets"), block.alias("block"))
 
 
-def _in_both_blocks(contacts: DataFrame, window_hours: int) -> DataFrame:
-    own = time_block(F.col("created_date"), window_hours)
-    return contacts.withColumn("block", F.explode(F.array(own, own - 1)))
+def _block_and(step: int) -> Column:
+    """A row for its own block, and one for the block so many steps on."""
+    return F.explode(F.array("block", F.col("block") + step))
 
 
 def _count(daily: StoredTable, batch_id: int, new_contacts: DataFrame, new_matches: DataFrame) -> None:

@@ -12,22 +12,31 @@ from accountlens.functions.rules import DEFAULT_RULES, Rules
 from accountlens.plans.cleaning import clean_tickets
 from accountlens.plans.profile import ticket_summary
 from accountlens.plans.risk import with_support_reasons
-from accountlens.sources.stored import StoredTable
-from accountlens.streaming.runtime import store_batches
+from accountlens.sources.stored import REMOVES, StoredTable
+from accountlens.streaming.runtime import process_batches
+
+
+def watch_list(spark: SparkSession, folder: str) -> StoredTable:
+    """The customers at risk now, with their ticket figures and the reasons."""
+    return StoredTable(spark, folder, "watch_list", ["customer_id"], lookup_by="customer_id")
 
 
 def start_watch_list(
     tickets: DataFrame, folder: str, rules: Rules = DEFAULT_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each customer's ticket figures and risks up to date. Tickets may arrive in any order."""
-    standings, judge = _support_standings(tickets.sparkSession, folder), partial(with_support_reasons, rules=rules)
-    return store_batches(ticket_summary(clean_tickets(tickets)), judge, standings, every)
+    """Add, update and remove customers on the :func:`watch_list`. Tickets may arrive in any order."""
+    listed, judge = watch_list(tickets.sparkSession, folder), partial(with_support_reasons, rules=rules)
+    return process_batches(ticket_summary(clean_tickets(tickets)), judge, partial(_revise, listed), listed, every)
 
 
 def read_watch_list(spark: SparkSession, folder: str) -> DataFrame:
-    """The customers at risk now. An update that clears both risks takes a customer off the list."""
-    return _support_standings(spark, folder).read().where(F.col("low_satisfaction") | F.col("slow_resolution"))
+    """The rows of the :func:`watch_list`."""
+    return watch_list(spark, folder).read()
 
 
-def _support_standings(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, "support_standings", ["customer_id"])
+def _revise(listed: StoredTable, standings: DataFrame, batch_id: int) -> None:
+    """Customers who are not at risk, and were not before, leave no trace in the table."""
+    at_risk = F.col("low_satisfaction") | F.col("slow_resolution")
+    content = standings.where(~at_risk).select("customer_id")
+    recovered = listed.lookup(batch_id, content, matching=content).withColumn(REMOVES, F.lit(True))
+    listed.append(batch_id, standings.where(at_risk).unionByName(recovered, allowMissingColumns=True))

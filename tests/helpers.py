@@ -5,7 +5,8 @@ from __future__ import annotations
 import csv
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
@@ -99,6 +100,29 @@ def final_plan(result: DataFrame) -> str:
     return plan_of(result).split("== Initial Plan ==")[0]
 
 
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the file scans of an action put out, by Spark's own metrics."""
+    listeners, executions = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def items(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    def latest() -> int:
+        listeners.waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    before, total = latest(), 0
+    action()
+    for execution in range(before + 1, latest() + 1):
+        values = executions.executionMetrics(execution).mkString("\n")
+        scans = [node for node in items(executions.planGraph(execution).allNodes()) if "Scan parquet" in node.name()]
+        for metric in (metric for scan in scans for metric in items(scan.metrics())):
+            if metric.name() == "number of output rows":
+                found = re.findall(rf"(?m)^{metric.accumulatorId()} -> ([\d,]+)", values)
+                total += sum(int(value.replace(",", "")) for value in found)
+    return total
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

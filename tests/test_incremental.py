@@ -20,9 +20,18 @@ from accountlens.incremental.profile import refresh_profile, stored_profile
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.profile import customer_profile
 from accountlens.queries.warehouse import Warehouse, as_report
-from accountlens.sources.datasets import Sources
-from accountlens.sources.stored import StoredTable
-from tests.helpers import Stopped, assert_matches_sql, assert_same_rows, frame, rows, stop_before_writing
+from accountlens.sources.datasets import ORDERS, Sources
+from accountlens.sources.stored import REMOVES, StoredTable
+from tests.helpers import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    export,
+    frame,
+    rows,
+    rows_scanned,
+    stop_before_writing,
+)
 
 
 def overlapping_batches(table: DataFrame) -> list[DataFrame]:
@@ -58,6 +67,28 @@ def test_superseded_parts_are_not_needed_for_a_read_or_a_replay(spark, tmp_path)
     assert rows(table.append_and_read(5, batches[0])) == [(5,)]
 
 
+def test_a_removed_key_stays_out_through_merges_until_it_is_added_again(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "t", ["key"], merge_every=2, lookup_by="key")
+    changes = [("a", False), ("b", False), ("b", True), ("c", False), ("a", True), ("b", False)]
+    for number, (change, expected) in enumerate(zip(changes, ["a", "ab", "a", "ac", "c", "bc"])):
+        table.append(number, frame(spark, f"key string, {REMOVES} boolean", [change]))
+        assert rows(table.read()) == [(key,) for key in expected]
+    keys = frame(spark, "key string", [("a",), ("b",), (None,)])
+    assert rows(table.lookup(6, keys, matching=keys)) == [("b",)]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_long_history(spark, tmp_path):
+    table, size = stored_orders(spark, str(tmp_path)), 100_000
+    for number in range(20):
+        # Every batch spans the whole range of ids, so only the buckets can tell them apart.
+        ids = spark.range(number, 20 * size, 20, numPartitions=1)
+        table.append(number, ids.select(F.col("id").cast("string").alias("order_id"), F.col("id").alias("source_row")))
+    tiny = export(spark, ORDERS, [{"order_id": order_id, "source_row": 10**9} for order_id in ("1000", "999", "new")])
+    assert 0 < rows_scanned(spark, lambda: merge_orders(tiny, str(tmp_path))) < 0.05 * 20 * size
+    [added] = (tmp_path / "orders").glob("000000000020-*")
+    assert rows(spark.read.parquet(str(added)), "order_id") == [("new",)]
+
+
 def test_half_written_batch_is_invisible_and_can_be_written_again(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "t")
     table.append(0, frame(spark, "n int", [(1,)]))

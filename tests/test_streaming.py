@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import shutil
 from collections.abc import Callable, Sequence
+from datetime import date
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,9 +15,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from accountlens.incremental.profile import refresh_profile, stored_profile
+from accountlens.plans.cleaning import clean_sources
+from accountlens.plans.lifecycle import profile_snapshots
+from accountlens.plans.profile import customer_profile
 from accountlens.queries.warehouse import FILES_SCHEMA, Warehouse, as_report
 from accountlens.sources import filesystem
-from accountlens.sources.datasets import ORDERS, TICKETS, Dataset
+from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Dataset, Sources
 from accountlens.sources.stored import StoredTable
 from accountlens.streaming import alerts, files, follow_ups, orders, support
 from accountlens.streaming.runtime import process_batches, read_landing
@@ -121,10 +127,32 @@ def test_tier_alerts(spark, land, folder, odd_tables, stopped_at):
 
 
 def test_a_customer_joins_leaves_and_rejoins_the_watch_list(spark, land, folder):
-    tickets = [{"customer_id": "K1", "satisfaction_score": score} for score in "115511"]
+    scores = [pair for score in "115511" for pair in (("K1", score), ("content", "5"))]
+    tickets = [{"customer_id": customer, "satisfaction_score": score} for customer, score in scores]
     for third, listed in enumerate([[(1,)], [], [(14 / 6,)]]):
         support.start_watch_list(land(TICKETS, tickets, [third]), folder).awaitTermination()
         assert rows(support.read_watch_list(spark, folder), "avg_satisfaction_score") == listed
+    stored = spark.read.parquet(f"{folder}/watch_list/*").orderBy("_batch")
+    assert [(row.customer_id, row._removes) for row in stored.collect()] == [("K1", None), ("K1", True), ("K1", None)]
+
+
+def test_a_mean_score_of_exactly_three_is_no_risk_in_any_order_or_job(spark, land, folder):
+    orders_of_scores = list(permutations(["4.8", "4.6", "1.6", "1.0"]))
+    tickets = [
+        {"customer_id": str(key), "resolved_date": "2024-01-01", "satisfaction_score": scores[turn]}
+        for turn in range(4)
+        for key, scores in enumerate(orders_of_scores)
+    ]
+    customers = [{"customer_id": str(key)} for key in range(len(orders_of_scores))]
+    raw = Sources(export(spark, ORDERS), export(spark, CUSTOMERS, customers), export(spark, TICKETS, tickets))
+    expected = [(3.0, False)] * len(customers)
+    assert rows(customer_profile(*clean_sources(raw)), "avg_satisfaction_score", "risk_flag") == expected
+    snapshots = profile_snapshots(clean_sources(raw), [date(2025, 1, 1)])
+    assert rows(snapshots, "avg_satisfaction_score", "support_risk") == expected
+    refresh_profile(raw, 0, folder)
+    assert rows(stored_profile(spark, folder).read(), "avg_satisfaction_score", "risk_flag") == expected
+    support.start_watch_list(land(TICKETS, tickets), folder).awaitTermination()
+    assert support.read_watch_list(spark, folder).isEmpty()
 
 
 def test_watch_list_counts_a_replayed_batch_once(spark, land, folder, odd_tables):
@@ -141,6 +169,9 @@ def test_tickets_find_orders_that_arrive_before_with_or_after_them(spark, land,
     late = land(ORDERS, ODD_ORDERS, [1, 2]), land(TICKETS, ODD_TICKETS, [2])
     follow_ups.start_tickets_after_orders(*late, folder).awaitTermination()
     assert_matches_sql(follow_ups.tickets_after_orders(spark, folder).read(), "tickets_after_orders", odd_tables)
+    matched = sum(count for (count,) in rows(follow_ups.tickets_after_orders(spark, folder).read(), "tickets_after_order"))
+    waiting = sum(count for (count,) in rows(follow_ups.waiting_contacts(spark, folder).read(), "tickets"))
+    assert matched + waiting == Warehouse(spark, odd_tables).tickets.dropna(subset=["customer_id", "created_date"]).count()
 
 
 def test_order_files_are_loaded_once_and_broken_ones_set_aside(spark, tmp_path, folder):

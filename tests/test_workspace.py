@@ -8,14 +8,21 @@ from unittest import mock
 import pytest
 
 from accountlens.session import side_by_side
-from accountlens.workspace import SHARED_FOLDER_SETTING, materialize, passing_step, shared_folder
+from accountlens.workspace import (
+    MOUNTED_FOLDER_SETTING,
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_step,
+    passing_step,
+    shared_folder,
+)
 from tests.helpers import rows, settings
 
 
 def test_a_step_removes_its_own_working_tables_and_no_others(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
         with settings(spark, {SHARED_FOLDER_SETTING: tmp_path}):
-            lasting = materialize(spark.range(2))
+            lasting = materialize_step(spark, lambda: materialize(spark.range(2)))
             with passing_step(spark):
                 materialize(lasting)
                 side_by_side(spark, lambda: materialize(lasting))
@@ -31,6 +38,15 @@ def test_a_cluster_has_to_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_a_cluster_refuses_a_local_folder_unless_it_is_said_to_be_mounted(spark, monkeypatch):
+    local_folder = shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="every executor"):
+        shared_folder(spark)
+    with settings(spark, {MOUNTED_FOLDER_SETTING: "true"}):
+        assert shared_folder(spark) == local_folder
+
+
 def test_actions_run_at_once_and_answer_in_order(spark):
     meeting = Barrier(2, timeout=30)
 

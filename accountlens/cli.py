@@ -19,11 +19,13 @@ from accountlens.incremental.merge import merge_orders, upsert_customers
 from accountlens.incremental.profile import refresh_profile
 from accountlens.jobs.audit import audit_sources
 from accountlens.jobs.backfill import backfill_profile
-from accountlens.jobs.batch import run_batch
+from accountlens.jobs.batch import run_batch, run_workbooks
 from accountlens.jobs.compare import compare_runs
 from accountlens.jobs.dashboard import open_dashboard
+from accountlens.jobs.erasure import SourceStore, erase_closed_accounts
 from accountlens.jobs.folders import run_folders
 from accountlens.jobs.quarantine import quarantine_orders
+from accountlens.plans.changes import HALF_A_CENT
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.quality import report_order
 from accountlens.plans.repair import repair_sources
@@ -53,6 +55,11 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(results.quality_report.orderBy(report_order()))
 
 
+def _workbooks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the batch job from a data folder that holds a folder of workbooks for each export."""
+    _show(run_workbooks(spark, args.data, args.output, _rules(args)).quality_report.orderBy(report_order()))
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the defects of the raw exports and publish only that report."""
     _show(audit_sources(load_sources(spark, args.data), args.output).orderBy(report_order()))
@@ -72,7 +79,7 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
     """List how the profile in the output folder differs from that of an earlier run, given as the data folder."""
-    _show(compare_runs(spark, args.data, args.output).groupBy("change").count())
+    _show(compare_runs(spark, args.data, args.output, args.min_difference).groupBy("change").count())
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,6 +92,17 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     backfill_profile(clean_sources(load_sources(spark, args.data)), args.as_of, args.output, _rules(args))
 
 
+def _store(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the data folder's exports into a new store, from which customers can be erased."""
+    SourceStore(spark, args.output).create(load_sources(spark, args.data))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase closed accounts from the store given as the data folder, and publish the results without them."""
+    log = erase_closed_accounts(SourceStore(spark, args.data), args.cutoff, args.output, _rules(args))
+    _show(log.groupBy().sum())
+
+
 def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the data folder's orders into the cleaned orders stored in the output folder."""
     merge_orders(in_delivery(resolve_source(spark, args.data, ORDERS), args.number), args.output)
@@ -161,13 +179,17 @@ def _parser() -> argparse.ArgumentParser:
     batch = command("batch", _batch, rules)
     batch.add_argument("--date-format", **repeatable, help="a format beside ISO, such as dd/MM/yyyy; may be repeated")
     batch.add_argument("--repair", action="store_true", help="also mend ids, spellings, repeats and impossible values")
+    command("workbooks", _workbooks, rules)
     command("audit", _audit)
     command("folders", _folders, rules)
     dashboard = command("dashboard", _dashboard)
     for name in ("region", "tier", "segment", "industry"):
         dashboard.add_argument(f"--{name}", **repeatable, help=f"keep this {name}; may be repeated")
     dashboard.add_argument("--risk-only", action="store_true", help="keep only the customers at risk")
-    command("compare", _compare)
+    compare = command("compare", _compare)
+    compare.add_argument("--min-difference", type=Decimal, default=HALF_A_CENT, help="revenues this far apart differ")
+    command("store", _store)
+    command("erase", _erase, rules).add_argument("cutoff", type=date.fromisoformat, help="silent since, as yyyy-MM-dd")
     command("quarantine", _quarantine)
     command("backfill", _backfill, rules).add_argument("as_of", nargs="+", type=date.fromisoformat, help="yyyy-MM-dd")
     for incremental in (

@@ -19,8 +19,10 @@ from accountlens.plans.profile import customer_profile
 from accountlens.plans.summaries import Summaries, as_metric_rows, metric_order, summary_outputs
 from accountlens.session import side_by_side
 from accountlens.sources.datasets import SOURCE_ROW, Sources
+from accountlens.sources.decoding import scan_files
 from accountlens.sources.discovery import load_sources
 from accountlens.sources.published import read_output, write_csv
+from accountlens.sources.workbook_export import sources_from_workbooks
 from accountlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -50,10 +52,21 @@ def run_batch(
     A missing source or column stops the job before anything is written, and a failed write is an error.
     ``clean`` may be replaced by one that knows more date formats, or by ``repair_sources``.
     """
-    raw = load_sources(spark, data_folder)
+    return publish_results(load_sources(spark, data_folder), output_folder, rules, clean)
+
+
+def run_workbooks(spark: SparkSession, data_folder: str, output_folder: str, rules: Rules = DEFAULT_RULES) -> Results:
+    """Run the whole job from a data folder in which each export is a folder of workbooks, named after it."""
+    return publish_results(sources_from_workbooks(scan_files(spark, data_folder)), output_folder, rules)
+
+
+def publish_results(
+    raw: Sources, output_folder: str, rules: Rules = DEFAULT_RULES, clean: Callable[[Sources], Sources] = clean_sources
+) -> Results:
+    """The job from the loaded exports on."""
     raw.check_columns()
     report, (orders, profile) = side_by_side(
-        spark,
+        raw.orders.sparkSession,
         lambda: audit_sources(raw, output_folder),
         lambda: build_profile(clean(raw), rules),
     )
@@ -70,14 +83,14 @@ def build_profile(cleaned: Sources, rules: Rules, scope: Sequence[str] = ()) ->
     return orders, materialize(customer_profile(orders, cleaned.customers, cleaned.tickets, rules, scope))
 
 
-def save_outputs(profile: DataFrame, summaries: Summaries, folder: str, scope: Sequence[str] = ()) -> None:
-    """Write the profile and its three roll-ups, each in its natural order and split by ``scope``."""
+def save_outputs(profile: DataFrame, summaries: Summaries, folder: str) -> None:
+    """Write the profile and its three roll-ups, each in its natural order."""
     side_by_side(
         profile.sparkSession,
-        lambda: write_csv(profile, folder, "customer_profile", [SOURCE_ROW], scope),
-        lambda: write_csv(summaries.kpi_summary, folder, "kpi_summary", [metric_order()], scope, one_file=True),
-        lambda: write_csv(summaries.region_revenue, folder, "region_revenue", ["region"], scope),
-        lambda: write_csv(summaries.category_revenue, folder, "category_revenue", ["product_category"], scope),
+        lambda: write_csv(profile, folder, "customer_profile", [SOURCE_ROW]),
+        lambda: write_csv(summaries.kpi_summary, folder, "kpi_summary", [metric_order()], one_file=True),
+        lambda: write_csv(summaries.region_revenue, folder, "region_revenue", ["region"]),
+        lambda: write_csv(summaries.category_revenue, folder, "category_revenue", ["product_category"]),
     )
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.jobs.dashboard import read_profile
-from accountlens.plans.changes import profile_changes
+from accountlens.plans.changes import HALF_A_CENT, profile_changes, with_revenue_change
 from accountlens.sources.published import write_csv
 from accountlens.workspace import materialize
 
 
-def compare_runs(spark: SparkSession, earlier_folder: str, later_folder: str) -> DataFrame:
+def compare_runs(
+    spark: SparkSession, earlier_folder: str, later_folder: str, min_difference: Decimal = HALF_A_CENT
+) -> DataFrame:
     """Publish, as ``profile_changes`` beside the later run's results, how its profile differs from the earlier one."""
-    changes = materialize(profile_changes(read_profile(spark, earlier_folder), read_profile(spark, later_folder)))
+    before, after = read_profile(spark, earlier_folder), read_profile(spark, later_folder)
+    changes = materialize(with_revenue_change(profile_changes(before, after, min_difference)))
     write_csv(changes, later_folder, "profile_changes", ["customer_id"])
     return changes

@@ -30,8 +30,11 @@ def read_profile(spark: SparkSession, output_folder: str) -> DataFrame:
 
 def export_selected(profile: DataFrame, selection: Selection | None, export_folder: str) -> DataFrame:
     """Write the selected profile rows as CSV and return them. Without a selection, every option is ticked."""
-    chosen = select_every_option(profile) if selection is None else select_customers(profile, selection)
-    selected = materialize(chosen)
+    # To tick every option the profile is read twice, so it is computed before that rather than after.
+    if selection is None:
+        selected = select_every_option(materialize(profile))
+    else:
+        selected = materialize(select_customers(profile, selection))
     write_csv(selected, export_folder, EXPORT, [SOURCE_ROW] if SOURCE_ROW in selected.columns else [])
     return selected
 

@@ -8,24 +8,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import or_zero
 from accountlens.functions.rules import DEFAULT_RULES, Rules
-from accountlens.jobs.batch import build_profile, save_outputs
+from accountlens.jobs.batch import build_profile
 from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_sources
 from accountlens.plans.delivered import check_files, folder_verdicts
+from accountlens.plans.profile import COMPUTED_COLUMNS
 from accountlens.plans.quality import CHECKS, as_report_rows, report_order
-from accountlens.plans.summaries import KPIS, Summaries, as_metric_rows, category_revenue, kpis, region_revenue
+from accountlens.plans.summaries import KPIS, as_metric_rows, category_revenue, kpis, metric_order, region_revenue
 from accountlens.session import side_by_side
-from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Dataset, Sources
+from accountlens.sources.datasets import CUSTOMERS, DATASETS, SOURCE_ROW, Dataset, Sources
 from accountlens.sources.decoding import as_cells, as_table, file_outcomes
 from accountlens.sources.deliveries import decode_all, decode_sources, source_status
-from accountlens.sources.published import write_csv
+from accountlens.sources.published import EXTRA_NAMES, EXTRA_VALUES, write_csv, write_csv_per_group
 from accountlens.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -33,53 +35,100 @@ logger = logging.getLogger(__name__)
 _FOLDER = ["folder_id"]
 
 
+class _Deliveries(NamedTuple):
+    """Each folder's verdict, the usable folders, and the decoded blocks of their three sources."""
+
+    verdicts: DataFrame
+    usable: DataFrame
+    blocks: Mapping[Dataset, DataFrame]
+
+
 def run_folders(files: DataFrame, output_folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the five results of every usable folder, and return each folder's status and key figures.
 
-    Each result has a subfolder per ``folder_id``. The other folders are listed, with what is wrong with them,
-    in ``failed_folders``.
+    Each result has a subfolder for every usable ``folder_id``, with a header even if it has no rows. The other
+    folders are listed, with what is wrong with them, in ``failed_folders``.
     """
-    blocks = materialize(decode_sources(files))
-    verdicts = materialize(folder_verdicts(source_status(files, blocks)))
-    usable = verdicts.where(F.col("status") == "ok").select(*_FOLDER)
-    usable_blocks = lookup_join(blocks, usable, _FOLDER, "left_semi")
-    by_dataset = {dataset: usable_blocks.where(F.col("dataset") == dataset.name) for dataset in DATASETS}
-
+    verdicts, usable, _ = deliveries = _receive(files)
     report, (orders, profile), _ = side_by_side(
         files.sparkSession,
-        lambda: _audit(by_dataset, output_folder),
-        lambda: build_profile(clean_sources(_as_sources(by_dataset), _FOLDER), rules, _FOLDER),
+        lambda: _audit(deliveries, output_folder),
+        lambda: _build_profiles(deliveries, rules),
         lambda: report_problems(verdicts, output_folder, "failed_folders"),
     )
     figures = materialize(_key_figures(usable, profile))
-    kpi_rows = as_metric_rows(figures.drop("risk_rows"), _FOLDER)
-    summaries = Summaries(kpi_rows, region_revenue(profile, _FOLDER), category_revenue(orders, _FOLDER))
-    save_outputs(profile, summaries, output_folder, _FOLDER)
+    summaries = {
+        "kpi_summary": (as_metric_rows(figures.drop("risk_rows"), _FOLDER), metric_order()),
+        "region_revenue": (region_revenue(profile, _FOLDER), "region"),
+        "category_revenue": (category_revenue(orders, _FOLDER), "product_category"),
+    }
+    writes = [
+        partial(write_csv_per_group, rows, usable, output_folder, name, [order])
+        for name, (rows, order) in summaries.items()
+    ]
+    side_by_side(files.sparkSession, partial(_publish_profiles, profile, deliveries, output_folder), *writes)
 
     outcomes = verdicts.join(_order_counts(report), _FOLDER, "left").join(figures, _FOLDER, "left")
     return outcomes.select(*_FOLDER, "status", "raw_orders", "duplicate_orders", *KPIS, "risk_rows")
 
 
-def _as_sources(blocks: Mapping[Dataset, DataFrame]) -> Sources:
-    tables = (as_table(own, _FOLDER, dataset.columns) for dataset, own in blocks.items())
-    return Sources(*(table.withColumnRenamed("row_no", SOURCE_ROW) for table in tables))
+def publish_folder_profiles(files: DataFrame, output_folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish only the profile of every usable folder, and return them all with each row's ``row_no``.
+
+    A CRM file may have columns of its own. They are published under their names, and returned as two lists.
+    """
+    deliveries = _receive(files)
+    _, profile = _build_profiles(deliveries, rules)
+    _publish_profiles(profile, deliveries, output_folder)
+    row_no = F.col(SOURCE_ROW).alias("row_no")
+    return profile.select(*_FOLDER, row_no, *CUSTOMERS.columns, *COMPUTED_COLUMNS, EXTRA_NAMES, EXTRA_VALUES)
+
+
+def _receive(files: DataFrame) -> _Deliveries:
+    blocks = materialize(decode_sources(files))
+    verdicts = materialize(folder_verdicts(source_status(files, blocks)))
+    usable = verdicts.where(F.col("status") == "ok").select(*_FOLDER)
+    blocks = lookup_join(blocks, usable, _FOLDER, "left_semi")
+    return _Deliveries(verdicts, usable, {dataset: blocks.where(F.col("dataset") == dataset.name) for dataset in DATASETS})
+
+
+def _extra_names(header: Column) -> Column:
+    """The names, each once, that are not those of the profile's own columns."""
+    return F.array_except(F.array_compact(header), F.lit([*CUSTOMERS.columns, *COMPUTED_COLUMNS]))
+
+
+def _build_profiles(deliveries: _Deliveries, rules: Rules) -> tuple[DataFrame, DataFrame]:
+    def load(dataset: Dataset) -> DataFrame:
+        rest = "rest" if dataset is CUSTOMERS else None
+        table = as_table(deliveries.blocks[dataset], _FOLDER, dataset.columns, rest=rest)
+        return table.withColumnRenamed("row_no", SOURCE_ROW)
+
+    raw, names = Sources(*map(load, DATASETS)), _extra_names(F.col("rest.name"))
+    values = F.transform(names, lambda name: F.get("rest.value", F.array_position("rest.name", name).cast("int") - 1))
+    customers = raw.customers.withColumns({EXTRA_NAMES: names, EXTRA_VALUES: values}).drop("rest")
+    return build_profile(clean_sources(raw._replace(customers=customers), _FOLDER), rules, _FOLDER)
+
+
+def _publish_profiles(profile: DataFrame, deliveries: _Deliveries, output_folder: str) -> None:
+    crm_files = file_outcomes(deliveries.blocks[CUSTOMERS])
+    folders = crm_files.select(*_FOLDER, _extra_names(F.col("header")).alias(EXTRA_NAMES))
+    write_csv_per_group(profile, folders, output_folder, "customer_profile", [SOURCE_ROW])
 
 
-def _audit(blocks: Mapping[Dataset, DataFrame], output_folder: str) -> DataFrame:
+def _audit(deliveries: _Deliveries, output_folder: str) -> DataFrame:
     """Publish and return the quality report of every folder."""
     parts = [
         as_report_rows(check_files(own, _FOLDER, CHECKS[dataset.name]), dataset.name, _FOLDER)
-        for dataset, own in blocks.items()
+        for dataset, own in deliveries.blocks.items()
     ]
     report = materialize(reduce(DataFrame.unionByName, parts))
-    write_csv(report, output_folder, "quality_report", [report_order()], _FOLDER)
+    write_csv_per_group(report, deliveries.usable, output_folder, "quality_report", [report_order()])
     return report
 
 
 def _key_figures(folders: DataFrame, profile: DataFrame) -> DataFrame:
     """The KPIs and the risk count of each folder, also of one without any customer."""
-    risks = profile.groupBy(*_FOLDER).agg(F.count_if("risk_flag").alias("risk_rows"))
-    figures = folders.join(kpis(profile, _FOLDER), _FOLDER, "left").join(risks, _FOLDER, "left")
+    figures = folders.join(kpis(profile, _FOLDER, [F.count_if("risk_flag").alias("risk_rows")]), _FOLDER, "left")
     return figures.withColumns({name: or_zero(name) for name in ("customers", "total_net_revenue", "risk_rows")})
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,25 +12,42 @@ from accountlens.functions.aggregates import or_zero
 from accountlens.functions.money import NARROW_TOTAL
 from accountlens.plans.profile import current_customers
 
+HALF_A_CENT = Decimal("0.005")
+
+# The profile columns that are compared, and what they are called in the result.
+_COMPARED = {"value_tier": "tier", "risk_flag": "risk", "total_net_revenue": "revenue"}
+
 
-def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def profile_changes(before: DataFrame, after: DataFrame, min_difference: Decimal = HALF_A_CENT) -> DataFrame:
     """The customer ids that were ``added`` or ``removed``, or whose tier, risk flag or revenue has ``changed``.
 
     An id is represented by its newest row in each profile. Rows without an id cannot be compared and are left out.
+    Revenues differ from ``min_difference`` on, so rounding noise is no change; one that is not finite counts as null.
     """
 
     def standings(profile: DataFrame, name: str) -> DataFrame:
-        standing = F.struct("value_tier", "risk_flag", F.col("total_net_revenue").cast(NARROW_TOTAL).alias("revenue"))
-        return current_customers(profile).select("customer_id", standing.alias(name))
+        revenue = F.col("total_net_revenue")
+        finite = profile.withColumn("total_net_revenue", F.when(F.abs(revenue) <= sys.float_info.max, revenue))
+        return current_customers(finite).select("customer_id", F.struct(*_COMPARED).alias(name))
 
     old, new = F.col("old"), F.col("new")
+    differs = {name: ~old[name].eqNullSafe(new[name]) for name in _COMPARED}
+    far_apart = F.abs(new["total_net_revenue"] - old["total_net_revenue"]) >= min_difference
+    differs["total_net_revenue"] &= F.coalesce(far_apart, F.lit(True))
+    changed = F.concat_ws(",", *[F.when(condition, name) for name, condition in differs.items()])
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").when(changed != "", "changed")
+
     both = standings(before, "old").join(standings(after, "new"), "customer_id", "full")
-    return both.where(~old.eqNullSafe(new)).select(
+    sides = {"before": old, "after": new}
+    return both.where(change.isNotNull()).select(
         "customer_id",
-        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change"),
-        old["value_tier"].alias("tier_before"),
-        new["value_tier"].alias("tier_after"),
-        old["risk_flag"].alias("risk_before"),
-        new["risk_flag"].alias("risk_after"),
-        (or_zero(new["revenue"]) - or_zero(old["revenue"])).alias("revenue_change"),
+        change.alias("change"),
+        F.when(change == "changed", changed).alias("changed_columns"),
+        *[side[name].alias(f"{label}_{when}") for name, label in _COMPARED.items() for when, side in sides.items()],
     )
+
+
+def with_revenue_change(changes: DataFrame) -> DataFrame:
+    """Add the exact ``revenue_change``, in which an absent side counts as 0."""
+    before, after = (or_zero(F.col(name).try_cast(NARROW_TOTAL)) for name in ("revenue_before", "revenue_after"))
+    return changes.withColumn("revenue_change", after - before)

@@ -80,9 +80,10 @@ def round_metric(figure: Column) -> Column:
     return F.bround(figure, 2)
 
 
-def filtered_kpis(selected: DataFrame) -> DataFrame:
-    """The rounded headline figures of the selected rows, as rows of ``metric`` and ``value``."""
-    return as_metric_rows(kpis(selected).withColumns({name: round_metric(F.col(name)) for name in KPIS}))
+def filtered_kpis(selected: DataFrame, *more_figures: Column) -> DataFrame:
+    """The rounded headline figures of the selected rows, and any others, as rows of ``metric`` and ``value``."""
+    figures = kpis(selected, more_figures=more_figures)
+    return as_metric_rows(figures.withColumns({name: round_metric(F.col(name)) for name in KPIS}))
 
 
 def filtered_region_revenue(selected: DataFrame) -> DataFrame:
@@ -115,23 +116,26 @@ def revenue_by_customer_and_category(orders: DataFrame) -> DataFrame:
 
 def risk_count(selected: DataFrame) -> DataFrame:
     """The number of flagged rows, as ``risk_rows``."""
-    return selected.agg(F.count_if("risk_flag").alias("risk_rows"))
+    return selected.agg(_risk_rows())
 
 
 def dashboard_figures(selected: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Everything the dashboard shows, as rows of ``panel``, ``label`` and ``value``.
 
-    A panel whose source or column is absent is left out.
+    A panel whose source or column is absent is left out. The KPIs and the risk count come from one aggregate.
     """
-    panels = {"kpi": filtered_kpis(selected)}
+    risks = [_risk_rows()] if "risk_flag" in selected.columns else []
+    panels = [(F.when(F.col("label").isin(*KPIS), "kpi").otherwise("risk"), filtered_kpis(selected, *risks))]
     if "region" in selected.columns:
-        panels["region"] = filtered_region_revenue(selected)
+        panels.append((F.lit("region"), filtered_region_revenue(selected)))
     if orders is not None and "customer_id" in selected.columns:
-        panels["category"] = filtered_category_revenue(orders, selected)
-    if "risk_flag" in selected.columns:
-        panels["risk"] = as_metric_rows(risk_count(selected))
+        panels.append((F.lit("category"), filtered_category_revenue(orders, selected)))
     labelled = [
-        figures.toDF("label", "value").select(F.lit(panel).alias("panel"), "label", F.col("value").cast("double"))
-        for panel, figures in panels.items()
+        figures.toDF("label", "value").select(panel.alias("panel"), "label", F.col("value").cast("double"))
+        for panel, figures in panels
     ]
     return reduce(DataFrame.unionByName, labelled)
+
+
+def _risk_rows() -> Column:
+    return F.count_if("risk_flag").alias("risk_rows")

@@ -37,13 +37,13 @@ def summary_outputs(profile: DataFrame, orders: DataFrame) -> Summaries:
     return Summaries(kpi_summary(profile), region_revenue(profile), category_revenue(orders))
 
 
-def kpis(profile: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def kpis(profile: DataFrame, scope: Sequence[str] = (), more_figures: Sequence[Column] = ()) -> DataFrame:
     """The headline figures side by side, one row per ``scope``. A figure whose column is absent is 0."""
     figures = [
         (aggregate(column) if column in profile.columns else F.lit(0)).alias(name)
         for name, (column, aggregate) in KPIS.items()
     ]
-    return profile.groupBy(*scope).agg(*figures)
+    return profile.groupBy(*scope).agg(*figures, *more_figures)
 
 
 def as_metric_rows(figures: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.functions.parsing import COMMON_DATE_FORMATS
-from accountlens.plans import audits, screening
-from accountlens.plans.changes import profile_changes
+from accountlens.plans import audits, changes, screening
 from accountlens.queries.warehouse import Warehouse, as_report
 
 
@@ -71,4 +72,10 @@ def repaired_profile(spark: SparkSession, folder: str) -> DataFrame:
 def repair_impact(spark: SparkSession, folder: str) -> DataFrame:
     """The customers whose revenue, tier or risk flag the repairs would change."""
     tables = Warehouse(spark, folder)
-    return as_report(profile_changes(tables.profile, tables.repaired_profile))
+    affected = changes.with_revenue_change(changes.profile_changes(tables.profile, tables.repaired_profile, Decimal(0)))
+    return as_report(affected.drop("changed_columns", "revenue_before", "revenue_after"))
+
+
+def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The customers that were added, removed, or changed in tier, risk or revenue between two published profiles."""
+    return changes.profile_changes(*Warehouse(spark, folder).published_profiles)

@@ -40,3 +40,9 @@ def clean_drifting_orders(spark: SparkSession, folder: str) -> DataFrame:
 def batch_run_per_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Run the batch job for every delivered folder, and return each folder's outcome."""
     return as_report(folders.run_folders(Warehouse(spark, folder).files, new_folder(spark, "batch_run_per_folder")))
+
+
+def folder_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish and return the profile of every delivered folder, with the extra columns of its CRM file."""
+    files = Warehouse(spark, folder).files
+    return as_report(folders.publish_folder_profiles(files, new_folder(spark, "folder_profiles")))

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.functions.dates import shift_months
 from accountlens.jobs import backfill, batch, dashboard, quarantine
+from accountlens.plans.profile import COMPUTED_COLUMNS
 from accountlens.plans.selection import Selection
 from accountlens.queries.warehouse import REPORTING_PERIOD, Warehouse, as_report
 from accountlens.sources.csv_export import number_records
-from accountlens.sources.datasets import SOURCE_ROW
+from accountlens.sources.datasets import CUSTOMERS, SOURCE_ROW
+from accountlens.sources.workbook_export import sources_from_workbooks
 from accountlens.workspace import new_folder
 
 VALUABLE_AT_RISK = Selection(regions=("Lakelands", "Amber Coast"), value_tiers=("High", "Medium"), risk_only=True)
@@ -22,6 +24,13 @@ def batch_run(spark: SparkSession, folder: str) -> DataFrame:
     return batch.control_figures(batch.read_results(spark, output))
 
 
+def batch_run_from_xlsx(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the batch job from exports that come as many workbooks, and return its profile in the CRM's order."""
+    raw = sources_from_workbooks(Warehouse(spark, folder).workbooks)
+    profile = batch.publish_results(raw, new_folder(spark, "batch_run_from_xlsx")).customer_profile
+    return as_report(number_records(profile.select(SOURCE_ROW, *CUSTOMERS.columns, *COMPUTED_COLUMNS)))
+
+
 def publish_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the profile as CSV and return what a reader gets back, numbered in file order."""
     output = new_folder(spark, "publish_profile")

@@ -20,12 +20,14 @@ from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Sources
 REPORTING_PERIOD = Period(date(2024, 1, 1), date(2026, 1, 1))
 
 FILES_SCHEMA = "file_id bigint, folder_id bigint, file_name string, content binary"
+WORKBOOKS_SCHEMA = "file_id bigint, folder_name string, file_name string, content binary"
+STANDINGS_SCHEMA = "source_row bigint, customer_id string, total_net_revenue double, value_tier string, risk_flag boolean"
 SELECTIONS_SCHEMA = "selection_id bigint, regions array<string>, value_tiers array<string>, risk_only boolean"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with one Parquet table per export, the delivered files and the saved dashboard selections."""
+    """A folder with one Parquet table per export, the delivered files, saved selections and earlier profiles."""
 
     spark: SparkSession
     folder: str
@@ -50,6 +52,14 @@ class Warehouse:
     def files(self) -> DataFrame:
         return self._table("source_files", FILES_SCHEMA)
 
+    @property
+    def workbooks(self) -> DataFrame:
+        return self._table("export_workbooks", WORKBOOKS_SCHEMA).withColumnRenamed("folder_name", "folder_id")
+
+    @property
+    def published_profiles(self) -> tuple[DataFrame, DataFrame]:
+        return self._table("profile_before", STANDINGS_SCHEMA), self._table("profile_after", STANDINGS_SCHEMA)
+
     @property
     def selections(self) -> DataFrame:
         return self._table("dashboard_selections", SELECTIONS_SCHEMA)

@@ -1,108 +1,74 @@
-"""Reading a large CSV export, one file or a folder of parts, with its record order.
-
-Quoted fields may hold line breaks, and Spark reads such a file in a single task. That is fine for parts of
-ordinary size. Larger files are read through :mod:`accountlens.sources.csv_lines` instead, and so are those that
-Spark would get wrong: it turns a quoted CRLF into LF, and overlooks a quote that is never closed.
-"""
+"""Reading a large CSV export, one file or a folder of parts, with its record order."""
 
 from __future__ import annotations
 
 import csv
-from collections import Counter
-from collections.abc import Container, Sequence
-from functools import reduce
-from itertools import accumulate
-from urllib.parse import unquote
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from accountlens.errors import UnreadableSourceError, reported_as
 from accountlens.functions.text import column_named
+from accountlens.operators.sequences import scan_in_order
 from accountlens.sources import filesystem
-from accountlens.sources.csv_lines import leaves_quote_open, records_from_lines
-from accountlens.sources.datasets import SOURCE_ROW
+from accountlens.sources.csv_lines import SURPLUS, field_names, field_value, read_records
+from accountlens.sources.datasets import SOURCE_ROW, unique_names
 from accountlens.sources.markers import MISSING_VALUE_MARKERS, null_if_marker
 from accountlens.sources.positions import position
 from accountlens.workspace import materialize
 
-SPLIT_ABOVE_BYTES = 256 * 1024 * 1024
-
-_LINES_PER_STRETCH = 1_000_000
-_IRREGULAR = "_irregular_record"
 # Quotes are doubled and backslashes are ordinary. The null value is a non-character: the markers decide on nulls.
-_DIALECT = {"escape": '"', "nullValue": "\ufffe", "columnNameOfCorruptRecord": _IRREGULAR}
+_DIALECT = {"escape": '"', "nullValue": "\ufffe"}
 
 
-def load_csv(
-    spark: SparkSession,
-    path: str,
-    markers: Sequence[str] = MISSING_VALUE_MARKERS,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_VALUE_MARKERS) -> DataFrame:
     """Check and parse an export once, and return its columns as text after a ``source_row`` that sorts its records.
 
-    Markers and the fields that a short record lacks are null. It is an error if the header is missing or differs
-    between parts, if the text is not UTF-8, if a quote is never closed, or if a record has too many fields.
+    Every file is read the same way and by as many tasks as its size allows. Markers and the fields that a short
+    record lacks are null. It is an error if the header is missing or differs between parts, if the text is not
+    UTF-8, if a quote is never closed, or if a record has too many fields.
     """
+    header = _read_header(spark, path)
+    values = [field_value(F.col(name)) for name in field_names(len(header))]
+    other_header = F.col("is_header") & (F.array(*[F.coalesce(value, F.lit("")) for value in values]) != F.lit(header))
     with reported_as(UnreadableSourceError, f"Cannot read {path}"):
-        return materialize(scan_csv(spark, path, markers, split_above_bytes, _doubtful_files(spark, path)))
+        records = read_records(spark, path, len(header))
+        odd = records.where(F.col(SURPLUS).isNotNull() | other_header).select("position.*", "is_header")
+        if first := odd.orderBy("file", "line").first():
+            fault = "another header" if first.is_header else "more fields than the header"
+            raise UnreadableSourceError(f"Line {first.line} of {first.file} at {path} has {fault}")
+    columns = [null_if_marker(value, markers).alias(name) for value, name in zip(values, unique_names(header))]
+    kept = [column for column, name in zip(columns, header) if name != SOURCE_ROW]
+    return records.where(~F.col("is_header")).select(F.col("position").alias(SOURCE_ROW), *kept)
 
 
-def scan_csv(
-    spark: SparkSession,
-    path: str,
-    markers: Sequence[str] = MISSING_VALUE_MARKERS,
-    split_above_bytes: int = SPLIT_ABOVE_BYTES,
-    doubtful: Container[str] = (),
-) -> DataFrame:
-    """Like :func:`load_csv` but lazy, for files known to be sound.
+def scan_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_VALUE_MARKERS) -> DataFrame:
+    """Like :func:`load_csv` but lazy and unchecked, for results that Spark wrote: sound parts, each a task's worth.
 
     Its ``source_row`` serves for sorting but not for joining, because each pass may number the records differently.
-    The files whose names are ``doubtful`` are read as lines however small they are.
     """
-    files = [file for file in filesystem.entries(spark, path) if file.size]
-    header = _read_header(spark, path, files)
-    names = _unique_names(header)
-    schema = StructType([StructField(name, StringType()) for name in (*names, _IRREGULAR)])
-
-    by_lines = {file.path for file in files if file.size > split_above_bytes or file.name in doubtful}
-    scans = []
-    if whole := [file.path for file in files if file.path not in by_lines]:
-        reader = spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=names != header)
-        in_scan = position(F.col("_metadata.file_name"), F.monotonically_increasing_id())
-        scans.append(reader.csv(whole if by_lines else path, schema).select(in_scan.alias("_position"), "*"))
-    if by_lines:
-        scans.append(_parse_records(records_from_lines(spark, sorted(by_lines)), header, schema))
-    rows = reduce(DataFrame.unionByName, scans)
-
-    unquoted_commas = F.regexp_count(F.regexp_replace(_IRREGULAR, '"[^"]*+"', ""), F.lit(","))
-    complaint = F.concat_ws(" ", F.lit(f"{path}: more fields than the header in record"), column_named(names[0]))
-    values = [null_if_marker(column_named(name), markers).alias(name) for name in names if name != SOURCE_ROW]
-    checked = rows.where(F.when(unquoted_commas >= len(names), F.raise_error(complaint)).otherwise(True))
-    return checked.select(F.col("_position").alias(SOURCE_ROW), *values)
+    header = _read_header(spark, path)
+    names = unique_names(header)
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=True, enforceSchema=names != header)
+    return reader.csv(str(path), StructType([StructField(name, StringType()) for name in names])).select(
+        position(F.col("_metadata.file_name"), F.monotonically_increasing_id()).alias(SOURCE_ROW),
+        *[null_if_marker(column_named(name), markers).alias(name) for name in names if name != SOURCE_ROW],
+    )
 
 
 def number_records(scanned: DataFrame, name: str = "position") -> DataFrame:
     """Replace the ``source_row`` of a scan with a first column that counts its records from 1."""
-    line = F.col(SOURCE_ROW)["line"]
-    stretch = {"_file": F.col(SOURCE_ROW)["file"], "_stretch": F.floor(line / _LINES_PER_STRETCH)}
-    records = materialize(scanned.withColumns(stretch))
-    # A stretch is about as much as one task reads, so this list is no longer than Spark's own list of the splits.
-    sizes = records.groupBy(*stretch).count().toArrow().sort_by([(key, "ascending") for key in stretch])
-    before = pa.array(accumulate(sizes["count"].to_pylist(), initial=0), pa.int64())[:-1]
-    offsets = scanned.sparkSession.createDataFrame(sizes.select(list(stretch)).append_column("_before", before))
-    in_stretch = F.row_number().over(Window.partitionBy(*stretch).orderBy(line))
-    numbered = records.join(offsets, list(stretch)).withColumn(name, F.col("_before") + in_stretch)
+    records = materialize(scanned).withColumn("_one", F.lit(1))
+    numbered = scan_in_order(records, [], [SOURCE_ROW], sums={name: "_one"})
     return numbered.select(name, *map(column_named, scanned.drop(SOURCE_ROW).columns))
 
 
-def _read_header(spark: SparkSession, path: str, files: Sequence[filesystem.Entry]) -> list[str]:
+def _read_header(spark: SparkSession, path: str) -> list[str]:
     header = None
-    if files:
-        with filesystem.open_lines(spark, files[0].path) as lines:
+    if first_file := next((file for file in filesystem.each_entry(spark, path) if file.size), None):
+        with filesystem.open_lines(spark, first_file.path) as lines:
             try:
                 header = next(filter(None, csv.reader(line.removeprefix("\ufeff") + "\n" for line in lines)), None)
             except csv.Error as error:
@@ -110,43 +76,3 @@ def _read_header(spark: SparkSession, path: str, files: Sequence[filesystem.Entr
     if not header:
         raise UnreadableSourceError(f"{path} has no header")
     return header
-
-
-def _unique_names(header: Sequence[str]) -> list[str]:
-    """The first of a repeated name keeps it, and the later ones are numbered."""
-    seen: Counter[str] = Counter()
-    names = []
-    for name in (name or "unnamed" for name in header):
-        names.append(f"{name}.{seen[name.lower()]}" if seen[name.lower()] else name)
-        seen[name.lower()] += 1
-    return names
-
-
-def _doubtful_files(spark: SparkSession, path: str) -> set[str]:
-    """The names of the files that may hold a quoted CRLF or an unclosed quote. Invalid UTF-8 is an error."""
-    line = F.col("value")
-    left_open = leaves_quote_open(line)
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    suspect = F.bool_or(line.endswith("\r")) | (F.sum(quotes) % 2 == 1)
-    findings = (
-        spark.read.text(path, lineSep="\n")
-        .groupBy("_metadata.file_name")
-        .agg(F.bool_and(F.is_valid_utf8(line)).alias("is_utf8"), (F.bool_or(left_open) & suspect).alias("doubtful"))
-        .where(F.col("doubtful") | ~F.col("is_utf8"))
-        .collect()
-    )
-    if garbled := [row.file_name for row in findings if not row.is_utf8]:
-        raise UnreadableSourceError(f"{min(garbled)} at {path} is not valid UTF-8")
-    return {unquote(row.file_name) for row in findings}
-
-
-def _parse_records(records: DataFrame, header: Sequence[str], schema: StructType) -> DataFrame:
-    rows = records.select(
-        F.col("position").alias("_position"),
-        F.col("is_header").alias("_is_header"),
-        F.inline(F.array(F.from_csv("text", schema.toDDL(), _DIALECT))),
-    )
-    found = F.array(*[F.coalesce(column_named(name), F.lit("")) for name in schema.names[:-1]])
-    other_header = F.col("_is_header") & (found != F.lit(list(header)))
-    fail = F.raise_error(F.concat("_position.file", F.lit(" has another header")))
-    return rows.where(F.when(other_header, fail).otherwise(~F.col("_is_header"))).drop("_is_header")

@@ -1,14 +1,17 @@
-"""Putting CSV records together from lines, so that a file with quoted line breaks can be read by many tasks.
+"""Putting CSV records together from lines, so that a file of any size and content is read by many tasks.
+
+The text is read once. Every line is split into fields as if it were a whole record, which nearly all are, and stored.
+The split loses nothing, so the few lines that belong to a longer record can be joined and split again.
 
 Whether a line starts inside a quoted field depends on all lines before it. But a line can only do one of three
 things to that state: leave it, flip it, or settle it whatever it was. So the state before a line is the last
-settled one, flipped as often as it was since. That is worked out within each split of the file, and then in the
-same way across the splits.
+settled one, flipped as often as it was since. That is worked out, on flags alone, within each split of the file, and
+then in the same way across the splits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,96 +22,170 @@ from accountlens.operators.sequences import scan_in_order
 from accountlens.sources.positions import position
 from accountlens.workspace import materialize
 
+# What a record has beyond the expected fields.
+SURPLUS = "surplus"
+
 # A quote opens a field only at its start; elsewhere in an unquoted field it is an ordinary character.
 _ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z'
-
-
-def leaves_quote_open(line: Column) -> Column:
-    """Whether a line that starts a record ends inside a quoted field."""
-    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
-
-
-def records_from_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The ``position`` and ``text`` of every non-blank record of the files, and whether it ``is_header``."""
-    text = F.col("text")
-    blank = text.isin("", "\r")
-    lines = _scan_lines(spark, paths)
-    line_in_file = F.col("lines_before") + F.col("line")
-    lines = lookup_join(lines, _split_starts(lines, blank), ["file", "split"], "inner").withColumns(
-        {
-            "position": position(F.col("file"), line_in_file),
-            "starts_record": _state_before(F.col("split_start")) == 0,
-            "is_header": line_in_file == F.col("header_line"),
-        }
+_FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
+_QUOTED_PART_AND_REST = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
+_SPLIT = ["file", "split"]
+
+
+def field_names(width: int) -> list[str]:
+    """The columns that hold the fields of a record."""
+    return [f"field_{place}" for place in range(width)]
+
+
+def field_value(field: Column) -> Column:
+    """What a field says, without its quotes. Text after the closing quote stays, and a field without any is null."""
+    quoted, rest = (F.regexp_extract(field, _QUOTED_PART_AND_REST, group) for group in (1, 2))
+    unquoted = F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+
+
+def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Each non-blank record's ``position``, whether it ``is_header``, ``width`` fields as written, and its surplus.
+
+    Lines may end in LF or CRLF, also within one file. Invalid UTF-8 and a quote that is never closed are errors.
+    """
+    lines = materialize(_scan_lines(spark, path, width))
+    steps = materialize(_steps(lines))
+    splits = materialize(_split_starts(steps))
+    garbled, cut_off, has_line_breaks = splits.agg(
+        F.min(F.when(~F.col("is_utf8"), F.col("file"))), F.min(F.when(F.col("ends_open"), F.col("file"))), F.max("opens")
+    ).first()
+    if garbled:
+        raise UnreadableSourceError(f"{unquote(garbled)} at {path} is not valid UTF-8")
+    if cut_off:
+        raise UnreadableSourceError(f"A quoted field in {unquote(cut_off)} at {path} is never closed")
+
+    line = F.col("arrival") + F.col("to_line")
+    record = ["position", "is_header", *field_names(width), SURPLUS]
+    numbered = lookup_join(lines, splits.select(*_SPLIT, "to_line", "header_line"), _SPLIT, "inner").withColumns(
+        {"position": position(F.col("file"), line), "is_header": line == F.col("header_line")}
     )
+    if not has_line_breaks:
+        return numbered.where(~F.col("is_blank")).select(record)
 
-    is_whole = F.col("starts_record") & ~F.col("open_from_outside")
-    pieces = lines.where(~is_whole).select("file", "position", "is_header", text, F.col("starts_record").cast("int"))
+    pieces = materialize(_pieces(steps, splits))
+    text = F.concat(F.concat_ws(",", *field_names(width), SURPLUS), "line_end")
     joined = (
-        scan_in_order(pieces, ["file"], ["position"], sums={"record_no": "starts_record"})
+        numbered.join(pieces, "arrival")
         .groupBy("file", "record_no")
         .agg(
             F.min("position").alias("position"),
             F.max("is_header").alias("is_header"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("position", text)))["text"], "\n").alias("text"),
+            F.array_join(F.sort_array(F.collect_list(F.struct(line, text.alias("text"))))["text"], "\n").alias("value"),
         )
     )
-    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    record = ["position", "is_header", without_line_end.alias("text")]
-    return lines.where(is_whole & ~blank).select(*record).unionByName(joined.select(*record))
-
-
-def _scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Every line, numbered within its split, with what it and the lines before it there do to the state."""
-    text = F.col("text")
-    from_outside, from_inside = F.col("open_from_outside"), F.col("open_from_inside")
-    in_split = Window.partitionBy("file", "split").orderBy("arrival")
-    lines = (
-        spark.read.text(list(paths), lineSep="\n")
+    whole = numbered.where(~F.col("is_blank")).join(pieces, "arrival", "left_anti")
+    return whole.select(record).unionByName(materialize(_with_fields(joined, width).select(record)))
+
+
+def _leaves_quote_open(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
+
+
+def _with_fields(texts: DataFrame, width: int) -> DataFrame:
+    """Replace ``value`` by its fields, its surplus, and the carriage return that it may have as its ``line_end``."""
+    value, text, fields = F.col("value"), F.col("text"), F.col("fields")
+    line_end = F.when(value.endswith("\r"), "\r").otherwise("")
+    bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    between_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    split = F.when(text.contains('"'), between_quotes).otherwise(F.split(text, ","))
+    surplus = F.when(F.array_size(fields) > width, F.array_join(F.slice(fields, width + 1, F.array_size(fields)), ","))
+    columns = {name: F.get(fields, place) for place, name in enumerate(field_names(width))}
+    columns |= {SURPLUS: surplus, "line_end": line_end}
+    return texts.withColumn("text", bare).withColumn("fields", split).withColumns(columns).drop("value", "text", "fields")
+
+
+def _scan_lines(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """Every line, with a number that is consecutive within its split and with what it does to the state."""
+    value = F.col("value")
+    lines = spark.read.text(str(path), lineSep="\n").select(
+        value,
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("arrival"),
+        F.is_valid_utf8(value).alias("is_utf8"),
+        value.isin("", "\r").alias("is_blank"),
+        _leaves_quote_open(value).alias("opens"),
+        (~value.contains('"') | _leaves_quote_open(F.concat(F.lit('"'), value))).alias("stays_open"),
+    )
+    return _with_fields(lines, width)
+
+
+def _steps(lines: DataFrame) -> DataFrame:
+    """The lines that may change the state, after a step for each split that changes nothing and describes the split.
+
+    ``until`` is the next such line, or the last line of the split.
+    """
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    outlines = lines.groupBy(*_SPLIT).agg(
+        (F.min("arrival") - 1).alias("arrival"),
+        F.max("arrival").alias("last"),
+        F.min(F.when(~F.col("is_blank"), F.col("arrival"))).alias("first_text"),
+        F.bool_and("is_utf8").alias("is_utf8"),
+        F.lit(0).alias("flips"),
+    )
+    changes = (
+        lines.where(opens | ~stays_open)
+        .transform(lookup_join, lines.where(opens).select("file").distinct(), ["file"], "left_semi")
         .select(
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("arrival"),
-            F.col("value").alias("text"),
-        )
-        .withColumn("open_from_outside", leaves_quote_open(text))
-        .withColumn("open_from_inside", ~text.contains('"') | leaves_quote_open(F.concat(F.lit('"'), text)))
-        .withColumns(
-            {
-                "line": F.row_number().over(in_split),
-                "flips": (from_outside & ~from_inside).cast("int"),
-                "settles": F.when(from_outside == from_inside, from_outside.cast("int")),
-            }
+            *_SPLIT,
+            "arrival",
+            opens,
+            (opens & ~stays_open).cast("int").alias("flips"),
+            F.when(opens == stays_open, opens.cast("int")).alias("settles"),
         )
     )
-    return materialize(_with_history(lines, in_split).drop("arrival", "open_from_inside"))
+    in_split = Window.partitionBy(*_SPLIT).orderBy("arrival")
+    until = F.coalesce(F.lead("arrival").over(in_split), F.max("last").over(in_split))
+    return _with_history(outlines.unionByName(changes, allowMissingColumns=True), in_split).withColumn("until", until)
 
 
-def _split_starts(lines: DataFrame, blank: Column) -> DataFrame:
-    """The state in which each split starts, the lines before it, and where the header of its file is."""
-    splits = lines.groupBy("file", "split").agg(
-        F.count("*").alias("lines"),
+def _split_starts(steps: DataFrame) -> DataFrame:
+    """The state in which each split starts, what turns its arrivals into line numbers, and its file's header line."""
+    splits = steps.groupBy(*_SPLIT).agg(
+        (F.max("last") - F.min("arrival")).alias("lines"),
         F.sum("flips").alias("flips"),
-        F.max_by(_state_after(F.lit(None)), "line").alias("settles"),
-        F.min(F.when(~blank, F.col("line"))).alias("first_text"),
+        F.max_by(_state_after(F.lit(None)), "arrival").alias("settles"),
+        *[F.max(name).alias(name) for name in ("last", "first_text", "is_utf8", "opens")],
     )
     whole_file = Window.partitionBy("file")
     in_file, outside = whole_file.orderBy("split"), F.lit(0)
-    splits = materialize(
+    return (
         _with_history(splits, in_file)
-        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+        .withColumn("to_line", F.sum("lines").over(in_file) - F.col("last"))
         .select(
-            "file",
-            "split",
-            "lines_before",
+            *_SPLIT,
+            "to_line",
+            "is_utf8",
+            "opens",
             _state_before(outside).alias("split_start"),
-            F.min(F.col("lines_before") + F.col("first_text")).over(whole_file).alias("header_line"),
-            F.max_by(_state_after(outside), "split").over(whole_file).alias("file_end"),
+            F.min(F.col("first_text") + F.col("to_line")).over(whole_file).alias("header_line"),
+            (F.max_by(_state_after(outside), "split").over(whole_file) == 1).alias("ends_open"),
+        )
+    )
+
+
+def _pieces(steps: DataFrame, splits: DataFrame) -> DataFrame:
+    """The ``arrival`` of every line of a record that has several, and that record's number in its file."""
+    start = F.col("split_start")
+    first = F.col("arrival") + _state_before(start)
+    pieces = (
+        lookup_join(steps, splits.select(*_SPLIT, "split_start", "to_line"), _SPLIT, "inner")
+        .where((_state_after(start) == 1) & (first <= F.col("until")))
+        .withColumn("piece", F.explode(F.sequence(first, "until")))
+        .select(
+            "file",
+            F.col("piece").alias("arrival"),
+            (F.col("piece") + F.col("to_line")).alias("line"),
+            (F.col("piece") == F.col("arrival")).cast("int").alias("starts_record"),
         )
     )
-    if cut_off := splits.where(F.col("file_end") == 1).head():
-        raise UnreadableSourceError(f"A quoted field in {cut_off.file} is never closed")
-    return splits
+    return scan_in_order(pieces, ["file"], ["line"], sums={"record_no": "starts_record"}).select("arrival", "record_no")
 
 
 def _with_history(steps: DataFrame, in_order: WindowSpec) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +17,16 @@ from accountlens.operators.reshape import column_or_null
 SOURCE_ROW = "source_row"
 
 
+def unique_names(header: Sequence[str]) -> list[str]:
+    """Column names that Spark can tell apart. The first of a repeated name keeps it, and later ones are numbered."""
+    seen: Counter[str] = Counter()
+    names = []
+    for name in (name or "unnamed" for name in header):
+        names.append(f"{name}.{seen[name.lower()]}" if seen[name.lower()] else name)
+        seen[name.lower()] += 1
+    return names
+
+
 @dataclass(frozen=True)
 class Dataset:
     """An export. All its ``columns`` arrive as text, and only the ``required`` ones have to be there."""

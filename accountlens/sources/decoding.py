@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
@@ -36,9 +37,12 @@ _SIGNS_OF_DAMAGE = (
     ValueError,
     LookupError,
     EOFError,
+    OSError,
+    OverflowError,
     RuntimeError,
     ParseError,
     csv.Error,
+    lzma.LZMAError,
     zipfile.BadZipFile,
     zlib.error,
 )

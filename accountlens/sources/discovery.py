@@ -2,38 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.errors import MissingSourceError, UnreadableSourceError
+from accountlens.errors import MissingSourceError
 from accountlens.session import side_by_side
 from accountlens.sources import filesystem
 from accountlens.sources.csv_export import load_csv
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Dataset, Sources
-from accountlens.sources.decoding import as_table, decode_files, file_outcomes, scan_files
-from accountlens.sources.markers import MISSING_VALUE_MARKERS
 from accountlens.sources.positions import position
-from accountlens.workspace import materialize
-
-
-def scan_xlsx(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_VALUE_MARKERS) -> DataFrame:
-    """The first sheet of a workbook, or of every workbook in a folder, as text columns after a ``source_row``.
-
-    Workbooks are decoded in parallel and their columns matched by name. An unreadable one is an error.
-    """
-    blocks = materialize(decode_files(scan_files(spark, path)))
-    outcomes = file_outcomes(blocks)
-    if broken := outcomes.dropna(subset="problem").head():
-        raise UnreadableSourceError(f"Cannot read {broken.file_name} at {path}: {broken.problem}")
-    headings = outcomes.select(F.posexplode("header").alias("place", "name")).where(F.col("name") != SOURCE_ROW)
-    names = [row.name for row in headings.groupBy("name").min("place").orderBy("min(place)", "name").collect()]
-    if not names:
-        raise UnreadableSourceError(f"{path} has no header")
-    rows = as_table(blocks.withColumn("_file", F.concat_ws("/", "folder_id", "file_name")), ["_file"], names, markers)
-    return rows.select(position(F.col("_file"), F.col("row_no")).alias(SOURCE_ROW), "*").drop("_file", "row_no")
+from accountlens.sources.workbook_export import scan_xlsx
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:

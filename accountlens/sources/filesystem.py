@@ -54,14 +54,18 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What a folder holds, in name order and without hidden files. A file lists itself."""
+def each_entry(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """What a folder holds, without hidden files, fetched one at a time and in no order. A file lists itself."""
     store, location = resolve(spark, path)
-    if not store.exists(location):
-        return []
-    listed = [(status.getPath().toString(), status.getLen()) for status in store.listStatus(location)]
-    found = (Entry(full_path.rsplit("/", 1)[-1], full_path, size) for full_path, size in listed)
-    return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
+    for status in store.listStatus(location) if store.exists(location) else ():
+        full_path = status.getPath().toString()
+        if not (name := full_path.rsplit("/", 1)[-1]).startswith(("_", ".")):
+            yield Entry(name, full_path, status.getLen())
+
+
+def entries(spark: SparkSession, path: str) -> list[Entry]:
+    """All of :func:`each_entry`, in name order."""
+    return sorted(each_entry(spark, path))
 
 
 @contextmanager

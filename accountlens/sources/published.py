@@ -11,18 +11,23 @@ import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accountlens.errors import PublishError, reported_as
 from accountlens.functions.money import TOTAL
 from accountlens.functions.text import column_named
+from accountlens.operators.joins import lookup_join
 from accountlens.session import parallelism
 from accountlens.sources import filesystem
 from accountlens.sources.csv_export import scan_csv
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
 
+# Lists of the names and the values of columns that only some groups of a result have.
+EXTRA_NAMES = "extra_names"
+EXTRA_VALUES = "extra_values"
+
 # The published columns that are not text.
 RESULT_TYPES = {
     "signup_date": "timestamp_ntz",
@@ -42,43 +47,57 @@ RESULT_TYPES = {
 
 # Standard CSV in UTF-8 that keeps every character: quotes are doubled and padding is not trimmed.
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 # What Spark itself puts into the folder of a result: part files, and subfolders named after a column's value.
 _OWN_ENTRY = re.compile(r"part-\d+|\w+=")
 
 
 def write_csv(
-    frame: DataFrame,
-    folder: str,
-    name: str,
-    order_by: Sequence[Column | str] = (),
-    split_by: Sequence[str] = (),
-    one_file: bool = False,
+    frame: DataFrame, folder: str, name: str, order_by: Sequence[Column | str] = (), one_file: bool = False
 ) -> None:
     """Publish a result as CSV with a header and without ``source_row``. No rows give a header alone.
 
-    The part files, taken in name order, follow ``order_by``. With ``split_by``, each value of these columns gets
-    a subfolder of its own, and the order holds within it. Otherwise a result whose number of rows is fixed can be
-    kept in ``one_file``.
+    The part files, taken in name order, follow ``order_by``. A result whose number of rows is fixed can be kept in
+    ``one_file``.
     """
-    keys = [*split_by, *order_by]
-    if split_by:
-        # Many small subfolders take long to write however few bytes they hold, so their tasks are not merged.
-        frame = frame.repartitionByRange(parallelism(frame.sparkSession), *keys)
-    elif one_file:
+    if one_file:
         frame = frame.repartition(1)
     elif order_by:
-        frame = frame.repartitionByRange(*keys)
-    if keys:
-        frame = frame.sortWithinPartitions(*keys)
-    spelled = [
-        column_named(column) if column in split_by else column_named(column).cast("string")
-        for column in frame.columns
-        if column != SOURCE_ROW
-    ]
-    writer = frame.select(*spelled).write.options(**_CSV_OPTIONS, partitionOverwriteMode="static")
+        frame = frame.repartitionByRange(*order_by)
+    if order_by:
+        frame = frame.sortWithinPartitions(*order_by)
+    spelled = frame.select(*[column_named(column).cast("string") for column in frame.drop(SOURCE_ROW).columns])
+    with _publishing(frame.sparkSession, folder, name) as path:
+        spelled.write.csv(path, mode="overwrite", **_CSV_OPTIONS)
+
+
+def write_csv_per_group(
+    frame: DataFrame, groups: DataFrame, folder: str, name: str, order_by: Sequence[Column | str]
+) -> None:
+    """Publish a result as CSV with a subfolder for each of the ``groups``. One without rows gets a header alone.
+
+    ``groups`` has the columns that name a group. It may also have ``extra_names``, for columns of that group's own,
+    and then each row has their ``extra_values``. Spark's CSV writer knows one header only and skips empty groups,
+    so headers are written as ordinary records, in one write for each number of extra columns that occurs.
+    """
+    keys = groups.drop(EXTRA_NAMES).columns
+    columns = frame.drop(*keys, SOURCE_ROW, EXTRA_NAMES, EXTRA_VALUES).columns
+    names, values, widths = F.lit(columns), F.array(*[column_named(column).cast("string") for column in columns]), []
+    if EXTRA_NAMES in groups.columns:
+        names, values = F.concat(names, EXTRA_NAMES), F.concat(values, EXTRA_VALUES)
+        widths = sorted(width for (width,) in groups.select(F.array_size(names)).distinct().collect())
+    headers = groups.select(*keys, names.alias("_header"))
+    records = frame.select(*keys, F.struct(*order_by).alias("_order"), values.alias("_values"))
+    empty = groups.select(*keys).join(frame.select(*keys).distinct(), keys, "left_anti")
+    records, widths = records.unionByName(empty, allowMissingColumns=True), widths or [len(columns)]
+
     with _publishing(frame.sparkSession, folder, name) as path:
-        writer.partitionBy(*split_by).csv(path, mode="overwrite")
+        for width in widths:
+            headed = lookup_join(records, headers.where(F.array_size("_header") == width), keys, "inner")
+            options = {**_CSV_OPTIONS, "header": False, _MARKS_SUCCESS: width == widths[-1]}
+            writer = _as_parts(headed, keys, width).write.partitionBy(*keys).options(partitionOverwriteMode="static")
+            writer.options(**options).csv(path, mode="overwrite" if width == widths[0] else "append")
 
 
 def write_table(frame: DataFrame, folder: str, name: str, replace_by: Sequence[str] = ()) -> DataFrame:
@@ -104,6 +123,21 @@ def read_output(
     return text.withColumns({column: F.col(column).cast(RESULT_TYPES[column]) for column in typed})
 
 
+def _as_parts(headed: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """The records in order, with its group's header before the first that each task has of a group."""
+    # Many small subfolders take long to write however few bytes they hold, so their tasks are not merged.
+    tasks = parallelism(headed.sparkSession)
+    parts = headed.repartitionByRange(tasks, *keys, "_order").withColumn("_part", F.spark_partition_id())
+    opens_file = F.row_number().over(Window.partitionBy("_part", *keys).orderBy("_order")) == 1
+    return (
+        parts.repartitionById(tasks, "_part")
+        .withColumn("_header", F.when(opens_file, F.col("_header")))
+        .select(*keys, "_order", F.posexplode(F.array_compact(F.array("_header", "_values"))).alias("_turn", "_fields"))
+        .sortWithinPartitions(*keys, "_order", "_turn")
+        .select(*keys, *[F.col("_fields")[place] for place in range(width)])
+    )
+
+
 @contextmanager
 def _publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
     if not name.strip("./"):

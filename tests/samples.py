@@ -20,6 +20,16 @@ from tests.helpers import export_table
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _FILES = pa.schema({"file_id": pa.int64(), "folder_id": pa.int64(), "file_name": pa.string(), "content": pa.binary()})
+_WORKBOOKS = _FILES.set(1, pa.field("folder_name", pa.string()))
+_STANDINGS = pa.schema(
+    {
+        "source_row": pa.int64(),
+        "customer_id": pa.string(),
+        "total_net_revenue": pa.float64(),
+        "value_tier": pa.string(),
+        "risk_flag": pa.bool_(),
+    }
+)
 _TICKED = pa.list_(pa.string())
 _SELECTIONS = pa.schema(
     {"selection_id": pa.int64(), "regions": _TICKED, "value_tiers": _TICKED, "risk_only": pa.bool_()}
@@ -153,14 +163,18 @@ def odd_exports(seed: int = 1, orders: int = 900) -> tuple[list[dict], list[dict
 
 
 def write_warehouse(folder: Path, orders: Sequence[dict], customers: Sequence[dict], tickets: Sequence[dict]) -> str:
-    """All five tables. The exports are also delivered as files: folder 1 has CSV and folder 2 has workbooks."""
-    files = []
+    """All tables. The exports are also delivered as CSV in folder 1, as workbooks in 2, and cut into workbooks."""
+    files, workbooks = [], []
     for dataset, records in ((ORDERS, orders), (CUSTOMERS, customers), (TICKETS, tickets)):
         table = export_table(dataset, records)
         stored_order = random.Random(0).sample(range(len(records)), len(records))
         pq.write_table(table.take(pa.array(stored_order, pa.int64())), folder / f"{dataset.stem}.parquet")
         sheet = with_header(records, dataset.columns)
         files += [(1, f"{dataset.stem}.csv", as_csv(sheet)), (2, f"{dataset.stem}.xlsx", as_workbook(sheet))]
+        for third in (2, 0, 1):
+            stretch = records[len(records) * third // 3 : len(records) * (third + 1) // 3]
+            columns = dataset.columns[::-1] if third else dataset.columns
+            workbooks.append((dataset.stem, f"part-{third}.xlsx", as_workbook(with_header(stretch, columns))))
     selections = [
         (None, None, None),
         ([], [], True),
@@ -168,7 +182,20 @@ def write_warehouse(folder: Path, orders: Sequence[dict], customers: Sequence[di
         (["Lakelands", "Lakelands", None], ["High", "Medium"], False),
         (["Lakelands", "Amber Coast", "Nowhere"], None, True),
     ]
-    for name, schema, records in (("source_files", _FILES, files), ("dashboard_selections", _SELECTIONS, selections)):
+    tables = [
+        ("source_files", _FILES, files),
+        ("export_workbooks", _WORKBOOKS, workbooks),
+        ("dashboard_selections", _SELECTIONS, selections),
+        ("profile_before", _STANDINGS, _standings(customers, seed=1)),
+        ("profile_after", _STANDINGS, _standings(customers, seed=2)),
+    ]
+    for name, schema, records in tables:
         numbered = [dict(zip(schema.names, (number, *record))) for number, record in enumerate(records, start=1)]
         pq.write_table(pa.Table.from_pylist(numbered, schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def _standings(customers: Sequence[dict], seed: int) -> list[tuple]:
+    rng = random.Random(seed)
+    choices = [None, float("nan"), float("inf"), 1.0, 1.004, 1.01], ["Low", "Low", "low", None], [True, True, None]
+    return [(customer.get("customer_id"), *map(rng.choice, choices)) for customer in customers if rng.random() < 0.8]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import random
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -15,10 +16,11 @@ from accountlens.sources import decoding
 from accountlens.sources.csv_export import load_csv, number_records
 from accountlens.sources.datasets import ORDERS, SOURCE_ROW
 from accountlens.sources.decoding import as_cells, as_table, decode_files, file_outcomes
-from accountlens.sources.discovery import resolve_source, scan_parquet, scan_xlsx
+from accountlens.sources.discovery import resolve_source, scan_parquet
 from accountlens.sources.positions import in_delivery
-from accountlens.sources.published import read_output, write_csv
-from tests.helpers import frame, rows, settings
+from accountlens.sources.published import read_output, write_csv, write_csv_per_group
+from accountlens.sources.workbook_export import scan_xlsx
+from tests.helpers import frame, published, rows, settings
 from tests.samples import as_csv, as_workbook, workbook
 
 LINE_BREAKS = ["two\nlines\n\nmore", "cr\r\nlf", "lone\rcr"]
@@ -33,11 +35,11 @@ def in_file_order(scanned) -> list[tuple]:
     return [tuple(row) for row in scanned.orderBy(SOURCE_ROW).drop(SOURCE_ROW).collect()]
 
 
-@pytest.fixture(params=["whole files", "split files"])
-def read_csv(request, spark):
-    """Both ways of reading an export. In the second, files are cut every few lines."""
+@pytest.fixture
+def read_csv(spark):
+    """Reads an export with its files cut every few lines, as large ones are."""
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 256, "spark.sql.files.openCostInBytes": 1}):
-        yield lambda path: load_csv(spark, str(path), split_above_bytes=0 if request.param == "split files" else 10**9)
+        yield lambda path: load_csv(spark, str(path))
 
 
 def test_delivered_csv_with_bom_blank_lines_markers_and_short_records(spark):
@@ -51,6 +53,9 @@ def test_damaged_files_state_their_problem_and_give_no_rows(spark):
     texts = {b"": "no header", b"a\n\xff": "utf-8", b'a\n1\n"open': "never closed", b"a\n1\n2,3": "more fields"}
     sheets = {b"a,b": "zip", as_workbook([["a"]])[:-40]: "zip", workbook(""): "no header", workbook("<row>"): "Parse"}
     sheets |= {workbook('<row r="9999999999"/>'): "out of place", workbook('<row><c r="ZZZZZZZZ1"/></row>'): "outside"}
+    intact = as_workbook([["a"]])
+    for method, hint in ((b"\x0c", "OSError"), (b"\x63", "not supported")):
+        sheets[re.sub(rb"(?s)(PK\x01\x02.{6}).", lambda entry: entry[1] + method, intact)] = hint
     for name, damaged in (("f.csv", texts), ("f.xlsx", sheets)):
         blocks = decoded(spark, name, *damaged)
         problems = [row.problem for row in file_outcomes(blocks).orderBy("file_id").collect()]
@@ -119,6 +124,19 @@ def test_quotes_inside_unquoted_fields_are_ordinary(read_csv, tmp_path):
     assert in_file_order(read_csv(tmp_path)) == [lines[line] for line in chosen]
 
 
+@pytest.mark.parametrize("rare", ['"6","x"', '"6\r\n""\n"z,x'])
+def test_exports_and_delivered_files_are_read_alike(spark, read_csv, tmp_path, rare):
+    rng = random.Random(4)
+    lines = ["a,b", *rng.choices(["1,x", '"1"z,"2" "3"', '4,""', "", '"""5,",', "é", rare], k=120)]
+    content = "".join(line + rng.choice(["\n", "\r\n"]) for line in lines).encode()
+    (tmp_path / "f.csv").write_bytes(content)
+    delivered = [row[1:] for row in sorted(as_table(decoded(spark, "f.csv", content), [], ["a", "b"]).collect())]
+    assert {("1", "x"), ("1z", '2 "3"')} < set(delivered)
+    assert in_file_order(read_csv(tmp_path)) == delivered
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": 1}):
+        assert in_file_order(read_csv(tmp_path)) == delivered
+
+
 def test_export_with_bom_blank_lines_markers_short_records_and_repeated_names(read_csv, tmp_path):
     (tmp_path / "f.csv").write_bytes('\ufeffid,a.b,id\n\n1,"NA",x\n\n\n2\n"", null ,\n'.encode())
     scanned = read_csv(tmp_path / "f.csv")
@@ -226,10 +244,20 @@ def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path):
 def test_subfolders_of_an_earlier_run_go_whatever_the_session_prefers(spark, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for key in ("old", "new"):
-            write_csv(frame(spark, "key string, a int", [(key, 1)]), str(tmp_path), "result", split_by=["key"])
+            result = frame(spark, "key string, a int", [(key, 1)])
+            write_csv_per_group(result, result.select("key"), str(tmp_path), "result", ["a"])
     assert [path.name for path in (tmp_path / "result").glob("key=*")] == ["key=new"]
 
 
+def test_every_part_of_a_group_has_that_groups_own_header(spark, tmp_path):
+    groups = frame(spark, "key int, extra_names array<string>", [(1, ['my "note",']), (2, []), (3, ["unused"])])
+    records = [(1, n, [text]) for n, text in enumerate([*AWKWARD_TEXTS, None] * 5)] + [(2, 0, [])]
+    write_csv_per_group(frame(spark, "key int, n int, extra_values array<string>", records), groups, str(tmp_path), "r", ["n"])
+    assert len(list(tmp_path.glob("r/key=1/part-*"))) > 1
+    assert published(tmp_path / "r/key=1") == [{"n": str(n), 'my "note",': text or ""} for _, n, [text] in records[:-1]]
+    assert [path.read_text() for path in sorted(tmp_path.glob("r/key=[23]/part-*"))] == ["n\n0\n", "n,unused\n"]
+
+
 def test_absent_or_unfinished_result_reads_as_none(spark, tmp_path):
     assert read_output(spark, str(tmp_path), "result") is None
     (tmp_path / "result").mkdir()

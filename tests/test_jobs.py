@@ -13,13 +13,13 @@ from accountlens.errors import MissingColumnError, NotPublishedError
 from accountlens.jobs.backfill import backfill_profile
 from accountlens.jobs.batch import Results, control_figures, read_results, run_batch
 from accountlens.jobs.dashboard import open_dashboard
-from accountlens.jobs.folders import extract_cells, inspect_folders, run_folders
+from accountlens.jobs.folders import extract_cells, inspect_folders, publish_folder_profiles, run_folders
 from accountlens.jobs.quarantine import quarantine_orders
 from accountlens.plans.delivered import clean_delivered_orders, schema_drift
 from accountlens.plans.quality import CHECKS
 from accountlens.plans.selection import Selection
 from accountlens.plans.summaries import KPIS
-from accountlens.queries import deliveries
+from accountlens.queries import deliveries, publishing
 from accountlens.queries.warehouse import FILES_SCHEMA, Warehouse
 from accountlens.sources.datasets import DATASETS, ORDERS, TICKETS
 from accountlens.sources.decoding import scan_files
@@ -56,13 +56,13 @@ def delivered(spark, tmp_path_factory):
     orders = b"product_category,customer_id,order_id,order_amount\nDesks, K1,a,40\nDesks,K1,a,99\n"
     complete = {
         "orders_source.csv": orders,
-        "customers_source.csv": b"customer_id,region\nK1,Isles\n",
+        "customers_source.csv": b"remarks,customer_id,region,value_tier,remarks,Region\n\"a,\nb\",K1,Isles,Top,again\n",
         "support_tickets_source.csv": as_csv([TICKETS.required]),
     }
     folders = {
         "good": complete | {"orders_source.xlsx": b"broken, but beside a good CSV"},
         "same_ids": complete | {"orders_source.csv": b"order_id,customer_id,product_category\na,K1,Desks\n"},
-        "east + west/good": complete | {"customers_source.csv": b"customer_id,region\n"},
+        "east + west/good": complete | {"customers_source.csv": b"customer_id,region,note\n"},
         "no_ids": complete | {"orders_source.csv": b"customer_id,customer_name\nK1,ada\nK1,ada\n"},
         "broken": complete | {"orders_source.csv": b"", "orders_source.xlsx": as_workbook([ORDERS.columns])},
         "stray": {"notes.txt": b"nothing here", "customers_source.csv": b""},
@@ -148,6 +148,46 @@ def test_each_folder_is_a_business_of_its_own(delivered, tmp_path):
     assert problems["no_ids"] == "orders: lacks order_id, product_category"
 
 
+def test_every_usable_folder_gets_five_results_and_keeps_its_own_crm_columns(delivered, tmp_path):
+    run_folders(delivered, str(tmp_path))
+    assert all(len({part.parent for part in tmp_path.glob(f"{name}/*/part-*.csv")}) == 3 for name in Results._fields)
+    [empty_profile], [no_regions] = (tmp_path.glob(f"{name}/*east*/part-*") for name in ("customer_profile", "region_*"))
+    assert empty_profile.read_text().endswith(",value_tier,risk_flag,note\n")
+    assert no_regions.read_text() == "region,total_net_revenue,customers\n"
+    [customer] = published(tmp_path / "customer_profile" / "folder_id=good")
+    assert [customer[name] for name in ("remarks", "Region", "region", "value_tier")] == ["a,\nb", "", "Isles", "Low"]
+
+    extras = rows(publish_folder_profiles(delivered, str(tmp_path)), "folder_id", "row_no", "extra_names", "extra_values")
+    assert extras == [(name, 1, ["remarks", "Region"], ["a,\nb", None]) for name in ("good", "same_ids")]
+
+
+def test_how_exports_are_cut_into_workbooks_does_not_matter(spark, odd_tables):
+    profile = publishing.batch_run_from_xlsx(spark, odd_tables)
+    assert_matches_sql(profile.withColumnRenamed("position", "source_row"), "customer_profile", odd_tables)
+
+
+def test_the_first_order_wins_across_workbooks_and_a_broken_one_stops_the_run(spark, tmp_path, capsys):
+    def deliver(name: str, content: bytes) -> None:
+        (tmp_path / "data" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "data" / name).write_bytes(content)
+
+    def run() -> int:
+        return main(["workbooks", str(tmp_path / "data"), str(tmp_path / "out")])
+
+    deliver("orders_source/a.xlsx", as_workbook([["order_amount", "order_id", "customer_id"], ["99", "x", "K1"]]))
+    deliver("orders_source/B.xlsx", as_workbook([["order_id", "customer_id", "order_amount"], ["x", "K1", "7"]]))
+    deliver("customers_source/1.xlsx", as_workbook([["customer_id", "a.note", "order_count"], ["K1", "mine", "5"]]))
+    deliver("support_tickets_source/1.xlsx.partial", b"half")
+    assert run() == 1 and "no workbook in support_tickets_source" in capsys.readouterr().err
+    deliver("support_tickets_source/1.xlsx", b"half")
+    assert run() == 1 and "1.xlsx at support_tickets_source" in capsys.readouterr().err
+    assert not (tmp_path / "out").exists()
+    deliver("support_tickets_source/1.xlsx", as_workbook([["ticket_id"]]))
+    assert run() == 0
+    [customer] = published(tmp_path / "out" / "customer_profile")
+    assert (float(customer["total_net_revenue"]), customer["order_count"], customer["a.note"]) == (7, "1", "mine")
+
+
 def test_sources_of_each_folder_and_why_they_did_not_load(delivered, tmp_path):
     orders = inspect_folders(delivered, str(tmp_path)).where("dataset = 'orders'").drop("dataset")
     found = {row[0]: row[1:] for row in orders.collect()}
@@ -194,6 +234,9 @@ def test_delivered_files_give_the_same_results_as_the_tables(spark, odd_tables):
         own = cleaned.where(F.col("folder_id") == folder_id).drop("folder_id", "customer_name")
         assert_matches_sql(own, "clean_orders", odd_tables)
     kpis = tuple(sql_frame("kpi_summary", odd_tables).set_index("metric").value[list(KPIS)])
+    profiles = deliveries.folder_profiles(spark, odd_tables).where("folder_id = 2").withColumnRenamed("row_no", "source_row")
+    assert rows(profiles.select("extra_names", "extra_values").distinct()) == [([], [])]
+    assert_matches_sql(profiles.drop("folder_id", "extra_names", "extra_values"), "customer_profile", odd_tables)
     outcomes = deliveries.batch_run_per_folder(spark, odd_tables)
     assert_same_rows(outcomes.select(*[F.col(name).cast("double") for name in KPIS]).collect(), [kpis, kpis])
 

@@ -83,7 +83,8 @@ def decode(ids: Column | str, ranks: Ranks) -> Column:
     def piece(table: Column, token: Column) -> Column:
         return F.coalesce(F.get(table, token), F.raise_error(F.format_string("%s is no token id.", token)))
 
-    return let(pieces, lambda table: F.array_join(F.transform(ids, lambda token: piece(table, token)), "")).cast("binary")
+    in_order = let(pieces, lambda table: F.transform(ids, lambda token: piece(table, token)))
+    return F.array_join(in_order, "").cast("binary")
 
 
 class _Merger:
@@ -161,7 +162,8 @@ def _most_frequent(counts: DataFrame, table_bytes: int) -> DataFrame:
         if needed <= table_bytes:
             fitting.append(frequency_class)
             table_bytes -= needed
-    return repeated.where(F.col("class").isin(fitting)).select("word").repartition(parallelism(counts.sparkSession), "word")
+    words = repeated.where(F.col("class").isin(fitting)).select("word")
+    return words.repartition(parallelism(counts.sparkSession), "word")
 
 
 def _as_hashed_map(words: DataFrame, buckets: int) -> DataFrame:

@@ -6,7 +6,8 @@
    boilerplate would make, and leaves most documents in no bucket at all.
 4. Each remaining document is compared with the first one that it shares a bucket with. This settles crowds of
    near copies in linear time.
-5. Buckets that still span several components are compared across components, in tiles of bounded size.
+5. Buckets that still span several components are compared across components, in tiles of bounded size. A crowded
+   one first sheds the documents that merely share a passage: they have too many shingles that no other has.
 
 Candidate pairs are never listed. A task gets sets, filters by Hamming distance, verifies, and returns only the links
 that connect something new.
@@ -16,7 +17,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 
 from accountlens.llm.frames import bucket_of, every_bucket, unused_name
 from accountlens.llm.parity_sketch import BAND_BITS, Sketcher
-from accountlens.llm.ragged import in_portions, runs
+from accountlens.llm.ragged import bytes_of, in_portions, runs
 from accountlens.operators.components import connected_components
 from accountlens.operators.joins import lookup_join
 from accountlens.session import parallelism
@@ -71,7 +71,7 @@ def near_duplicate_groups(
         members = materialize(_fingerprints(texts, sketcher))
         linkable = members.where("n_shingles > 0").dropna()
         originals = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("original"), F.count("*").alias("rows"))
-        copies = lookup_join(linkable, originals.where("rows > 1"), ["fingerprint"], "inner").select("doc_id", "original")
+        copies = lookup_join(linkable, originals.where("rows > 1"), ["fingerprint"], "inner")
 
         shingles = members.agg(F.sum("n_shingles")).first()[0] or 0
         shared = _shared_keys(texts.dropna(), sketcher, shingles)
@@ -79,7 +79,7 @@ def near_duplicate_groups(
         buckets = materialize(_without_spare_keys(shared))
         sets = materialize(_shingle_sets(texts.join(buckets.select("doc_id").distinct(), "doc_id"), sketcher))
 
-        components = _Linker(buckets, sets, sketcher, block_weight).components(copies)
+        components = _Linker(buckets, sets, sketcher, block_weight).components(copies.select("doc_id", "original"))
         return _labelled(members, components).select("doc_id", "n_shingles", F.col("label").alias("component_id"))
 
     with releasing_shuffles(documents.sparkSession):
@@ -160,8 +160,9 @@ def _packed(sketches: list[tuple[np.ndarray, int, int]], tasks: int) -> pa.Recor
     order = np.argsort(row.astype(np.min_scalar_type(2 * tasks)), kind="stable")
     bounds = runs(row[order])
     task, is_shared = np.divmod(row[order[bounds[:-1]]], 2)
-    lists = [pa.ListArray.from_arrays(bounds, column[order]) for column in (key, doc_id, spare)]
-    return pa.record_batch([task.astype(np.int32), is_shared == 1, *lists], ["task", "is_shared", "key", "doc_id", "spare"])
+    columns = {"key": key, "doc_id": doc_id, "spare": spare}
+    lists = {name: pa.ListArray.from_arrays(bounds, column[order]) for name, column in columns.items()}
+    return pa.record_batch({"task": task.astype(np.int32), "is_shared": is_shared == 1, **lists})
 
 
 def _without_spare_keys(shared: DataFrame) -> DataFrame:
@@ -188,23 +189,22 @@ class _Linker:
 
     def components(self, known_links: DataFrame) -> DataFrame:
         components = connected_components(known_links.union(self._compare(self._first_blocks())))
+        planned, most = self._plan(components)
+        if most > _FEW_BLOCKS:
+            hopeless = self._hopeless(planned.select("doc_id").distinct())
+            self._buckets = materialize(self._buckets.join(hopeless, "doc_id", "left_anti"))
+            planned, most = self._plan(components)
+
+        # Dealing a crowd into other blocks joins up its parts cheaply. Go on with that as long as it works.
         most_before = math.inf
-        for attempt in count(1):
-            members = materialize(self._open_groups(components))
-            plans = materialize(self._plans(members))
-            most = plans.agg(F.max("outer")).first()[0]
-            if most is None:
-                break
-            # Dealing a crowd into other blocks joins up its parts cheaply. Go on with that as long as it works.
-            is_last = most <= _FEW_BLOCKS or most > most_before / 2
-            planned = lookup_join(members, plans, ["group"])
-            links = materialize(self._compare(self._tiles(planned) if is_last else self._blocks(planned, attempt)))
-            if not links.isEmpty():
-                components = connected_components(components.union(links))
-            if is_last:
-                break
-            most_before = most
-        return components
+        while _FEW_BLOCKS < most <= most_before / 2:
+            components, most_before = self._joined(components, self._blocks(planned, seed=most)), most
+            planned, most = self._plan(components)
+        return self._joined(components, self._tiles(planned)) if most else components
+
+    def _joined(self, components: DataFrame, tiles: DataFrame) -> DataFrame:
+        links = materialize(self._compare(tiles))
+        return components if links.isEmpty() else connected_components(components.union(links))
 
     def _first_blocks(self) -> DataFrame:
         """Each document in the group of the first one that it shares a bucket with, which is in all its blocks."""
@@ -212,7 +212,7 @@ class _Linker:
         homes = lookup_join(self._buckets, firsts, ["key"]).groupBy("doc_id").agg(F.min("first").alias("group"))
         members = materialize(self._weighed(homes.where(F.col("doc_id") != F.col("group"))))
         plans = members.groupBy("group").agg(F.ceil(F.sum("weight") / self._block_weight).alias("blocks"))
-        followers = self._blocks(lookup_join(members, plans, ["group"]).withColumn("label", F.col("doc_id")), 0)
+        followers = self._blocks(lookup_join(members, plans, ["group"]).withColumn("label", F.col("doc_id")), seed=0)
         leaders = plans.select("group", every_bucket(F.col("blocks")).alias("tile"), "group", "group")
         return followers.union(leaders)
 
@@ -225,17 +225,41 @@ class _Linker:
     def _weighed(self, members: DataFrame) -> DataFrame:
         return members.join(self._sets.groupBy("doc_id").agg(F.sum("weight").alias("weight")), "doc_id")
 
-    def _plans(self, members: DataFrame) -> DataFrame:
-        """Each group's heaviest component as ``main``, its ``outer`` blocks for the others, and all its ``blocks``."""
+    def _plan(self, components: DataFrame) -> tuple[DataFrame, int]:
+        """The members of the groups that are still open, and the most ``outer`` blocks that any group has.
+
+        A group's heaviest component is its ``main`` one. Of all its ``blocks``, the outer ones hold the others.
+        """
+        members = materialize(self._open_groups(components))
         weights = members.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-        inner, outer = (F.ceil(part / self._block_weight) for part in (F.max("weight"), F.sum("weight") - F.max("weight")))
-        main = F.max_by("label", F.struct("weight", "label"))
-        return weights.groupBy("group").agg(main.alias("main"), outer.alias("outer"), (inner + outer).alias("blocks"))
+        inner = F.ceil(F.max("weight") / self._block_weight)
+        outer = F.ceil((F.sum("weight") - F.max("weight")) / self._block_weight)
+        main = F.max_by("label", F.struct("weight", "label")).alias("main")
+        plans = materialize(weights.groupBy("group").agg(main, outer.alias("outer"), (inner + outer).alias("blocks")))
+        return lookup_join(members, plans, ["group"]), plans.agg(F.max("outer")).first()[0] or 0
+
+    def _hopeless(self, ids: DataFrame) -> DataFrame:
+        """Those of these documents that would miss the threshold even if one other had all that any other has."""
+
+        @F.arrow_udf("array<long>")
+        def unpacked(shingles: pa.Array) -> pa.Array:
+            data, offsets = bytes_of(shingles)
+            return pa.ListArray.from_arrays(offsets // 8, data.view(np.int64))
+
+        sets = self._sets.join(ids, "doc_id")
+        owners = sets.select("doc_id", F.explode(unpacked("shingles")).alias("shingle")).groupBy("shingle")
+        private = owners.agg(F.count("*").alias("owners"), F.min("doc_id").alias("doc_id")).where("owners = 1")
+        sizes = sets.groupBy("doc_id").agg(F.count("*").alias("texts"), F.max("weight").alias("weight"))
+        size = F.col("weight") - _DOCUMENT_WEIGHT
+        falls_short = (size - F.col("count")) * self._sketcher.union < size * self._sketcher.shared
+        counted = private.groupBy("doc_id").count().join(sizes.where("texts = 1"), "doc_id")
+        return counted.where(falls_short).select("doc_id")
 
     @staticmethod
-    def _blocks(planned: DataFrame, attempt: int) -> DataFrame:
+    def _blocks(planned: DataFrame, seed: int) -> DataFrame:
         """Every document in one block of its group."""
-        return planned.select("group", bucket_of(F.col("blocks"), "doc_id", F.lit(attempt)).alias("tile"), "doc_id", "label")
+        tile = bucket_of(F.col("blocks"), "doc_id", F.lit(seed))
+        return planned.select("group", tile.alias("tile"), "doc_id", "label")
 
     @staticmethod
     def _tiles(planned: DataFrame) -> DataFrame:

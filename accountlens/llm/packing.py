@@ -29,7 +29,9 @@ from accountlens.workspace import materialize
 WINDOW = 2048
 
 _QUEUED = "doc_id long, source string, queue int, part int, doc_tokens long, ahead long, ids binary"
-_PIECES = "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
+)
 # Credit is counted in this fraction of a token, which floating-point numbers hold exactly.
 _CREDIT_UNIT = 2.0**-20
 

@@ -30,13 +30,16 @@ _BITS_PER_ELEMENT = 8
 
 
 class Sketcher:
-    """Sets of shingles of so many ``words``, which are similar from a Jaccard index of ``threshold`` on."""
+    """Sets of shingles of so many ``words``, which are similar from a Jaccard index of ``threshold`` on.
+
+    The threshold is held as the exact fraction ``shared / union``.
+    """
 
     def __init__(self, words: int, threshold: float) -> None:
         if words < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1.")
         self._words = words
-        self._shared, self._union = Fraction(str(threshold)).limit_denominator().as_integer_ratio()
+        self.shared, self.union = Fraction(str(threshold)).limit_denominator().as_integer_ratio()
 
     def shingles(self, text: bytes | None) -> np.ndarray:
         """The sorted 64-bit hashes of a text's distinct shingles. A text with too few words is one shingle."""
@@ -60,7 +63,7 @@ class Sketcher:
         size = len(shingles)
         if not size:
             return
-        smallest_partner = -(-size * self._shared // self._union)
+        smallest_partner = -(-size * self.shared // self.union)
         for band in range(smallest_partner.bit_length(), size.bit_length() + 1):
             largest = (1 << band) - 1
             segments = math.ceil(_SEGMENTS_PER_DIFFERENCE * self._difference(largest)) + _EXTRA_SEGMENTS
@@ -86,7 +89,7 @@ class Sketcher:
             others = order[done:][labels[order[done:]] != labels[one]]
             if not len(others):
                 return
-            allowed = (sizes[others] + sizes[one]) * (self._union - self._shared) // (self._union + self._shared)
+            allowed = (sizes[others] + sizes[one]) * (self.union - self.shared) // (self.union + self.shared)
             distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
             for other in others[distances <= allowed].tolist():
                 if labels[other] != labels[one] and self.are_similar(sets[one], sets[other]):
@@ -96,11 +99,11 @@ class Sketcher:
     def are_similar(self, left: np.ndarray, right: np.ndarray) -> bool:
         merged = np.sort(np.concatenate([left, right]))
         shared = np.count_nonzero(merged[1:] == merged[:-1])
-        return shared * self._union >= (len(merged) - shared) * self._shared
+        return shared * self.union >= (len(merged) - shared) * self.shared
 
     def _difference(self, smaller: int) -> int:
         """The largest symmetric difference of two similar sets, the smaller of which has so many elements."""
-        return smaller * (self._union - self._shared) // self._shared
+        return smaller * (self.union - self.shared) // self.shared
 
 
 def bit_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accountlens.functions.text import column_named
 from accountlens.llm.frames import uniform, unused_name
 from accountlens.session import parallelism
 
@@ -27,10 +28,8 @@ def shard_of(key: Column, shards: Shards) -> Column:
     weights = dict.fromkeys(range(shards), 1.0) if isinstance(shards, int) else shards
     if not weights or not all(0 < weight < math.inf for weight in weights.values()):
         raise ValueError("There must be at least one shard, and every weight must be positive and finite.")
-    draws = [
-        F.struct((-F.log(uniform(key.cast("string"), F.lit(shard))) / weight).alias("wait"), F.lit(shard).alias("shard"))
-        for shard, weight in weights.items()
-    ]
+    waits = {shard: -F.log(uniform(key.cast("string"), F.lit(shard))) / weight for shard, weight in weights.items()}
+    draws = [F.struct(wait.alias("wait"), F.lit(shard).alias("shard")) for shard, wait in waits.items()]
     return F.array_min(F.array(*draws))["shard"]
 
 
@@ -59,7 +58,7 @@ def assign_shards(records: DataFrame, key: str, shards: Shards, identity: Sequen
     starts = F.broadcast(placed.groupBy("shard", piece).count().select("shard", piece, earlier.alias(before)))
     numbered = placed.withColumn("slot", F.row_number().over(Window.partitionBy("shard", piece).orderBy(draw, content)))
     slotted = numbered.join(starts, ["shard", piece]).withColumn("slot", F.col(before) + F.col("slot") - 1)
-    return slotted.select(*map(_column, numbered.drop(draw, content, piece).columns))
+    return slotted.select(*map(column_named, numbered.drop(draw, content, piece).columns))
 
 
 def write_shards(
@@ -71,10 +70,6 @@ def write_shards(
     return records.sparkSession.read.schema(assigned.schema).parquet(folder)
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _as_text(names: Sequence[str]) -> Column:
     """Columns of any type in a form that can be hashed, and that tells which of them are null."""
-    return F.array(*[F.coalesce(_column(name).cast("string"), F.lit("\0")) for name in names])
+    return F.array(*[F.coalesce(column_named(name).cast("string"), F.lit("\0")) for name in names])

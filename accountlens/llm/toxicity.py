@@ -207,11 +207,13 @@ def _telling_terms(labelled: DataFrame, max_terms: int, min_significance: float,
             return F.when((F.col("toxic") == toxic) & (F.col("fold") != left_out), F.col(column))
 
         uses = [F.coalesce(F.sum(among(toxic, "uses")), F.lit(0)) for toxic in (False, True)]
-        sizes = [1 + sum(n for label, fold, n in totals if label == toxic and fold != left_out) for toxic in (False, True)]
+        kept = [row for row in totals if row.fold != left_out]
+        sizes = [1 + sum(row.uses for row in kept if row.toxic == toxic) for toxic in (False, True)]
         rate = (uses[0] + uses[1]) / sum(sizes)
         ratio = 2 * sum(F.when(n > 0, n * F.log(n / (rate * size))).otherwise(0.0) for n, size in zip(uses, sizes))
         in_two = F.min(among(True, "first")) < F.max(among(True, "last"))
-        return F.when(in_two & (uses[1] / sizes[1] >= min_lift * uses[0] / sizes[0]) & (ratio >= min_significance), ratio)
+        is_lifted = uses[1] / sizes[1] >= min_lift * uses[0] / sizes[0]
+        return F.when(in_two & is_lifted & (ratio >= min_significance), ratio)
 
     rated = (
         usage.withColumn("term", F.explode(_terms(F.col("word"))))

@@ -33,7 +33,7 @@ def test_odd_pages(spark):
         (4, "tiny", "twice\ntwice\ntwice"),
         *[(5, "copies", "same\n \nsame")] * 3,
     ]
-    cleaned = remove_boilerplate(with_clashing_columns(frame(spark, PAGES, pages), "_page", "_LINES", "line", "n_lines"))
+    given = with_clashing_columns(frame(spark, PAGES, pages), "_page", "_LINES", "line", "n_lines")
     expected = [
         (1, "\nbody", 4, 2),
         (1, "other", 2, 1),
@@ -43,7 +43,7 @@ def test_odd_pages(spark):
         (4, "twice\ntwice\ntwice", 3, 0),
         *[(5, " ", 3, 2)] * 3,
     ]
-    found = rows(cleaned, "doc_id", "text", "n_lines", "n_dropped", "_page", "_LINES", "line")
+    found = rows(remove_boilerplate(given), "doc_id", "text", "n_lines", "n_dropped", "_page", "_LINES", "line")
     assert_same_rows(found, [(*row, "mine", "mine", "mine") for row in expected])
 
 

@@ -32,7 +32,8 @@ def test_odd_texts_and_every_token_encode_as_in_tiktoken_and_decode_again(spark,
     values = [*ODD_TEXTS, *ODD_TEXTS[:5], *noise(random.Random(1), 1_000), every_token]
     given = with_clashing_columns(texts(spark, values), "ids", "_table", "word", "count")
     found = encode(given, ranks).select("doc_id", "ids", decode("ids", ranks), "_table").collect()
-    expected = [(n, library.encode_ordinary(text or ""), (text or "").encode(), "mine") for n, text in enumerate(values)]
+    plain = [text or "" for text in values]
+    expected = [(n, library.encode_ordinary(text), text.encode(), "mine") for n, text in enumerate(plain)]
     assert sorted(map(tuple, found)) == expected
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from accountlens.llm import queries
-from accountlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from accountlens.llm.jaccard_join import _Linker, drop_near_duplicates, near_duplicate_groups
 from accountlens.llm.parity_sketch import Sketcher, bit_sketches
 from tests.brute_force import lowest_connected
 from tests.helpers import assert_same_rows, frame, rows
@@ -62,6 +62,14 @@ def test_crowds_chains_and_shared_passages_match_brute_force(spark):
     assert_same_rows(found.collect(), brute_force(documents))
 
 
+def test_a_crowd_that_only_shares_a_passage_is_never_compared_in_pairs(spark, monkeypatch):
+    passage = " ".join(f"shared{n}" for n in range(100))
+    values = [" ".join([passage, *(f"own{doc}-{n}" for n in range(40))]) for doc in range(300)]
+    monkeypatch.delattr(_Linker, "_tiles")
+    found = near_duplicate_groups(texts(spark, values), block_weight=8_000)
+    assert rows(found) == [(doc, 136, doc) for doc in range(300)]
+
+
 def test_odd_documents_match_brute_force(spark, many_tasks):
     documents = [*enumerate([*ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é", "a b", "a\x0bB\n", "a b", "b a"])]
     documents += [(None, "one"), (50, "again"), (50, "again"), (60, "a b"), (60, "b a")]

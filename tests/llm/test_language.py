@@ -22,7 +22,8 @@ def model(spark):
     rng = random.Random(1)
     styles = [("kalo", KALO), ("kalo", KALO), ("bresh", BRESH), ("bresh", BRESH_CYRILLIC)] * 100
     examples = [(n, lang, prose(rng, syllables, rng.randint(3, 80))) for n, (lang, syllables) in enumerate(styles)]
-    examples += [(None, "kalo", "kalo"), (900, None, prose(rng, UNSEEN, 50)), (901, "none", None), (902, "digits", "12")]
+    examples += [(None, "kalo", "kalo"), (900, None, prose(rng, UNSEEN, 50))]
+    examples += [(901, "none", None), (902, "digits", "12")]
     examples += [(n, "kalo", "ta ta ta") for n in range(1_000, 1_200)]
     return fit_languages(with_clashing_columns(frame(spark, LABELLED, examples), "draw"), examples_per_language=150)
 
@@ -42,7 +43,8 @@ def test_odd_texts(spark, model):
     rng = random.Random(3)
     long_text = f"{prose(rng, BRESH, 20)} {prose(rng, KALO, 100_000)}"
     given = with_clashing_columns(texts(spark, [None, "", "12 ?! ½", long_text, "KALO", "kalo"]), "score", "_record")
-    found = sorted(identify_languages(given, model).select("doc_id", "lang_pred", "score", "rejected", "_record").collect())
+    judged = identify_languages(given, model)
+    found = sorted(judged.select("doc_id", "lang_pred", "score", "rejected", "_record").collect())
     assert [row[1:] for row in found[:3]] == [("und", 0.0, True, "mine")] * 3
     assert found[3].lang_pred == "kalo" and not found[3].rejected
     assert found[4][1:] == found[5][1:]

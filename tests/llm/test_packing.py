@@ -21,7 +21,8 @@ BYTE_BPE = "byte_bpe_50k.json"
 def assert_windows_are_full(pieces: list[Row], window: int) -> None:
     position = 0
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
-        assert (piece.sequence_id, piece.offset) == divmod(position, window) and 0 < piece.length <= window - piece.offset
+        assert (piece.sequence_id, piece.offset) == divmod(position, window)
+        assert 0 < piece.length <= window - piece.offset
         position += piece.length
 
 
@@ -70,7 +71,11 @@ def test_odd_documents_lose_no_token(spark):
     pieces = packed.collect()
     assert_windows_are_full(pieces, 256)
 
-    found = [(p.doc_id, p.doc_tokens, p.start + n, t) for p in pieces for n, t in enumerate(np.frombuffer(p.ids, "<u4"))]
+    found = [
+        (piece.doc_id, piece.doc_tokens, place, token)
+        for piece in pieces
+        for place, token in enumerate(np.frombuffer(piece.ids, "<u4"), piece.start)
+    ]
     encoded = zip(documents, library_ids(BYTE_BPE, [text for *_, text in documents], 1))
     assert Counter(found) == Counter((row[0], len(ids), n, t) for row, ids in encoded for n, t in enumerate(ids))
 

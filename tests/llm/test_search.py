@@ -69,8 +69,8 @@ def test_the_index_finds_neighbours_across_shards_and_in_a_crowded_cell(spark, m
     matrix[::3] = matrix[0]
     vectors = list(enumerate(matrix.tolist()))
     table = frame(spark, VECTORS, vectors)
-    index = build_index(table, sample_size=400)
-    found = search_index(index, table.where("vec_id % 5 = 0"), 10, entries_per_shard=100, queries_per_block=40).collect()
+    index, asked = build_index(table, sample_size=400), table.where("vec_id % 5 = 0")
+    found = search_index(index, asked, 10, entries_per_shard=100, queries_per_block=40).collect()
     truth = {(query_id, n) for query_id, _, n, _ in brute_force(vectors, vectors[::5], 10)}
     pairs = {(row.query_id, row.vec_id) for row in found}
     assert index.cell_sizes.sum() == 900 and len(found) == len(pairs) == len(truth)

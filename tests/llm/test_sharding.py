@@ -22,7 +22,8 @@ def test_shares_follow_the_weights_and_changes_move_only_what_they_must(spark):
     placed = spark.range(20_000).select(*[shard_of(F.col("id"), layout) for layout in layouts]).collect()
     for layout, shards in zip(layouts, zip(*placed)):
         shares = {shard: count / len(placed) for shard, count in Counter(shards).items()}
-        assert shares == pytest.approx({shard: weight / sum(layout.values()) for shard, weight in layout.items()}, abs=0.01)
+        targets = {shard: weight / sum(layout.values()) for shard, weight in layout.items()}
+        assert shares == pytest.approx(targets, abs=0.01)
     assert all(grown in (before, 3) and (shrunk == before or before == 1) for before, grown, shrunk in placed)
 
 
@@ -54,6 +55,7 @@ def test_no_records_and_bad_weights(spark, tmp_path):
 def test_the_report_describes_every_document(spark, small_tables):
     contents = {row.doc_id: row.text.encode() for row in queries.read_table(spark, small_tables, "documents").collect()}
     report = queries.document_shards(spark, small_tables).collect()
-    assert_same_rows([row[:3] for row in report], [(n, len(text) + 1, zlib.crc32(text)) for n, text in contents.items()])
+    expected = [(n, len(text) + 1, zlib.crc32(text)) for n, text in contents.items()]
+    assert_same_rows([row[:3] for row in report], expected)
     assert all(row.grown_shard in (row.shard, 8) for row in report)
     assert_gapless([(row.shard, row.slot) for row in report])

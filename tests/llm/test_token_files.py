@@ -69,7 +69,8 @@ def test_damage_is_found_and_spares_the_other_frames():
 
 
 def test_odd_documents_come_back_whole_or_one_by_one(spark, tmp_path):
-    documents = [(None, "no id"), *enumerate([*ODD_TEXTS, *noise(random.Random(2), 100)]), (200, "a"), *[(200, "b")] * 2]
+    documents = [(None, "no id"), *enumerate([*ODD_TEXTS, *noise(random.Random(2), 100)])]
+    documents += [(200, "a"), (200, "b"), (200, "b")]
     given = with_clashing_columns(frame(spark, "doc_id long, text string", documents[::-1]), "start", "ids", "file")
     folder = str(tmp_path / "token files")
     write_token_files(given, folder, Vocabulary.load(tokenizer_file(WORD_BPE), 2), tokens_per_file=100)

@@ -16,12 +16,12 @@ logger = logging.getLogger(__name__)
 REPORT = "quality_report"
 
 
-def audit_sources(raw: Sources, output_folder: str) -> DataFrame:
+def audit_sources(raw: Sources, output_folder: str, order_ids: int | None = None) -> DataFrame:
     """Count the defects of the raw exports, publish the counts as ``quality_report`` and return them.
 
-    Each source's number of rows and its columns are logged as well.
+    Each source's number of rows and its columns are logged as well. For ``order_ids``, see :func:`quality_report`.
     """
-    write_csv(quality_report(raw), output_folder, REPORT, [report_order()], one_file=True)
+    write_csv(quality_report(raw, order_ids), output_folder, REPORT, [report_order()], one_file=True)
     report = read_output(raw.orders.sparkSession, output_folder, REPORT).drop(SOURCE_ROW)
     row_counts = dict(report.where(F.col("check") == "total_rows").select("dataset", "count").collect())
     for dataset, source in zip(DATASETS, raw):

@@ -65,24 +65,37 @@ def publish_results(
 ) -> Results:
     """The job from the loaded exports on."""
     raw.check_columns()
-    report, (orders, profile) = side_by_side(
-        raw.orders.sparkSession,
-        lambda: audit_sources(raw, output_folder),
-        lambda: build_profile(clean(raw), rules),
+    cleaned = clean(raw)
+    orders = _stored_orders(cleaned)
+    # Plain cleaning keeps one row of each order id as it stands, so the audit need not find the repeats again.
+    is_plain = getattr(clean, "func", clean) is clean_sources
+
+    def profile_and_summaries() -> tuple[DataFrame, Summaries]:
+        profile = materialize(customer_profile(orders, cleaned.customers, cleaned.tickets, rules))
+        summaries = summary_outputs(profile, orders)
+        save_outputs(profile, summaries, output_folder)
+        return profile, summaries
+
+    report, (profile, summaries) = side_by_side(
+        orders.sparkSession,
+        lambda: audit_sources(raw, output_folder, orders.count() if is_plain else None),
+        profile_and_summaries,
     )
-    summaries = summary_outputs(profile, orders)
-    save_outputs(profile, summaries, output_folder)
     logger.info("Published %s to %s", ", ".join(Results._fields), output_folder)
     return Results(report, profile, *summaries)
 
 
 def build_profile(cleaned: Sources, rules: Rules, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The cleaned orders and the profile, each computed once because several results are taken from them."""
-    used = [name for name in cleaned.orders.columns if name in (*scope, *_ORDER_COLUMNS_USED)]
-    orders = materialize(cleaned.orders.select(*used))
+    orders = _stored_orders(cleaned, scope)
     return orders, materialize(customer_profile(orders, cleaned.customers, cleaned.tickets, rules, scope))
 
 
+def _stored_orders(cleaned: Sources, scope: Sequence[str] = ()) -> DataFrame:
+    used = [name for name in cleaned.orders.columns if name in (*scope, *_ORDER_COLUMNS_USED)]
+    return materialize(cleaned.orders.select(*used))
+
+
 def save_outputs(profile: DataFrame, summaries: Summaries, folder: str) -> None:
     """Write the profile and its three roll-ups, each in its natural order."""
     side_by_side(

@@ -70,7 +70,8 @@ class SourceStore:
         return sorted(set(self._generations().values()) - {self.current()})
 
     def _generations(self) -> dict[int, str]:
-        named = ((_GENERATION.fullmatch(entry.name), entry.path) for entry in filesystem.entries(self.spark, self.folder))
+        entries = filesystem.entries(self.spark, self.folder)
+        named = ((_GENERATION.fullmatch(entry.name), entry.path) for entry in entries)
         return {int(number[1]): path for number, path in named if number}
 
     def _complete(self) -> list[str]:
@@ -78,7 +79,9 @@ class SourceStore:
         return [path for path in paths if filesystem.is_complete(self.spark, filesystem.join(path, _LOG))]
 
 
-def erase_closed_accounts(store: SourceStore, cutoff: date, output_folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def erase_closed_accounts(
+    store: SourceStore, cutoff: date, output_folder: str, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Erase the inactive customers that have been silent since ``cutoff``, and return the log of all erasures.
 
     The five results of the batch job are published anew from the rows that remain.

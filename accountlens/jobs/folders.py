@@ -28,7 +28,7 @@ from accountlens.sources.datasets import CUSTOMERS, DATASETS, SOURCE_ROW, Datase
 from accountlens.sources.decoding import as_cells, as_table, file_outcomes
 from accountlens.sources.deliveries import decode_all, decode_sources, source_status
 from accountlens.sources.published import EXTRA_NAMES, EXTRA_VALUES, write_csv, write_csv_per_group
-from accountlens.workspace import materialize
+from accountlens.workspace import as_step, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +43,7 @@ class _Deliveries(NamedTuple):
     blocks: Mapping[Dataset, DataFrame]
 
 
+@as_step
 def run_folders(files: DataFrame, output_folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish the five results of every usable folder, and return each folder's status and key figures.
 
@@ -89,7 +90,8 @@ def _receive(files: DataFrame) -> _Deliveries:
     verdicts = materialize(folder_verdicts(source_status(files, blocks)))
     usable = verdicts.where(F.col("status") == "ok").select(*_FOLDER)
     blocks = lookup_join(blocks, usable, _FOLDER, "left_semi")
-    return _Deliveries(verdicts, usable, {dataset: blocks.where(F.col("dataset") == dataset.name) for dataset in DATASETS})
+    by_dataset = {dataset: blocks.where(F.col("dataset") == dataset.name) for dataset in DATASETS}
+    return _Deliveries(verdicts, usable, by_dataset)
 
 
 def _extra_names(header: Column) -> Column:

@@ -28,7 +28,7 @@ from accountlens.operators.ranking import keep_first
 from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.identity import with_company_row, with_company_size, with_identity_keys
 from accountlens.sources.datasets import SOURCE_ROW
-from accountlens.workspace import materialize
+from accountlens.workspace import as_step, materialize
 
 _ATTRIBUTES = ("country", "signup_date", "industry", "employee_count", "segment", "account_owner", "contract_tier")
 _FIELDS = ("name_key", *_ATTRIBUTES)
@@ -58,7 +58,9 @@ class Matching:
 DEFAULT_MATCHING = Matching()
 
 
-def link_customers(customers: DataFrame, min_probability: float = 0.9, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
+def link_customers(
+    customers: DataFrame, min_probability: float = 0.9, matching: Matching = DEFAULT_MATCHING
+) -> DataFrame:
     """Each raw CRM row with its company, and with the row that it is most likely a duplicate of.
 
     Companies are formed by the pairs of at least ``min_probability``. ``best_match_row`` and
@@ -74,6 +76,7 @@ def link_customers(customers: DataFrame, min_probability: float = 0.9, matching:
     return members.join(best, SOURCE_ROW, "left")
 
 
+@as_step
 def match_probabilities(customers: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
     """The candidate pairs of raw CRM rows, ``row_a`` and ``row_b``, each with its ``match_probability``."""
     records = _records(customers, matching.rare_name_rows)
@@ -125,8 +128,8 @@ def _neighbours_in_blocks(records: DataFrame, block_size: int) -> DataFrame:
     stretch = F.floor(F.col("place") / block_size)
     earlier = placed.select("block", stretch, "place", "record").toDF("block", "stretch", "place_a", "a")
     later = placed.where(F.col("place") > 1).withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
-    near = earlier.join(later, ["block", "stretch"]).where((F.col("place") - F.col("place_a")).between(1, block_size - 1))
-    return near.select("a", F.col("record").alias("b"))
+    is_near = (F.col("place") - F.col("place_a")).between(1, block_size - 1)
+    return earlier.join(later, ["block", "stretch"]).where(is_near).select("a", F.col("record").alias("b"))
 
 
 def _misspelled_names(records: DataFrame, min_length: int) -> DataFrame:

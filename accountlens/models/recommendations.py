@@ -19,13 +19,14 @@ from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.baskets import purchases
 from accountlens.plans.revenue import orders_in
 from accountlens.session import parallelism
-from accountlens.workspace import materialize
+from accountlens.workspace import as_step, materialize
 
 _PURCHASE = ["customer_id", "product_category"]
 # Scores are compared to this many places, so that the order of adding them up decides no tie.
 _SCORE_PLACES = 9
 
 
+@as_step
 def category_recommendations(
     orders: DataFrame, period: Period, cutoff: date, count: int = 3, min_shared_buyers: int = 2
 ) -> DataFrame:
@@ -44,7 +45,8 @@ def category_recommendations(
         .repartition(parallelism(orders.sparkSession), *_PURCHASE)
     )
 
-    alike = lookup_join(interests, materialize(_likenesses(interests, min_shared_buyers)), ["product_category"], "inner")
+    likenesses = materialize(_likenesses(interests, min_shared_buyers))
+    alike = lookup_join(interests, likenesses, ["product_category"], "inner")
     votes = alike.select("customer_id", "other", F.col("interest") * F.col("likeness")).toDF(*_PURCHASE, "score")
     # So many of the most popular categories are sure to hold enough that the buyer lacks.
     places = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("categories") + count)).alias("place"))

@@ -11,23 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup_join
-from accountlens.workspace import materialize, materialize_step
+from accountlens.workspace import as_step, materialize
 
 
+@as_step
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between two integer columns: each ``node`` with the lowest node of its ``component``.
 
     That lowest node itself, like a node without links, gets no row.
     """
     left, right = links.columns
-
-    def contract() -> DataFrame:
-        edges = _stored(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
-        while not _are_stars(edges):
-            edges = _stored(_small_star(_large_star(edges)))
-        return edges.withColumnRenamed("parent", "component")
-
-    return materialize_step(links.sparkSession, contract)
+    edges = _stored(links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")))
+    while not _are_stars(edges):
+        edges = _stored(_small_star(_large_star(edges)))
+    return edges.withColumnRenamed("parent", "component")
 
 
 def _stored(edges: DataFrame) -> DataFrame:

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_first
-from accountlens.workspace import materialize, materialize_step
+from accountlens.workspace import as_step, materialize
 
 _QUERIES_PER_GROUP = 8_192
 _ROWS_PER_PRODUCT = 1_024
 _CENTROID_PASSES = 8
 
 
+@as_step
 def nearest_by_cosine(
     queries: DataFrame,
     targets: DataFrame,
@@ -43,27 +44,24 @@ def nearest_by_cosine(
     choose cells, all dimensions are folded into ``routing_width`` sums; cosines use the vectors themselves. A task
     holds ``shard_size`` targets at a time. The queries are read several times.
     """
-
-    def search() -> DataFrame:
-        distinct = materialize(targets.groupBy("dimensions", "weights").agg(F.min("id").alias("id")))
-        if not (target_count := distinct.count()):
-            return _as_matches(queries).limit(0)
-        centroids = _fit_cells(distinct, math.isqrt(target_count) + 1, routing_width)
-        placed = materialize(_visits(distinct, centroids, range(1)))
-        few, ranks = (1 - coverage) * queries.count(), range(1)
-        best = materialize(_best_of(_compared(_visits(queries, centroids, ranks), placed, shard_size)))
-        while ranks.stop < len(centroids):
-            ranks = range(ranks.stop, 4 * ranks.stop)
-            unsettled = queries.join(best.where(F.col("similarity") >= 1 - tolerance), "id", "left_anti")
-            before = best.select("id", F.col("similarity").alias("before"))
-            best = materialize(_best_of(best.union(_compared(_visits(unsettled, centroids, ranks), placed, shard_size))))
-            gain = F.col("similarity") - F.coalesce("before", F.lit(-1.0))
-            helped = best.join(before, "id", "left").where(gain > tolerance).count()
-            if helped <= few and unsettled.join(best, "id", "left_anti").isEmpty():
-                break
-        return best
-
-    return materialize_step(queries.sparkSession, search)
+    targets = materialize(targets.groupBy("dimensions", "weights").agg(F.min("id").alias("id")))
+    if not (target_count := targets.count()):
+        return _as_matches(queries).limit(0)
+    centroids = _fit_cells(targets, math.isqrt(target_count) + 1, routing_width)
+    placed = materialize(_visits(targets, centroids, range(1)))
+
+    few, ranks = (1 - coverage) * queries.count(), range(1)
+    best = materialize(_best_of(_compared(_visits(queries, centroids, ranks), placed, shard_size)))
+    while ranks.stop < len(centroids):
+        ranks = range(ranks.stop, 4 * ranks.stop)
+        unsettled = queries.join(best.where(F.col("similarity") >= 1 - tolerance), "id", "left_anti")
+        before = best.select("id", F.col("similarity").alias("before"))
+        best = materialize(_best_of(best.union(_compared(_visits(unsettled, centroids, ranks), placed, shard_size))))
+        gain = F.col("similarity") - F.coalesce("before", F.lit(-1.0))
+        helped = best.join(before, "id", "left").where(gain > tolerance).count()
+        if helped <= few and unsettled.join(best, "id", "left_anti").isEmpty():
+            break
+    return best
 
 
 def _as_matches(queries: DataFrame) -> DataFrame:
@@ -130,7 +128,8 @@ def _compared(visits: DataFrame, placed: DataFrame, shard_size: int) -> DataFram
 
     def split(vectors: DataFrame, own: str, copied: str) -> DataFrame:
         places = {own: F.pmod(F.xxhash64("id"), own), copied: F.explode(F.sequence(F.lit(0), F.col(copied) - 1))}
-        return lookup_join(vectors, layout, ["cell"], "inner").withColumns({**places, "is_target": F.lit(own == "shard")})
+        placed_in_grid = lookup_join(vectors, layout, ["cell"], "inner").withColumns(places)
+        return placed_in_grid.withColumn("is_target", F.lit(own == "shard"))
 
     visits = materialize(visits)
     groups = visits.groupBy("cell").agg(F.ceil(F.count("*") / _QUERIES_PER_GROUP).alias("group"))

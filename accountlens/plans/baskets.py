@@ -18,7 +18,7 @@ from accountlens.functions.rules import DEFAULT_RULES, Rules
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.nearest import nearest_by_cosine
 from accountlens.session import parallelism
-from accountlens.workspace import materialize
+from accountlens.workspace import as_step, materialize
 
 
 def purchases(orders: DataFrame) -> DataFrame:
@@ -93,6 +93,7 @@ def category_bundles(orders: DataFrame, min_customers: int = 10, min_share: Frac
     )
 
 
+@as_step
 def lookalike_customers(
     orders: DataFrame, rules: Rules = DEFAULT_RULES, tolerance: float = 0.05, coverage: float = 0.98
 ) -> DataFrame:
@@ -100,13 +101,23 @@ def lookalike_customers(
 
     A mix is the number of orders per category, and likeness is the cosine of two mixes. The search is
     approximate: for about ``coverage`` of the customers, the best match is at most ``tolerance`` better.
+
+    Categories that no other customer has, such as its own misspellings, only add to the length of its mix. They are
+    merged into one entry of the same length, so no mix outgrows the shared catalogue.
     """
     category = F.col("product_category")
-    mixes = materialize(
+    bought = materialize(
         orders.dropna(subset="customer_id")
         .groupBy("customer_id", category)
-        .agg(F.count("*").alias("weight"), F.sum("net_revenue").alias("revenue"))
-        .withColumn("entry", F.when(category.isNotNull(), F.struct(F.xxhash64(category).alias("dimension"), "weight")))
+        .agg(F.count("*").alias("orders"), F.sum("net_revenue").alias("revenue"))
+    )
+    unshared = bought.groupBy(category).agg(F.count("*").alias("buyers")).where(F.col("buyers") == 1)
+    own_entry = F.when(F.col("buyers") == 1, F.xxhash64(F.lit(0), "customer_id"))
+    mixes = materialize(
+        lookup_join(bought, unshared, ["product_category"])
+        .groupBy("customer_id", own_entry.when(category.isNotNull(), F.xxhash64(category)).alias("dimension"))
+        .agg(F.sqrt(F.sum(F.col("orders") ** 2)).alias("weight"), F.sum("revenue").alias("revenue"))
+        .withColumn("entry", F.when(F.col("dimension").isNotNull(), F.struct("dimension", "weight")))
         .groupBy(F.col("customer_id").alias("id"))
         .agg(F.sort_array(F.collect_list("entry")).alias("mix"), (total("revenue") >= rules.high_revenue).alias("high"))
         .where(F.array_size("mix") > 0)

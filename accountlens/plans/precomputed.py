@@ -55,7 +55,13 @@ def selection_category_revenue(profile: DataFrame, orders: DataFrame, selections
 
     An order counts once in a selection, however many of its customer's rows the selection keeps.
     """
-    placed = _mark_split_ids(profile.select("customer_id", *_SELECTION_COLUMNS).dropna(subset="customer_id").distinct())
+    split_id = F.when(F.array_size("cells") > 1, F.col("customer_id"))
+    placed = (
+        profile.dropna(subset="customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_set(F.struct(*_SELECTION_COLUMNS)).alias("cells"))
+        .select("customer_id", split_id.alias("split_id"), F.inline("cells"))
+    )
     cells = (
         revenue_by_customer_and_category(orders)
         .join(placed, "customer_id")

@@ -74,10 +74,19 @@ def as_report_rows(counts: DataFrame, dataset: str, scope: Sequence[str] = ()) -
     return counts.withColumn("dataset", F.lit(dataset)).unpivot([*scope, "dataset"], checks, "check", "count")
 
 
-def quality_report(raw: Sources) -> DataFrame:
-    """The ten checks over the three raw exports."""
+def quality_report(raw: Sources, order_ids: int | None = None) -> DataFrame:
+    """The ten checks over the three raw exports.
+
+    A job that knows the number of distinct ``order_ids``, null being one, can give it and spare their shuffle.
+    """
+
+    def informed(check: Check) -> Check:
+        is_known = order_ids is not None and check.name == "duplicate_order_id"
+        return check._replace(count=lambda _: F.count("*") - order_ids) if is_known else check
+
     parts = [
-        as_report_rows(run_checks(frame, CHECKS[dataset.name]), dataset.name) for dataset, frame in zip(DATASETS, raw)
+        as_report_rows(run_checks(frame, list(map(informed, CHECKS[dataset.name]))), dataset.name)
+        for dataset, frame in zip(DATASETS, raw)
     ]
     return reduce(DataFrame.unionByName, parts)
 

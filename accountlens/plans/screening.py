@@ -52,7 +52,7 @@ def _broken_references(orders: DataFrame, customers: DataFrame) -> DataFrame:
     copies = lookup_join(orders.select(SOURCE_ROW, "order_id"), repeated_order_ids(orders), ["order_id"], "inner")
     repeats = copies.where(F.col(SOURCE_ROW) > F.col("first_row")).select(SOURCE_ROW, F.lit(True).alias("_repeated"))
     buyers = orders.select(SOURCE_ROW, trim_key(F.col("customer_id")).alias("customer_id")).dropna()
-    unknown_ids = buyers.select("customer_id").distinct().join(known_customer_ids(customers), "customer_id", "left_anti")
+    unknown_ids = known_customer_ids(buyers).join(known_customer_ids(customers), "customer_id", "left_anti")
     strangers = salted_join(buyers, materialize(unknown_ids), ["customer_id"], F.col(SOURCE_ROW), "left_semi")
     found = repeats.unionByName(strangers.select(SOURCE_ROW, F.lit(True).alias("_unknown")), allowMissingColumns=True)
     return materialize(found.groupBy(SOURCE_ROW).agg(*[F.max(name).alias(name) for name in ("_repeated", "_unknown")]))

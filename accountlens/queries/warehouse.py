@@ -21,7 +21,9 @@ REPORTING_PERIOD = Period(date(2024, 1, 1), date(2026, 1, 1))
 
 FILES_SCHEMA = "file_id bigint, folder_id bigint, file_name string, content binary"
 WORKBOOKS_SCHEMA = "file_id bigint, folder_name string, file_name string, content binary"
-STANDINGS_SCHEMA = "source_row bigint, customer_id string, total_net_revenue double, value_tier string, risk_flag boolean"
+STANDINGS_SCHEMA = (
+    "source_row bigint, customer_id string, total_net_revenue double, value_tier string, risk_flag boolean"
+)
 SELECTIONS_SCHEMA = "selection_id bigint, regions array<string>, value_tiers array<string>, risk_only boolean"
 
 

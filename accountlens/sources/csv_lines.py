@@ -53,7 +53,9 @@ def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     steps = materialize(_steps(lines))
     splits = materialize(_split_starts(steps))
     garbled, cut_off, has_line_breaks = splits.agg(
-        F.min(F.when(~F.col("is_utf8"), F.col("file"))), F.min(F.when(F.col("ends_open"), F.col("file"))), F.max("opens")
+        F.min(F.when(~F.col("is_utf8"), F.col("file"))),
+        F.min(F.when(F.col("ends_open"), F.col("file"))),
+        F.max("opens"),
     ).first()
     if garbled:
         raise UnreadableSourceError(f"{unquote(garbled)} at {path} is not valid UTF-8")
@@ -97,7 +99,8 @@ def _with_fields(texts: DataFrame, width: int) -> DataFrame:
     surplus = F.when(F.array_size(fields) > width, F.array_join(F.slice(fields, width + 1, F.array_size(fields)), ","))
     columns = {name: F.get(fields, place) for place, name in enumerate(field_names(width))}
     columns |= {SURPLUS: surplus, "line_end": line_end}
-    return texts.withColumn("text", bare).withColumn("fields", split).withColumns(columns).drop("value", "text", "fields")
+    as_array = texts.withColumn("text", bare).withColumn("fields", split)
+    return as_array.withColumns(columns).drop("value", "text", "fields")
 
 
 def _scan_lines(spark: SparkSession, path: str, width: int) -> DataFrame:

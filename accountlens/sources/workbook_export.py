@@ -68,5 +68,6 @@ def _as_export(
         raise UnreadableSourceError(f"The workbooks in {place} have more than {_MAX_COLUMNS} different columns")
 
     names = [*usual, *(row.name for row in headings if row.name not in (None, SOURCE_ROW, *usual))]
-    rows = as_table(blocks.withColumn("_file", file), ["_file"], names, markers).toDF("_file", "_row", *unique_names(names))
+    rows = as_table(blocks.withColumn("_file", file), ["_file"], names, markers)
+    rows = rows.toDF("_file", "_row", *unique_names(names))
     return rows.select(position(F.col("_file"), F.col("_row")).alias(SOURCE_ROW), "*").drop("_file", "_row")

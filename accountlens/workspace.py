@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,6 +92,16 @@ def materialize_step(spark: SparkSession, build: Callable[[], DataFrame]) -> Dat
         return outside.run(materialize, build())
 
 
+def as_step(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make every call of a function, whose first argument and result are DataFrames, a :func:`materialize_step`."""
+
+    @wraps(job)
+    def step(frame: DataFrame, /, *args: object, **options: object) -> DataFrame:
+        return materialize_step(frame.sparkSession, lambda: job(frame, *args, **options))
+
+    return step
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in the block when it ends, not at a later garbage collection."""

@@ -27,7 +27,8 @@ def test_a_customer_leaves_all_tables_at_once_and_is_logged_once(spark, tmp_path
         {"order_id": "c", "customer_id": "stranger"},
     ]
     tickets = [{"customer_id": "asked", "created_date": "2024-01-01", "resolved_date": "2025-01-01"}, {}]
-    data = write_warehouse(tmp_path, orders, [{"customer_id": key, "active_flag": flag} for key, flag in flags], tickets)
+    customers = [{"customer_id": key, "active_flag": flag} for key, flag in flags]
+    data = write_warehouse(tmp_path, orders, customers, tickets)
     store = SourceStore(spark, str(tmp_path / "store"))
     erase = ["erase", store.folder, str(tmp_path / "out"), "2025-01-01"]
     assert main(["store", data, store.folder]) == 0 and main(erase) == 0

@@ -252,7 +252,8 @@ def test_subfolders_of_an_earlier_run_go_whatever_the_session_prefers(spark, tmp
 def test_every_part_of_a_group_has_that_groups_own_header(spark, tmp_path):
     groups = frame(spark, "key int, extra_names array<string>", [(1, ['my "note",']), (2, []), (3, ["unused"])])
     records = [(1, n, [text]) for n, text in enumerate([*AWKWARD_TEXTS, None] * 5)] + [(2, 0, [])]
-    write_csv_per_group(frame(spark, "key int, n int, extra_values array<string>", records), groups, str(tmp_path), "r", ["n"])
+    result = frame(spark, "key int, n int, extra_values array<string>", records)
+    write_csv_per_group(result, groups, str(tmp_path), "r", ["n"])
     assert len(list(tmp_path.glob("r/key=1/part-*"))) > 1
     assert published(tmp_path / "r/key=1") == [{"n": str(n), 'my "note",': text or ""} for _, n, [text] in records[:-1]]
     assert [path.read_text() for path in sorted(tmp_path.glob("r/key=[23]/part-*"))] == ["n\n0\n", "n,unused\n"]

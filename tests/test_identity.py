@@ -103,7 +103,7 @@ def test_learned_matching_recovers_the_ids_it_never_saw(spark, tables):
 
 
 def test_matching_links_across_countries_and_past_strangers_but_not_by_a_placeholder(spark, tables):
-    plain = {"industry": "Mining", "segment": "Retail", "account_owner": "Ann", "contract_tier": "Gold", "country": "Ur"}
+    plain = {"industry": "Ore", "segment": "Retail", "account_owner": "Ann", "contract_tier": "Gold", "country": "Ur"}
     other = {"industry": "Toys", "segment": "Public", "account_owner": "Bo", "contract_tier": "Tin", "country": "Ur"}
     roaming = [plain | {"customer_name": "Roaming Ltd", "country": country} for country in "ABCD"]
     # Sorted by signup date, one of the records that share the placeholder comes between the two that belong together.

@@ -151,13 +151,15 @@ def test_each_folder_is_a_business_of_its_own(delivered, tmp_path):
 def test_every_usable_folder_gets_five_results_and_keeps_its_own_crm_columns(delivered, tmp_path):
     run_folders(delivered, str(tmp_path))
     assert all(len({part.parent for part in tmp_path.glob(f"{name}/*/part-*.csv")}) == 3 for name in Results._fields)
-    [empty_profile], [no_regions] = (tmp_path.glob(f"{name}/*east*/part-*") for name in ("customer_profile", "region_*"))
+    [empty_profile] = tmp_path.glob("customer_profile/*east*/part-*")
+    [no_regions] = tmp_path.glob("region_revenue/*east*/part-*")
     assert empty_profile.read_text().endswith(",value_tier,risk_flag,note\n")
     assert no_regions.read_text() == "region,total_net_revenue,customers\n"
     [customer] = published(tmp_path / "customer_profile" / "folder_id=good")
     assert [customer[name] for name in ("remarks", "Region", "region", "value_tier")] == ["a,\nb", "", "Isles", "Low"]
 
-    extras = rows(publish_folder_profiles(delivered, str(tmp_path)), "folder_id", "row_no", "extra_names", "extra_values")
+    profiles = publish_folder_profiles(delivered, str(tmp_path))
+    extras = rows(profiles, "folder_id", "row_no", "extra_names", "extra_values")
     assert extras == [(name, 1, ["remarks", "Region"], ["a,\nb", None]) for name in ("good", "same_ids")]
 
 
@@ -234,9 +236,10 @@ def test_delivered_files_give_the_same_results_as_the_tables(spark, odd_tables):
         own = cleaned.where(F.col("folder_id") == folder_id).drop("folder_id", "customer_name")
         assert_matches_sql(own, "clean_orders", odd_tables)
     kpis = tuple(sql_frame("kpi_summary", odd_tables).set_index("metric").value[list(KPIS)])
-    profiles = deliveries.folder_profiles(spark, odd_tables).where("folder_id = 2").withColumnRenamed("row_no", "source_row")
+    profiles = deliveries.folder_profiles(spark, odd_tables).withColumnRenamed("row_no", "source_row")
     assert rows(profiles.select("extra_names", "extra_values").distinct()) == [([], [])]
-    assert_matches_sql(profiles.drop("folder_id", "extra_names", "extra_values"), "customer_profile", odd_tables)
+    from_workbooks = profiles.where("folder_id = 2").drop("folder_id", "extra_names", "extra_values")
+    assert_matches_sql(from_workbooks, "customer_profile", odd_tables)
     outcomes = deliveries.batch_run_per_folder(spark, odd_tables)
     assert_same_rows(outcomes.select(*[F.col(name).cast("double") for name in KPIS]).collect(), [kpis, kpis])
 

@@ -99,7 +99,8 @@ def test_rare_categories_of_a_large_catalogue_are_recommended_as_well_as_common_
     # 400 groups of four categories. Two buyers have all of a group, and a third lacks its last one.
     bought = [(f"{group}-{who}", f"{group}-{item}", "1") for group in range(400) for who in "abc" for item in range(4)]
     orders = purchases(spark, [record for record in bought if (record[0][-1], record[1][-1]) != ("c", "3")])
-    first = category_recommendations(orders, REPORTING_PERIOD, LAST_HALF_YEAR).where("position = 1 AND customer_id LIKE '%c'")
+    offers = category_recommendations(orders, REPORTING_PERIOD, LAST_HALF_YEAR)
+    first = offers.where("position = 1 AND customer_id LIKE '%c'")
     assert dict(rows(first, "customer_id", "product_category")) == {f"{group}-c": f"{group}-3" for group in range(400)}
 
 

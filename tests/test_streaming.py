@@ -28,6 +28,7 @@ from accountlens.streaming.runtime import process_batches, read_landing
 from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
+    export,
     export_table,
     frame,
     plan_of,
@@ -169,9 +170,10 @@ def test_tickets_find_orders_that_arrive_before_with_or_after_them(spark, land,
     late = land(ORDERS, ODD_ORDERS, [1, 2]), land(TICKETS, ODD_TICKETS, [2])
     follow_ups.start_tickets_after_orders(*late, folder).awaitTermination()
     assert_matches_sql(follow_ups.tickets_after_orders(spark, folder).read(), "tickets_after_orders", odd_tables)
-    matched = sum(count for (count,) in rows(follow_ups.tickets_after_orders(spark, folder).read(), "tickets_after_order"))
-    waiting = sum(count for (count,) in rows(follow_ups.waiting_contacts(spark, folder).read(), "tickets"))
-    assert matched + waiting == Warehouse(spark, odd_tables).tickets.dropna(subset=["customer_id", "created_date"]).count()
+    matched = sum(day.tickets_after_order for day in follow_ups.tickets_after_orders(spark, folder).read().collect())
+    waiting = sum(contact.tickets for contact in follow_ups.waiting_contacts(spark, folder).read().collect())
+    matchable = Warehouse(spark, odd_tables).tickets.dropna(subset=["customer_id", "created_date"])
+    assert matched + waiting == matchable.count()
 
 
 def test_order_files_are_loaded_once_and_broken_ones_set_aside(spark, tmp_path, folder):

@@ -109,6 +109,7 @@ def company_profile(
             *[F.sum(name).alias(name) for name in SCORE_SUMS],
         )
         .withColumn("avg_satisfaction_score", mean_score())
+        .drop(*SCORE_SUMS)
     )
     return companies.join(customers.select(SOURCE_ROW, "customer_name"), SOURCE_ROW).select(
         "company_row",

@@ -103,7 +103,7 @@ def test_a_standard_report_is_written_under_its_name(spark, odd_tables, out):
         ("orders", "clean_orders", "net_revenue", 1500),
         ("revenue", "daily_region_revenue", "region", "Isles"),
         ("alerts", "tier_alerts", "value_tier", "Medium"),
-        ("watch-list", "support_standings", "low_satisfaction", True),
+        ("watch-list", "watch_list", "low_satisfaction", True),
         ("follow-ups", "tickets_after_orders", "tickets_after_order", 1),
     ],
 )

@@ -36,13 +36,14 @@ from accountlens.workspace import materialize, materialize_step, releasing_shuff
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
 
-_SHINGLES_PER_TASK = 2_000_000
+# Keys are counted in lots, of which a task holds one at a time.
+_SHINGLES_PER_LOT = 2_000_000
 _BYTES_PER_PORTION = 1 << 23
 # Blocks are measured in shingles. A document counts as this many more, which bounds a block of short ones too.
 _DOCUMENT_WEIGHT = 1_000
 # Up to this many blocks outside a group's main component, comparing them all costs less than another linear pass.
 _FEW_BLOCKS = 8
-_PACKED_KEYS = "task int, is_shared boolean, key array<long>, doc_id array<long>, spare array<int>"
+_PACKED_KEYS = "lot int, is_shared boolean, key array<long>, doc_id array<long>, spare array<int>"
 
 
 def near_duplicate_groups(
@@ -126,14 +127,15 @@ def _shingle_sets(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
 
 def _shared_keys(texts: DataFrame, sketcher: Sketcher, shingles: int) -> DataFrame:
     """Every ``key`` that occurs more than once, with its ``doc_id`` and how many keys that sketch has ``spare``."""
-    tasks = max(parallelism(texts.sparkSession), math.ceil(shingles / _SHINGLES_PER_TASK))
+    tasks = parallelism(texts.sparkSession)
+    lots = tasks * (shingles // (tasks * _SHINGLES_PER_LOT) + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in in_portions(batches, "text", _BYTES_PER_PORTION):
             sets = zip(portion["doc_id"].to_pylist(), _sets_of(portion, sketcher))
             sketches = [(keys, doc_id, spare) for doc_id, one in sets for keys, spare in sketcher.join_keys(one)]
             if sketches:
-                yield _packed(sketches, tasks)
+                yield _packed(sketches, lots)
 
     def keep_shared(packed: pa.Table) -> pa.Table:
         entries = pa.table({name: pc.list_flatten(packed[name]) for name in ("key", "doc_id", "spare")})
@@ -141,12 +143,12 @@ def _shared_keys(texts: DataFrame, sketcher: Sketcher, shingles: int) -> DataFra
         keys = np.sort(entries["key"].to_numpy())
         return entries.filter(pc.or_(is_shared, pc.is_in(entries["key"], pa.array(keys[1:][keys[1:] == keys[:-1]]))))
 
-    dealt = texts.mapInArrow(deal, _PACKED_KEYS).repartitionById(tasks, "task")
-    return dealt.groupBy("task").applyInArrow(keep_shared, "key long, doc_id long, spare int")
+    dealt = texts.mapInArrow(deal, _PACKED_KEYS).repartitionById(tasks, "lot")
+    return dealt.groupBy("lot").applyInArrow(keep_shared, "key long, doc_id long, spare int")
 
 
-def _packed(sketches: list[tuple[np.ndarray, int, int]], tasks: int) -> pa.RecordBatch:
-    """The keys of many sketches as a few rows of arrays, by the task that is to count them.
+def _packed(sketches: list[tuple[np.ndarray, int, int]], lots: int) -> pa.RecordBatch:
+    """The keys of many sketches as a few rows of arrays, by the lot in which they are counted.
 
     Two occurrences prove a key shared. Any more are marked as such and dealt by document, so a hot key is spread.
     """
@@ -156,13 +158,13 @@ def _packed(sketches: list[tuple[np.ndarray, int, int]], tasks: int) -> pa.Recor
     by_key, is_surplus = np.argsort(key), np.zeros(len(key), bool)
     is_surplus[by_key[2:]] = key[by_key[2:]] == key[by_key[:-2]]
 
-    row = 2 * (((key >> BAND_BITS) + is_surplus * doc_id) % tasks) + is_surplus
-    order = np.argsort(row.astype(np.min_scalar_type(2 * tasks)), kind="stable")
+    row = 2 * (((key >> BAND_BITS) + is_surplus * doc_id) % lots) + is_surplus
+    order = np.argsort(row.astype(np.min_scalar_type(2 * lots)), kind="stable")
     bounds = runs(row[order])
-    task, is_shared = np.divmod(row[order[bounds[:-1]]], 2)
+    lot, is_shared = np.divmod(row[order[bounds[:-1]]], 2)
     columns = {"key": key, "doc_id": doc_id, "spare": spare}
     lists = {name: pa.ListArray.from_arrays(bounds, column[order]) for name, column in columns.items()}
-    return pa.record_batch({"task": task.astype(np.int32), "is_shared": is_shared == 1, **lists})
+    return pa.record_batch({"lot": lot.astype(np.int32), "is_shared": is_shared == 1, **lists})
 
 
 def _without_spare_keys(shared: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@
 
 ``TABLES`` holds the Parquet tables ``documents`` and ``labels``. Each stage's result is written to the shared folder
 and read back by the next, so a lost executor costs no more than its own tasks.
+
+Every stage takes nulls, empty and very long texts, repeated rows and an empty table as its operator defines. Only the
+first drops a document for having no text. Columns other than the five of ``documents`` are ignored and left out.
 """
 
 from __future__ import annotations

@@ -3,13 +3,11 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
-import pytest
-
 import corpus_pipeline
 from accountlens.llm.queries import read_table
 from accountlens.workspace import materialize
 from tests.helpers import frame
-from tests.llm.corpus import library_ids, prose
+from tests.llm.corpus import ODD_TEXTS, library_ids, prose, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 SYLLABLES = ["ka", "lo", "mi", "nu", "ta", "ki", "pa"]
@@ -44,6 +42,14 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert sum(piece.length for piece in pack(spark, docs, folder).collect()) == tokens
 
 
-@pytest.mark.parametrize("documents", [[], [(1, None, None, None, None)]])
-def test_a_corpus_without_text_packs_to_nothing(spark, tmp_path, documents):
-    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, [])).isEmpty()
+def test_every_stage_takes_odd_documents(spark, tmp_path):
+    documents = [(n, text, "odd", None, None) for n, text in enumerate(ODD_TEXTS)] * 2 + [(None,) * 5]
+    folder = write_tables(spark, tmp_path, documents, [(n, 0) for n in range(8)] + [(None, None)])
+    docs = with_clashing_columns(read_table(spark, folder, "documents"), "rejected", "score", "predicted", "ids")
+    for name, stage in corpus_pipeline.STAGES:
+        without_letters = {None, 0, 1, 2} if name == "language_id" else set()
+        assert {row.doc_id for row in stage(spark, docs, folder).collect()} == {None, *range(8)} - without_letters
+
+
+def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
+    assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [])).isEmpty()

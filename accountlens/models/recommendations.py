@@ -7,6 +7,7 @@ likeness to all that a buyer has. The likenesses are a table over the whole cata
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,9 +22,9 @@ from accountlens.plans.revenue import orders_in
 from accountlens.session import parallelism
 from accountlens.workspace import as_step, materialize
 
-_PURCHASE = ["customer_id", "product_category"]
-# Scores are compared to this many places, so that the order of adding them up decides no tie.
-_SCORE_PLACES = 9
+_PURCHASE = ["customer_id", "item"]
+# Scores are compared in steps of this size, so that the order of adding them up decides no tie.
+_SCORE_STEP = 1e-9
 
 
 @as_step
@@ -37,48 +38,47 @@ def category_recommendations(
     """
     history = materialize(purchases(orders_in(orders, Period(period.start, cutoff))))
     catalogue = materialize(_numbered_by_popularity(history))
+    owned = lookup_join(history, catalogue, ["product_category"], "inner")
     buyers = history.groupBy("customer_id").agg(F.count("*").alias("categories"), F.sum("orders").alias("all_orders"))
-    shared = lookup_join(history, catalogue.where(F.col("buyers") >= min_shared_buyers), ["product_category"], "semi")
     interests = materialize(
-        lookup_join(shared, buyers, ["customer_id"])
+        lookup_join(owned.where(F.col("buyers") >= min_shared_buyers), buyers, ["customer_id"])
         .select(*_PURCHASE, F.sqrt(F.col("orders") / F.col("all_orders")).alias("interest"))
-        .repartition(parallelism(orders.sparkSession), *_PURCHASE)
+        .repartition(parallelism(orders.sparkSession), "customer_id")
     )
 
-    likenesses = materialize(_likenesses(interests, min_shared_buyers))
-    alike = lookup_join(interests, likenesses, ["product_category"], "inner")
+    alike = lookup_join(interests, materialize(_likenesses(interests, min_shared_buyers)), ["item"], "inner")
     votes = alike.select("customer_id", "other", F.col("interest") * F.col("likeness")).toDF(*_PURCHASE, "score")
     # So many of the most popular categories are sure to hold enough that the buyer lacks.
-    places = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("categories") + count)).alias("place"))
-    popular = lookup_join(places, catalogue, ["place"], "inner").select(*_PURCHASE, F.lit(0.0))
+    reach = F.least(F.col("categories") + count, F.lit(catalogue.count()))
+    popular = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), reach)), F.lit(0.0))
     offers = (
         votes.union(popular)
+        .union(owned.select(*_PURCHASE, F.lit(-math.inf)))
         .groupBy(*_PURCHASE)
-        .agg(F.round(F.sum("score"), _SCORE_PLACES).alias("score"))
-        .join(history, _PURCHASE, "left_anti")
-        .transform(lookup_join, catalogue, ["product_category"])
+        .agg(F.rint(F.sum("score") / _SCORE_STEP).alias("score"))
+        .where(F.col("score") >= 0)
     )
-    best = top_per_group(offers, ["customer_id"], [F.desc("score"), "place"], count)
-    return best.select("customer_id", "position", "product_category")
+    best = top_per_group(offers, ["customer_id"], [F.desc("score"), "item"], count)
+    return lookup_join(best, catalogue, ["item"], "inner").select("customer_id", "position", "product_category")
 
 
 def _numbered_by_popularity(history: DataFrame) -> DataFrame:
-    """Each category's ``buyers`` and ``place``, from 1 for the one with most."""
+    """Each category's ``buyers`` and ``item`` number, from 1 for the one with most."""
     categories = history.groupBy("product_category").agg((-F.count("*")).alias("descending"), F.lit(1).alias("one"))
-    numbered = scan_in_order(categories, [], ["descending", "product_category"], sums={"place": "one"})
-    return numbered.select("product_category", (-F.col("descending")).alias("buyers"), "place")
+    numbered = scan_in_order(categories, [], ["descending", "product_category"], sums={"item": "one"})
+    return numbered.select("product_category", (-F.col("descending")).alias("buyers"), "item")
 
 
 def _likenesses(interests: DataFrame, min_shared_buyers: int) -> DataFrame:
-    """The cosine of each ``product_category`` and each ``other`` one that shares enough buyers with it."""
-    lengths = interests.groupBy("product_category").agg(F.sqrt(F.sum(F.col("interest") ** 2)).alias("length"))
-    units = lookup_join(interests, materialize(lengths), ["product_category"]).select(
+    """The cosine of each ``item`` and each ``other`` one that shares enough buyers with it."""
+    lengths = interests.groupBy("item").agg(F.sqrt(F.sum(F.col("interest") ** 2)).alias("length"))
+    units = lookup_join(interests, materialize(lengths), ["item"]).select(
         *_PURCHASE, (F.col("interest") / F.col("length")).alias("weight")
     )
     return (
         lookup_join(units, units.toDF("customer_id", "other", "other_weight"), ["customer_id"], "inner")
-        .where(F.col("product_category") != F.col("other"))
-        .groupBy("product_category", "other")
+        .where(F.col("item") != F.col("other"))
+        .groupBy("item", "other")
         .agg(F.count("*").alias("shared"), F.sum(F.col("weight") * F.col("other_weight")).alias("likeness"))
         .where(F.col("shared") >= min_shared_buyers)
         .drop("shared")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -68,6 +68,13 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(each_entry(spark, path))
 
 
+def holds_only(spark: SparkSession, path: str, patterns: Sequence[str]) -> bool:
+    """Whether every name in a folder, if it exists, fits one of the glob ``patterns``. No entry leaves the JVM."""
+    store, location = resolve(spark, path)
+    fitting = spark._jvm.org.apache.hadoop.fs.GlobFilter("{" + ",".join(patterns) + "}")
+    return not store.exists(location) or len(store.listStatus(location, fitting)) == len(store.listStatus(location))
+
+
 @contextmanager
 def open_lines(spark: SparkSession, path: str) -> Iterator[Iterator[str]]:
     """The lines of a UTF-8 file, compressed or not, fetched one at a time. For a look at the start of a file."""

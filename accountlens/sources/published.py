@@ -7,9 +7,9 @@ counts as not published.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,8 +49,8 @@ RESULT_TYPES = {
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# What Spark itself puts into the folder of a result: part files, and subfolders named after a column's value.
-_OWN_ENTRY = re.compile(r"part-\d+|\w+=")
+# What Spark itself puts into the folder of a result: parts, subfolders named after a column's value, hidden files.
+_OWN_ENTRIES = ("part-[0-9]*", "?*=*", "[_.]*")
 
 
 def write_csv(
@@ -144,6 +144,8 @@ def _publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         raise ValueError("A result needs a name of its own inside the output folder")
     path = filesystem.join(folder, name)
     with reported_as(PublishError, f"Could not publish {name} to {path}"):
-        if foreign := [entry.name for entry in filesystem.entries(spark, path) if not _OWN_ENTRY.match(entry.name)]:
-            raise PublishError(f"Could not publish {name}: {path} holds {foreign[0]}, which is no earlier result")
+        if not filesystem.holds_only(spark, path, _OWN_ENTRIES):
+            names = (entry.name for entry in filesystem.each_entry(spark, path))
+            foreign = next(one for one in names if not any(fnmatchcase(one, own) for own in _OWN_ENTRIES))
+            raise PublishError(f"Could not publish {name}: {path} holds {foreign}, which is no earlier result")
         yield path

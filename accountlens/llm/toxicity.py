@@ -186,10 +186,10 @@ def _labelled_texts(texts: DataFrame, labels: DataFrame, max_examples: int) -> D
     chosen = F.broadcast(bounded_sample(present, "doc_id", max_examples, present.count()))
     return (
         texts.join(chosen, "doc_id")
-        .repartition(parallelism(texts.sparkSession), "text")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), (F.avg(F.col("toxic").cast("int")) >= 0.5).alias("toxic"))
         .withColumn("fold", bucket_of(_FOLDS, "text"))
+        .repartition(parallelism(texts.sparkSession), "doc_id")
     )
 
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -60,18 +61,22 @@ def encode(
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(f"(?U){pattern}"), 0)
-    merger = _Merger(ranks)
-    distinct = documents.select(F.explode(words).alias("word")).groupBy("word").count()
-    frequent = materialize_step(
-        documents.sparkSession,
-        lambda: _most_frequent(materialize(distinct), table_bytes).withColumn("ids", merger.ids(F.col("word"))),
-    )
+    spark, merger = documents.sparkSession, _Merger(ranks)
+    # As a row of its own the literal is evaluated once and stays out of plan texts, of which Spark keeps many.
+    rank_map = spark.sql("VALUES (0)").select(merger.rank_map.alias("rules"))
+
+    def fold_frequent_words() -> DataFrame:
+        distinct = materialize(documents.select(F.explode(words).alias("word")).groupBy("word").count())
+        return _with_ids(_most_frequent(distinct, table_bytes), partial(merger.ids, F.col("word")), rank_map)
+
+    frequent = materialize_step(spark, fold_frequent_words)
+    buckets = _bucket_count(frequent.count())
+
+    def text_ids(rules: Column, known: Column) -> Column:
+        by_word = F.transform(words, lambda word: F.coalesce(_look_up(known, buckets, word), merger.ids(word, rules)))
+        return F.flatten(by_word)
 
-    # A subquery may not be written inside a lambda. As a column with one use, the optimizer moves it there.
-    table, buckets = unused_name(documents, "_table"), _bucket_count(frequent.count())
-    known = documents.withColumn(table, _as_hashed_map(frequent, buckets).scalar())
-    by_word = F.transform(words, lambda word: F.coalesce(_look_up(F.col(table), buckets, word), merger.ids(word)))
-    return known.withColumn("ids", F.flatten(by_word)).drop(table)
+    return _with_ids(documents, text_ids, rank_map, _as_hashed_map(frequent, buckets))
 
 
 def decode(ids: Column | str, ranks: Ranks) -> Column:
@@ -103,37 +108,47 @@ class _Merger:
             for cut in range(1, len(token))
             if precedes(token[:cut], token) and precedes(token[cut:], token)
         }
-        self._buckets = _bucket_count(len(merges))
+        self._buckets = _bucket_count(2 * len(merges))
         rules: list[dict[str, str]] = [{} for _ in range(self._buckets)]
         for pair, merged in merges.items():
             rules[zlib.crc32(pair.encode()) % self._buckets][pair] = merged + pair
-        self._rules = _literal(rules, "array<map<string, string>>").cast("array<map<binary, string>>")
+        self.rank_map = _literal(rules, "array<map<string, string>>").cast("array<map<binary, string>>")
         self._byte_symbols = "".join(symbol(bytes([byte])) for byte in range(256))
 
-    def ids(self, word: Column) -> Column:
+    def ids(self, word: Column, rules: Column) -> Column:
         characters = F.decode(word.cast("binary"), "ISO-8859-1")
         start = self._state(F.translate(characters, "".join(map(chr, range(256))), self._byte_symbols), F.lit(False))
-        merged = F.aggregate(F.array_repeat(F.lit(0), F.octet_length(word) - 1), start, self._step)
+        steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
+        merged = F.aggregate(steps, start, lambda state, _: self._step(state, rules))
         return F.transform(F.split(merged["symbols"].cast("string"), ""), lambda one: F.ascii(one) - _FIRST_SYMBOL)
 
-    def _step(self, state: Column, _: Column) -> Column:
+    def _step(self, state: Column, rules: Column) -> Column:
         def apply(rule: Column) -> Column:
             symbols = state["symbols"].cast("string")
             merged = F.replace(symbols, F.substring(rule, 2, 2), F.substring(rule, 1, 1))
             return self._state(F.coalesce(merged, symbols), rule.isNull())
 
-        return F.when(state["done"], state).otherwise(let(self._lowest_rule(state["symbols"]), apply))
+        return F.when(state["done"], state).otherwise(let(self._lowest_rule(state["symbols"], rules), apply))
 
-    def _lowest_rule(self, symbols: Column) -> Column:
+    def _lowest_rule(self, symbols: Column, rules: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(symbols), F.lit(_SYMBOL_BYTES))
         pairs = F.transform(starts, lambda start: F.substring(symbols, start, 2 * _SYMBOL_BYTES))
-        return F.array_min(F.transform(pairs, lambda pair: _look_up(self._rules, self._buckets, pair)))
+        return F.array_min(F.transform(pairs, lambda pair: _look_up(rules, self._buckets, pair)))
 
     @staticmethod
     def _state(symbols: Column, done: Column) -> Column:
         return F.struct(symbols.cast("binary").alias("symbols"), done.alias("done"))
 
 
+def _with_ids(rows: DataFrame, ids: Callable[..., Column], *constants: DataFrame) -> DataFrame:
+    """Add ``ids`` of the values of some one-row tables, each of which it may mention only once.
+
+    A subquery may not be written inside a lambda. As a column with a single use, the optimizer moves it there.
+    """
+    columns = {unused_name(rows, f"_constant{number}"): table.scalar() for number, table in enumerate(constants)}
+    return rows.withColumns(columns).withColumn("ids", ids(*map(F.col, columns))).drop(*columns)
+
+
 def _literal(value: list, data_type: str) -> Column:
     """A large constant, sent as one string that the optimizer parses once."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), data_type)
@@ -173,4 +188,4 @@ def _as_hashed_map(words: DataFrame, buckets: int) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))
     maps = F.transform(in_order, lambda bucket: F.map_from_entries(bucket["entries"]))
-    return words.sparkSession.range(buckets).join(entries, "id", "left").agg(maps)
+    return words.sparkSession.range(buckets).join(entries, "id", "left").agg(maps.alias("words"))

@@ -30,8 +30,8 @@ def library(ranks):
 def test_odd_texts_and_every_token_encode_as_in_tiktoken_and_decode_again(spark, ranks, library):
     every_token = "\n".join(token.decode(errors="ignore") for token in ranks)
     values = [*ODD_TEXTS, *ODD_TEXTS[:5], *noise(random.Random(1), 1_000), every_token]
-    given = with_clashing_columns(texts(spark, values), "ids", "_table", "word", "count")
-    found = encode(given, ranks).select("doc_id", "ids", decode("ids", ranks), "_table").collect()
+    given = with_clashing_columns(texts(spark, values), "ids", "_constant0", "word", "count")
+    found = encode(given, ranks).select("doc_id", "ids", decode("ids", ranks), "_constant0").collect()
     plain = [text or "" for text in values]
     expected = [(n, library.encode_ordinary(text), text.encode(), "mine") for n, text in enumerate(plain)]
     assert sorted(map(tuple, found)) == expected
@@ -41,7 +41,7 @@ def test_odd_texts_and_every_token_encode_as_in_tiktoken_and_decode_again(spark,
 def test_the_lowest_rank_merges_first_with_or_without_the_table(spark, table_bytes):
     encoded = encode(texts(spark, ["abc", "abc", "aaaaa", "aab"]), TINY_RANKS, table_bytes=table_bytes)
     assert dict(rows(encoded, "doc_id", "ids")) == {0: [259], 1: [259], 2: [258, 258, 97], 3: [97, 257]}
-    assert "_table" not in plan_of(encoded) and "Python" not in plan_of(encoded)
+    assert "_constant" not in plan_of(encoded) and "Python" not in plan_of(encoded)
 
 
 def test_no_documents_and_unknown_ids(spark):
@@ -56,4 +56,6 @@ def test_the_report_matches_tiktoken(spark, small_tables, library):
         ids = library.encode_ordinary(row.text)
         digests = (sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row.text))
         expected.append((row.doc_id, len(ids), *digests))
-    assert_same_rows(queries.bpe_round_trip(spark, small_tables).collect(), expected)
+    report = queries.bpe_round_trip(spark, small_tables)
+    assert len(plan_of(report)) < 500_000
+    assert_same_rows(report.collect(), expected)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,21 @@ from accountlens.functions.text import column_named
 def apply_where_present(frame: DataFrame, rules: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
     """Replace each named column by its rule's result, skipping the columns that the frame lacks."""
     present = set(frame.columns)
-    return frame.withColumns({name: rule(F.col(name)) for name, rule in rules.items() if name in present})
+    return frame.withColumns({name: ruled(frame, name, rule) for name, rule in rules.items() if name in present})
+
+
+def ruled(frame: DataFrame, name: str, rule: Callable[[Column], Column]) -> Column:
+    """The rule's result for a column, or for null text if the frame lacks it.
+
+    A parsing rule takes hundreds of calls into the JVM to build, and every report and batch needs the same ones, so
+    they are built once.
+    """
+    return _built(frame.sparkSession.sparkContext, name if name in frame.columns else None, rule)
+
+
+@lru_cache(maxsize=256)
+def _built(_: SparkContext, name: str | None, rule: Callable[[Column], Column]) -> Column:
+    return rule(F.col(name) if name else F.lit(None).cast("string"))
 
 
 def column_or_null(frame: DataFrame, name: str) -> Column:

@@ -6,10 +6,10 @@ id. A rule whose column is absent is skipped, and columns that no rule knows pas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.errors import MissingColumnError
@@ -18,7 +18,7 @@ from accountlens.functions.money import default_discount, net_revenue, to_amount
 from accountlens.functions.parsing import ISO, to_datetime, to_number
 from accountlens.functions.text import title_case, trim_key
 from accountlens.operators.ranking import keep_first
-from accountlens.operators.reshape import apply_where_present, column_or_null
+from accountlens.operators.reshape import apply_where_present, ruled
 from accountlens.sources.datasets import SOURCE_ROW, Sources
 
 
@@ -27,12 +27,12 @@ def type_orders(orders: DataFrame, date_formats: Sequence[str] = (ISO,)) -> Data
     rules = {
         "customer_id": trim_key,
         "customer_name": title_case,
-        "order_date": partial(to_datetime, formats=date_formats),
+        "order_date": _date_reader(*date_formats),
     }
     numbers = {
-        "order_amount": to_amount(column_or_null(orders, "order_amount")),
-        "discount_pct": default_discount(column_or_null(orders, "discount_pct")),
-        "quantity": to_number(column_or_null(orders, "quantity")),
+        "order_amount": ruled(orders, "order_amount", to_amount),
+        "discount_pct": ruled(orders, "discount_pct", default_discount),
+        "quantity": ruled(orders, "quantity", to_number),
     }
     typed = apply_where_present(orders, rules).withColumns(numbers)
     return typed.withColumn("net_revenue", net_revenue(F.col("order_amount"), F.col("discount_pct")))
@@ -62,13 +62,13 @@ def clean_orders(
 
 def clean_customers(customers: DataFrame, date_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """Title-case the name and read the signup date. Ids are not trimmed and repeated ones stay."""
-    rules = {"customer_name": title_case, "signup_date": partial(to_datetime, formats=date_formats)}
+    rules = {"customer_name": title_case, "signup_date": _date_reader(*date_formats)}
     return apply_where_present(customers, rules)
 
 
 def clean_tickets(tickets: DataFrame, date_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """Read both dates and the score, and add the whole ``resolution_days`` between the dates."""
-    read_date = partial(to_datetime, formats=date_formats)
+    read_date = _date_reader(*date_formats)
     rules = {"created_date": read_date, "resolved_date": read_date, "satisfaction_score": to_number}
     typed = apply_where_present(tickets, rules)
     if not {"created_date", "resolved_date"} <= set(tickets.columns):
@@ -83,3 +83,9 @@ def clean_sources(raw: Sources, scope: Sequence[str] = (), date_formats: Sequenc
         clean_customers(raw.customers, date_formats),
         clean_tickets(raw.tickets, date_formats),
     )
+
+
+@cache
+def _date_reader(*formats: str) -> Callable[[Column], Column]:
+    """The same rule for the same formats, so that its expressions are built once."""
+    return partial(to_datetime, formats=formats)

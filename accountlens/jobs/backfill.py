@@ -1,4 +1,4 @@
-"""Rebuilding the history of the profile, which the batch job overwrites on every run."""
+"""Rebuilding the history of the profile, which the batch job replaces on every run."""
 
 from __future__ import annotations
 
@@ -17,4 +17,4 @@ def backfill_profile(
     cleaned: Sources, dates: Sequence[date], output_folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write a snapshot per date into ``profile_snapshots`` and return that table. Other dates stay as they are."""
-    return write_table(profile_snapshots(cleaned, dates, rules), output_folder, "profile_snapshots", ["as_of"])
+    return write_table(profile_snapshots(cleaned, dates, rules), output_folder, "profile_snapshots", "as_of")

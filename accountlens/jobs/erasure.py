@@ -4,8 +4,8 @@ The store is a series of generations, each a data folder with the three tables a
 A generation counts once its log, which is written last, is complete. So a customer leaves all three tables at one
 moment, and a run that was stopped is resumed by running it again.
 
-The job deletes nothing. It names the retired generations, which still hold the erased rows, and the owner of the
-store removes them once no reader needs them.
+The job deletes nothing. It names the retired generations and the retired versions of the results, which still hold
+the erased rows, and their owner removes them once no reader needs them.
 """
 
 from __future__ import annotations
@@ -20,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.errors import NotPublishedError
 from accountlens.functions.rules import DEFAULT_RULES, Rules
-from accountlens.jobs.batch import publish_results
+from accountlens.jobs.batch import Results, publish_results
 from accountlens.plans.erasure import closed_accounts, without_customers
 from accountlens.session import side_by_side
 from accountlens.sources import filesystem
 from accountlens.sources.datasets import DATASETS, Sources
 from accountlens.sources.discovery import load_sources
+from accountlens.sources.versions import retired_versions
 from accountlens.workspace import materialize, passing_step
 
 logger = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ class SourceStore:
         return self.spark.read.schema(_LOG_SCHEMA).parquet(filesystem.join(self.current(), _LOG))
 
     def retired(self) -> list[str]:
-        """The folders of all other generations, unfinished ones included. An erasure is done when these are gone."""
+        """The folders of all other generations, unfinished ones included. They still hold the erased rows."""
         return sorted(set(self._generations().values()) - {self.current()})
 
     def _generations(self) -> dict[int, str]:
@@ -94,6 +95,7 @@ def erase_closed_accounts(
             log = store.log().unionByName(closed).groupBy("customer_key").sum().toDF(*closed.columns)
             store.write(Sources(*(without_customers(table, closed) for table in raw)), log)
         publish_results(load_sources(spark, store.current()), output_folder, rules)
-    if retired := store.retired():
+    replaced = [path for name in Results._fields for path in retired_versions(spark, output_folder, name)]
+    if retired := store.retired() + replaced:
         logger.warning("Remove these folders to finish the erasure: %s", ", ".join(retired))
     return store.log()

@@ -1,28 +1,26 @@
 """Publishing results into an output folder, and reading them back.
 
-Each result is a subfolder of part files under its own name. Publishing it again replaces that subfolder and
-nothing else, and is refused if the subfolder holds anything but a result. A result whose write was interrupted
-counts as not published.
+Each result is a subfolder under its own name. Publishing it again adds a version there (see ``versions.py``), which
+replaces the earlier one for all readers as soon as it is complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from fnmatch import fnmatchcase
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from accountlens.errors import PublishError, reported_as
 from accountlens.functions.money import TOTAL
 from accountlens.functions.text import column_named
 from accountlens.operators.joins import lookup_join
 from accountlens.session import parallelism
-from accountlens.sources import filesystem
 from accountlens.sources.csv_export import scan_csv
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
+from accountlens.sources.versions import live_versions, next_version
 
 # Lists of the names and the values of columns that only some groups of a result have.
 EXTRA_NAMES = "extra_names"
@@ -49,14 +47,17 @@ RESULT_TYPES = {
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-# What Spark itself puts into the folder of a result: parts, subfolders named after a column's value, hidden files.
-_OWN_ENTRIES = ("part-[0-9]*", "?*=*", "[_.]*")
-
 
 def write_csv(
     frame: DataFrame, folder: str, name: str, order_by: Sequence[Column | str] = (), one_file: bool = False
 ) -> None:
-    """Publish a result as CSV with a header and without ``source_row``. No rows give a header alone.
+    """Publish a result as the files of :func:`write_csv_parts`."""
+    with next_version(frame.sparkSession, folder, name) as path:
+        write_csv_parts(frame, path, order_by, one_file)
+
+
+def write_csv_parts(frame: DataFrame, path: str, order_by: Sequence[Column | str] = (), one_file: bool = False) -> None:
+    """Write a new folder of CSV parts with a header and without ``source_row``. No rows give a header alone.
 
     The part files, taken in name order, follow ``order_by``. A result whose number of rows is fixed can be kept in
     ``one_file``.
@@ -68,8 +69,7 @@ def write_csv(
     if order_by:
         frame = frame.sortWithinPartitions(*order_by)
     spelled = frame.select(*[column_named(column).cast("string") for column in frame.drop(SOURCE_ROW).columns])
-    with _publishing(frame.sparkSession, folder, name) as path:
-        spelled.write.csv(path, mode="overwrite", **_CSV_OPTIONS)
+    spelled.write.csv(path, **_CSV_OPTIONS)
 
 
 def write_csv_per_group(
@@ -92,31 +92,40 @@ def write_csv_per_group(
     empty = groups.select(*keys).join(frame.select(*keys).distinct(), keys, "left_anti")
     records, widths = records.unionByName(empty, allowMissingColumns=True), widths or [len(columns)]
 
-    with _publishing(frame.sparkSession, folder, name) as path:
+    with next_version(frame.sparkSession, folder, name) as path:
         for width in widths:
             headed = lookup_join(records, headers.where(F.array_size("_header") == width), keys, "inner")
             options = {**_CSV_OPTIONS, "header": False, _MARKS_SUCCESS: width == widths[-1]}
-            writer = _as_parts(headed, keys, width).write.partitionBy(*keys).options(partitionOverwriteMode="static")
-            writer.options(**options).csv(path, mode="overwrite" if width == widths[0] else "append")
+            _as_parts(headed, keys, width).write.partitionBy(*keys).options(**options).csv(path, mode="append")
 
 
-def write_table(frame: DataFrame, folder: str, name: str, replace_by: Sequence[str] = ()) -> DataFrame:
+def write_table(frame: DataFrame, folder: str, name: str, replace_by: str | None = None) -> DataFrame:
     """Publish a result as Parquet and return a scan of what is now published.
 
-    With ``replace_by``, the table is partitioned by these columns and only the partitions in ``frame`` are replaced.
+    A table that is always published with ``replace_by`` is partitioned by that column, and only the partitions in
+    ``frame`` are replaced.
     """
-    writer = frame.write.partitionBy(*replace_by).option("partitionOverwriteMode", "dynamic")
-    with _publishing(frame.sparkSession, folder, name) as path:
-        writer.parquet(path, mode="overwrite")
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*map(column_named, frame.columns))
+    spark = frame.sparkSession
+    with next_version(spark, folder, name, is_patch=replace_by is not None) as path:
+        frame.write.parquet(path, partitionBy=replace_by)
+    table = read_table(spark, folder, name, frame.schema)
+    return frame.limit(0) if table is None else table.select(*map(column_named, frame.columns))
+
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame | None:
+    """A result published as Parquet; None if absent, or if it is partitioned and has no partition."""
+    scans = [
+        spark.read.load(paths, "parquet", schema, basePath=version)
+        for version, paths in live_versions(spark, folder, name).items()
+    ]
+    return reduce(DataFrame.unionByName, scans) if scans else None
 
 
 def read_output(
     spark: SparkSession, folder: str, name: str, markers: Sequence[str] = MISSING_VALUE_MARKERS
 ) -> DataFrame | None:
     """A result published as CSV, with its types restored and its record order as ``source_row``; None if absent."""
-    path = filesystem.join(folder, name)
-    if not filesystem.is_complete(spark, path):
+    if not (path := next(iter(live_versions(spark, folder, name)), None)):
         return None
     text = scan_csv(spark, path, markers)
     typed = [column for column in text.columns if column in RESULT_TYPES]
@@ -136,16 +145,3 @@ def _as_parts(headed: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
         .sortWithinPartitions(*keys, "_order", "_turn")
         .select(*keys, *[F.col("_fields")[place] for place in range(width)])
     )
-
-
-@contextmanager
-def _publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
-    if not name.strip("./"):
-        raise ValueError("A result needs a name of its own inside the output folder")
-    path = filesystem.join(folder, name)
-    with reported_as(PublishError, f"Could not publish {name} to {path}"):
-        if not filesystem.holds_only(spark, path, _OWN_ENTRIES):
-            names = (entry.name for entry in filesystem.each_entry(spark, path))
-            foreign = next(one for one in names if not any(fnmatchcase(one, own) for own in _OWN_ENTRIES))
-            raise PublishError(f"Could not publish {name}: {path} holds {foreign}, which is no earlier result")
-        yield path

@@ -47,10 +47,15 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _in_order(tuple(row) for row in selected.collect())
 
 
-def published(folder: Path) -> list[dict]:
-    """A CSV result as any other program would read it."""
+def newest(result: Path) -> Path:
+    """The last complete version in the folder of a result."""
+    return max(result.glob("*/_SUCCESS")).parent
+
+
+def published(result: Path, group: str = "") -> list[dict]:
+    """A CSV result, or one group's subfolder of it, as any other program would read it."""
     records = []
-    for part in sorted(folder.glob("*.csv")):
+    for part in sorted((newest(result) / group).glob("*.csv")):
         with part.open(newline="", encoding="utf-8") as lines:
             records += csv.DictReader(lines)
     return records

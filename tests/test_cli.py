@@ -11,6 +11,7 @@ from accountlens.cli import main
 from accountlens.incremental.merge import customer_master, stored_orders
 from accountlens.incremental.profile import stored_profile
 from accountlens.sources.datasets import ORDERS, TICKETS
+from accountlens.sources.published import read_table
 from accountlens.sources.stored import StoredTable
 from tests.helpers import export_table, published, rows, settings
 from tests.samples import as_csv, as_workbook, with_header
@@ -88,12 +89,12 @@ def test_the_number_of_a_delivery_decides_a_merge_and_not_its_arrival(spark, del
 )
 def test_jobs_that_write_tables(spark, deliveries, out, arguments, table):
     assert main([arguments[0], deliveries[0], str(out), *arguments[1:]]) == 0
-    assert rows(spark.read.parquet(str(out / table)), "customer_id") == [("K1",)]
+    assert rows(read_table(spark, str(out), table), "customer_id") == [("K1",)]
 
 
 def test_a_standard_report_is_written_under_its_name(spark, odd_tables, out):
     assert main(["report", odd_tables, str(out), "source_summary"]) == 0
-    assert spark.read.parquet(str(out / "source_summary")).count() == 3
+    assert read_table(spark, str(out), "source_summary").count() == 3
 
 
 @pytest.mark.parametrize(

@@ -18,7 +18,7 @@ def test_closed_accounts_match_their_sql(spark, tables):
     assert_matches_sql(closed_accounts(Warehouse(spark, tables).raw, date(2025, 1, 1)), "closed_accounts", tables)
 
 
-def test_a_customer_leaves_all_tables_at_once_and_is_logged_once(spark, tmp_path: Path):
+def test_a_customer_leaves_all_tables_at_once_and_is_logged_once(spark, tmp_path: Path, caplog):
     flags = [("GONE", "Y"), (" gone", "No"), ("back", "N"), ("back", "Y"), ("bought", "0"), ("asked", "n"), (" ", "N")]
     orders = [
         {"order_id": "a", "customer_id": "Gone\t", "order_date": "2024-12-31 23:59:59"},
@@ -44,3 +44,4 @@ def test_a_customer_leaves_all_tables_at_once_and_is_logged_once(spark, tmp_path
     assert (rows(remaining.orders, "customer_id"), remaining.tickets.count()) == ([("BOUGHT",), ("stranger",)], 2)
     assert [row["customer_id"] for row in published(tmp_path / "out" / "customer_profile")] == [k for k, _ in flags[2:]]
     assert [path[-1] for path in store.retired()] == ["0", "1"]
+    assert "customer_profile/version-00000001" in caplog.messages[-1] and "version-00000002" not in caplog.messages[-1]

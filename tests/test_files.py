@@ -18,9 +18,10 @@ from accountlens.sources.datasets import ORDERS, SOURCE_ROW
 from accountlens.sources.decoding import as_cells, as_table, decode_files, file_outcomes
 from accountlens.sources.discovery import resolve_source, scan_parquet
 from accountlens.sources.positions import in_delivery
-from accountlens.sources.published import read_output, write_csv, write_csv_per_group
+from accountlens.sources.published import read_output, read_table, write_csv, write_csv_per_group, write_table
+from accountlens.sources.versions import retired_versions
 from accountlens.sources.workbook_export import scan_xlsx
-from tests.helpers import frame, published, rows, settings
+from tests.helpers import frame, newest, published, rows, settings
 from tests.samples import as_csv, as_workbook, workbook
 
 LINE_BREAKS = ["two\nlines\n\nmore", "cr\r\nlf", "lone\rcr"]
@@ -227,7 +228,7 @@ def test_publishing_replaces_only_its_own_result(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("not ours")
     write_csv(frame(spark, "a string", [("old",)]), str(tmp_path), "result")
     write_csv(frame(spark, "a string", []), str(tmp_path), "result", ["a"])
-    assert [path.read_text() for path in (tmp_path / "result").glob("*.csv")] == ["a\n"]
+    assert [path.read_text() for path in newest(tmp_path / "result").glob("*.csv")] == ["a\n"]
     assert (tmp_path / "keep.txt").exists()
     with pytest.raises(ValueError):
         write_csv(frame(spark, "a string", []), str(tmp_path), ".")
@@ -241,12 +242,12 @@ def test_a_folder_that_holds_something_else_is_not_replaced(spark, tmp_path):
     assert (tmp_path / "result" / "notes.txt").exists()
 
 
-def test_subfolders_of_an_earlier_run_go_whatever_the_session_prefers(spark, tmp_path):
+def test_subfolders_of_an_earlier_run_are_replaced_whatever_the_session_prefers(spark, tmp_path):
     with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for key in ("old", "new"):
             result = frame(spark, "key string, a int", [(key, 1)])
             write_csv_per_group(result, result.select("key"), str(tmp_path), "result", ["a"])
-    assert [path.name for path in (tmp_path / "result").glob("key=*")] == ["key=new"]
+    assert [path.name for path in newest(tmp_path / "result").glob("key=*")] == ["key=new"]
 
 
 def test_every_part_of_a_group_has_that_groups_own_header(spark, tmp_path):
@@ -254,18 +255,52 @@ def test_every_part_of_a_group_has_that_groups_own_header(spark, tmp_path):
     records = [(1, n, [text]) for n, text in enumerate([*AWKWARD_TEXTS, None] * 5)] + [(2, 0, [])]
     result = frame(spark, "key int, n int, extra_values array<string>", records)
     write_csv_per_group(result, groups, str(tmp_path), "r", ["n"])
-    assert len(list(tmp_path.glob("r/key=1/part-*"))) > 1
-    assert published(tmp_path / "r/key=1") == [{"n": str(n), 'my "note",': text or ""} for _, n, [text] in records[:-1]]
-    assert [path.read_text() for path in sorted(tmp_path.glob("r/key=[23]/part-*"))] == ["n\n0\n", "n,unused\n"]
+    version = newest(tmp_path / "r")
+    expected = [{"n": str(n), 'my "note",': text or ""} for _, n, [text] in records[:-1]]
+    assert len(list(version.glob("key=1/part-*"))) > 1
+    assert published(tmp_path / "r", "key=1") == expected
+    assert [path.read_text() for path in sorted(version.glob("key=[23]/part-*"))] == ["n\n0\n", "n,unused\n"]
 
 
 def test_absent_or_unfinished_result_reads_as_none(spark, tmp_path):
     assert read_output(spark, str(tmp_path), "result") is None
-    (tmp_path / "result").mkdir()
-    (tmp_path / "result" / "part-0.csv").write_text("a\n1\n")
+    (tmp_path / "result" / "version-00000000").mkdir(parents=True)
+    (tmp_path / "result" / "version-00000000" / "part-0.csv").write_text("a\n1\n")
     assert read_output(spark, str(tmp_path), "result") is None
 
 
+def test_a_result_outlives_a_failed_run_and_no_run_deletes_it(spark, tmp_path):
+    output = str(tmp_path)
+    write_csv(frame(spark, "a string", [("old",)]), output, "result")
+    opened_before = read_output(spark, output, "result")
+    with pytest.raises(PublishError):
+        write_csv(spark.range(1).selectExpr("string(raise_error(string(id))) AS a"), output, "result")
+    assert rows(read_output(spark, output, "result"), "a") == [("old",)]
+
+    write_csv(frame(spark, "a string", [("new",)]), output, "result")
+    assert rows(read_output(spark, output, "result"), "a") == [("new",)]
+    assert rows(opened_before, "a") == [("old",)]
+    retired = [path.rsplit("/", 1)[-1] for path in retired_versions(spark, output, "result")]
+    assert retired == ["version-00000000", "version-00000001"]
+
+
+def test_a_patch_is_retired_only_when_all_its_partitions_are_replaced(spark, tmp_path):
+    output = str(tmp_path / "east + west")
+
+    def patch(*records: tuple) -> list[tuple]:
+        return rows(write_table(frame(spark, "key int, a string", records), output, "result", "key"))
+
+    assert patch() == []
+    assert patch((1, "first"), (2, "first")) == [(1, "first"), (2, "first")]
+    with settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        assert patch((2, "second")) == [(1, "first"), (2, "second")]
+    assert len(retired_versions(spark, output, "result")) == 1
+    patch((1, "third"))
+    assert sorted(rows(read_table(spark, output, "result"), "key", "a")) == [(1, "third"), (2, "second")]
+    retired = [path.rsplit("/", 1)[-1] for path in retired_versions(spark, output, "result")]
+    assert retired == ["patch-00000000", "patch-00000001"]
+
+
 def test_failed_write_is_an_error(spark, tmp_path):
     (tmp_path / "file").write_text("in the way")
     with pytest.raises(PublishError, match="Could not publish result"):

@@ -26,7 +26,7 @@ from accountlens.sources.decoding import scan_files
 from accountlens.sources.deliveries import decode_sources
 from accountlens.sources.discovery import load_sources, source_summary
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
-from tests.helpers import assert_matches_sql, assert_same_rows, frame, published, rows, sql_frame
+from tests.helpers import assert_matches_sql, assert_same_rows, frame, newest, published, rows, sql_frame
 from tests.samples import as_csv, as_workbook, odd_exports, with_header
 
 
@@ -44,8 +44,9 @@ def exports(tmp_path_factory) -> Path:
 def output(spark, exports, tmp_path_factory) -> Path:
     """The results of a run into a folder in which an interrupted run has left a part behind."""
     folder = tmp_path_factory.mktemp("output")
-    (folder / "region_revenue").mkdir()
-    (folder / "region_revenue" / "part-99999.csv").write_text("region,total_net_revenue,customers\nStale,1,1\n")
+    unfinished = folder / "region_revenue" / "version-00000000"
+    unfinished.mkdir(parents=True)
+    (unfinished / "part-99999.csv").write_text("region,total_net_revenue,customers\nStale,1,1\n")
     assert main(["batch", str(exports), str(folder)]) == 0
     return folder
 
@@ -141,21 +142,21 @@ def test_each_folder_is_a_business_of_its_own(delivered, tmp_path):
         ("stray", "missing_source", *failed),
     ]
     assert_same_rows(run_folders(delivered, str(tmp_path)).collect(), expected)
-    assert all(published(tmp_path / name / "folder_id=good") for name in Results._fields)
-    assert not list(tmp_path.glob("*/folder_id=broken"))
-    assert {row["count"] for row in published(tmp_path / "quality_report" / "folder_id=same_ids")[1:4]} == {"0"}
+    assert all(published(tmp_path / name, "folder_id=good") for name in Results._fields)
+    assert not list(tmp_path.rglob("folder_id=broken"))
+    assert {row["count"] for row in published(tmp_path / "quality_report", "folder_id=same_ids")[1:4]} == {"0"}
     problems = {row["folder_id"]: row["problem"] for row in published(tmp_path / "failed_folders")}
     assert problems["no_ids"] == "orders: lacks order_id, product_category"
 
 
 def test_every_usable_folder_gets_five_results_and_keeps_its_own_crm_columns(delivered, tmp_path):
     run_folders(delivered, str(tmp_path))
-    assert all(len({part.parent for part in tmp_path.glob(f"{name}/*/part-*.csv")}) == 3 for name in Results._fields)
-    [empty_profile] = tmp_path.glob("customer_profile/*east*/part-*")
-    [no_regions] = tmp_path.glob("region_revenue/*east*/part-*")
+    assert all(len({part.parent for part in tmp_path.glob(f"{name}/*/*/part-*.csv")}) == 3 for name in Results._fields)
+    [empty_profile] = tmp_path.glob("customer_profile/*/*east*/part-*")
+    [no_regions] = tmp_path.glob("region_revenue/*/*east*/part-*")
     assert empty_profile.read_text().endswith(",value_tier,risk_flag,note\n")
     assert no_regions.read_text() == "region,total_net_revenue,customers\n"
-    [customer] = published(tmp_path / "customer_profile" / "folder_id=good")
+    [customer] = published(tmp_path / "customer_profile", "folder_id=good")
     assert [customer[name] for name in ("remarks", "Region", "region", "value_tier")] == ["a,\nb", "", "Isles", "Low"]
 
     profiles = publish_folder_profiles(delivered, str(tmp_path))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from accountlens.functions.text import column_named
+
 
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -29,6 +31,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def as_text(names: Sequence[str]) -> Column:
+    """Columns of any type in a form that can be hashed and sorted, and that tells which of them are null."""
+    return F.array(*[F.coalesce(column_named(name).cast("string"), F.lit("\0")) for name in names])
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on the keys alone, and so is the same when a task is repeated."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(1 << 52)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from accountlens.llm.frames import bucket_of, every_bucket, unused_name
+from accountlens.llm.frames import as_text, bucket_of, every_bucket, unused_name
 from accountlens.llm.parity_sketch import BAND_BITS, Sketcher
 from accountlens.llm.ragged import bytes_of, in_portions, runs
 from accountlens.operators.components import connected_components
@@ -94,11 +94,26 @@ def drop_near_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """Keep, with all their columns, the rows with the smallest id of each of the :func:`near_duplicate_groups`."""
+    """Keep, with all its columns, the document with the smallest id of each of the :func:`near_duplicate_groups`.
+
+    Of rows with the same id and the same text one stays: the first by its columns, read as text. Rows that share
+    only their id stay or go together, and those with a null id all stay.
+    """
     groups = near_duplicate_groups(documents, threshold, shingle_words, id_column, text_column)
-    repeat = unused_name(documents, "_repeat")
-    repeats = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias(repeat))
-    return documents.join(repeats, F.col(id_column) == F.col(repeat), "left_anti")
+    listed, rank = (unused_name(documents, name) for name in ("_repeat", "_rank"))
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        return documents.join(ids.toDF(listed), F.col(id_column) == F.col(listed), how)
+
+    is_first = F.col("doc_id") == F.col("component_id")
+    later = groups.where(~is_first).select("doc_id")
+    repeated = groups.where(is_first).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.isEmpty():
+        return matched(later, "left_anti")
+    # Spark applies the limit of one before the shuffle, too, so a row may be repeated any number of times.
+    same_row = Window.partitionBy(id_column, text_column).orderBy(as_text(documents.columns))
+    ranked = matched(repeated, "left_semi").withColumn(rank, F.row_number().over(same_row))
+    return matched(later.union(repeated), "left_anti").union(ranked.where(F.col(rank) == 1).drop(rank))
 
 
 def _sets_of(batch: pa.RecordBatch, sketcher: Sketcher) -> list[np.ndarray]:

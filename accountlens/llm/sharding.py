@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accountlens.functions.text import column_named
-from accountlens.llm.frames import uniform, unused_name
+from accountlens.llm.frames import as_text, uniform, unused_name
 from accountlens.session import parallelism
 
 # A number of equal shards, or the weight of each shard by its number.
@@ -48,8 +48,8 @@ def assign_shards(records: DataFrame, key: str, shards: Shards, identity: Sequen
     placed = records.withColumns(
         {
             "shard": shard_of(F.col(key), shards),
-            draw: uniform(_as_text(identity or records.columns)),
-            content: F.xxhash64(_as_text(records.columns)),
+            draw: uniform(as_text(identity or records.columns)),
+            content: F.xxhash64(as_text(records.columns)),
         }
     ).withColumn(piece, F.floor(F.col(draw) * slices))
 
@@ -68,8 +68,3 @@ def write_shards(
     assigned = assign_shards(records, key, shards, identity)
     assigned.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard", compression="zstd")
     return records.sparkSession.read.schema(assigned.schema).parquet(folder)
-
-
-def _as_text(names: Sequence[str]) -> Column:
-    """Columns of any type in a form that can be hashed, and that tells which of them are null."""
-    return F.array(*[F.coalesce(column_named(name).cast("string"), F.lit("\0")) for name in names])

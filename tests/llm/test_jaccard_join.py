@@ -11,7 +11,7 @@ from accountlens.llm import queries
 from accountlens.llm.jaccard_join import _Linker, drop_near_duplicates, near_duplicate_groups
 from accountlens.llm.parity_sketch import Sketcher, bit_sketches
 from tests.brute_force import lowest_connected
-from tests.helpers import assert_same_rows, frame, rows
+from tests.helpers import assert_same_rows, frame, plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, texts, with_clashing_columns
 
 
@@ -82,6 +82,16 @@ def test_the_first_of_each_group_stays_with_its_columns(spark):
     assert rows(drop_near_duplicates(table), "doc_id", "_repeat") == [(n, "mine") for n in (0, 1, 3, 4)]
 
 
+def test_a_repeated_row_stays_once(spark, many_tasks):
+    documents = [(1, "x y", "b"), (1, "x y", "a"), (1, "other", "c"), (2, "x y", "d"), (2, "x y", "d"), (3, "z", "e")]
+    documents += [(4, None, None)] * 50 + [(None, "x y", "f")] * 2
+    table = with_clashing_columns(frame(spark, "doc_id long, text string, source string", documents), "_rank")
+    kept = drop_near_duplicates(table.selectExpr("*", "map(1, 2) AS tags"))
+    expected = [(1, "x y", "a"), (1, "other", "c"), (3, "z", "e"), (4, None, None), *[(None, "x y", "f")] * 2]
+    assert kept.columns == [*table.columns, "tags"] and "WindowGroupLimit" in plan_of(kept)
+    assert_same_rows(kept.select("doc_id", "text", "source").collect(), expected)
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(texts(spark, [])).isEmpty()
 

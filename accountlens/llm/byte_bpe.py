@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.llm.frames import let, unused_name
+from accountlens.llm.split_pattern import for_jvm
 from accountlens.session import parallelism
 from accountlens.workspace import materialize, materialize_step
 
@@ -56,11 +57,11 @@ def encode(
     """Add the token ``ids`` of each whole text, every match of ``pattern`` encoded on its own.
 
     The ranks must come from BPE training, in which a token ranks after its two parts. There are no special tokens.
-    A null or empty text has no ids, and each row is encoded whatever its other columns hold. What counts as a
-    letter or digit follows the Unicode version of the JVM. ``table_bytes`` bounds the table of frequent words.
+    A null or empty text has no ids, and each row is encoded whatever its other columns hold. Letters and
+    numbers are those of Unicode 16, as in ``tiktoken``. ``table_bytes`` bounds the table of frequent words.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(f"(?U){pattern}"), 0)
+    words = F.regexp_extract_all(text, F.lit(for_jvm(pattern)), 0)
     spark, merger = documents.sparkSession, _Merger(ranks)
     # As a row of its own the literal is evaluated once and stays out of plan texts, of which Spark keeps many.
     rank_map = spark.sql("VALUES (0)").select(merger.rank_map.alias("rules"))

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import sys
 from hashlib import sha256
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from accountlens.llm import queries
 from accountlens.llm.byte_bpe import SPLIT_PATTERN, decode, encode, load_ranks
+from accountlens.llm.split_pattern import for_jvm
 from accountlens.llm.tokenization import tokenizer_file
 from tests.helpers import assert_same_rows, plan_of, rows
 from tests.llm.corpus import ODD_TEXTS, noise, texts, with_clashing_columns
@@ -29,7 +31,8 @@ def library(ranks):
 
 def test_odd_texts_and_every_token_encode_as_in_tiktoken_and_decode_again(spark, ranks, library):
     every_token = "\n".join(token.decode(errors="ignore") for token in ranks)
-    values = [*ODD_TEXTS, *ODD_TEXTS[:5], *noise(random.Random(1), 1_000), every_token]
+    recent = [f"a{new}'s {new}1  {new}." for new in "\u0870\U00031350\U0001e4f0\U00010d4a\u0378"]
+    values = [*ODD_TEXTS, *ODD_TEXTS[:5], *noise(random.Random(1), 1_000), every_token, *recent]
     given = with_clashing_columns(texts(spark, values), "ids", "_constant0", "word", "count")
     found = encode(given, ranks).select("doc_id", "ids", decode("ids", ranks), "_constant0").collect()
     plain = [text or "" for text in values]
@@ -37,6 +40,15 @@ def test_odd_texts_and_every_token_encode_as_in_tiktoken_and_decode_again(spark,
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("category", [r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"])
+def test_every_character_falls_into_the_class_that_tiktoken_gives_it(spark, category):
+    everything = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    matcher = tiktoken.Encoding("test", pat_str=category, mergeable_ranks=TINY_RANKS, special_tokens={})
+    matches = F.array_join(F.regexp_extract_all("text", F.lit(for_jvm(category)), 0), "")
+    [found] = texts(spark, [everything]).select(matches).first()
+    assert not set(found) ^ set(matcher.decode(matcher.encode_ordinary(everything)))
+
+
 @pytest.mark.parametrize("table_bytes", [0, 1 << 20])
 def test_the_lowest_rank_merges_first_with_or_without_the_table(spark, table_bytes):
     encoded = encode(texts(spark, ["abc", "abc", "aaaaa", "aab"]), TINY_RANKS, table_bytes=table_bytes)

@@ -25,8 +25,8 @@ from accountlens.functions.parsing import to_datetime
 from accountlens.operators.edit_distance import similar_pairs
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_first
-from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.identity import with_company_row, with_company_size, with_identity_keys
+from accountlens.session import parallelism
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.workspace import as_step, materialize
 
@@ -45,12 +45,13 @@ _FIT_PASSES = 200
 class Matching:
     """How candidates are found and names are weighed.
 
-    A crowded block is refined by one field after the other, and all pairs are compared in any refinement of up to
-    ``block_size`` records. A name on more than ``rare_name_rows`` records is common. Names shorter than
-    ``min_typo_length`` are not searched for typing slips, since two slips turn such a name into many others.
+    All pairs of a block are compared. A crowded one is dealt into groups of about ``tile_size`` records, and each two
+    groups meet in a tile of their own, which spreads the work and changes no result. A name on more than
+    ``rare_name_rows`` records is common. Names shorter than ``min_typo_length`` are not searched for typing slips,
+    since two slips turn such a name into many others.
     """
 
-    block_size: int = 16
+    tile_size: int = 256
     rare_name_rows: int = 24
     min_typo_length: int = 8
 
@@ -69,29 +70,34 @@ def link_customers(
     pairs = match_probabilities(customers, matching)
     links = pairs.where(F.col("match_probability") >= min_probability).select("row_a", "row_b")
     members = with_company_size(with_company_row(customers.select(SOURCE_ROW, "customer_id"), links))
-
-    both_ways = pairs.union(pairs.select("row_b", "row_a", "match_probability"))
-    from_both_ends = both_ways.toDF(SOURCE_ROW, "best_match_row", "match_probability")
-    best = keep_first(from_both_ends, [SOURCE_ROW], F.struct(-F.col("match_probability"), "best_match_row"))
-    return members.join(best, SOURCE_ROW, "left")
+    return members.join(_best_matches(pairs), SOURCE_ROW, "left")
 
 
 @as_step
 def match_probabilities(customers: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
-    """The candidate pairs of raw CRM rows, ``row_a`` and ``row_b``, each with its ``match_probability``."""
+    """The candidate pairs of raw CRM rows, ``row_a`` and ``row_b``, each with its ``match_probability``.
+
+    Of rows that are equal in all fields, the first stands for all, and its pairs count for all in the fit. The others
+    are listed only with it and with its best match, which gives the companies and best matches that all pairs would.
+    """
     records = _records(customers, matching.rare_name_rows)
-    candidates = _neighbours_in_blocks(records, matching.block_size).unionByName(
-        _misspelled_names(records, matching.min_typo_length)
+    distinct = materialize(
+        records.groupBy(*_FIELDS, "namesakes").agg(F.min(SOURCE_ROW).alias(SOURCE_ROW), F.count("*").alias("copies"))
+    )
+    candidates = _pairs_in_blocks(distinct, matching.tile_size).unionByName(
+        _misspelled_names(distinct, matching.min_typo_length)
     )
     rows = F.col("a")[SOURCE_ROW], F.col("b")[SOURCE_ROW]
+    partners = F.when(rows[0] == rows[1], (F.col("b.copies") - 1) / 2).otherwise(F.col("b.copies"))
     pairs = materialize(
         candidates.select(
             F.least(*rows).alias("row_a"),
             F.greatest(*rows).alias("row_b"),
             F.array(*map(_agreement, _FIELDS)).alias("pattern"),
+            (F.col("a.copies") * partners).alias("weight"),
         ).distinct()
     )
-    seen = sorted(pairs.groupBy("pattern").count().collect())
+    seen = sorted(pairs.groupBy("pattern").sum("weight").collect())
     if not seen:
         return pairs.select("row_a", "row_b", F.lit(0.0).alias("match_probability"))
 
@@ -101,7 +107,26 @@ def match_probabilities(customers: DataFrame, matching: Matching = DEFAULT_MATCH
     table = pa.table({"pattern": pa.array(patterns.tolist(), pa.list_(pa.int32())), "match_probability": fitted})
     # At most one row for each combination of agreement levels.
     by_pattern = F.broadcast(customers.sparkSession.createDataFrame(table))
-    return pairs.join(by_pattern, "pattern").drop("pattern")
+    return _with_copies(pairs.join(by_pattern, "pattern").drop("pattern", "weight"), records, distinct)
+
+
+def _best_matches(pairs: DataFrame) -> DataFrame:
+    both_ways = pairs.union(pairs.select("row_b", "row_a", "match_probability"))
+    from_both_ends = both_ways.toDF(SOURCE_ROW, "best_match_row", "match_probability")
+    return keep_first(from_both_ends, [SOURCE_ROW], F.struct(-F.col("match_probability"), "best_match_row"))
+
+
+def _with_copies(pairs: DataFrame, records: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Hand each distinct record's pair with itself, and its best other pair, on to its later copies."""
+    is_own = F.col("row_a") == F.col("row_b")
+    others = pairs.where(~is_own)
+    handed = pairs.where(is_own).union(_best_matches(others).select(SOURCE_ROW, "best_match_row", "match_probability"))
+    originals = distinct.where(F.col("copies") > 1).select(*_FIELDS, F.col(SOURCE_ROW).alias("original"))
+    copies = lookup_join(records, originals, _FIELDS, "inner", match_nulls=True)
+    later = copies.where(F.col(SOURCE_ROW) > F.col("original"))
+    paired = lookup_join(later, handed.toDF("original", "partner", "match_probability"), ["original"], "inner")
+    rows = SOURCE_ROW, "partner"
+    return others.union(paired.select(F.least(*rows), F.greatest(*rows), "match_probability"))
 
 
 def _records(customers: DataFrame, rare_name_rows: int) -> DataFrame:
@@ -113,23 +138,24 @@ def _records(customers: DataFrame, rare_name_rows: int) -> DataFrame:
 
 
 def _record() -> Column:
-    return F.struct(*_FIELDS, SOURCE_ROW, "namesakes")
+    return F.struct(*_FIELDS, SOURCE_ROW, "namesakes", "copies")
 
 
-def _neighbours_in_blocks(records: DataFrame, block_size: int) -> DataFrame:
-    """Within a block, records are sorted by all fields, and paired if they are less than ``block_size`` apart.
-
-    Sorting puts the records of every refinement side by side. Even records that are equal in all fields, of which
-    there may be any number, are thus chained together, and matching is transitive.
-    """
+def _pairs_in_blocks(records: DataFrame, tile_size: int) -> DataFrame:
+    """Every two records ``a`` and ``b`` that share a block. A record with copies is also paired with itself."""
     blocks = [F.when(F.coalesce(*fields).isNotNull(), F.xxhash64(F.lit(str(fields)), *fields)) for fields in _BLOCKS]
     entries = records.select(F.explode(F.array_compact(F.array(*blocks))).alias("block"), _record().alias("record"))
-    placed = scan_in_order(entries.withColumn("one", F.lit(1)), ["block"], ["record"], sums={"place": "one"})
-    stretch = F.floor(F.col("place") / block_size)
-    earlier = placed.select("block", stretch, "place", "record").toDF("block", "stretch", "place_a", "a")
-    later = placed.where(F.col("place") > 1).withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
-    is_near = (F.col("place") - F.col("place_a")).between(1, block_size - 1)
-    return earlier.join(later, ["block", "stretch"]).where(is_near).select("a", F.col("record").alias("b"))
+    crowded = entries.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("groups")).where(F.col("groups") > 1)
+    sized = lookup_join(entries, materialize(crowded), ["block"]).fillna(1, "groups")
+    own = F.pmod(F.xxhash64(F.col("record")[SOURCE_ROW]), F.col("groups"))
+    tile, tasks = ["block", "group_a", "group_b"], parallelism(records.sparkSession)
+    left = sized.select("block", own, F.explode(F.sequence(own, F.col("groups") - 1)), "record").toDF(*tile, "a")
+    right = sized.select("block", F.explode(F.sequence(F.lit(0), own)), own, "record").toDF(*tile, "b")
+
+    a, b = F.col("a")[SOURCE_ROW], F.col("b")[SOURCE_ROW]
+    once = (F.col("group_a") < F.col("group_b")) | (a < b) | ((a == b) & (F.col("a.copies") > 1))
+    # Tiles are small in bytes and large in pairs, so adaptive execution must not gather them into one task.
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).where(once).select("a", "b")
 
 
 def _misspelled_names(records: DataFrame, min_length: int) -> DataFrame:
@@ -182,10 +208,14 @@ def _fit(
         ]
     )
     shows = patterns[:, :, None] == np.arange(_UNKNOWN)
+    # Which attributes a match keeps is learned from the pairs that a name brought together. The others were chosen for
+    # their attributes, and in a crowded block most are strangers, which would take over a kind of match.
+    teaches = shows.copy()
+    teaches[~np.isin(patterns[:, 0], [_CLOSE, _SAME]), 1:] = False
     for _ in range(_FIT_PASSES):
         likelihood = sizes * np.where(shows[:, None], rates, 1).prod(axis=(2, 3))
         belief = likelihood / likelihood.sum(axis=1, keepdims=True)
-        expected = np.einsum("p,pk,pfl->kfl", counts, belief, shows) + 0.1
+        expected = np.einsum("p,pk,pfl->kfl", counts, belief, teaches) + 0.1
         sizes[1:] = counts @ belief[:, 1:] + 0.1
         rates[1:] = expected[1:] / expected[1:].sum(axis=2, keepdims=True)
         rates[0, 0, [_CLOSE, _SAME]] = expected[0, 0, [_CLOSE, _SAME]] / all_pairs

@@ -1,11 +1,12 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pandas as pd
 import pytest
 
-from accountlens.models.matching import link_customers
+from accountlens.models.matching import Matching, link_customers, match_probabilities
 from accountlens.queries import identity
 from accountlens.queries.sql import load_sql
 from accountlens.queries.warehouse import Warehouse
@@ -115,6 +116,30 @@ def test_matching_links_across_countries_and_past_strangers_but_not_by_a_placeho
     assert [row.company_size for row in linked.orderBy(-linked.source_row).collect()] == [4] * 4 + [2, 1, 2] + [1] * 30
 
 
+def test_a_renamed_company_is_found_among_many_that_signed_up_on_its_day(spark, tables):
+    # Companies made up for the test. The strangers share both attribute blocks, and their names sort in between.
+    day = {"signup_date": "2020-01-01", "industry": "Ore", "segment": "Retail"}
+    company = day | {"employee_count": "77777", "account_owner": "Ann", "contract_tier": "Gold", "country": "Ur"}
+    added = [company | {"customer_name": name} for name in ("Aardvark Mining", "Zenith Metals")]
+    for n in range(80):
+        own = dict.fromkeys(["country", "contract_tier", ("employee_count", "account_owner")[n % 2]], str(n))
+        added.append(company | own | {"customer_name": f"M{n}"})
+    crm = export(spark, CUSTOMERS, [record | {"source_row": -n} for n, record in enumerate(added, start=1)])
+    linked = link_customers(Warehouse(spark, tables).raw_customers.union(crm)).where("source_row in (-1, -2)")
+    new, old = linked.orderBy("source_row").collect()
+    assert (old.best_match_row, new.best_match_row) == (-2, -1) and old.company_row == new.company_row
+
+
+def test_tiles_hold_every_pair_of_a_block_and_copies_add_two_each(spark):
+    # Records made up for the test: forty namesakes, and a hundred copies of the first.
+    records = [{"customer_name": "Acme", "employee_count": str(n * (n < 40)), "source_row": n} for n in range(140)]
+    crm = export(spark, CUSTOMERS, records)
+    tiled = sorted(match_probabilities(crm, Matching(tile_size=7)).collect())
+    expected = [*combinations(range(40), 2), *((row, copy) for row in (0, 1) for copy in range(40, 140))]
+    assert [(pair.row_a, pair.row_b) for pair in tiled] == sorted(expected)
+    assert tiled == sorted(match_probabilities(crm).collect())
+
+
 def test_learned_matching_keeps_every_odd_row(spark, odd_tables):
     linked = identity.learned_customer_matching(spark, odd_tables).toPandas()
     assert sorted(linked.source_row) == sorted(sql_frame("name_keys", odd_tables).source_row)

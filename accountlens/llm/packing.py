@@ -12,6 +12,7 @@ and the result is the one that a single pass over all queues would give.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -28,7 +29,7 @@ from accountlens.workspace import materialize
 
 WINDOW = 2048
 
-_QUEUED = "doc_id long, source string, queue int, part int, doc_tokens long, ahead long, ids binary"
+_ENCODED = "doc_id long, source string, part int, doc_tokens long, ahead long, ids binary"
 _PIECES = (
     "doc_id long, source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 )
@@ -54,7 +55,14 @@ class RoundRobin:
 
     def turn_start(self, queue: np.ndarray, cycle: np.ndarray) -> np.ndarray:
         """How many tokens all queues have sent when this one gets its turn in this cycle."""
-        return sum(self.sent(other, cycle + (other < queue)) for other in range(len(self.quanta)))
+        queues, starts = range(len(self.quanta)), np.empty(len(queue), np.int64)
+        cycles, place = np.unique(cycle, return_inverse=True)
+        position = sum(self.sent(other, cycles) for other in queues)
+        order = np.argsort(queue, kind="stable")
+        for other, own in zip(queues, np.split(order, np.searchsorted(queue[order], queues[1:]))):
+            starts[own] = position[place[own]]
+            position += self.sent(other, cycles + 1) - self.sent(other, cycles)
+        return starts
 
     def serve(self, queue: np.ndarray, ahead: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """Split documents, each with so many tokens ``ahead`` of it in its queue, into what each turn sends.
@@ -80,7 +88,7 @@ def pack_mixture(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
-    max_queues: int = 64,
+    max_queues: int | None = None,
 ) -> DataFrame:
     """Cut all documents into pieces and give each piece its place in a sequence of ``window`` tokens.
 
@@ -89,8 +97,9 @@ def pack_mixture(
 
     ``mixture`` gives sources their target shares, and all other sources share one queue and what is left of 1. No
     token is dropped or repeated: once a queue runs dry, the others fill the windows in their proportions. Without
-    a mixture, the ``max_queues`` sources with most documents get a queue each, and every queue's target is its
-    share of the corpus, so that all last to the end.
+    a mixture, every queue's target is its share of the corpus's tokens, so that all last to the end, and every source
+    that is owed at least one token per window gets a queue. Smaller sources cannot be in every window, so they share
+    one queue and their joint share. ``max_queues``, if given, keeps own queues to so many sources with most tokens.
 
     Documents queue in the order of the hash of their id, whatever the partitioning. A null or empty text is the
     end id alone, and a null source is one of the others. Repeated rows and null ids are packed like any other, an
@@ -99,15 +108,12 @@ def pack_mixture(
     named = documents.select(
         F.col(id_column).cast("long"), F.col(source_column).cast("string"), F.col(text_column).cast("string")
     ).toDF("doc_id", "source", "text")
-    if mixture is None:
-        largest = named.dropna(subset="source").groupBy("source").count().orderBy(F.desc("count"), "source")
-        sources = sorted(row.source for row in largest.take(max_queues))
-    elif min(mixture.values(), default=1) <= 0 or sum(mixture.values()) > 1 + 1e-9:
+    if mixture is not None and (min(mixture.values(), default=1) <= 0 or sum(mixture.values()) > 1 + 1e-9):
         raise ValueError("The shares of a mixture must be positive and add up to at most 1.")
-    else:
-        sources = sorted(mixture)
 
-    queued = materialize(_queued(named, sources, vocabulary), compression="zstd")
+    encoded = materialize(_encoded(named, vocabulary), compression="zstd")
+    sources = sorted(_owed_a_token(encoded, window)[:max_queues] if mixture is None else mixture)
+    queued = _queued(encoded, sources)
     # One row per partition and queue, so the settings bound its size.
     loads = materialize(queued.groupBy("queue", "part").agg(F.sum("doc_tokens").alias("tokens")))
     earlier = F.sum("tokens").over(Window.partitionBy("queue").orderBy("part")) - F.col("tokens")
@@ -140,31 +146,47 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
     return ordered.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def _queued(documents: DataFrame, sources: list[str], vocabulary: Vocabulary) -> DataFrame:
-    """Each document's ids, and the tokens ``ahead`` of it in its partition's part of its queue."""
+def _encoded(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each document's ids, and the tokens of its source that are ``ahead`` of it in its partition."""
     parts, encoder = parallelism(documents.sparkSession), vocabulary.encoder_per_worker(documents.sparkSession)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = [0] * (len(sources) + 1)
+        waiting = Counter()
         for portion in in_portions(batches, "text"):
             ids, offsets = encoder().encode(portion["text"])
             lengths, ahead = np.diff(offsets), []
-            for queue, length in zip(portion["queue"].to_pylist(), lengths.tolist()):
-                ahead.append(waiting[queue])
-                waiting[queue] += length
-            kept = {name: portion[name] for name in ("doc_id", "source", "queue", "part")}
+            for source, length in zip(portion["source"].to_pylist(), lengths.tolist()):
+                ahead.append(waiting[source])
+                waiting[source] += length
+            kept = {name: portion[name] for name in ("doc_id", "source", "part")}
             yield pa.record_batch({**kept, "doc_tokens": lengths, "ahead": ahead, "ids": as_binary(ids, offsets)})
 
-    own_queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    place = {"queue": F.coalesce(own_queue, F.lit(0)).cast("int"), "part": (uniform("doc_id") * parts).cast("int")}
     return (
-        documents.withColumns(place)
+        documents.withColumn("part", (uniform("doc_id") * parts).cast("int"))
         .repartitionById(parts, "part")
         .sortWithinPartitions(uniform("doc_id"), "doc_id", "source", "text")
-        .mapInArrow(encode, _QUEUED)
+        .mapInArrow(encode, _ENCODED)
     )
 
 
+def _owed_a_token(encoded: DataFrame, window: int) -> list[str]:
+    """The sources whose share of a window is a token or more, largest first. There are at most ``window`` of them."""
+    corpus_tokens = encoded.agg(F.sum("doc_tokens")).first()[0] or 0
+    sizes = encoded.dropna(subset="source").groupBy("source").agg(F.sum("doc_tokens").alias("tokens"))
+    owed = sizes.where(F.col("tokens") * window >= corpus_tokens).collect()
+    return [row.source for row in sorted(owed, key=lambda row: (-row.tokens, row.source))]
+
+
+def _queued(encoded: DataFrame, sources: list[str]) -> DataFrame:
+    """Add each document's ``queue``. Only in the shared queue 0 do the tokens ``ahead`` have to be counted anew."""
+    numbers = pa.array(range(1, len(sources) + 1), pa.int32())
+    queues = encoded.sparkSession.createDataFrame(pa.table({"source": pa.array(sources, pa.utf8()), "queue": numbers}))
+    in_part = Window.partitionBy("part").orderBy(uniform("doc_id"), "doc_id", "source", "ahead")
+    place = {"queue": F.lit(0), "ahead": F.sum("doc_tokens").over(in_part) - F.col("doc_tokens")}
+    shared = encoded.where(F.col("source").isNull() | ~F.col("source").isin(sources)).withColumns(place)
+    return encoded.join(F.broadcast(queues), "source").unionByName(shared)
+
+
 def _pieces(documents: pa.RecordBatch, turns: RoundRobin, window: int, storage_format: np.dtype) -> pa.RecordBatch:
     queue, ahead, tokens = (documents[name].to_numpy() for name in ("queue", "ahead", "doc_tokens"))
     document, begin, length = turns.serve(queue, ahead, tokens)

@@ -63,6 +63,25 @@ def test_every_window_has_the_mixture_whatever_the_partitioning(spark):
     assert sum(tokens[n]["b"] for n in while_all_last) == pytest.approx(19.2 * len(while_all_last), abs=2)
 
 
+def test_every_source_that_is_owed_a_token_has_its_share_of_every_window(spark):
+    rng = random.Random(3)
+    sizes = [(f"site{n % 80}", 60) for n in range(240)] + [("book", 4_000)] + [(f"note{n}", 1) for n in range(60)]
+    documents = frame(spark, DOCUMENTS, [(n, name, prose(rng, "xyz", words)) for n, (name, words) in enumerate(sizes)])
+    pieces = pack_mixture(documents, queries.packing_vocabulary(), window=512).collect()
+    assert_windows_are_full(pieces, 512)
+
+    tokens = defaultdict(Counter)
+    for piece in pieces:
+        tokens["notes" if piece.source.startswith("note") else piece.source][piece.sequence_id] += piece.length
+    corpus_tokens = sum(piece.length for piece in pieces)
+    assert len(tokens) == 82
+    for source, by_window in tokens.items():
+        share = 512 * by_window.total() / corpus_tokens
+        so_far = np.cumsum([by_window[n] for n in range(corpus_tokens // 512)])
+        # A window's edge can fall on either side of a turn, so a source may be one turn ahead or behind.
+        assert np.abs(so_far - share * np.arange(1, len(so_far) + 1)).max() <= share + 1, source
+
+
 def test_odd_documents_lose_no_token(spark):
     documents = [(n, [None, "a", "b", "c"][n % 4], text) for n, text in enumerate(ODD_TEXTS)]
     documents += [(None, "a", "no id"), *[(50, "b", "again and again")] * 2]

@@ -2,9 +2,9 @@
 
 Texts are TF-IDF vectors over words and their beginnings, which stand in for stems in any language. Over all terms,
 two texts would be near for sharing a topic, and a few insults in a long text would count for nothing. So a term
-keeps its own dimension only if it is significantly more frequent in toxic examples, by Dunning's log-likelihood
-ratio. All other words share one background dimension. It grows with their number, since a long text has more
-chance matches, but so slowly that no length drowns an insult.
+has its own dimension if it is more frequent in toxic examples, and is weighted by how significant that is, by
+Dunning's log-likelihood ratio. All other words share one background dimension. It grows with their number, since a
+long text has more chance matches, but so slowly that no length drowns an insult.
 
 The exact nearest examples by cosine vote with weights that fall with their distance. A logistic curve, fitted to
 votes on examples that neither the index nor the choice of terms had seen, turns the vote into a probability.
@@ -50,11 +50,11 @@ class Example(NamedTuple):
 
 
 class Voters:
-    """Labelled examples, indexed over the terms that ``idf`` names."""
+    """Labelled examples, indexed over the terms that ``weights`` names."""
 
-    def __init__(self, examples: Sequence[Example], idf: Mapping[str, float], k: int) -> None:
-        self._dimensions = {term: (number, idf[term]) for number, term in enumerate(sorted(idf), start=1)}
-        self._index = BlockMaxIndex([self.vector(one.words, one.terms) for one in examples], len(idf) + 1)
+    def __init__(self, examples: Sequence[Example], weights: Mapping[str, float], k: int) -> None:
+        self._dimensions = {term: (number, weights[term]) for number, term in enumerate(sorted(weights), start=1)}
+        self._index = BlockMaxIndex([self.vector(one.words, one.terms) for one in examples], len(weights) + 1)
         self._k = k
         self.doc_ids = np.array([one.doc_id for one in examples], np.int64)
         self.toxic = np.array([one.toxic for one in examples], bool)
@@ -63,7 +63,7 @@ class Voters:
         """The unit vector of a text. Dimension 0 is the background."""
         known = sorted((*self._dimensions[term], count) for term, count in terms.items() if term in self._dimensions)
         background = _BACKGROUND_WEIGHT * math.sqrt(1 + math.log1p(words))
-        weights = np.array([background, *(idf * count for _, idf, count in known)])
+        weights = np.array([background, *(weight * count for _, weight, count in known)])
         return np.array([0, *(number for number, _, _ in known)]), weights / math.hypot(*weights)
 
     def poll(self, words: int, terms: Mapping[str, int]) -> tuple[float, list[tuple[int, float, bool]]]:
@@ -96,16 +96,15 @@ def fit_toxicity(
     label_column: str = "toxic",
     k: int = 9,
     max_examples: int = 20_000,
-    max_terms: int = 4_096,
-    min_significance: float = 15.1,
+    full_significance: float = 15.1,
     min_lift: float = 4.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents, drawn by the hash of their id.
 
-    A term is telling if it is in two toxic examples, is ``min_lift`` times as frequent in them as in the others, and
-    reaches a log-likelihood ratio of ``min_significance`` (15.1 is one chance in 10,000). The ``max_terms`` most
-    significant are used. These two bounds limit the model that tasks receive. Document frequencies are counted over
-    all ``documents``, labelled or not.
+    A term is telling if it is in two toxic examples and is ``min_lift`` times as frequent in them as in the others.
+    Every telling term is used. It has its whole weight from a log-likelihood ratio of ``full_significance`` on (15.1 is
+    one chance in 10,000), and fades below that. Document frequencies are counted over all ``documents``, labelled or
+    not.
 
     Labels that are null, or belong to no document, are ignored. Of conflicting labels for one id, toxic wins. Equal
     texts are one example with their majority's label, toxic on a tie. Without any example, every text scores 0.
@@ -114,7 +113,7 @@ def fit_toxicity(
     known = labels.select(F.col(id_column).cast("long"), F.col(label_column).cast("boolean")).toDF("doc_id", "toxic")
     with passing_step(documents.sparkSession):
         labelled = materialize(_labelled_texts(texts, known, max_examples))
-        *fold_terms, terms = _telling_terms(labelled, max_terms, min_significance, min_lift)
+        *fold_terms, terms = _telling_terms(labelled, full_significance, min_lift)
         candidates = sorted(set(terms).union(*fold_terms))
         idf = _inverse_document_frequencies(texts, candidates)
 
@@ -124,12 +123,12 @@ def fit_toxicity(
             for row in sorted(profiled.collect())
         ]
         juries = [
-            Voters([one for one in examples if one.fold != fold], {term: idf[term] for term in own_terms}, k)
+            Voters([one for one in examples if one.fold != fold], _weights(own_terms, idf), k)
             for fold, own_terms in enumerate(fold_terms)
         ]
         calibration = _calibrate(profiled, juries) if examples else (0.0, -math.inf)
     idf = {term: idf[term] for term in terms}
-    return ToxicityModel(idf, Voters(examples, idf, k), *calibration)
+    return ToxicityModel(idf, Voters(examples, _weights(terms, idf), k), *calibration)
 
 
 def score_toxicity(
@@ -168,15 +167,21 @@ def _profile(text: str, terms: list[str]) -> Column:
     heads = sorted({term[:shortest] for term in terms})
 
     def describe(words: Column) -> Column:
-        likely = F.array_distinct(F.filter(words, lambda word: F.substring(word, 1, shortest).isin(heads)))
-        found = F.filter(F.flatten(F.transform(likely, _terms)), lambda term: term.isin(terms))
+        likely = F.array_distinct(_among(words, heads, f"substring(item, 1, {shortest})"))
+        found = _among(F.flatten(F.transform(likely, _terms)), terms)
         return F.struct(F.size(words).alias("words"), F.sort_array(found).alias("terms"))
 
     return let(_words(text), describe)
 
 
+def _among(items: Column, terms: list[str], key: str = "item") -> Column:
+    """The items whose ``key`` is one of the terms. ``isin`` would call the JVM for each term; none holds a quote."""
+    listed = "', '".join(terms)
+    return F.call_function("filter", items, F.expr(f"item -> {key} IN ('{listed}')"))
+
+
 def _direction(profile: Mapping) -> tuple[int, tuple[str, ...]]:
-    """Equal for texts with the same unit vector. Those without a telling term, which are most, all have the same."""
+    """Equal for texts with the same unit vector. Those without a telling term all have the same."""
     return (profile["words"], tuple(profile["terms"])) if profile["terms"] else (0, ())
 
 
@@ -193,8 +198,8 @@ def _labelled_texts(texts: DataFrame, labels: DataFrame, max_examples: int) -> D
     )
 
 
-def _telling_terms(labelled: DataFrame, max_terms: int, min_significance: float, min_lift: float) -> list[list[str]]:
-    """The telling terms when each fold in turn is left out, and last those of all examples."""
+def _telling_terms(labelled: DataFrame, full_significance: float, min_lift: float) -> list[dict[str, float]]:
+    """The telling terms with their strength, up to 1, when each fold in turn is left out, and last for all examples."""
     usage = materialize(
         labelled.select("doc_id", "toxic", "fold", F.explode(F.array_distinct(_words("text"))).alias("word"))
         .groupBy("word", "toxic", "fold")
@@ -213,15 +218,23 @@ def _telling_terms(labelled: DataFrame, max_terms: int, min_significance: float,
         ratio = 2 * sum(F.when(n > 0, n * F.log(n / (rate * size))).otherwise(0.0) for n, size in zip(uses, sizes))
         in_two = F.min(among(True, "first")) < F.max(among(True, "last"))
         is_lifted = uses[1] / sizes[1] >= min_lift * uses[0] / sizes[0]
-        return F.when(in_two & is_lifted & (ratio >= min_significance), ratio)
+        return F.when(in_two & is_lifted & (ratio > 0), ratio)
 
     rated = (
         usage.withColumn("term", F.explode(_terms(F.col("word"))))
         .groupBy("term")
         .agg(F.array(*map(significance, range(_FOLDS + 1))).alias("ratios"))
     )
-    best = rated.where(F.array_max("ratios").isNotNull()).orderBy(F.array_max("ratios").desc(), "term").take(max_terms)
-    return [[row.term for row in best if row.ratios[fit] is not None] for fit in range(_FOLDS + 1)]
+    telling = rated.where(F.array_max("ratios").isNotNull()).collect()
+    # Far more terms lean to the toxic side by chance than there are rare insults, so strength falls with the square.
+    return [
+        {term: min(ratios[fit] / full_significance, 1.0) ** 2 for term, ratios in telling if ratios[fit] is not None}
+        for fit in range(_FOLDS + 1)
+    ]
+
+
+def _weights(strengths: Mapping[str, float], idf: Mapping[str, float]) -> dict[str, float]:
+    return {term: strength * idf[term] for term, strength in strengths.items()}
 
 
 def _inverse_document_frequencies(texts: DataFrame, terms: list[str]) -> dict[str, float]:

@@ -51,6 +51,24 @@ def test_an_unseen_form_of_an_insult_is_caught_and_explained(spark, model):
     assert len(model.voters.doc_ids) == 250
 
 
+def test_an_insult_in_only_a_few_examples_still_counts(spark):
+    # Nonsense made up for the test: one insult is in four toxic examples, and another in the rest of them.
+    rng = random.Random(3)
+    insults = ["snarfle"] * 4 + ["grobnik"] * 26 + [""] * 120
+    documents = texts(spark, [f"{prose(rng, SYLLABLES, 20)} {insult}" for insult in insults])
+    fitted = fit_toxicity(documents, frame(spark, LABELS, [(n, int(n < 30)) for n in range(150)]))
+    clean, rare = sorted(score_toxicity(texts(spark, ["ka lo mi", "ka lo snarfle"]), fitted).collect())
+    assert "snarfle" in rare.terms and {voter.doc_id for voter in rare.evidence[:4]} == {0, 1, 2, 3}
+    assert (clean.predicted, rare.predicted) == (0, 1)
+
+
+def test_any_number_of_telling_terms_is_kept(spark):
+    # Numbers made up for the test, standing in for insults.
+    insults = [str(n) for n in range(1_000, 5_200)]
+    documents = texts(spark, [" ".join([*insults, name]) for name in "ab"] + [" ".join(f"w{n}" for n in range(9_000))])
+    assert set(insults) <= set(fit_toxicity(documents, frame(spark, LABELS, [(0, 1), (1, 1), (2, 0)])).idf)
+
+
 def test_odd_texts(spark, model):
     given = with_clashing_columns(texts(spark, [*ODD_TEXTS, "kalo " * 100_000 + "grobnik zzvark"]), "score", "_record")
     found = sorted(score_toxicity(given, model).select("doc_id", "predicted", "score", "_record").collect())

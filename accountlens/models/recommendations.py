@@ -2,7 +2,10 @@
 
 The model is item-based collaborative filtering (Deshpande and Karypis, "Item-Based Top-N Recommendation Algorithms",
 2004). Two categories are as alike as the cosine of their buyers' interest in them, and a category scores by its
-likeness to all that a buyer has. The likenesses are a table over the whole catalogue, and scoring is a join with it.
+likeness to all that a buyer has. The likenesses are a table over the whole catalogue.
+
+There are far more scores than purchases, so scores are never shuffled. Buyers are dealt into lots, each lot is joined
+with the likenesses of the categories that it holds, and only each buyer's best offers leave the task.
 """
 
 from __future__ import annotations
@@ -10,12 +13,13 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accountlens.functions.dates import Period
 from accountlens.operators.joins import lookup_join
-from accountlens.operators.ranking import top_per_group
 from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.baskets import purchases
 from accountlens.plans.revenue import orders_in
@@ -25,6 +29,8 @@ from accountlens.workspace import as_step, materialize
 _PURCHASE = ["customer_id", "item"]
 # Scores are compared in steps of this size, so that the order of adding them up decides no tie.
 _SCORE_STEP = 1e-9
+# A purchase gives a vote to each category like it. A task adds up about so many at a time.
+_VOTES_PER_LOT = 2_000_000
 
 
 @as_step
@@ -41,25 +47,63 @@ def category_recommendations(
     owned = lookup_join(history, catalogue, ["product_category"], "inner")
     buyers = history.groupBy("customer_id").agg(F.count("*").alias("categories"), F.sum("orders").alias("all_orders"))
     interests = materialize(
-        lookup_join(owned.where(F.col("buyers") >= min_shared_buyers), buyers, ["customer_id"])
-        .select(*_PURCHASE, F.sqrt(F.col("orders") / F.col("all_orders")).alias("interest"))
-        .repartition(parallelism(orders.sparkSession), "customer_id")
+        lookup_join(owned, buyers, ["customer_id"]).select(
+            *_PURCHASE, "buyers", F.sqrt(F.col("orders") / F.col("all_orders")).alias("interest")
+        )
     )
+    likenesses = materialize(_likenesses(interests.where(F.col("buyers") >= min_shared_buyers), min_shared_buyers))
+    best = _best_offers(interests.drop("buyers"), likenesses, catalogue, count)
+    return lookup_join(best, catalogue, ["item"], "inner").select("customer_id", "position", "product_category")
 
-    alike = lookup_join(interests, materialize(_likenesses(interests, min_shared_buyers)), ["item"], "inner")
-    votes = alike.select("customer_id", "other", F.col("interest") * F.col("likeness")).toDF(*_PURCHASE, "score")
-    # So many of the most popular categories are sure to hold enough that the buyer lacks.
-    reach = F.least(F.col("categories") + count, F.lit(catalogue.count()))
-    popular = buyers.select("customer_id", F.explode(F.sequence(F.lit(1), reach)), F.lit(0.0))
-    offers = (
-        votes.union(popular)
-        .union(owned.select(*_PURCHASE, F.lit(-math.inf)))
-        .groupBy(*_PURCHASE)
-        .agg(F.rint(F.sum("score") / _SCORE_STEP).alias("score"))
-        .where(F.col("score") >= 0)
+
+def _best_offers(interests: DataFrame, likenesses: DataFrame, catalogue: DataFrame, count: int) -> DataFrame:
+    """Each buyer's ``count`` highest-scoring items among those that it lacks, with their ``position``."""
+    voters = lookup_join(catalogue, likenesses.groupBy("item").count(), ["item"]).fillna(0, "count")
+    items, votes = voters.agg(F.count("*"), F.sum(F.col("buyers") * (F.col("count") + count + 2))).first()
+    lot = F.pmod(F.xxhash64("customer_id"), F.lit(1 + (votes or 0) // _VOTES_PER_LOT)).alias("lot")
+    needed = lookup_join(interests.select(lot, "item").distinct(), likenesses, ["item"], "inner")
+    # Lots are small in bytes and large in votes, so adaptive execution must not gather them into few tasks.
+    tasks = parallelism(interests.sparkSession)
+    sides = interests.select(lot, "*"), needed
+    bought, alike = (side.toDF(*side.columns).repartition(tasks, "lot").groupBy("lot") for side in sides)
+    return bought.cogroup(alike).applyInArrow(
+        lambda own, like: _rank_lot(own, like, items, count),
+        interests.select("customer_id", F.lit(None).cast("int").alias("position"), "item").schema,
     )
-    best = top_per_group(offers, ["customer_id"], [F.desc("score"), "item"], count)
-    return lookup_join(best, catalogue, ["item"], "inner").select("customer_id", "position", "product_category")
+
+
+def _rank_lot(interests: pa.Table, likenesses: pa.Table, items: int, count: int) -> pa.Table:
+    """The best offers for the buyers of one lot, out of a catalogue of so many ``items``."""
+    customers = interests["customer_id"].combine_chunks().dictionary_encode()
+    buyer, owned = customers.indices.to_numpy().astype(np.int64), interests["item"].to_numpy()
+    likenesses = likenesses.sort_by([("item", "ascending"), ("other", "ascending")])
+    first, end = (np.searchsorted(likenesses["item"].to_numpy(), owned, side) for side in ("left", "right"))
+    voter, place = _ranges(first, end - first)
+    votes = interests["interest"].to_numpy()[voter] * likenesses["likeness"].to_numpy()[place]
+    # So many of the most popular categories are sure to hold enough that the buyer lacks.
+    reach = np.minimum(np.bincount(buyer) + count, items)
+    asker, popular = _ranges(np.ones_like(reach), reach)
+
+    offers = np.concatenate([buyer[voter], asker, buyer]) * (items + 1)
+    offers += np.concatenate([likenesses["other"].to_numpy()[place], popular, owned])
+    scores = np.concatenate([votes, np.zeros(len(popular)), np.full(len(owned), -math.inf)])
+    together = np.argsort(offers, kind="stable")
+    starts = np.flatnonzero(np.diff(offers[together], prepend=-1))
+    scores = np.rint(np.add.reduceat(scores[together], starts) / _SCORE_STEP)
+    is_new = scores >= 0
+    buyer, item = np.divmod(offers[together[starts[is_new]]], items + 1)
+
+    item = item[np.lexsort((-scores[is_new], buyer))]
+    position = np.arange(len(buyer)) - np.searchsorted(buyer, buyer) + 1
+    best = position <= count
+    columns = customers.dictionary.take(buyer[best]), position[best].astype(np.int32), item[best]
+    return pa.table(list(columns), names=["customer_id", "position", "item"])
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all members of the given ranges of integers: the number of the range, and the member."""
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    return owner, np.arange(len(owner)) + (starts + lengths - np.cumsum(lengths))[owner]
 
 
 def _numbered_by_popularity(history: DataFrame) -> DataFrame:

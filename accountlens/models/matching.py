@@ -8,11 +8,13 @@ can be used to check the result. A shared name is weighed by how common it is: a
 carry agrees by chance as often as its frequency says, and so proves little.
 
 Spark finds and compares the candidate pairs. The fit only needs how often each pattern of agreement occurs,
-and there are a fixed number of patterns.
+and there are a fixed number of patterns. Pairs grow with the square of a block, so they are never stored or shuffled:
+they are formed once to count the patterns, and once more to pick out those worth listing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from accountlens.functions.aggregates import total
 from accountlens.functions.parsing import to_datetime
+from accountlens.functions.rules import is_true
 from accountlens.operators.edit_distance import similar_pairs
 from accountlens.operators.joins import lookup_join
 from accountlens.operators.ranking import keep_first
@@ -37,6 +40,9 @@ _FIELDS = ("name_key", *_ATTRIBUTES)
 _BLOCKS = (("name_key",), ("signup_date", "industry", "employee_count"), ("signup_date", "segment", "account_owner"))
 
 _DIFFERENT, _CLOSE, _SAME, _SAME_BUT_COMMON, _UNKNOWN = range(5)
+# A pattern of agreement is one number, with a digit for each field's level.
+_LEVELS = _UNKNOWN + 1
+_DIGIT_VALUES = [_LEVELS**place for place in reversed(range(len(_FIELDS)))]
 _MAX_TYPOS = 2
 _FIT_PASSES = 200
 
@@ -67,18 +73,21 @@ def link_customers(
     Companies are formed by the pairs of at least ``min_probability``. ``best_match_row`` and
     ``match_probability`` are also given below that, for a person to decide; they are null without any candidate.
     """
-    pairs = match_probabilities(customers, matching)
+    pairs = match_probabilities(customers, matching, min_probability)
     links = pairs.where(F.col("match_probability") >= min_probability).select("row_a", "row_b")
     members = with_company_size(with_company_row(customers.select(SOURCE_ROW, "customer_id"), links))
     return members.join(_best_matches(pairs), SOURCE_ROW, "left")
 
 
 @as_step
-def match_probabilities(customers: DataFrame, matching: Matching = DEFAULT_MATCHING) -> DataFrame:
+def match_probabilities(
+    customers: DataFrame, matching: Matching = DEFAULT_MATCHING, min_probability: float = 0.0
+) -> DataFrame:
     """The candidate pairs of raw CRM rows, ``row_a`` and ``row_b``, each with its ``match_probability``.
 
     Of rows that are equal in all fields, the first stands for all, and its pairs count for all in the fit. The others
     are listed only with it and with its best match, which gives the companies and best matches that all pairs would.
+    Pairs below ``min_probability`` count in the fit, but are listed only where they may be a row's best match.
     """
     records = _records(customers, matching.rare_name_rows)
     distinct = materialize(
@@ -89,25 +98,42 @@ def match_probabilities(customers: DataFrame, matching: Matching = DEFAULT_MATCH
     )
     rows = F.col("a")[SOURCE_ROW], F.col("b")[SOURCE_ROW]
     partners = F.when(rows[0] == rows[1], (F.col("b.copies") - 1) / 2).otherwise(F.col("b.copies"))
-    pairs = materialize(
-        candidates.select(
-            F.least(*rows).alias("row_a"),
-            F.greatest(*rows).alias("row_b"),
-            F.array(*map(_agreement, _FIELDS)).alias("pattern"),
-            (F.col("a.copies") * partners).alias("weight"),
-        ).distinct()
+    pairs = candidates.select(
+        F.least(*rows).alias("row_a"),
+        F.greatest(*rows).alias("row_b"),
+        sum(_agreement(field) * value for field, value in zip(_FIELDS, _DIGIT_VALUES)).alias("pattern"),
+        (F.col("a.copies") * partners).alias("weight"),
     )
     seen = sorted(pairs.groupBy("pattern").sum("weight").collect())
     if not seen:
         return pairs.select("row_a", "row_b", F.lit(0.0).alias("match_probability"))
 
     patterns, counts = map(np.array, zip(*seen))
+    levels = patterns[:, None] // _DIGIT_VALUES % _LEVELS
     record_count, common_pairs = records.agg(F.count("*"), total(F.col("namesakes") - 1.0) / 2).first()
-    fitted = _fit(patterns, counts, _chance_of_agreeing(records), common_pairs, record_count * (record_count - 1) / 2)
-    table = pa.table({"pattern": pa.array(patterns.tolist(), pa.list_(pa.int32())), "match_probability": fitted})
+    fitted = _fit(levels, counts, _chance_of_agreeing(records), common_pairs, record_count * (record_count - 1) / 2)
+    table = pa.table({"pattern": pa.array(patterns, pa.int32()), "match_probability": fitted})
     # At most one row for each combination of agreement levels.
     by_pattern = F.broadcast(customers.sparkSession.createDataFrame(table))
-    return _with_copies(pairs.join(by_pattern, "pattern").drop("pattern", "weight"), records, distinct)
+    return _with_copies(materialize(_worth_listing(pairs, by_pattern, min_probability)), records, distinct)
+
+
+def _worth_listing(pairs: DataFrame, by_pattern: DataFrame, min_probability: float) -> DataFrame:
+    """The pairs of at least ``min_probability``, those of a record with itself, and each record's best other pair."""
+    probability, a, b = F.col("match_probability"), F.col("row_a"), F.col("row_b")
+    # One number sorts by probability and then by any row number. The minimum of a struct would sort all pairs.
+    doubt = ((1 - probability).cast("decimal(7,6)") * F.lit("1e26").cast("decimal(27,0)")).cast("decimal(27,0)")
+    scored = pairs.join(by_pattern.withColumn("doubt", doubt), "pattern", "left")
+    ends = scored.withColumn("from_a", F.explode(F.lit([True, False]))).withColumns(
+        {"row": F.when(F.col("from_a"), a).otherwise(b), "partner": F.when(F.col("from_a"), b).otherwise(a)}
+    )
+    listed_anyway = F.when((probability >= min_probability) | (a == b), F.col("partner"))
+    kept = ends.groupBy("row", listed_anyway.alias("listed")).agg(
+        F.min_by("partner", F.col("doubt") + F.col("partner")).alias("partner"),
+        F.max(probability).alias("match_probability"),
+    )
+    rows = "row", "partner"
+    return kept.select(F.least(*rows).alias("row_a"), F.greatest(*rows).alias("row_b"), probability).distinct()
 
 
 def _best_matches(pairs: DataFrame) -> DataFrame:
@@ -141,31 +167,65 @@ def _record() -> Column:
     return F.struct(*_FIELDS, SOURCE_ROW, "namesakes", "copies")
 
 
-def _pairs_in_blocks(records: DataFrame, tile_size: int) -> DataFrame:
-    """Every two records ``a`` and ``b`` that share a block. A record with copies is also paired with itself."""
-    blocks = [F.when(F.coalesce(*fields).isNotNull(), F.xxhash64(F.lit(str(fields)), *fields)) for fields in _BLOCKS]
-    entries = records.select(F.explode(F.array_compact(F.array(*blocks))).alias("block"), _record().alias("record"))
+def _block(record: Column, fields: Sequence[str]) -> Column:
+    values = [record[field] for field in fields]
+    return F.when(F.coalesce(*values).isNotNull(), F.xxhash64(F.lit(str(fields)), *values))
+
+
+def _share_block(fields: Sequence[str]) -> Column:
+    return is_true(_block(F.col("a"), fields) == _block(F.col("b"), fields))
+
+
+def _groups(records: DataFrame, tile_size: int) -> DataFrame:
+    """The ``members`` of each ``group`` of each block that holds a pair, and which ``kind`` of block that is."""
+    blocks = F.posexplode(F.array(*[_block(F.col("record"), fields) for fields in _BLOCKS])).alias("kind", "block")
+    entries = records.select(_record().alias("record")).select("record", blocks).dropna(subset="block")
     crowded = entries.groupBy("block").agg(F.ceil(F.count("*") / tile_size).alias("groups")).where(F.col("groups") > 1)
     sized = lookup_join(entries, materialize(crowded), ["block"]).fillna(1, "groups")
     own = F.pmod(F.xxhash64(F.col("record")[SOURCE_ROW]), F.col("groups"))
-    tile, tasks = ["block", "group_a", "group_b"], parallelism(records.sparkSession)
-    left = sized.select("block", own, F.explode(F.sequence(own, F.col("groups") - 1)), "record").toDF(*tile, "a")
-    right = sized.select("block", F.explode(F.sequence(F.lit(0), own)), own, "record").toDF(*tile, "b")
+    return (
+        sized.withColumn("group", own)
+        .repartition("block", "group")
+        .groupBy("kind", "block", "groups", "group")
+        .agg(F.collect_list("record").alias("members"), F.sum("record.copies").alias("rows"))
+        .where((F.col("groups") > 1) | (F.col("rows") > 1))
+        .drop("rows")
+    )
+
+
+def _pairs_in_blocks(records: DataFrame, tile_size: int) -> DataFrame:
+    """Every two records ``a`` and ``b`` that share a block, once. A record with copies is also paired with itself."""
+    groups, own = materialize(_groups(records, tile_size)), F.col("group")
+    tile, tasks = ["kind", "block", "group_a", "group_b"], parallelism(records.sparkSession)
+    crowded, whole = groups.where(F.col("groups") > 1), groups.where(F.col("groups") == 1)
+    left = crowded.select("kind", "block", own, F.explode(F.sequence(own, F.col("groups") - 1)), "members")
+    right = crowded.select("kind", "block", F.explode(F.sequence(F.lit(0), own)), own, "members")
+    left, right = left.toDF(*tile, "all_a"), right.toDF(*tile, "all_b")
+    # Tiles are small in bytes and large in pairs, so adaptive execution must not gather them into one task.
+    tiles = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
+    tiles = tiles.union(whole.select("kind", "block", own, own, "members", "members"))
 
     a, b = F.col("a")[SOURCE_ROW], F.col("b")[SOURCE_ROW]
     once = (F.col("group_a") < F.col("group_b")) | (a < b) | ((a == b) & (F.col("a.copies") > 1))
-    # Tiles are small in bytes and large in pairs, so adaptive execution must not gather them into one task.
-    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).where(once).select("a", "b")
+    for kind, fields in enumerate(_BLOCKS[:-1]):
+        once &= (F.col("kind") <= kind) | ~_share_block(fields)
+    return tiles.withColumn("a", F.explode("all_a")).withColumn("b", F.explode("all_b")).where(once).select("a", "b")
 
 
+@as_step
 def _misspelled_names(records: DataFrame, min_length: int) -> DataFrame:
-    """One record stands for all with the same name and country, to which its block already links it."""
+    """The records with nearly the same name that share no block.
+
+    One record stands for all with the same name and country, to which its block already links it.
+    """
     named = records.where(F.col("country").isNotNull() & (F.length("name_key") >= min_length))
     names = keep_first(named, ["country", "name_key"], SOURCE_ROW)
     names = materialize(names.select("country", "name_key", _record().alias("record")))
     pairs = similar_pairs(names, ["country"], "name_key", _MAX_TYPOS)
     for side in "ab":
         pairs = lookup_join(pairs, names.toDF("country", f"text_{side}", side), ["country", f"text_{side}"], "inner")
+    for fields in _BLOCKS:
+        pairs = pairs.where(~_share_block(fields))
     return pairs.select("a", "b")
 
 

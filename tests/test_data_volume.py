@@ -7,9 +7,10 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.queries.warehouse import REPORTING_PERIOD
-from accountlens.sources.datasets import Dataset
+from accountlens.sources.datasets import CUSTOMERS, Dataset
 from tests.helpers import export, rows
 
 
@@ -43,3 +44,10 @@ def test_scores_of_buyers_and_categories_are_not_shuffled(spark):
     size, offers = shuffled(spark, lambda: category_recommendations(orders, period, period.end))
     assert offers.count() == 9_000 and offers.join(orders, ["customer_id", "product_category"]).isEmpty()
     assert size < 4_000_000
+
+
+def test_the_pairs_of_a_crowded_block_are_not_shuffled(spark):
+    crm = generated(spark, CUSTOMERS, 1_500, customer_name="'Acme'", employee_count="id", country="id", industry="id")
+    size, linked = shuffled(spark, lambda: link_customers(crm).orderBy("source_row").collect())
+    assert [row.best_match_row for row in linked] == [1] + [0] * 1_499
+    assert size < 3_000_000

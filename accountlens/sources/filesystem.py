@@ -37,6 +37,13 @@ def uri(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().toASCIIString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for a local or mounted ``path``; None if another file system holds it."""
+    store, location = resolve(spark, path)
+    full = store.makeQualified(location).toUri()
+    return full.getPath() if full.getScheme() == "file" else None
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many names between slashes the full URI of ``path`` has, its scheme and host included."""
     store, location = resolve(spark, path)
@@ -54,6 +61,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, SUCCESS_MARKER))
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Say that all writes into ``folder`` have run to their end."""
+    store, location = resolve(spark, join(folder, SUCCESS_MARKER))
+    store.create(location, False).close()
+
+
 def each_entry(spark: SparkSession, path: str) -> Iterator[Entry]:
     """What a folder holds, without hidden files, fetched one at a time and in no order. A file lists itself."""
     store, location = resolve(spark, path)

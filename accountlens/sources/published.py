@@ -17,9 +17,11 @@ from accountlens.functions.money import TOTAL
 from accountlens.functions.text import column_named
 from accountlens.operators.joins import lookup_join
 from accountlens.session import parallelism
+from accountlens.sources import filesystem
 from accountlens.sources.csv_export import scan_csv
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.markers import MISSING_VALUE_MARKERS
+from accountlens.sources.mounted import write_lines_per_group
 from accountlens.sources.versions import live_versions, next_version
 
 # Lists of the names and the values of columns that only some groups of a result have.
@@ -79,7 +81,8 @@ def write_csv_per_group(
 
     ``groups`` has the columns that name a group. It may also have ``extra_names``, for columns of that group's own,
     and then each row has their ``extra_values``. Spark's CSV writer knows one header only and skips empty groups,
-    so headers are written as ordinary records, in one write for each number of extra columns that occurs.
+    so headers are written as ordinary records, in one write for each number of extra columns that occurs. In a
+    local or mounted folder the tasks make the same files with :func:`write_lines_per_group`, which is much faster.
     """
     keys = groups.drop(EXTRA_NAMES).columns
     columns = frame.drop(*keys, SOURCE_ROW, EXTRA_NAMES, EXTRA_VALUES).columns
@@ -93,10 +96,16 @@ def write_csv_per_group(
     records, widths = records.unionByName(empty, allowMissingColumns=True), widths or [len(columns)]
 
     with next_version(frame.sparkSession, folder, name) as path:
+        mount = filesystem.mounted_path(frame.sparkSession, path)
         for width in widths:
             headed = lookup_join(records, headers.where(F.array_size("_header") == width), keys, "inner")
-            options = {**_CSV_OPTIONS, "header": False, _MARKS_SUCCESS: width == widths[-1]}
-            _as_parts(headed, keys, width).write.partitionBy(*keys).options(**options).csv(path, mode="append")
+            parts, options = _as_parts(headed, keys, width), {**_CSV_OPTIONS, "header": False}
+            if mount:
+                line = F.to_csv(F.struct(*map(column_named, parts.drop(*keys).columns)), options)
+                write_lines_per_group(parts, keys, line, mount, f"-{width}.csv")
+            else:
+                parts.write.partitionBy(*keys).options(**options, **{_MARKS_SUCCESS: False}).csv(path, mode="append")
+        filesystem.mark_complete(frame.sparkSession, path)
 
 
 def write_table(frame: DataFrame, folder: str, name: str, replace_by: str | None = None) -> DataFrame:

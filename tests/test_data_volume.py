@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import suppress
 from pathlib import Path
+from unittest import mock
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.datasets import CUSTOMERS, Dataset
-from tests.helpers import export, rows
+from accountlens.sources.published import write_csv_per_group
+from tests.helpers import export, frame, newest, rows
 
 
 def shuffled(spark, action) -> tuple[int, object]:
@@ -51,3 +53,21 @@ def test_the_pairs_of_a_crowded_block_are_not_shuffled(spark):
     size, linked = shuffled(spark, lambda: link_customers(crm).orderBy("source_row").collect())
     assert [row.best_match_row for row in linked] == [1] + [0] * 1_499
     assert size < 3_000_000
+
+
+def test_local_group_folders_get_the_text_of_sparks_writer_and_no_side_files(spark, tmp_path):
+    texts = [" pad ", "a,b", 'say "hi"', "two\nlines", "C:\\", "#x", "工房", "50%/x=y", "", None]
+    records = [(key, n, text) for key in texts[:-2] for n, text in enumerate(texts)]
+    result = frame(spark, "key string, n int, text string", records)
+    write_csv_per_group(result, result.select("key").distinct(), str(tmp_path), "own", ["n"])
+    with mock.patch("accountlens.sources.filesystem.mounted_path", return_value=None, create=True):
+        write_csv_per_group(result, result.select("key").distinct(), str(tmp_path), "sparks", ["n"])
+
+    def contents(name: str) -> dict[str, bytes]:
+        return {
+            group.name: b"".join(part.read_bytes().split(b"n,text\n")[1] for part in sorted(group.glob("part-*")))
+            for group in newest(tmp_path / name).glob("key=*")
+        }
+
+    assert len(contents("own")) == 8 and contents("own") == contents("sparks")
+    assert not list(newest(tmp_path / "own").glob("key=*/.*"))

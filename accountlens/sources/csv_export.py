@@ -13,7 +13,7 @@ from accountlens.errors import UnreadableSourceError, reported_as
 from accountlens.functions.text import column_named
 from accountlens.operators.sequences import scan_in_order
 from accountlens.sources import filesystem
-from accountlens.sources.csv_lines import SURPLUS, field_names, field_value, read_records
+from accountlens.sources.csv_lines import SURPLUS, field_names, read_records
 from accountlens.sources.datasets import SOURCE_ROW, unique_names
 from accountlens.sources.markers import MISSING_VALUE_MARKERS, null_if_marker
 from accountlens.sources.positions import position
@@ -31,7 +31,7 @@ def load_csv(spark: SparkSession, path: str, markers: Sequence[str] = MISSING_VA
     UTF-8, if a quote is never closed, or if a record has too many fields.
     """
     header = _read_header(spark, path)
-    values = [field_value(F.col(name)) for name in field_names(len(header))]
+    values = [F.col(name) for name in field_names(len(header))]
     other_header = F.col("is_header") & (F.array(*[F.coalesce(value, F.lit("")) for value in values]) != F.lit(header))
     with reported_as(UnreadableSourceError, f"Cannot read {path}"):
         records = read_records(spark, path, len(header))

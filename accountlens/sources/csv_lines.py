@@ -1,7 +1,8 @@
 """Putting CSV records together from lines, so that a file of any size and content is read by many tasks.
 
 The text is read once. Every line is split into fields as if it were a whole record, which nearly all are, and stored.
-The split loses nothing, so the few lines that belong to a longer record can be joined and split again.
+Quotes are taken off then, so that no reader has to. A line that has any also keeps its text, and for the others the
+split loses nothing, so the few lines that belong to a longer record can be joined and split again.
 
 Whether a line starts inside a quoted field depends on all lines before it. But a line can only do one of three
 things to that state: leave it, flip it, or settle it whatever it was. So the state before a line is the last
@@ -45,7 +46,7 @@ def field_value(field: Column) -> Column:
 
 
 def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Each non-blank record's ``position``, whether it ``is_header``, ``width`` fields as written, and its surplus.
+    """Each non-blank record's ``position``, whether it ``is_header``, ``width`` field values, and its surplus.
 
     Lines may end in LF or CRLF, also within one file. Invalid UTF-8 and a quote that is never closed are errors.
     """
@@ -71,7 +72,8 @@ def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
         return numbered.where(~F.col("is_blank")).select(record)
 
     pieces = materialize(_pieces(steps, splits))
-    text = F.concat(F.concat_ws(",", *field_names(width), SURPLUS), "line_end")
+    plain_text = F.array_join(F.slice(F.array(*field_names(width), SURPLUS), 1, F.col("fields_found")), ",", "")
+    text = F.concat(F.coalesce("quoted_text", plain_text), "line_end")
     joined = (
         numbered.join(pieces, "arrival")
         .groupBy("file", "record_no")
@@ -90,16 +92,19 @@ def _leaves_quote_open(line: Column) -> Column:
 
 
 def _with_fields(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``value`` by its fields, its surplus, and the carriage return that it may have as its ``line_end``."""
+    """Replace ``value`` by the values of its fields, its surplus, and what else it takes to restore the text."""
     value, text, fields = F.col("value"), F.col("text"), F.col("fields")
     line_end = F.when(value.endswith("\r"), "\r").otherwise("")
     bare = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     between_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    split = F.when(text.contains('"'), between_quotes).otherwise(F.split(text, ","))
+    has_quotes = F.col("quoted_text").isNotNull()
+    split = F.when(text.contains('"'), F.transform(between_quotes, field_value)).otherwise(F.split(text, ","))
     surplus = F.when(F.array_size(fields) > width, F.array_join(F.slice(fields, width + 1, F.array_size(fields)), ","))
-    columns = {name: F.get(fields, place) for place, name in enumerate(field_names(width))}
-    columns |= {SURPLUS: surplus, "line_end": line_end}
-    as_array = texts.withColumn("text", bare).withColumn("fields", split)
+    values = {name: F.get(fields, place) for place, name in enumerate(field_names(width))}
+    columns = {name: F.when(has_quotes | (field != ""), field) for name, field in values.items()}
+    columns |= {SURPLUS: surplus, "line_end": line_end, "fields_found": F.array_size(fields)}
+    parsed = {"fields": split, "quoted_text": F.when(text.contains('"'), text)}
+    as_array = texts.withColumn("text", bare).withColumns(parsed)
     return as_array.withColumns(columns).drop("value", "text", "fields")
 
 

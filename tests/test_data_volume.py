@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.queries.warehouse import REPORTING_PERIOD
+from accountlens.sources.csv_export import load_csv
 from accountlens.sources.datasets import CUSTOMERS, Dataset
 from accountlens.sources.published import write_csv_per_group
-from tests.helpers import export, frame, newest, rows
+from tests.helpers import export, frame, newest, plan_of, rows
 
 
 def shuffled(spark, action) -> tuple[int, object]:
@@ -71,3 +72,13 @@ def test_local_group_folders_get_the_text_of_sparks_writer_and_no_side_files(spa
 
     assert len(contents("own")) == 8 and contents("own") == contents("sparks")
     assert not list(newest(tmp_path / "own").glob("key=*/.*"))
+
+
+def test_readers_of_a_loaded_csv_export_do_not_take_its_quotes_off_again(spark, tmp_path):
+    (tmp_path / "export.csv").write_text('a,b\n"x ""y""",\n"","one\n,,plain,\n\n,\nend"\n')
+    loaded = load_csv(spark, str(tmp_path / "export.csv"), markers=())
+    assert [row[1:] for row in loaded.orderBy("source_row").collect()] == [
+        ('x "y"', None),
+        ("", "one\n,,plain,\n\n,\nend"),
+    ]
+    assert "regexp_extract" not in plan_of(loaded)

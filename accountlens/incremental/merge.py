@@ -6,15 +6,20 @@ changes nothing, and that is also how a merge that was stopped is resumed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accountlens.operators.joins import lookup_join
-from accountlens.plans.cleaning import clean_customers, clean_orders
+from accountlens.operators.joins import lookup_join, sift
+from accountlens.plans.cleaning import clean_customers, clean_orders, type_orders
 from accountlens.plans.profile import current_customers
 from accountlens.session import side_by_side
 from accountlens.sources.datasets import CUSTOMERS, ORDERS, SOURCE_ROW
 from accountlens.sources.stored import REPLACES, StoredTable
+from accountlens.workspace import materialize, passing_step
+
+_Cleaning = Callable[[DataFrame], DataFrame]
 
 
 def stored_orders(spark: SparkSession, folder: str) -> StoredTable:
@@ -36,29 +41,52 @@ def merge_orders(batch: DataFrame, folder: str) -> None:
     """Clean a batch of raw orders and merge it. A stored order gives way only to an earlier row of its id."""
     ORDERS.check_columns(batch)
     batch = ORDERS.conform(batch)
-    _merge(stored_orders(batch.sparkSession, folder), clean_orders(batch), batch, later_row_wins=False)
+    _merge(stored_orders(batch.sparkSession, folder), batch, type_orders, clean_orders, later_row_wins=False)
 
 
 def upsert_customers(batch: DataFrame, folder: str) -> None:
     """Clean a batch of CRM rows and upsert it. The newest row of an id wins whole, its nulls included."""
     CUSTOMERS.check_columns(batch)
     spark, batch = batch.sparkSession, CUSTOMERS.conform(batch)
-    newest = clean_customers(current_customers(batch))
+    identified = batch.dropna(subset="customer_id")
     side_by_side(
         spark,
-        lambda: _merge(customer_master(spark, folder), newest, batch, later_row_wins=True),
+        lambda: _merge(customer_master(spark, folder), identified, clean_customers, _newest, later_row_wins=True),
         lambda: _set_aside(unidentified_customers(spark, folder), batch.where(F.col("customer_id").isNull())),
     )
 
 
-def _merge(table: StoredTable, candidates: DataFrame, batch: DataFrame, later_row_wins: bool) -> None:
-    """Store the candidates that are new or beat the stored row. Only keys and positions of the table are read."""
-    batch_id = table.last_batch() + 1
-    held = table.lookup(batch_id, candidates.select(*table.keys, SOURCE_ROW), batch.select(*table.keys).distinct())
-    contest = lookup_join(candidates, held.withColumnRenamed(SOURCE_ROW, "_held_row"), table.keys, match_nulls=True)
+def _newest(customers: DataFrame) -> DataFrame:
+    return clean_customers(current_customers(customers))
+
+
+def _merge(
+    table: StoredTable, batch: DataFrame, clean_each: _Cleaning, clean_best: _Cleaning, later_row_wins: bool
+) -> None:
+    """Store each key's best row if it is new or beats the stored row. Only keys and positions of the table are read.
+
+    Keys and positions also tell which rows have no rival and which cannot win. Only the others are compared whole:
+    ``clean_best`` keeps one of them per key, and cleans it as ``clean_each`` does every row.
+    """
+    batch_id, keys = table.last_batch() + 1, table.keys
     offered, stored = F.col(SOURCE_ROW), F.col("_held_row")
-    wins = stored.isNull() | (offered > stored if later_row_wins else offered < stored)
-    table.append(batch_id, contest.where(wins).withColumn(REPLACES, stored.isNotNull()).drop("_held_row"))
+    best, beats = (F.max, offered > stored) if later_row_wins else (F.min, offered < stored)
+    wins = stored.isNull() | beats
+    with passing_step(table.spark):
+        offers = batch.select(*keys, SOURCE_ROW)
+        held = table.lookup(batch_id, offers, batch.select(*keys).distinct())
+        held = materialize(held.withColumnRenamed(SOURCE_ROW, "_held_row"))
+        standings = materialize(
+            offers.unionByName(held, allowMissingColumns=True)
+            .groupBy(*keys)
+            .agg(best(offered).alias(SOURCE_ROW), best(stored).alias("_held_row"), F.count("*").alias("rivals"))
+            .select(*keys, "rivals", wins.alias("changes"))
+        )
+        unrivalled, others = sift(batch, standings.where(F.col("rivals") > 1), keys)
+        _, hopeful = sift(others, standings.where("changes"), keys)
+        contest = lookup_join(clean_best(hopeful), held, keys, match_nulls=True)
+        winners = contest.where(wins).withColumn(REPLACES, stored.isNotNull()).drop("_held_row")
+        table.append(batch_id, winners.unionByName(clean_each(unrivalled).withColumn(REPLACES, F.lit(False))))
 
 
 def _set_aside(table: StoredTable, rows: DataFrame) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALT = "_salt"
+# The filter of :func:`sift` has at most so many words of 64 bits, which makes it safe to broadcast.
+_FILTER_WORDS = 2**18
 
 
 def lookup_join(
@@ -38,3 +40,21 @@ def salted_join(
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return lookup_join(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose key is surely not in ``wanted`` and all others.
+
+    A Bloom filter decides, so the second part also holds some keys that are not wanted: under a tenth of them while
+    up to two million are wanted, and ever more beyond that. All rows of a key are in the same part, null being a key
+    like any other. Each part reads ``rows`` on its own. The keys must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 12), F.lit(_FILTER_WORDS))
+    places = (F.shiftright(digest, start).bitwiseAND(63).cast("int") for start in (0, 6))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_be_wanted = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return tested.where(~may_be_wanted).drop(*words.columns), tested.where(may_be_wanted).drop(*words.columns)

@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 
 from accountlens.errors import NotPublishedError
 from accountlens.functions.rules import is_true
-from accountlens.operators.joins import lookup_join
+from accountlens.operators.joins import lookup_join, sift
 from accountlens.operators.ranking import keep_last
 from accountlens.sources import filesystem
 from accountlens.workspace import materialize, passing_step
@@ -139,16 +139,17 @@ class StoredTable:
         return in_buckets & (value.between(lowest, highest) | (value.isNull() & has_null))
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
-        """The replaced keys are found first, so that the rows need not be shuffled if these are few."""
+        """The replaced keys are found first, so that only the rows that may have one of them are shuffled."""
         like = self.spark.read.parquet(parts[0].path).drop(*_OWN_COLUMNS)
-        rows = self._scan(parts, like)
         if not self.keys or len(parts) == 1:
-            return rows
+            return self._scan(parts, like)
         newer = self._scan(parts[1:], like)
         replacing = newer.where(REPLACES) if REPLACES in like.columns else newer
         newest = materialize(replacing.groupBy(*self.keys).agg(F.max(_BATCH).alias("_newest")))
-        contested = lookup_join(rows, newest, self.keys, match_nulls=True)
-        return contested.where(F.coalesce("_newest", _BATCH) == F.col(_BATCH)).drop("_newest")
+        untouched, doubtful = sift(self._scan(parts[:-1], like), newest, self.keys)
+        contested = lookup_join(doubtful, newest, self.keys, match_nulls=True)
+        current = contested.where(F.coalesce("_newest", _BATCH) == F.col(_BATCH)).drop("_newest")
+        return untouched.unionByName(current).unionByName(self._scan(parts[-1:], like))
 
     def _scan(self, parts: Sequence[_Part], like: DataFrame) -> DataFrame:
         schema = StructType([*like.schema, *(StructField(*column) for column in _OWN_COLUMNS.items())])

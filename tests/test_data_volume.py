@@ -8,11 +8,12 @@ from unittest import mock
 
 from pyspark.sql import functions as F
 
+from accountlens.incremental.merge import merge_orders, stored_orders
 from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
-from accountlens.sources.datasets import CUSTOMERS, Dataset
+from accountlens.sources.datasets import CUSTOMERS, ORDERS, Dataset
 from accountlens.sources.published import write_csv_per_group
 from tests.helpers import export, frame, newest, plan_of, rows
 
@@ -82,3 +83,11 @@ def test_readers_of_a_loaded_csv_export_do_not_take_its_quotes_off_again(spark,
         ("", "one\n,,plain,\n\n,\nend"),
     ]
     assert "regexp_extract" not in plan_of(loaded)
+
+
+def test_a_batch_delivered_again_is_recognised_without_shuffling_its_rows(spark, tmp_path):
+    batch = generated(spark, ORDERS, 20_000, order_id="id", sales_rep="sha2(string(id), 512) || sha2(string(-id), 512)")
+    merge_orders(batch, str(tmp_path))
+    size, _ = shuffled(spark, lambda: merge_orders(batch, str(tmp_path)))
+    assert size < 20_000 * 128
+    assert stored_orders(spark, str(tmp_path)).read().count() == 20_000

@@ -17,8 +17,8 @@ from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.cleaning import type_orders
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
-from accountlens.streaming.repeats import admitted, with_passes
-from accountlens.streaming.runtime import process_batches
+from accountlens.streaming.repeats import admitted, seen_orders
+from accountlens.streaming.runtime import process_batches, unchanged
 
 _ALERT = ["customer_id", "value_tier"]
 
@@ -34,19 +34,16 @@ def start_tier_alerts(
     """Append to :func:`tier_alerts` in the batch that causes an alert. A tier alerts once, even if it is lost again."""
     alerts = tier_alerts(orders.sparkSession, folder)
     needed = type_orders(orders).select(SOURCE_ROW, "order_id", "customer_id", "net_revenue")
-    return process_batches(with_passes(needed), _earning_orders, partial(_raise_alerts, alerts, rules), alerts, every)
+    return process_batches(needed, unchanged, partial(_raise_alerts, alerts, rules), alerts, every)
 
 
-def _earning_orders(batch: DataFrame) -> DataFrame:
-    return admitted(batch).dropna(subset=["customer_id", "net_revenue"])
-
-
-def _raise_alerts(alerts: StoredTable, rules: Rules, orders: DataFrame, batch_id: int) -> None:
+def _raise_alerts(alerts: StoredTable, rules: Rules, batch: DataFrame, batch_id: int) -> None:
     """Only the orders of customers who could reach a new tier in this batch are put in order and added up."""
 
     def reaches_tier(revenue: Column) -> Column:
         return revenue >= F.when(F.col("value_tier") == "High", rules.high_revenue).otherwise(rules.medium_revenue)
 
+    orders = admitted(batch, batch_id, seen_orders(alerts)).dropna(subset=["customer_id", "net_revenue"])
     within_reach = (
         _update_standings(orders, batch_id, alerts.folder)
         .withColumn("value_tier", F.explode(F.lit(["Medium", "High"])))

@@ -22,8 +22,8 @@ from accountlens.plans.cleaning import clean_tickets, type_orders
 from accountlens.session import side_by_side
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import REMOVES, StoredTable
-from accountlens.streaming.repeats import admitted, with_passes
-from accountlens.streaming.runtime import process_batches
+from accountlens.streaming.repeats import admitted, seen_orders
+from accountlens.streaming.runtime import process_batches, unchanged
 from accountlens.workspace import materialize
 
 _BLOCK = ["customer_id", "block"]
@@ -49,20 +49,21 @@ def start_tickets_after_orders(
     A ticket follows an order dated up to ``window_hours`` before it, even if the order arrives much later.
     """
     daily = tickets_after_orders(orders.sparkSession, folder)
-    purchases = with_passes(type_orders(orders).select(SOURCE_ROW, "order_id", "customer_id", "order_date"))
+    purchases = type_orders(orders).select(SOURCE_ROW, "order_id", "customer_id", "order_date")
     contacts = clean_tickets(tickets.select("customer_id", "created_date"))
     events = purchases.unionByName(contacts, allowMissingColumns=True)
     match = partial(_match_batch, daily, window_hours)
-    return process_batches(events, lambda batch: batch.drop("order_id"), match, daily, every)
+    return process_batches(events, unchanged, match, daily, every)
 
 
 def _match_batch(daily: StoredTable, window_hours: int, events: DataFrame, batch_id: int) -> None:
     """Match the new tickets with all orders so far, and the waiting tickets with the new orders."""
     blocks = StoredTable(daily.spark, daily.folder, "order_blocks", lookup_by="block")
     waiting = waiting_contacts(daily.spark, daily.folder)
+    purchases = admitted(events.dropna(subset=SOURCE_ROW), batch_id, seen_orders(daily))
     new_blocks, new_contacts = side_by_side(
         daily.spark,
-        lambda: blocks.append_and_read(batch_id, _order_blocks(events, window_hours)),
+        lambda: blocks.append_and_read(batch_id, _order_blocks(purchases, window_hours)),
         lambda: materialize(_contacts(events, batch_id, window_hours)),
     )
 
@@ -87,9 +88,9 @@ def _match_batch(daily: StoredTable, window_hours: int, events: DataFrame, batch
     _count(daily, batch_id, new_contacts, matches)
 
 
-def _order_blocks(events: DataFrame, window_hours: int) -> DataFrame:
+def _order_blocks(purchases: DataFrame, window_hours: int) -> DataFrame:
     ordered = F.col("order_date")
-    orders = admitted(events.dropna(subset=SOURCE_ROW)).dropna(subset=["customer_id", "order_date"])
+    orders = purchases.dropna(subset=["customer_id", "order_date"])
     block = time_block(ordered, window_hours)
     return _merged(orders.withColumns({"block": block, "first_order": ordered, "last_order": ordered}))
 

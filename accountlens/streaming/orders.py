@@ -11,8 +11,8 @@ from accountlens.plans.cleaning import type_orders
 from accountlens.plans.profile import current_customers
 from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
-from accountlens.streaming.repeats import admitted, with_passes
-from accountlens.streaming.runtime import process_batches, store_batches
+from accountlens.streaming.repeats import admitted, seen_orders
+from accountlens.streaming.runtime import process_batches, unchanged
 from accountlens.workspace import materialize
 
 
@@ -23,7 +23,12 @@ def emitted_orders(spark: SparkSession, folder: str) -> StoredTable:
 
 def start_clean_orders(orders: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the first row of every order id, cleaned, to :func:`emitted_orders`."""
-    return store_batches(with_passes(type_orders(orders)), admitted, emitted_orders(orders.sparkSession, folder), every)
+    table = emitted_orders(orders.sparkSession, folder)
+
+    def emit(typed: DataFrame, batch_id: int) -> None:
+        table.append(batch_id, admitted(typed, batch_id, seen_orders(table)))
+
+    return process_batches(orders, type_orders, emit, table, every)
 
 
 def daily_region_revenue(spark: SparkSession, folder: str) -> StoredTable:
@@ -43,20 +48,20 @@ def start_daily_region_revenue(
     table = daily_region_revenue(orders.sparkSession, folder)
     regions = materialize(current_customers(customers).select("customer_id", "region").dropna())
 
-    def add_batch(per_customer: DataFrame, batch_id: int) -> None:
+    def add_batch(typed: DataFrame, batch_id: int) -> None:
+        per_customer = materialize(_per_customer_and_day(admitted(typed, batch_id, seen_orders(table))))
         added = per_customer.join(regions, "customer_id").drop("customer_id")
         earlier = table.lookup(batch_id, added, matching=per_customer.select("order_day").distinct())
         sums = [F.sum(name).alias(name) for name in ("orders", "net_revenue")]
         table.append(batch_id, added.unionByName(earlier).groupBy(*table.keys).agg(*sums))
 
     needed = type_orders(orders).select(SOURCE_ROW, "order_id", "customer_id", "order_date", "net_revenue")
-    return process_batches(with_passes(needed), _per_customer_and_day, add_batch, table, every)
+    return process_batches(needed, unchanged, add_batch, table, every)
 
 
-def _per_customer_and_day(batch: DataFrame) -> DataFrame:
+def _per_customer_and_day(orders: DataFrame) -> DataFrame:
     return (
-        admitted(batch)
-        .dropna(subset=["customer_id", "order_date"])
+        orders.dropna(subset=["customer_id", "order_date"])
         .groupBy("customer_id", F.col("order_date").cast("date").alias("order_day"))
         .agg(F.count("order_id").alias("orders"), total("net_revenue").alias("net_revenue"))
     )

@@ -1,38 +1,37 @@
 """Keeping the first row of each order id in a stream, and dropping its repeats however late they come.
 
-``dropDuplicates`` would keep an arbitrary row of a batch, and would send all copies of an id to one task. Instead
-a streaming aggregation, which is combined before its shuffle, remembers where and when each id was first seen,
-and issues one *pass* for that row. A batch then keeps the rows that have a pass. The state holds no order data.
+``dropDuplicates`` would keep an arbitrary row of a batch. It would also hold every id ever seen in Spark's state, whose
+partitions are fixed at the first start and by default live on the heap. Instead the ids go into a stored table, in
+which each batch looks its own up. The table holds no order data.
 
 Batches must arrive in ascending ``source_row``. Within a batch the order of the rows does not matter.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accountlens.sources.datasets import SOURCE_ROW
+from accountlens.operators.joins import lookup_join, sift
+from accountlens.plans.cleaning import drop_repeated_orders
+from accountlens.sources.stored import StoredTable
+from accountlens.workspace import materialize
 
-_IS_PASS = "_is_pass"
+_ID = ["order_id"]
 
 
-def with_passes(orders: DataFrame) -> DataFrame:
-    """The stream of orders, and among them a pass for the first row of every new id."""
-    # In a stream this is the time of the batch, and it stays the same if the batch has to be run again.
-    batch_time = F.current_timestamp()
-    passes = (
-        orders.withColumn("_seen", batch_time)
-        .groupBy("order_id")
-        .agg(F.min(SOURCE_ROW).alias(SOURCE_ROW), F.min("_seen").alias("first_seen"))
-        .where(F.col("first_seen") == batch_time)
-        .select(SOURCE_ROW, F.lit(True).alias(_IS_PASS))
-    )
-    return orders.withColumn(_IS_PASS, F.lit(False)).unionByName(passes, allowMissingColumns=True)
+def seen_orders(result: StoredTable) -> StoredTable:
+    """The order ids in each batch of the job that keeps ``result``."""
+    return StoredTable(result.spark, result.folder, f"{result.name}_order_ids", lookup_by="order_id")
 
 
-def admitted(batch: DataFrame) -> DataFrame:
-    """The orders that have a pass in a batch of :func:`with_passes`. The batch is read once."""
-    pass_then_order = Window.partitionBy(SOURCE_ROW).orderBy(F.desc(_IS_PASS))
-    checked = batch.withColumn("_has_pass", F.lag(_IS_PASS).over(pass_then_order))
-    return checked.where("_has_pass").drop(_IS_PASS, "_has_pass")
+def admitted(orders: DataFrame, batch_id: int, seen: StoredTable) -> DataFrame:
+    """Note the ids of a batch in ``seen``, and return the first row of each id that no earlier batch had.
+
+    The batch is read several times, and only rows whose id may be repeated are shuffled. Running it again gives the
+    same rows.
+    """
+    counts = seen.append_and_read(batch_id, orders.groupBy(*_ID).count())
+    earlier = materialize(seen.lookup(batch_id, counts.select(*_ID), matching=counts.select(*_ID)))
+    single, doubtful = sift(orders, counts.where(F.col("count") > 1).select(*_ID).union(earlier), _ID)
+    return single.unionByName(drop_repeated_orders(lookup_join(doubtful, earlier, _ID, "left_anti", match_nulls=True)))

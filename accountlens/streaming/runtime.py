@@ -26,15 +26,9 @@ def read_landing(
     return reader.parquet(str(folder))
 
 
-def store_batches(stream: DataFrame, prepare: Preparation, table: StoredTable, every: str | None) -> StreamingQuery:
-    """Store what ``prepare`` makes of the new and changed rows of each batch, exactly once."""
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if not table.append(batch_id, prepare(batch)):
-            # The batch was stored just before a stop. It still has to run for Spark's own state to catch up.
-            batch.write.format("noop").mode("append").save()
-
-    return _start(stream, store, table, every)
+def unchanged(batch: DataFrame) -> DataFrame:
+    """The preparation for a stream whose rows need none."""
+    return batch
 
 
 def process_batches(

@@ -15,6 +15,8 @@ from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
 from accountlens.sources.datasets import CUSTOMERS, ORDERS, Dataset
 from accountlens.sources.published import write_csv_per_group
+from accountlens.streaming.orders import emitted_orders, start_clean_orders
+from accountlens.streaming.runtime import read_landing
 from tests.helpers import export, frame, newest, plan_of, rows
 
 
@@ -91,3 +93,15 @@ def test_a_batch_delivered_again_is_recognised_without_shuffling_its_rows(spark,
     size, _ = shuffled(spark, lambda: merge_orders(batch, str(tmp_path)))
     assert size < 20_000 * 128
     assert stored_orders(spark, str(tmp_path)).read().count() == 20_000
+
+
+def landed(table, folder: Path):
+    table.write.parquet(str(folder))
+    return read_landing(table.sparkSession, str(folder), table.schema)
+
+
+def test_the_order_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
+    orders = generated(spark, ORDERS, 30, order_id="nullif(id % 10, 0)")
+    start_clean_orders(landed(orders.union(orders), tmp_path / "orders"), str(tmp_path)).awaitTermination()
+    assert sorted(rows(emitted_orders(spark, str(tmp_path)).read(), "source_row")) == [(n,) for n in range(10)]
+    assert not list(tmp_path.glob("*_checkpoint/state/*"))

@@ -15,7 +15,12 @@ from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
 from accountlens.sources.datasets import CUSTOMERS, ORDERS, Dataset
 from accountlens.sources.published import write_csv_per_group
-from accountlens.streaming.orders import emitted_orders, start_clean_orders
+from accountlens.streaming.orders import (
+    daily_region_revenue,
+    emitted_orders,
+    start_clean_orders,
+    start_daily_region_revenue,
+)
 from accountlens.streaming.runtime import read_landing
 from tests.helpers import export, frame, newest, plan_of, rows
 
@@ -105,3 +110,12 @@ def test_the_order_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
     start_clean_orders(landed(orders.union(orders), tmp_path / "orders"), str(tmp_path)).awaitTermination()
     assert sorted(rows(emitted_orders(spark, str(tmp_path)).read(), "source_row")) == [(n,) for n in range(10)]
     assert not list(tmp_path.glob("*_checkpoint/state/*"))
+
+
+def test_the_revenue_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
+    sale = {"customer_id": "'K'", "order_date": "'2024-05-05'", "order_amount": "2"}
+    stream = landed(generated(spark, ORDERS, 30, order_id="id % 10", **sale), tmp_path / "orders")
+    customers = export(spark, CUSTOMERS, [{"customer_id": "K", "region": "North"}])
+    start_daily_region_revenue(stream, customers, str(tmp_path)).awaitTermination()
+    assert rows(daily_region_revenue(spark, str(tmp_path)).read(), "orders", "net_revenue") == [(10, 20.0)]
+    assert not list(tmp_path.glob("*_checkpoint/state/*"))

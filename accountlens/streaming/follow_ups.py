@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accountlens.functions.aggregates import total
 from accountlens.functions.dates import hours, time_block
-from accountlens.operators.joins import lookup_join
 from accountlens.plans.cleaning import clean_tickets, type_orders
 from accountlens.session import side_by_side
 from accountlens.sources.datasets import SOURCE_ROW
@@ -68,13 +67,13 @@ def _match_batch(daily: StoredTable, window_hours: int, events: DataFrame, batch
     )
 
     def match(contacts: DataFrame, orders: DataFrame) -> DataFrame:
-        asking = contacts.withColumn("_own", F.col("block")).withColumn("block", _block_and(-1))
+        asking = contacts.withColumn("_own", F.col("block")).withColumn("block", _block_and(contacts, -1))
         follows = F.col("created_date").between(F.col("first_order"), F.col("last_order") + hours(window_hours))
-        met = lookup_join(asking, orders, _BLOCK, "inner").where(follows)
+        met = asking.join(orders, _BLOCK).where(follows)
         return met.withColumn("block", F.col("_own")).select(*contacts.columns)
 
     def reach(rows: DataFrame, step: int) -> DataFrame:
-        return rows.select("customer_id", _block_and(step).alias("block")).distinct()
+        return materialize(rows.select(_block_and(rows, step).alias("block")).distinct())
 
     earlier_orders, earlier_contacts = side_by_side(
         daily.spark,
@@ -84,8 +83,11 @@ def _match_batch(daily: StoredTable, window_hours: int, events: DataFrame, batch
     matches = materialize(match(new_contacts, earlier_orders).union(match(earlier_contacts, new_blocks)).distinct())
     unmatched = new_contacts.dropna(subset="customer_id").join(matches, _CONTACT, "left_anti")
     served = matches.where(F.col("arrived_in") < batch_id).withColumn(REMOVES, F.lit(True))
-    waiting.append(batch_id, unmatched.unionByName(served, allowMissingColumns=True))
-    _count(daily, batch_id, new_contacts, matches)
+    side_by_side(
+        daily.spark,
+        lambda: waiting.append(batch_id, unmatched.unionByName(served, allowMissingColumns=True)),
+        lambda: _count(daily, batch_id, new_contacts, matches),
+    )
 
 
 def _order_blocks(purchases: DataFrame, window_hours: int) -> DataFrame:
@@ -106,9 +108,9 @@ def _contacts(events: DataFrame, batch_id: int, window_hours: int) -> DataFrame:
     return tickets.groupBy(*_CONTACT).agg(F.count("*").alias("tickets"), block.alias("block"))
 
 
-def _block_and(step: int) -> Column:
-    """A row for its own block, and one for the block so many steps on."""
-    return F.explode(F.array("block", F.col("block") + step))
+def _block_and(rows: DataFrame, step: int) -> Column:
+    """A row for its own block, and one for the block so many steps on. A wider type would cost joins a shuffle."""
+    return F.explode(F.array("block", (F.col("block") + step).cast(rows.schema["block"].dataType)))
 
 
 def _count(daily: StoredTable, batch_id: int, new_contacts: DataFrame, new_matches: DataFrame) -> None:

@@ -13,8 +13,9 @@ from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
-from accountlens.sources.datasets import CUSTOMERS, ORDERS, Dataset
+from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Dataset
 from accountlens.sources.published import write_csv_per_group
+from accountlens.streaming.follow_ups import start_tickets_after_orders, tickets_after_orders
 from accountlens.streaming.orders import (
     daily_region_revenue,
     emitted_orders,
@@ -119,3 +120,12 @@ def test_the_revenue_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
     start_daily_region_revenue(stream, customers, str(tmp_path)).awaitTermination()
     assert rows(daily_region_revenue(spark, str(tmp_path)).read(), "orders", "net_revenue") == [(10, 20.0)]
     assert not list(tmp_path.glob("*_checkpoint/state/*"))
+
+
+def test_the_ticket_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
+    orders = generated(spark, ORDERS, 10, order_id="id % 5", customer_id="id", order_date="'2024-05-05'")
+    tickets = generated(spark, TICKETS, 10, customer_id="id", created_date="'2024-05-08'")
+    streams = landed(orders, tmp_path / "orders"), landed(tickets, tmp_path / "tickets")
+    start_tickets_after_orders(*streams, str(tmp_path)).awaitTermination()
+    assert rows(tickets_after_orders(spark, str(tmp_path)).read(), "tickets", "tickets_after_order") == [(10, 5)]
+    assert not list(tmp_path.glob("*_checkpoint/state/*"))

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from accountlens.functions.aggregates import or_zero, total
 from accountlens.functions.money import NARROW_TOTAL
 from accountlens.functions.rules import DEFAULT_RULES, Rules
-from accountlens.operators.joins import lookup_join
+from accountlens.operators.joins import lookup_join, sift
 from accountlens.operators.ranking import keep_first
 from accountlens.operators.sequences import scan_in_order
 from accountlens.plans.cleaning import type_orders
@@ -19,6 +19,7 @@ from accountlens.sources.datasets import SOURCE_ROW
 from accountlens.sources.stored import StoredTable
 from accountlens.streaming.repeats import admitted, seen_orders
 from accountlens.streaming.runtime import process_batches, unchanged
+from accountlens.workspace import materialize
 
 _ALERT = ["customer_id", "value_tier"]
 
@@ -38,7 +39,7 @@ def start_tier_alerts(
 
 
 def _raise_alerts(alerts: StoredTable, rules: Rules, batch: DataFrame, batch_id: int) -> None:
-    """Only the orders of customers who could reach a new tier in this batch are put in order and added up."""
+    """Only the orders of customers who could reach a new tier in this batch are put in order and added up, once."""
 
     def reaches_tier(revenue: Column) -> Column:
         return revenue >= F.when(F.col("value_tier") == "High", rules.high_revenue).otherwise(rules.medium_revenue)
@@ -51,11 +52,19 @@ def _raise_alerts(alerts: StoredTable, rules: Rules, batch: DataFrame, batch_id:
         .select(*_ALERT, "revenue_before")
     )
     raised = alerts.lookup(batch_id, within_reach.select(*_ALERT), matching=within_reach.select(*_ALERT))
-    contenders = within_reach.join(raised, _ALERT, "left_anti")
+    contenders = materialize(
+        within_reach.join(raised, _ALERT, "left_anti")
+        .groupBy("customer_id", "revenue_before")
+        .agg(F.collect_list("value_tier").alias("tiers"))
+    )
+    _, theirs = sift(orders, contenders, ["customer_id"])
     running = scan_in_order(
-        lookup_join(orders, contenders, ["customer_id"], "inner"), _ALERT, [SOURCE_ROW], sums={"added": "net_revenue"}
+        lookup_join(theirs, contenders, ["customer_id"], "inner"),
+        ["customer_id"],
+        [SOURCE_ROW],
+        sums={"added": "net_revenue"},
     ).withColumn("running_revenue", F.col("revenue_before") + F.col("added").cast(NARROW_TOTAL))
-    at_tier = running.where(reaches_tier(F.col("running_revenue")))
+    at_tier = running.withColumn("value_tier", F.explode("tiers")).where(reaches_tier(F.col("running_revenue")))
     first = keep_first(at_tier.select(*_ALERT, SOURCE_ROW, "order_id", "running_revenue"), _ALERT, SOURCE_ROW)
     alerts.append(batch_id, first)
 

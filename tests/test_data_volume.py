@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from accountlens.incremental.merge import merge_orders, stored_orders
 from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
+from accountlens.operators.sequences import scan_in_order
 from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
 from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Dataset
 from accountlens.sources.published import write_csv_per_group
+from accountlens.streaming.alerts import start_tier_alerts, tier_alerts
 from accountlens.streaming.follow_ups import start_tickets_after_orders, tickets_after_orders
 from accountlens.streaming.orders import (
     daily_region_revenue,
@@ -129,3 +131,17 @@ def test_the_ticket_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
     start_tickets_after_orders(*streams, str(tmp_path)).awaitTermination()
     assert rows(tickets_after_orders(spark, str(tmp_path)).read(), "tickets", "tickets_after_order") == [(10, 5)]
     assert not list(tmp_path.glob("*_checkpoint/state/*"))
+
+
+def test_orders_are_added_up_once_for_both_tiers(spark, tmp_path):
+    orders = generated(spark, ORDERS, 30, order_id="id", customer_id="'K'", order_amount="500")
+    scanned = []
+
+    def counting_scan(ordered, *args, **options):
+        scanned.append(ordered.count())
+        return scan_in_order(ordered, *args, **options)
+
+    with mock.patch("accountlens.streaming.alerts.scan_in_order", counting_scan):
+        start_tier_alerts(landed(orders, tmp_path / "orders"), str(tmp_path)).awaitTermination()
+    assert rows(tier_alerts(spark, str(tmp_path)).read(), "value_tier", "source_row") == [("High", 19), ("Medium", 1)]
+    assert scanned == [30]

@@ -17,6 +17,7 @@ from accountlens.functions.dates import resolution_days
 from accountlens.functions.money import default_discount, net_revenue, to_amount
 from accountlens.functions.parsing import ISO, to_datetime, to_number
 from accountlens.functions.text import title_case, trim_key
+from accountlens.operators.joins import sift
 from accountlens.operators.ranking import keep_first
 from accountlens.operators.reshape import apply_where_present, ruled
 from accountlens.sources.datasets import SOURCE_ROW, Sources
@@ -60,6 +61,16 @@ def clean_orders(
     return drop_repeated_orders(type_orders(orders, date_formats), scope, order_by)
 
 
+def clean_stored_orders(orders: DataFrame) -> DataFrame:
+    """The rows of :func:`clean_orders`, for a table that is cheap to read again and is wanted with all its columns.
+
+    The repeated ids are found first, from that column alone. Rows with other ids are then neither sorted nor shuffled.
+    """
+    repeated = orders.groupBy("order_id").count().where(F.col("count") > 1)
+    single, doubtful = sift(orders, repeated, ["order_id"])
+    return type_orders(single).unionByName(clean_orders(doubtful))
+
+
 def clean_customers(customers: DataFrame, date_formats: Sequence[str] = (ISO,)) -> DataFrame:
     """Title-case the name and read the signup date. Ids are not trimmed and repeated ones stay."""
     rules = {"customer_name": title_case, "signup_date": _date_reader(*date_formats)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accountlens.jobs.audit import audit_sources
-from accountlens.plans import profile, summaries
+from accountlens.plans import cleaning, profile, summaries
 from accountlens.queries.warehouse import Warehouse, as_report
 from accountlens.sources import discovery
 from accountlens.workspace import new_folder
@@ -23,7 +23,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The first row of each order id, typed and with its net revenue."""
-    return as_report(Warehouse(spark, folder).orders)
+    return as_report(cleaning.clean_stored_orders(Warehouse(spark, folder).raw_orders))
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:

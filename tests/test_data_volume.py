@@ -12,6 +12,7 @@ from accountlens.incremental.merge import merge_orders, stored_orders
 from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.operators.sequences import scan_in_order
+from accountlens.queries.profile import clean_orders
 from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
 from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Dataset
@@ -145,3 +146,12 @@ def test_orders_are_added_up_once_for_both_tiers(spark, tmp_path):
         start_tier_alerts(landed(orders, tmp_path / "orders"), str(tmp_path)).awaitTermination()
     assert rows(tier_alerts(spark, str(tmp_path)).read(), "value_tier", "source_row") == [("High", 19), ("Medium", 1)]
     assert scanned == [30]
+
+
+def test_orders_whose_id_comes_once_are_cleaned_without_being_shuffled(spark, tmp_path):
+    orders = generated(spark, ORDERS, 20_010, order_id="nullif(id % 20000, 0)", sales_rep="sha2(string(id), 512)")
+    orders.write.parquet(str(tmp_path / "orders_source.parquet"))
+    cleaned = clean_orders(spark, str(tmp_path))
+    size, table = shuffled(spark, cleaned.toArrow)
+    assert sorted(table["source_row"].to_pylist()) == list(range(20_000))
+    assert size < 20_000 * 64

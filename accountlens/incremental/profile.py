@@ -1,6 +1,6 @@
 """Keeping a stored customer profile current from increments of orders, customers and tickets.
 
-Beside the profile, two tables carry what later increments need: the orders counted so far, and each
+Beside the profile, two tables carry what later increments need: the order ids seen so far, and each
 customer id's sums and counts, from which its means follow. Earlier raw rows are never read again, and only
 the profile rows of customers that an increment touches are written.
 """
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from accountlens.errors import SkippedIncrementError
 from accountlens.functions.aggregates import ratio
 from accountlens.functions.rules import DEFAULT_RULES, Rules
-from accountlens.operators.joins import lookup_join
-from accountlens.plans.cleaning import clean_sources
+from accountlens.plans.cleaning import clean_customers, clean_tickets, type_orders
 from accountlens.plans.profile import flag_risks, join_summary, mean_score, score_parts
 from accountlens.sources.datasets import DATASETS, SOURCE_ROW, Sources
 from accountlens.sources.positions import in_delivery
 from accountlens.sources.stored import StoredTable
+from accountlens.streaming.repeats import admitted
+from accountlens.workspace import materialize, passing_step
 
 
 def stored_profile(spark: SparkSession, folder: str) -> StoredTable:
@@ -44,16 +45,12 @@ def refresh_profile(increment: Sources, number: int, folder: str, rules: Rules =
 
     increment.check_columns()
     increment = Sources(*(in_delivery(dataset.conform(rows), number) for dataset, rows in zip(DATASETS, increment)))
-    orders, customers, tickets = clean_sources(increment)
-    offered_ids = increment.orders.select("order_id").distinct()
-    repeats = counted.lookup(number, offered_ids, matching=offered_ids)
-    orders = orders.select("order_id", "customer_id", "order_date", "net_revenue")
-    unseen = lookup_join(orders, repeats, ["order_id"], "left_anti", match_nulls=True)
-    new_orders = counted.append_and_read(number, unseen)
-
-    added = _contributions(new_orders, customers, tickets)
-    earlier = totals.lookup(number, _add_up(added), matching=added.select("customer_id").distinct())
-    touched = totals.append_and_read(number, _add_up(added.unionByName(earlier)))
+    customers, tickets = clean_customers(increment.customers), clean_tickets(increment.tickets)
+    with passing_step(spark):
+        new_orders = type_orders(admitted(increment.orders, number, counted))
+        added = materialize(_add_up(_contributions(new_orders, customers, tickets)))
+        earlier = totals.lookup(number, added, matching=added.select("customer_id"))
+        touched = totals.append_and_read(number, _add_up(added.unionByName(earlier)))
 
     affected = profile.lookup(number, customers, matching=touched.select("customer_id")).unionByName(customers)
     profile.append(number, flag_risks(join_summary(affected, _summary(touched), rules), rules))

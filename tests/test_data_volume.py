@@ -9,13 +9,14 @@ from unittest import mock
 from pyspark.sql import functions as F
 
 from accountlens.incremental.merge import merge_orders, stored_orders
+from accountlens.incremental.profile import refresh_profile, stored_profile
 from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.operators.sequences import scan_in_order
 from accountlens.queries.profile import clean_orders
 from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
-from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Dataset
+from accountlens.sources.datasets import CUSTOMERS, ORDERS, TICKETS, Dataset, Sources
 from accountlens.sources.published import write_csv_per_group
 from accountlens.streaming.alerts import start_tier_alerts, tier_alerts
 from accountlens.streaming.follow_ups import start_tickets_after_orders, tickets_after_orders
@@ -155,3 +156,12 @@ def test_orders_whose_id_comes_once_are_cleaned_without_being_shuffled(spark, tm
     size, table = shuffled(spark, cleaned.toArrow)
     assert sorted(table["source_row"].to_pylist()) == list(range(20_000))
     assert size < 20_000 * 64
+
+
+def test_an_increment_shuffles_the_ids_of_its_orders_but_not_their_other_fields(spark, tmp_path):
+    buyer = "concat_ws('', transform(sequence(1, 400), n -> md5(string(n * 10 + id % 10))))"
+    orders = generated(spark, ORDERS, 2_000, order_id="id", customer_id=buyer)
+    increment = Sources(orders, generated(spark, CUSTOMERS, 10, customer_id=buyer), export(spark, TICKETS))
+    size, _ = shuffled(spark, lambda: refresh_profile(increment, 0, str(tmp_path)))
+    assert rows(stored_profile(spark, str(tmp_path)).read(), "order_count") == [(200,)] * 10
+    assert size < 4_000_000

@@ -20,6 +20,7 @@ from accountlens.operators.reshape import computed_once
 from accountlens.operators.sequences import count_below
 from accountlens.plans.profile import known_customer_ids, mean_score, score_sums
 from accountlens.plans.revenue import orders_in
+from accountlens.session import parallelism
 from accountlens.sources.datasets import Sources
 from accountlens.workspace import materialize
 
@@ -181,7 +182,10 @@ def profile_snapshots(cleaned: Sources, dates: Sequence[date], rules: Rules = DE
     )
     so_far = Window.partitionBy("customer_id").orderBy("as_of")
     totals = {name: or_zero(F.sum(name).over(so_far)) for name in facts.drop("customer_id", "as_of").columns}
-    snapshots = facts.unionByName(wanted, allowMissingColumns=True).withColumns(totals).where("is_snapshot")
+    # These rows compress so well that adaptive execution, which goes by bytes, would give each task millions to sort.
+    tasks = parallelism(facts.sparkSession)
+    timeline = facts.unionByName(wanted, allowMissingColumns=True).repartition(tasks, "customer_id")
+    snapshots = timeline.withColumns(totals).where("is_snapshot")
 
     mean_days = ratio("days_sum", "timed")
     return snapshots.select(

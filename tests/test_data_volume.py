@@ -13,6 +13,8 @@ from accountlens.incremental.profile import refresh_profile, stored_profile
 from accountlens.models.matching import link_customers
 from accountlens.models.recommendations import category_recommendations
 from accountlens.operators.sequences import scan_in_order
+from accountlens.plans.cleaning import clean_sources
+from accountlens.plans.lifecycle import profile_snapshots
 from accountlens.queries.profile import clean_orders
 from accountlens.queries.warehouse import REPORTING_PERIOD
 from accountlens.sources.csv_export import load_csv
@@ -165,3 +167,11 @@ def test_an_increment_shuffles_the_ids_of_its_orders_but_not_their_other_fields(
     size, _ = shuffled(spark, lambda: refresh_profile(increment, 0, str(tmp_path)))
     assert rows(stored_profile(spark, str(tmp_path)).read(), "order_count") == [(200,)] * 10
     assert size < 4_000_000
+
+
+def test_snapshots_stay_spread_over_all_tasks_however_well_they_compress(spark):
+    orders = generated(spark, ORDERS, 1_000, order_id="id", customer_id="id", order_date="'2024-05-05'")
+    raw = Sources(orders, generated(spark, CUSTOMERS, 1_000, customer_id="id"), export(spark, TICKETS))
+    snapshots = profile_snapshots(clean_sources(raw), [REPORTING_PERIOD.start, REPORTING_PERIOD.end])
+    tasks = [row.task for row in snapshots.withColumn("task", F.spark_partition_id()).collect()]
+    assert len(tasks) == 2_000 and max(map(tasks.count, set(tasks))) < 500

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 _SALT = "_salt"
 # The filter of :func:`sift` has at most so many words of 64 bits, which makes it safe to broadcast.
 _FILTER_WORDS = 2**18
+# So many narrow rows make a hash table of some tens of megabytes.
+_BROADCAST_ROWS = 250_000
 
 
 def lookup_join(
@@ -42,6 +44,15 @@ def salted_join(
     return lookup_join(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def merged_if_large(lookup: DataFrame, row_count: int) -> DataFrame:
+    """Have a ``lookup`` of many rows joined by sorting and merging, so that a task holds only its share and can spill.
+
+    Spark decides to broadcast a table by the size of its files. Ids compress so well that millions of them pass for
+    small, and would go through the driver into a hash table that every task needs whole.
+    """
+    return lookup.hint("merge") if row_count > _BROADCAST_ROWS else lookup
+
+
 def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without shuffling them, into those whose key is surely not in ``wanted`` and all others.
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, S
 
 from accountlens.errors import NotPublishedError
 from accountlens.functions.rules import is_true
-from accountlens.operators.joins import lookup_join, sift
+from accountlens.operators.joins import lookup_join, merged_if_large, sift
 from accountlens.operators.ranking import keep_last
 from accountlens.sources import filesystem
 from accountlens.workspace import materialize, passing_step
@@ -104,7 +104,8 @@ class StoredTable:
         """The rows as they stood before a batch, with the columns of ``like``; none if nothing was stored.
 
         With ``matching``, only those that agree with one of its rows in all its columns, nulls included. These
-        columns must be ones that never change for a key. If ``lookup_by`` is among them, the scan is pruned.
+        columns must be ones that never change for a key. If ``lookup_by`` is among them, the scan is pruned, and
+        ``matching`` is broadcast only if it has few rows.
         """
         parts = self._parts(before_batch)
         if not parts:
@@ -112,7 +113,8 @@ class StoredTable:
         rows = self._scan(parts, like)
         if matching is not None:
             if self.lookup_by in matching.columns:
-                rows = rows.where(self._may_match(matching))
+                may_match, row_count = self._extent(matching)
+                rows, matching = rows.where(may_match), merged_if_large(matching, row_count)
             rows = lookup_join(rows, matching, matching.columns, "left_semi", match_nulls=True)
         return _present(keep_last(rows, self.keys, _BATCH) if self.keys else rows).drop(*_OWN_COLUMNS)
 
@@ -125,18 +127,21 @@ class StoredTable:
     def _bucket(self) -> Column:
         return F.pmod(F.hash(F.col(self.lookup_by).cast("string")), F.lit(_BUCKETS))
 
-    def _may_match(self, matching: DataFrame) -> Column:
-        """A filter of bounded size, which Parquet can answer from its statistics, that keeps all matching rows."""
+    def _extent(self, matching: DataFrame) -> tuple[Column, int]:
+        """A filter that keeps all matching rows, and the number of rows in ``matching``.
+
+        The filter is of bounded size, and Parquet can answer it from its statistics.
+        """
         value = F.col(self.lookup_by)
-        buckets, lowest, highest, has_null = matching.agg(
-            F.collect_set(self._bucket()), F.min(value), F.max(value), F.bool_or(value.isNull())
+        row_count, buckets, lowest, highest, has_null = matching.agg(
+            F.count("*"), F.collect_set(self._bucket()), F.min(value), F.max(value), F.bool_or(value.isNull())
         ).first()
         if not buckets:
-            return F.lit(False)
+            return F.lit(False), row_count
         in_buckets = F.expr(f"{_BUCKET} IN ({', '.join(map(str, buckets))})")
         if isinstance(matching.schema[self.lookup_by].dataType, StructType):
-            return in_buckets
-        return in_buckets & (value.between(lowest, highest) | (value.isNull() & has_null))
+            return in_buckets, row_count
+        return in_buckets & (value.between(lowest, highest) | (value.isNull() & has_null)), row_count
 
     def _combined(self, parts: Sequence[_Part]) -> DataFrame:
         """The replaced keys are found first, so that only the rows that may have one of them are shuffled."""

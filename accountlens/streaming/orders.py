@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from accountlens.functions.aggregates import total
+from accountlens.operators.joins import merged_if_large
 from accountlens.plans.cleaning import type_orders
 from accountlens.plans.profile import current_customers
 from accountlens.sources.datasets import SOURCE_ROW
@@ -47,6 +48,7 @@ def start_daily_region_revenue(
     """
     table = daily_region_revenue(orders.sparkSession, folder)
     regions = materialize(current_customers(customers).select("customer_id", "region").dropna())
+    regions = merged_if_large(regions, regions.count())
 
     def add_batch(typed: DataFrame, batch_id: int) -> None:
         per_customer = materialize(_per_customer_and_day(admitted(typed, batch_id, seen_orders(table))))

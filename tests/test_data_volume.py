@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import suppress
 from pathlib import Path
 from unittest import mock
@@ -28,6 +29,7 @@ from accountlens.streaming.orders import (
     start_clean_orders,
     start_daily_region_revenue,
 )
+from accountlens.streaming.repeats import admitted, seen_orders
 from accountlens.streaming.runtime import read_landing
 from tests.helpers import export, frame, newest, plan_of, rows
 
@@ -46,6 +48,26 @@ def shuffled(spark, action) -> tuple[int, object]:
     return size, result
 
 
+def most_rows_broadcast(spark, action) -> tuple[int, object]:
+    """The rows of the largest table that an action broadcasts, by Spark's own metrics, and the action's result."""
+    listeners, executions = spark._jsc.sc().listenerBus(), spark._jsparkSession.sharedState().statusStore()
+
+    def named(sequence, name: str) -> list:
+        return [item for item in map(sequence.apply, range(sequence.size())) if item.name() == name]
+
+    def latest() -> int:
+        listeners.waitUntilEmpty()
+        return executions.executionsList().last().executionId()
+
+    before, result, counts = latest(), action(), ["0"]
+    for execution in range(before + 1, latest() + 1):
+        values = executions.executionMetrics(execution).mkString("\n")
+        for exchange in named(executions.planGraph(execution).allNodes(), "BroadcastExchange"):
+            for metric in named(exchange.metrics(), "number of output rows"):
+                counts += re.findall(rf"(?m)^{metric.accumulatorId()} -> ([\d,]+)", values)
+    return max(int(count.replace(",", "")) for count in counts), result
+
+
 def generated(spark, dataset: Dataset, count: int, **columns: str):
     """An export of ``count`` rows whose columns are SQL expressions of the row's ``id``, or else null."""
     values = [F.expr(columns.get(name, "null")).cast("string").alias(name) for name in dataset.columns]
@@ -128,6 +150,28 @@ def test_the_revenue_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
     assert not list(tmp_path.glob("*_checkpoint/state/*"))
 
 
+def test_the_ids_of_a_large_batch_are_not_broadcast_however_well_they_compress(spark, tmp_path):
+    seen = seen_orders(emitted_orders(spark, str(tmp_path)))
+    admitted(generated(spark, ORDERS, 10, order_id="nullif(id, 0)"), 0, seen)
+    batch = generated(spark, ORDERS, 300_020, order_id="nullif(id % 300000, 0)")
+    figures = F.count("*"), F.min("source_row"), F.max("source_row")
+    largest, kept = most_rows_broadcast(spark, lambda: rows(admitted(batch, 1, seen).agg(*figures)))
+    assert kept == [(299_990, 10, 299_999)]
+    assert 0 < largest < 1_000
+
+
+def test_the_revenue_stream_does_not_broadcast_the_regions_of_many_customers(spark, tmp_path):
+    sale = {"order_id": "id", "customer_id": "id", "order_date": "'2024-05-05'", "order_amount": "id"}
+    stream = landed(generated(spark, ORDERS, 300_000, **sale), tmp_path / "orders")
+    customers = generated(spark, CUSTOMERS, 300_000, customer_id="id", region="id % 2")
+    largest, _ = most_rows_broadcast(
+        spark, lambda: start_daily_region_revenue(stream, customers, str(tmp_path)).awaitTermination()
+    )
+    revenue = rows(daily_region_revenue(spark, str(tmp_path)).read(), "region", "orders", "net_revenue")
+    assert revenue == [(str(region), 150_000, sum(range(region, 300_000, 2))) for region in (0, 1)]
+    assert largest < 1_000
+
+
 def test_the_ticket_stream_holds_no_ids_in_sparks_state(spark, tmp_path):
     orders = generated(spark, ORDERS, 10, order_id="id % 5", customer_id="id", order_date="'2024-05-05'")
     tickets = generated(spark, TICKETS, 10, customer_id="id", created_date="'2024-05-08'")
